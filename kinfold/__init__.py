@@ -1 +1,64 @@
-"""Correlation clustering of large graphs with PySpark DataFrames."""
+"""Correlation clustering of large graphs with PySpark DataFrames.
+
+The names here are the main entry points. The building blocks behind them are in `kinfold.operators`.
+"""
+
+from kinfold.errors import BadLineError, InvalidClusteringError, KinfoldError, RoundLimitError, StateMismatchError
+from kinfold.jobs.files import ClusteringJob, verify_files
+from kinfold.jobs.maintenance import ClusterStore, EdgeStore
+from kinfold.jobs.resumable import resumable_pivot_cluster
+from kinfold.operators.baskets import basket_cluster
+from kinfold.operators.clustering import (
+    adaptive_cluster,
+    cohesive_cluster,
+    core_cluster,
+    pivot_cluster,
+    sequential_pivot_cluster,
+)
+from kinfold.operators.ensembles import best_of_seeds, consensus_cluster
+from kinfold.operators.graph import Graph
+from kinfold.operators.methods import auto_cluster, cluster_and_refine
+from kinfold.operators.refinement import refine
+from kinfold.operators.repair import merge_fragments, split_disconnected_clusters
+from kinfold.operators.scoring import cluster_scores, clustering_report, total_disagreements
+from kinfold.operators.validation import verify
+from kinfold.session import build_session
+from kinfold.sources.keyed_table import KeyedTable
+from kinfold.sources.text import read_assignment, read_edges, read_edges_strict, write_assignment
+
+__all__ = [
+    "BadLineError",
+    "ClusterStore",
+    "ClusteringJob",
+    "EdgeStore",
+    "Graph",
+    "InvalidClusteringError",
+    "KeyedTable",
+    "KinfoldError",
+    "RoundLimitError",
+    "StateMismatchError",
+    "adaptive_cluster",
+    "auto_cluster",
+    "basket_cluster",
+    "best_of_seeds",
+    "build_session",
+    "cluster_and_refine",
+    "cluster_scores",
+    "clustering_report",
+    "cohesive_cluster",
+    "consensus_cluster",
+    "core_cluster",
+    "merge_fragments",
+    "pivot_cluster",
+    "read_assignment",
+    "read_edges",
+    "read_edges_strict",
+    "refine",
+    "resumable_pivot_cluster",
+    "sequential_pivot_cluster",
+    "split_disconnected_clusters",
+    "total_disagreements",
+    "verify",
+    "verify_files",
+    "write_assignment",
+]

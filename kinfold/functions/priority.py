@@ -12,11 +12,16 @@ LAST_PRIORITY = sys.float_info.max
 LAST_INTEGER_PRIORITY = 2**63 - 1
 
 
-def seeded_priority(vertex: str, seed: int | Column = DEFAULT_SEED) -> Column:
-    """The first 15 hex digits of the MD5 of `<seed>:<vertex>`, as an integer.
+def seeded_digest(vertex: str, seed: int | Column = DEFAULT_SEED) -> Column:
+    """The first 15 hex digits of the MD5 of `<seed>:<vertex>`.
 
     Unlike `rand`, the value depends on neither partitioning nor task retries, and any task can work it
     out from the id alone, without a join.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), vertex))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    text = F.concat(F.lit(seed).cast("string"), F.expr(f"':' || string({vertex})"))
+    return F.substring(F.md5(text), 1, 15)
+
+
+def seeded_priority(vertex: str, seed: int | Column = DEFAULT_SEED) -> Column:
+    """`seeded_digest` as an integer. Both sort alike, and this one is smaller to store but slower to make."""
+    return F.conv(seeded_digest(vertex, seed), 16, 10).cast("bigint")

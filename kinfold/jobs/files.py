@@ -1,6 +1,8 @@
 """Jobs from text files to text files: cluster an edge list, verify a clustering, or do both."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,42 +11,96 @@ from pyspark.sql import functions as F
 from kinfold.errors import InvalidClusteringError, KinfoldError
 from kinfold.folders import Folder
 from kinfold.functions.priority import DEFAULT_SEED, seeded_priority
+from kinfold.operators.edges import as_loops
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import number_clusters
 from kinfold.operators.methods import METHODS, auto_cluster
 from kinfold.operators.scoring import clustering_totals
 from kinfold.operators.validation import OK, validate, verify_each
-from kinfold.plans.snapshots import snapshot
+from kinfold.plans.literals import literal_table
+from kinfold.plans.snapshots import snapshot, temporary_snapshots
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.text import parse_lines, read_assignment, read_edges, read_lines, write_assignment
 
 log = logging.getLogger(__name__)
 
 JOB_METHODS = {**METHODS, "auto": auto_cluster}
+
 RESULT_KEY = ("graph", "method", "seed")
+RESULT_COLUMNS = ("status", "n_vertices", "n_edges", "n_clusters", "cut", "missing", "disagreements")
 
 
-def cluster_files(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    method: str = "pivot",
-    *,
-    seed: int = DEFAULT_SEED,
-    sep: str = ",",
-    quarantine_path: str | None = None,
-    numbered: bool = False,
-    single_file: bool = False,
-    **options: Any,
-) -> DataFrame:
-    """Cluster the edge-list files at `input_path`, export the clustering to `output_path`, and return it.
+@dataclass(frozen=True)
+class ClusteringJob:
+    """Cluster the edge-list files at `input_path`, and export the clustering as CSV to `output_path`.
 
-    Bad lines are treated as in `read_edges`, and `options` go to the method. Labels are pivot ids, or
-    with `numbered` 1, 2, 3 and so on in the order in which the clusters were founded. The output folder
-    is touched only once the clustering is complete.
+    Bad lines are treated as in `read_edges`, and by default quarantined in `<output_path>.quarantine`.
+    Labels are pivot ids, or with `numbered` 1, 2, 3 and so on, by round and then by the pivots' order.
+    `options` go to the method. The output folder is replaced only once the clustering is complete.
     """
-    graph = _load_graph(spark, input_path, output_path, sep, quarantine_path)
-    return _cluster_and_export(graph, output_path, method, seed, numbered, single_file, options)
+
+    input_path: str
+    output_path: str
+    method: str = "pivot"
+    seed: int = DEFAULT_SEED
+    sep: str = ","
+    on_bad_line: str = "quarantine"
+    quarantine_path: str | None = None
+    numbered: bool = False
+    single_file: bool = False
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if self.method not in JOB_METHODS:
+            raise ValueError(f"method must be one of {list(JOB_METHODS)}, got {self.method!r}")
+
+    def run(self, spark: SparkSession) -> DataFrame:
+        """Run the job, and return rows of (id, cluster_id) as read back from the export."""
+        self._protect(spark, self.input_path, self.quarantine_path)
+        with temporary_snapshots():
+            self._cluster_and_export(self._load(spark))
+        return spark.read.csv(str(self.output_path), schema="id bigint, cluster_id bigint", mode="FAILFAST")
+
+    def run_and_verify(self, spark: SparkSession, results_path: str) -> DataFrame:
+        """Run the job, check and score what it wrote, and return the run's row of the table at `results_path`.
+
+        That table has one row per input path, method and seed, so running again replaces the row.
+        """
+        self._protect(spark, self.input_path, self.quarantine_path, results_path)
+        key = {
+            "graph": F.lit(str(self.input_path)),
+            "method": F.lit(self.method),
+            "seed": F.lit(self.seed).cast("bigint"),
+        }
+        with temporary_snapshots():
+            graph = self._load(spark).saved()
+            self._cluster_and_export(graph)
+            written = read_assignment(spark, self.output_path, on_bad_line="fail").drop("file_name")
+            status = validate(as_loops(graph.vertices), written)
+            if status != OK:
+                raise InvalidClusteringError(f"{self.output_path}: {status}")
+            row = clustering_totals(graph, written).withColumns({**key, "status": F.lit(status)})
+            results = KeyedTable(spark, results_path, RESULT_KEY)
+            results.upsert(row.select(*RESULT_KEY, *RESULT_COLUMNS))
+        return results.read(spark.range(1).withColumns(key))
+
+    def _protect(self, spark: SparkSession, *paths: str | None) -> None:
+        output = Folder(spark, self.output_path)
+        for path in filter(None, paths):
+            if output.encloses(Folder(spark, path)):
+                raise KinfoldError(f"writing to {self.output_path} would replace {path}")
+
+    def _load(self, spark: SparkSession) -> Graph:
+        quarantine_path = self.quarantine_path or f"{str(self.output_path).rstrip('/')}.quarantine"
+        return Graph.of(read_edges(spark, self.input_path, self.sep, self.on_bad_line, quarantine_path))
+
+    def _cluster_and_export(self, graph: Graph) -> None:
+        clustered = JOB_METHODS[self.method](graph, seed=self.seed, **self.options)
+        log.info("%d clusters in total", clustered.select("cluster_id").distinct().count())
+        if self.numbered:
+            rounds = [F.col("round_no")] if "round_no" in clustered.columns else []
+            clustered = snapshot(number_clusters(clustered, [*rounds, seeded_priority("cluster_id", self.seed)])).df
+        write_assignment(clustered, self.output_path, self.single_file)
 
 
 def verify_files(
@@ -53,85 +109,34 @@ def verify_files(
     solution_path: str,
     *,
     sep: str = ",",
+    on_bad_line: str = "quarantine",
     quarantine_path: str | None = None,
     per_file: bool = False,
     must_be_valid: bool = True,
 ) -> DataFrame:
     """Check and score a clustering, giving rows of (file_name, status, disagreements, raw_disagreements).
 
-    All files at `solution_path` form one clustering, or with `per_file` one each. `sep` is the edge
-    list's separator. Any invalid line of the graph goes to `quarantine_path`, or raises `BadLineError`
-    if there is none. With `must_be_valid`, a status other than "ok" raises `InvalidClusteringError`.
+    All files at `solution_path` form one clustering, or with `per_file` one each. The graph is loaded as
+    in `read_edges`, except that no line is silently skipped. With `must_be_valid`, a status other than
+    "ok" raises `InvalidClusteringError`.
     """
-    edges = read_edges(spark, graph_path, sep, quarantine_path, skip_unseparated=False)
     lines = read_lines(spark, solution_path)
     if not per_file:
         lines = lines.withColumn("file_name", F.lit(str(solution_path)))
-    failed = F.col("status") != OK
-    verdicts = snapshot(verify_each(edges, parse_lines(lines, "id", "cluster_id")))
-    report = verdicts.df if verdicts.rows else _verdict_on_no_lines(edges, str(solution_path), verdicts.df)
-    if must_be_valid and (failure := report.where(failed).orderBy("file_name").first()):
-        raise InvalidClusteringError(f"{failure.file_name}: {failure.status}")
+    with temporary_snapshots() as keep:
+        edges = read_edges(spark, graph_path, sep, on_bad_line, quarantine_path, skip_unseparated=False)
+        verdicts = keep(snapshot(verify_each(edges, parse_lines(lines, "id", "cluster_id"))))
+        report = verdicts.df
+        if not verdicts.rows and (must_be_valid or not per_file):
+            # No line at all is the right clustering for an empty graph, and for no other.
+            verdict = (OK, 0, 0) if edges.isEmpty() else ("vertex_mismatch", None, None)
+            report = literal_table(spark, [(str(solution_path), *verdict)], report.schema.toDDL())
+    if must_be_valid:
+        require_valid(report)
     return report
 
 
-def cluster_and_verify(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    results_path: str,
-    method: str = "pivot",
-    *,
-    seed: int = DEFAULT_SEED,
-    sep: str = ",",
-    quarantine_path: str | None = None,
-    numbered: bool = False,
-    single_file: bool = False,
-    **options: Any,
-) -> DataFrame:
-    """Run `cluster_files`, check and score what it wrote, and return the run's row of the results table.
-
-    That table has one row per input path, method and seed, so running again replaces the row.
-    """
-    graph = _load_graph(spark, input_path, output_path, sep, quarantine_path, results_path).saved()
-    _cluster_and_export(graph, output_path, method, seed, numbered, single_file, options)
-    written = read_assignment(spark, output_path).drop("file_name")
-    status = validate(graph.with_loops().where("src = dst"), written)
-    if status != OK:
-        raise InvalidClusteringError(f"{output_path}: {status}")
-
-    run = {"graph": F.lit(str(input_path)), "method": F.lit(method), "seed": F.lit(seed).cast("bigint")}
-    row = clustering_totals(graph, written).withColumns({**run, "status": F.lit(status)})
-    results = KeyedTable(spark, results_path, RESULT_KEY)
-    results.upsert(row.select(*RESULT_KEY, "status", "n_vertices", "n_edges", "n_clusters", "cut", "missing", "disagreements"))
-    return results.read(spark.range(1).withColumns(run))
-
-
-def _load_graph(
-    spark: SparkSession, input_path: str, output_path: str, sep: str, quarantine_path: str | None, *other_paths: str
-) -> Graph:
-    output = Folder(spark, output_path)
-    for path in (input_path, quarantine_path, *other_paths):
-        if path is not None and output.encloses(Folder(spark, path)):
-            raise KinfoldError(f"writing to {output_path} would replace {path}")
-    return Graph.of(read_edges(spark, input_path, sep, quarantine_path))
-
-
-def _cluster_and_export(
-    graph: Graph, output_path: str, method: str, seed: int, numbered: bool, single_file: bool, options: dict[str, Any]
-) -> DataFrame:
-    if method not in JOB_METHODS:
-        raise ValueError(f"method must be one of {list(JOB_METHODS)}, got {method!r}")
-    clustered = JOB_METHODS[method](graph, seed=seed, **options)
-    log.info("%d clusters in total", clustered.select("cluster_id").distinct().count())
-    if numbered:
-        rounds = [F.col("round_no")] if "round_no" in clustered.columns else []
-        clustered = snapshot(number_clusters(clustered, [*rounds, seeded_priority("cluster_id", seed)])).df
-    write_assignment(clustered, output_path, single_file)
-    return clustered.select("id", "cluster_id")
-
-
-def _verdict_on_no_lines(edges: DataFrame, name: str, like: DataFrame) -> DataFrame:
-    """An empty clustering is right for an empty graph, and for no other."""
-    verdict = (name, OK, 0, 0) if edges.isEmpty() else (name, "vertex_mismatch", None, None)
-    return like.sparkSession.createDataFrame([verdict], like.schema)
+def require_valid(report: DataFrame) -> None:
+    """Raise `InvalidClusteringError`, with the reason, unless every row of `verify_files` is "ok"."""
+    if failure := report.where(F.col("status") != OK).orderBy("file_name").first():
+        raise InvalidClusteringError(f"{failure.file_name}: {failure.status}")

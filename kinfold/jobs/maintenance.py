@@ -25,7 +25,7 @@ from kinfold.operators.edges import induced_subgraph, simple_edges, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import label_by_smallest_member, rename_clusters, unused_labels
 from kinfold.plans.joins import join_skewed, stack
-from kinfold.plans.snapshots import snapshot
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 from kinfold.sources.keyed_table import KeyedTable
 
 # Called with the rows that a batch is about to write, before they are committed. A listener that updates
@@ -59,11 +59,11 @@ class EdgeStore:
         an edge that appears, -1 for one that disappears, and otherwise 0.
         """
         self.quarantine.insert_new(screen_changes(changes).where("problem IS NOT NULL"))
-        news = snapshot(_newer_than_stored(self.table, deciding_changes(changes), CHANGE_ORDER))
-        if listener is not None:
-            listener(news.df.selectExpr("src", "dst", "bigint(present) - bigint(stored.present <=> true) AS gain"))
-        self.table.upsert(news.df.drop("stored"))
-        news.discard()
+        with temporary_snapshots():
+            news = _newer_than_stored(self.table, deciding_changes(changes), CHANGE_ORDER).df
+            if listener is not None:
+                listener(news.selectExpr("src", "dst", "bigint(present) - bigint(stored.present <=> true) AS gain"))
+            self.table.upsert(news.drop("stored"))
 
 
 class ClusterStore:
@@ -86,14 +86,14 @@ class ClusterStore:
 
         The listener gets rows of (id, from_cluster, to_cluster) for the vertices that change cluster.
         """
-        screened = snapshot(screen_requests(requests, self.table.read(requests.select("id").distinct())))
-        self.quarantine.insert_new(screened.df.where("problem IS NOT NULL"))
-        news = screened.replaced_by(_newer_than_stored(self.table, deciding_requests(screened.df), REQUEST_ORDER))
-        if listener is not None:
-            moves = news.df.selectExpr("id", "stored.cluster_id AS from_cluster", "cluster_id AS to_cluster")
-            listener(moves.where("from_cluster <> to_cluster"))
-        self.table.upsert(news.df.drop("stored"))
-        news.discard()
+        with temporary_snapshots():
+            screened = snapshot(screen_requests(requests, self.table.read(requests.select("id").distinct()))).df
+            self.quarantine.insert_new(screened.where("problem IS NOT NULL"))
+            news = _newer_than_stored(self.table, deciding_requests(screened), REQUEST_ORDER).df
+            if listener is not None:
+                moves = news.selectExpr("id", "stored.cluster_id AS from_cluster", "cluster_id AS to_cluster")
+                listener(moves.where("from_cluster <> to_cluster"))
+            self.table.upsert(news.drop("stored"))
 
     def place_new_vertices(self, edges: DataFrame) -> DataFrame:
         """Insert the vertices of `edges` that the table lacks, and return `refinement.place_new_vertices`.
@@ -133,12 +133,12 @@ def _unrequested(assignment: DataFrame) -> DataFrame:
     return assignment.selectExpr("id", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id", "cluster_id")
 
 
-def _newer_than_stored(table: KeyedTable, updates: DataFrame, order: Sequence[str]) -> DataFrame:
+def _newer_than_stored(table: KeyedTable, updates: DataFrame, order: Sequence[str]) -> Snapshot:
     """The updates that come later than what the table holds, each with that row, if any, as `stored`."""
-    if not table.version:
-        return updates.withColumn("stored", F.lit(None).cast(updates.schema.toNullable()))
-    updates = snapshot(updates).df
-    stored = table.read(updates).select(*table.key, F.struct("*").alias("stored"))
+    if table.is_empty:
+        return snapshot(updates.withColumn("stored", F.lit(None).cast(updates.schema.toNullable())))
+    saved = snapshot(updates)
+    stored = table.read(saved.df).select(*table.key, F.struct("*").alias("stored"))
     # Nulls sort first, so anything is later than a row that is absent or was never decided by the log.
     is_later = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
-    return updates.join(stored, table.key, "left").where(is_later)
+    return saved.replaced_by(saved.df.join(stored, table.key, "left").where(is_later))

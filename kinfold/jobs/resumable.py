@@ -20,6 +20,7 @@ from kinfold.operators.edges import canonical_edges, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder
 from kinfold.plans.joins import stack
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import Snapshot
 from kinfold.sources.commits import CommitLog
 from kinfold.sources.keyed_table import KeyedTable
@@ -57,14 +58,14 @@ def resumable_pivot_cluster(
             return None
         if round_no > max_rounds:
             raise RoundLimitError(f"{state['remaining']} vertices are still unclustered after {max_rounds} rounds")
-        live = Snapshot(progress.read(state["live"], _LIVE_SCHEMA), state["live_rows"], {})
+        live = Snapshot(progress.read(state["live"], _LIVE_SCHEMA), state["live_rows"], {"vertices": state["remaining"]})
         name, assigned = progress.stage(in_round(assign_round(live, order), round_no), pivots=F.expr(COUNT_PIVOTS))
         _commit(progress, subgraph_without(live.df, assigned.df), assigned=name)
         log_round(round_no, state["remaining"], assigned.measures["pivots"], assigned.rows)
 
     rounds = [progress.read(progress[n]["assigned"], _ASSIGNED_SCHEMA) for n in range(1, len(progress))]
     clusters = KeyedTable(spark, f"{state_path}/clusters", ["id"])
-    clusters.create_if_absent(stack(rounds) if rounds else spark.createDataFrame([], _ASSIGNED_SCHEMA))
+    clusters.create_if_absent(stack(rounds) if rounds else literal_table(spark, [], _ASSIGNED_SCHEMA))
     return clusters.read()
 
 

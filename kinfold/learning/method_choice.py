@@ -14,6 +14,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.methods import METHODS, cluster_by_each_method, graph_profile
 from kinfold.operators.refinement import refine
 from kinfold.operators.scoring import clustering_totals
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import snapshot
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,11 @@ FEATURES = {
     "hub_reach": "max_degree / greatest(n_vertices - 1, 1)",
 }
 
+REPORT_SCHEMA = (
+    "graph_id bigint, n_vertices bigint, n_edges bigint, held_out boolean, "
+    "chosen_method string, chosen_disagreements bigint, best_method string, best_disagreements bigint"
+)
+
 
 def score_methods(edges: DataFrame, **options: Any) -> DataFrame:
     """Run every method on every graph of (graph_id, src, dst), giving rows of (graph_id, method, disagreements)."""
@@ -70,12 +76,14 @@ def choose_methods(model: PipelineModel, profiles: DataFrame) -> DataFrame:
 def learned_method_choice(edges: DataFrame, model_path: str, held_out_share: float = 0.25) -> DataFrame:
     """Train a method model on a suite of graphs, and show what it chooses for each graph with a vertex.
 
-    Gives rows of (graph_id, n_vertices, n_edges, held_out, chosen_method, chosen_disagreements,
-    best_method, best_disagreements). A hash of its id holds a graph out of the training.
+    The result has the `REPORT_SCHEMA`. A hash of its id holds a graph out of the training, unless that
+    would leave none to train on.
     """
     held_out = F.shiftrightunsigned(F.xxhash64("graph_id"), 32) < held_out_share * 2**32
-    profiles = graph_profile(edges, ["graph_id"]).where("n_vertices > 0").withColumn("held_out", held_out)
-    profiles = snapshot(profiles.drop("method")).df
+    sized = snapshot(graph_profile(edges, ["graph_id"]).where("n_vertices > 0"), training=F.count_if(~held_out))
+    if not sized.rows:
+        return literal_table(edges.sparkSession, [], REPORT_SCHEMA)
+    profiles = sized.df.withColumn("held_out", held_out & F.lit(sized.measures["training"] > 0))
     scores = snapshot(score_methods(edges)).df
     model = train_method_model(profiles.where("NOT held_out"), scores, model_path)
 

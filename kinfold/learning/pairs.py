@@ -17,6 +17,7 @@ from kinfold.operators.clustering import pivot_cluster
 from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges
 from kinfold.operators.graph import Graph
 from kinfold.plans.joins import join_skewed, stack
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import snapshot
 
 log = logging.getLogger(__name__)
@@ -108,6 +109,8 @@ def held_out_quality(scores: DataFrame, labels: DataFrame) -> HeldOutQuality | N
 
 def learned_pair_scores(edges: DataFrame | Graph, labels: DataFrame, model_path: str) -> DataFrame:
     """Train and save a pair model, score the held-out rows as (label_id, score), and log how well it did."""
+    if labels.isEmpty():
+        return literal_table(labels.sparkSession, [], "label_id bigint, score double")
     features = snapshot(pair_features(edges, labels)).df
     model = train_pair_model(features, labels, model_path)
     held_out = canonical_edges(labels.where("held_out"))
@@ -124,6 +127,8 @@ def learned_pruned_cluster(
     Returns every edge as (src, dst, kept), and the clustering of all vertices.
     """
     graph = Graph.of(edges).saved()
+    if not graph.n_edges:
+        return graph.edges.withColumn("kept", F.lit(True)), pivot_cluster(graph, **options)
     features = snapshot(pair_features(graph, stack([graph.edges, labels.where("NOT held_out")])))
     model = train_pair_model(features.df, labels, model_path)
     scores = score_pairs(model, features.df.where("is_linked = 1"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.operators.clustering import cohesive_cluster
 from kinfold.operators.edges import labeled_edges
 from kinfold.operators.graph import Graph
+from kinfold.plans.literals import literal_table
 
 
 def learned_cohesion_threshold(
@@ -30,7 +31,8 @@ def learned_cohesion_threshold(
     tally = dict.fromkeys(thresholds, (0, 0)) | {row[0]: row[1:] for row in counts.collect()}
 
     chosen = max(thresholds, key=lambda threshold: tally[threshold][0])
-    report = labels.sparkSession.createDataFrame(
+    report = literal_table(
+        labels.sparkSession,
         [(threshold, *tally[threshold], threshold == chosen) for threshold in thresholds],
         "threshold_pct bigint, train_right bigint, held_out_right bigint, chosen boolean",
     )

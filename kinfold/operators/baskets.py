@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.errors import RoundLimitError
-from kinfold.functions.priority import DEFAULT_SEED
+from kinfold.functions.priority import DEFAULT_SEED, seeded_priority
 from kinfold.operators.clustering import DEFAULT_MAX_ROUNDS, assign_round, in_round
 from kinfold.operators.edges import attach_to_ends
 from kinfold.operators.pivots import VertexOrder
@@ -32,7 +32,7 @@ def basket_cluster(
     on one star per basket, which has the same pivots and claims as the basket's clique.
     """
     order = VertexOrder(seed)
-    members = snapshot(order.attach(_members(baskets).toDF("basket", "dst"), "dst", "priority"))
+    members = snapshot(_members(baskets).toDF("basket", "dst").withColumn("priority", seeded_priority("dst", seed)))
     stars = members.replaced_by(_stars(members.df))
     rounds = []
     while stars.rows:
@@ -78,7 +78,7 @@ def _members(baskets: DataFrame) -> DataFrame:
 def _stars(members: DataFrame) -> DataFrame:
     """Add `src` to rows of (basket, dst, priority): the basket's earliest item."""
     earliest = members.groupBy("basket").agg(F.expr("min(struct(priority, dst)).dst AS src"))
-    return join_skewed(members, earliest, "basket")
+    return join_skewed(members, earliest, "basket", "left")
 
 
 def _bulk_tallies(items: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ then the vertices that only their own loop points at, and their claims are the r
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from kinfold.errors import RoundLimitError
 from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, surviving_claims
-from kinfold.operators.edges import subgraph_without
+from kinfold.operators.edges import as_loops, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder, pivot_claims, resolve_claims
-from kinfold.plans.joins import join_skewed, stack
-from kinfold.plans.snapshots import Snapshot, snapshot
+from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MAX_ROUNDS = 100
+LIMIT_ACTIONS = ("raise", "singletons")
 
 # Aggregates that count the vertices of a live graph, and the pivots of an assignment.
 COUNT_VERTICES = "count_if(src = dst)"
@@ -51,36 +53,37 @@ def pivot_cluster(
     `max_rounds`, `on_limit="raise"` raises `RoundLimitError`, and `on_limit="singletons"` leaves each of
     them alone, with a null `round_no`.
     """
-    if on_limit not in ("raise", "singletons"):
-        raise ValueError(f"on_limit must be 'raise' or 'singletons', got {on_limit!r}")
-    graph = Graph.of(edges, vertices)
-    if cohesion is not None:
-        graph = graph.uphill()
-    order, by = VertexOrder(seed, priorities), graph.by
-
-    live = snapshot(live_graph(graph, order), graph.size, vertices=F.expr(COUNT_VERTICES))
+    if on_limit not in LIMIT_ACTIONS:
+        raise ValueError(f"on_limit must be one of {LIMIT_ACTIONS}, got {on_limit!r}")
+    graph, order = Graph.of(edges, vertices), VertexOrder(seed, priorities)
+    by = graph.by
+
+    with temporary_snapshots() as keep:
+        start = graph if cohesion is None else graph.uphill()
+        live = keep(snapshot(live_graph(start, order), start.size, vertices=F.expr(COUNT_VERTICES)))
     remaining, rounds = live.measures["vertices"], []
-    while remaining:
-        round_no = len(rounds) + 1
-        if max_rounds is not None and round_no > max_rounds:
-            if on_limit == "raise":
-                raise RoundLimitError(f"{remaining} vertices are still unclustered after {max_rounds} rounds")
-            log.warning("%d vertices are left alone after %d rounds", remaining, max_rounds)
-            return stack([*rounds, in_round(_each_alone(live.df, by), None)])
+
+    for round_no in count(1) if max_rounds is None else range(1, max_rounds + 1):
         if live.rows == remaining:
+            # No edge is left, so every vertex is a pivot.
             log_round(round_no, remaining, remaining, remaining)
             return stack([*rounds, in_round(_each_alone(live.df, by), round_no)])
-
-        assigned = assign_round(live, order, by, cohesion, round_no)
-        assigned = snapshot(assigned, live.rows, pivots=F.expr(COUNT_PIVOTS))
+        with temporary_snapshots() as keep:
+            outcome = assign_round(live, order, by, cohesion, round_no)
+            assigned = keep(snapshot(outcome, live.rows, pivots=F.expr(COUNT_PIVOTS)))
         log_round(round_no, remaining, assigned.measures["pivots"], assigned.rows)
         rounds.append(in_round(assigned.df, round_no))
         remaining -= assigned.rows
         if not remaining:
             live.discard()
             return stack(rounds)
-        live = live.replaced_by(subgraph_without(live.df, assigned.df, by))
-    return in_round(_each_alone(live.df, by), None)
+        rest = subgraph_without(live.df, broadcast_if_small(assigned.df, assigned.rows), by)
+        live = live.replaced_by(rest, vertices=F.expr(COUNT_VERTICES))
+
+    if on_limit == "raise":
+        raise RoundLimitError(f"{remaining} vertices are still unclustered after {max_rounds} rounds")
+    log.warning("%d vertices are left alone after %d rounds", remaining, max_rounds)
+    return stack([*rounds, in_round(_each_alone(live.df, by), None)])
 
 
 def cohesive_cluster(
@@ -131,7 +134,7 @@ def round_summary(clustered: DataFrame) -> DataFrame:
 
 def live_graph(graph: Graph, order: VertexOrder) -> DataFrame:
     """The live graph before the first round. `turned` marks the edges that point against `graph`'s own."""
-    return order.orient(graph.with_loops(), graph.by).drop("tied")
+    return stack([order.orient(graph.edges, graph.by).drop("tied"), as_loops(graph.vertices, graph.by)])
 
 
 def assign_round(
@@ -143,13 +146,14 @@ def assign_round(
 ) -> DataFrame:
     """Rows of (id, cluster_id) for the vertices of a live graph that one round clusters."""
     standing = live.df.groupBy(*by, "dst").agg(F.expr("bool_and(src = dst) AS is_pivot"))
-    leaving_pivots = join_skewed(live.df, standing.where("is_pivot"), {"src": "dst"}, "left_semi", by)
+    pivots = broadcast_if_small(standing.where("is_pivot"), live.measures.get("vertices", live.rows))
+    leaving_pivots = join_skewed(live.df, pivots, {"src": "dst"}, "left_semi", by)
     claims = leaving_pivots.selectExpr(*by, "src AS pivot_id", "dst AS id")
     if cohesion is not None:
         uphill = live.df.where("src <> dst").selectExpr(
             *by, "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
         )
-        claims = surviving_claims(uphill, claims, cohesion, by, live.rows, round_no)
+        claims = surviving_claims(uphill, live.rows, claims, cohesion, by, round_no)
     return resolve_claims(claims, order, by).drop("n_claims")
 
 

@@ -10,13 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.edges import edge_ends, induced_subgraph
+from kinfold.operators.edges import adjacency, edge_ends, induced_subgraph
 from kinfold.operators.graph import Graph
-from kinfold.plans.joins import join_skewed, stack
+from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.snapshots import Snapshot, snapshot
 
 DEFAULT_THRESHOLD_PCT = 50
 
+# A pivot with up to this many candidates has at most half a million bonds, which fit into one row.
+MAX_CANDIDATES_IN_ROW = 1000
+
 
 @dataclass(frozen=True)
 class CohesionRule:
@@ -34,12 +37,17 @@ class CohesionRule:
         if not isinstance(self.threshold_pct, Column) and not 0 <= self.threshold_pct <= 100:
             raise ValueError(f"threshold_pct must be between 0 and 100, got {self.threshold_pct}")
 
+    def attach(self, rows: DataFrame, round_no: int) -> DataFrame:
+        """Add the thresholds of the first pass and of later ones, as `first_pct` and `later_pct`."""
+        later = F.when(F.lit(self.until_stable), self.threshold_pct).otherwise(0)
+        in_round = rows.withColumn("round_no", F.lit(round_no))
+        return in_round.withColumns({"first_pct": F.lit(self.threshold_pct), "later_pct": later})
+
 
 def neighborhood_support(edges: DataFrame | Graph, claims: DataFrame) -> DataFrame:
     """For each candidate, its `links` to its pivot's other `candidates`, and their `ratio` (1.0 if alone)."""
-    graph = Graph.of(edges).uphill()
-    candidates = snapshot(claims.where("pivot_id <> id")).df
-    support = _support(candidates, _bonds(graph.edges, candidates, graph.by), graph.by)
+    graph, saved = Graph.of(edges).uphill(), snapshot(claims.where("pivot_id <> id"))
+    support = _support(saved, _bonds(graph.edges, saved, graph.by), graph.by)
     return support.withColumn("ratio", F.expr("if(candidates = 1, 1D, links / (candidates - 1))"))
 
 
@@ -48,87 +56,99 @@ def cohesion_filter(
 ) -> DataFrame:
     """The claims that survive one pass of the filter. A pivot's claim on itself always does."""
     graph = Graph.of(edges).uphill()
-    return surviving_claims(graph.edges, claims, CohesionRule(threshold_pct), graph.by, graph.size)
+    return surviving_claims(graph.edges, graph.size, claims, CohesionRule(threshold_pct), graph.by)
 
 
-def cohesion_core(
-    edges: DataFrame | Graph, claims: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT
-) -> DataFrame:
+def cohesion_core(edges: DataFrame | Graph, claims: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT) -> DataFrame:
     """The claims that survive when the filter is repeated until it drops nothing."""
     graph = Graph.of(edges).uphill()
-    rule = CohesionRule(threshold_pct, until_stable=True)
-    return surviving_claims(graph.edges, claims, rule, graph.by, graph.size)
+    return surviving_claims(graph.edges, graph.size, claims, CohesionRule(threshold_pct, until_stable=True), graph.by)
 
 
 def surviving_claims(
-    uphill: DataFrame,
-    claims: DataFrame,
-    rule: CohesionRule,
-    by: Sequence[str] = (),
-    expected_rows: int | None = None,
-    round_no: int = 1,
+    uphill: DataFrame, size: int, claims: DataFrame, rule: CohesionRule, by: Sequence[str] = (), round_no: int = 1
 ) -> DataFrame:
-    """Apply `rule` to the claims of all pivots together, given the edges of `Graph.uphill`."""
-    pending = snapshot(claims, expected_rows)
-    bonds = _bonds(uphill, pending.df.where("pivot_id <> id"), by)
-    if rule.until_stable is False:
-        return _judge(pending.df, bonds, rule, by, round_no).where("stays").select(*by, "pivot_id", "id")
+    """Apply `rule` to the claims of all pivots together, given the edges and the size of a `Graph.uphill`.
 
-    first, *later = _passes(pending, snapshot(bonds, expected_rows), rule, by, round_no)
-    kept = first.where("stays").select(*by, "pivot_id", "id")
-    if not later:
-        return kept
-    return kept.join(stack(later).where("NOT stays"), [*by, "pivot_id", "id"], "left_anti")
+    Repeating a pass by joins would cost a Spark job each time. So an ordinary pivot's neighbourhood is
+    gathered into one row and filtered there, and only the pivots too wide for that go the long way.
+    """
+    saved = snapshot(claims, size)
+    bonds = _bonds(uphill, saved, by)
+    if rule.until_stable is False:
+        return _passing(rule.attach(_support(saved, bonds, by), round_no), "first_pct", by)
+    if 2 * size <= MAX_CANDIDATES_IN_ROW**2:
+        return _peel_in_rows(saved.df, bonds, rule, by, round_no)
 
+    wide = snapshot(_candidate_counts(saved.df, by).where(f"candidates > {MAX_CANDIDATES_IN_ROW}"), saved.rows)
+    if not wide.rows:
+        return _peel_in_rows(saved.df, bonds, rule, by, round_no)
+    tables, wide_pivots = (saved.df, snapshot(bonds).df), broadcast_if_small(wide.df, wide.rows)
+    of_narrow = [join_skewed(table, wide_pivots, "pivot_id", "left_anti", by) for table in tables]
+    of_wide = [join_skewed(table, wide_pivots, "pivot_id", "left_semi", by) for table in tables]
+    return stack([_peel_in_rows(*of_narrow, rule, by, round_no), _peel_by_joins(*of_wide, rule, by, round_no)])
 
-def _passes(
-    claims: Snapshot, bonds: Snapshot, rule: CohesionRule, by: Sequence[str], round_no: int
-) -> list[DataFrame]:
-    """The verdicts of each pass, until no pivot has anything left to drop.
 
-    A pivot that dropped only candidates without bonds is settled: the survivors keep their links, and
-    the bar can only fall. So each pass looks only at the pivots that the last one unsettled.
-    """
-    per_pivot = [*by, "pivot_id"]
-    verdicts = []
-    while True:
-        judged = _judge(claims.df, bonds.df, rule, by, round_no)
-        judged = snapshot(judged, claims.rows + bonds.rows, unsettling=F.count_if("unsettles"))
-        verdicts.append(judged.df)
-        if not judged.measures["unsettling"]:
-            break
-        unsettled = judged.df.where("unsettles").select(*per_pivot).distinct()
-        survivors = judged.df.where("stays AND pivot_id <> id").select(*per_pivot, "id")
-        claims = claims.replaced_by(join_skewed(survivors, unsettled, "pivot_id", "left_semi", by))
-        if not claims.rows:
-            break
-        bonds = bonds.replaced_by(induced_subgraph(bonds.df, claims.df, per_pivot))
-    claims.discard()
-    bonds.discard()
-    return verdicts
-
-
-def _bonds(uphill: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+def _bonds(uphill: DataFrame, claims: Snapshot, by: Sequence[str]) -> DataFrame:
     """Rows of (pivot_id, src, dst), one per edge between two candidates of that pivot."""
-    leaving = join_skewed(candidates.selectExpr(*by, "pivot_id", "id AS src"), uphill, "src", by=by)
+    candidates = broadcast_if_small(claims.df.where("pivot_id <> id"), claims.rows)
+    leaving = join_skewed(uphill, candidates, {"src": "id"}, by=by)
     return join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
 
 
-def _support(claims: DataFrame, bonds: DataFrame, by: Sequence[str]) -> DataFrame:
+def _candidate_counts(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    return claims.groupBy(*by, "pivot_id").agg(F.expr("count_if(pivot_id <> id) AS candidates"))
+
+
+def _support(claims: Snapshot, bonds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows of (pivot_id, id, links, candidates), one per claim."""
-    per_pivot = [*by, "pivot_id"]
-    mentions = claims.select(*per_pivot, "id").unionByName(edge_ends(bonds, per_pivot))
-    links = mentions.groupBy(*per_pivot, "id").agg(F.expr("count(*) - 1 AS links"))
-    counts = claims.groupBy(*per_pivot).agg(F.expr("count_if(pivot_id <> id) AS candidates"))
-    return join_skewed(links, counts, "pivot_id", by=by)
+    mentions = claims.df.select(*by, "pivot_id", "id").union(edge_ends(bonds, [*by, "pivot_id"]))
+    links = mentions.groupBy(*by, "pivot_id", "id").agg(F.expr("count(*) - 1 AS links"))
+    counts = broadcast_if_small(_candidate_counts(claims.df, by), claims.rows)
+    return join_skewed(links, counts, "pivot_id", "left", by)
 
 
-def _judge(claims: DataFrame, bonds: DataFrame, rule: CohesionRule, by: Sequence[str], round_no: int) -> DataFrame:
-    """One pass: whether each claim `stays`, and whether dropping it `unsettles` the pivot's others."""
-    support = _support(claims, bonds, by).withColumns(
-        {"round_no": F.lit(round_no), "_again": F.lit(rule.until_stable)}
-    )
-    stays = "(pivot_id = id OR 100 * links >= _threshold * (candidates - 1))"
-    return support.withColumn("_threshold", F.lit(rule.threshold_pct)).selectExpr(
-        *by, "pivot_id", "id", f"{stays} AS stays", f"_again AND links > 0 AND NOT {stays} AS unsettles"
+def _passing(support: DataFrame, threshold: str, by: Sequence[str]) -> DataFrame:
+    passes = f"pivot_id = id OR 100 * links >= {threshold} * (candidates - 1)"
+    return support.where(passes).select(*by, "pivot_id", "id")
+
+
+def _peel_in_rows(
+    claims: DataFrame, bonds: DataFrame, rule: CohesionRule, by: Sequence[str], round_no: int
+) -> DataFrame:
+    """Repeat the filter on an array per pivot, which holds each candidate with its bonded `peers`."""
+    per_pivot = [*by, "pivot_id"]
+    neighborhoods = (
+        stack([claims, adjacency(bonds, per_pivot)])
+        .repartition(*per_pivot)
+        .groupBy(*per_pivot, "id")
+        .agg(F.expr("collect_list(nbr) AS peers"))
+        .groupBy(*per_pivot)
+        .agg(
+            F.expr("collect_list(id) FILTER (WHERE id = pivot_id) AS itself"),
+            F.expr("collect_list(struct(id, peers)) FILTER (WHERE id <> pivot_id) AS candidates"),
+        )
     )
+    first_pass = "filter(candidates, c -> 100 * size(c.peers) >= first_pct * (size(candidates) - 1))"
+    later_pass = "filter(s.kept, c -> 100 * size(array_intersect(c.peers, s.kept.id)) >= later_pct * (size(s.kept) - 1))"
+    # Every pass but the last drops a candidate, so one step of the fold per candidate is enough.
+    survivors = f"""aggregate(
+        candidates,
+        named_struct('kept', {first_pass}, 'judged', size(candidates)),
+        (s, step) -> if(size(s.kept) = s.judged, s, named_struct('kept', {later_pass}, 'judged', size(s.kept))),
+        s -> s.kept.id)"""
+    return rule.attach(neighborhoods, round_no).selectExpr(*per_pivot, f"explode(concat(itself, {survivors})) AS id")
+
+
+def _peel_by_joins(
+    claims: DataFrame, bonds: DataFrame, rule: CohesionRule, by: Sequence[str], round_no: int
+) -> DataFrame:
+    """Repeat the filter with one distributed pass at a time, for neighbourhoods of any size."""
+    kept, among_kept, threshold = snapshot(claims), bonds, "first_pct"
+    while True:
+        judged = kept.rows
+        passing = _passing(rule.attach(_support(kept, among_kept, by), round_no), threshold, by)
+        kept = kept.replaced_by(passing, candidates=F.expr("count_if(pivot_id <> id)"))
+        if kept.rows == judged or not kept.measures["candidates"]:
+            return kept.df
+        among_kept, threshold = induced_subgraph(bonds, kept.df, [*by, "pivot_id"]), "later_pct"

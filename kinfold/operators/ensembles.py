@@ -17,6 +17,7 @@ from kinfold.operators.edges import attach_to_ends
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import cluster_by_each_method
 from kinfold.operators.scoring import clustering_totals
+from kinfold.plans.literals import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -90,5 +91,5 @@ def _with_every_run(scores: DataFrame, runs: Sequence[Any], *further_rows: tuple
     """Make sure that each run has a row, which is all zeros if the graph is empty."""
     key, *measures = scores.columns
     zeros = [(run, *[0] * len(measures)) for run in runs]
-    known = scores.sparkSession.createDataFrame([*zeros, *further_rows], scores.schema)
+    known = literal_table(scores.sparkSession, [*zeros, *further_rows], scores.schema.toNullable().toDDL())
     return scores.union(known).groupBy(key).agg(*(F.max(measure).alias(measure) for measure in measures))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.edges import as_loops, attach_to_ends, edge_ends, simple_edges
+from kinfold.plans.joins import broadcast_if_small
 from kinfold.plans.snapshots import snapshot
 
 
@@ -75,7 +76,8 @@ class Graph:
         if self.is_uphill:
             return self
         graph = self.saved()
-        ends = attach_to_ends(graph.edges, graph.degrees(), by=self.by, degree="degree")
+        degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
+        ends = attach_to_ends(graph.edges, degrees, "left", self.by, degree="degree")
         rises = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
         edges = ends.selectExpr(*self.by, f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst")
         return replace(graph, edges=edges, is_uphill=True)

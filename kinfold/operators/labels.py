@@ -21,7 +21,7 @@ def cluster_sizes(assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_cluster_size(assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `cluster_size`. This is a join, because a window would send a giant cluster to one task."""
-    return join_skewed(assignment, cluster_sizes(assignment, by), "cluster_id", by=by)
+    return join_skewed(assignment, cluster_sizes(assignment, by), "cluster_id", "left", by)
 
 
 def number_clusters(assignment: DataFrame, order_by: Sequence[Column] = ()) -> DataFrame:
@@ -32,14 +32,14 @@ def number_clusters(assignment: DataFrame, order_by: Sequence[Column] = ()) -> D
     keys = {f"_key_{index}": key for index, key in enumerate(order_by)}
     clusters = assignment.withColumns(keys).select(*keys, "cluster_id").distinct()
     numbers = with_position(clusters, [*keys, "cluster_id"]).select("cluster_id", "position")
-    numbered = join_skewed(assignment.select("id", "cluster_id"), numbers, "cluster_id")
+    numbered = join_skewed(assignment.select("id", "cluster_id"), numbers, "cluster_id", "left")
     return numbered.selectExpr("id", "position + 1 AS cluster_id")
 
 
 def label_by_smallest_member(assignment: DataFrame) -> DataFrame:
     """Relabel each cluster with its smallest id, so that equal clusterings get equal labels."""
     smallest = assignment.groupBy("cluster_id").agg(F.expr("min(id) AS _smallest"))
-    joined = join_skewed(assignment, smallest, "cluster_id")
+    joined = join_skewed(assignment, smallest, "cluster_id", "left")
     return joined.withColumn("cluster_id", F.col("_smallest")).drop("_smallest")
 
 

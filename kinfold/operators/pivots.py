@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kinfold.functions.priority import DEFAULT_SEED, LAST_INTEGER_PRIORITY, LAST_PRIORITY, seeded_priority
+from kinfold.functions.priority import DEFAULT_SEED, LAST_INTEGER_PRIORITY, LAST_PRIORITY, seeded_digest, seeded_priority
 from kinfold.operators.edges import adjacency, complete_edges
 from kinfold.plans.joins import join_skewed
 
@@ -26,9 +26,9 @@ class VertexOrder:
     priorities: DataFrame | None = None
 
     def attach(self, rows: DataFrame, vertex: str, name: str) -> DataFrame:
-        """Add the priority of the vertex in column `vertex` as column `name`."""
+        """Add column `name`, which sorts like the priority of the vertex in column `vertex`."""
         if self.priorities is None:
-            return rows.withColumn(name, seeded_priority(vertex, self.seed))
+            return rows.withColumn(name, seeded_digest(vertex, self.seed))
         is_integral = isinstance(self.priorities.schema["priority"].dataType, IntegralType)
         last = LAST_INTEGER_PRIORITY if is_integral else LAST_PRIORITY
         supplied = self.priorities.dropna(subset=["priority"]).selectExpr("id", f"priority AS {name}")
@@ -53,7 +53,7 @@ class VertexOrder:
 
 def vertex_priorities(vertices: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random order: each vertex's `priority` depends on the seed and its id alone."""
-    return VertexOrder(seed).attach(vertices, "id", "priority")
+    return vertices.withColumn("priority", seeded_priority("id", seed))
 
 
 def minima_with_ties(edges: DataFrame, priorities: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ alone is its strain in the new cluster less its strain at home. Edges with an un
 import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from kinfold.operators.edges import adjacency
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import with_cluster_size
-from kinfold.plans.joins import join_skewed
+from kinfold.plans.joins import broadcast_if_small, join_skewed
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
@@ -101,7 +102,7 @@ def refinement_sweep(
     best = costs.index(min(costs))
     trace = [(iteration, moved[iteration], cost, iteration == best) for iteration, cost in enumerate(costs)]
     schema = "iteration bigint, moved bigint, disagreements bigint, is_best boolean"
-    return assignment.sparkSession.createDataFrame(trace, schema)
+    return literal_table(assignment.sparkSession, trace, schema)
 
 
 def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     newcomers = snapshot(Graph.of(edges).vertices.join(assignment, "id", "left_anti")).df
     contacts = join_skewed(adjacency(edges), newcomers, "id", "left_semi").distinct()
     best = (
-        _strains_of(contacts, assignment, by=())
+        _strains_of(contacts, assignment)
         .where("strain < 0")
         .groupBy("id")
         .agg(F.expr("min(struct(strain, cluster_id)) AS best"))
@@ -121,12 +122,14 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     return placed.selectExpr("id", "best.cluster_id AS cluster_id", "coalesce(best.strain, 0) AS delta")
 
 
-def _strains_of(contacts: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
+def _strains_of(
+    contacts: DataFrame, assignment: DataFrame, by: Sequence[str] = (), n_assigned: int | None = None
+) -> DataFrame:
     """From distinct rows of (id, nbr), one row of (id, cluster_id, links, is_home, strain) per cluster touched.
 
     A row that pairs a vertex with itself stands for its membership, not for a link.
     """
-    members = with_cluster_size(assignment.select(*by, "id", "cluster_id"), by)
+    members = broadcast_if_small(with_cluster_size(assignment.select(*by, "id", "cluster_id"), by), n_assigned)
     return (
         join_skewed(contacts, members, {"nbr": "id"}, by=by)
         .groupBy(*by, "id", "cluster_id")
@@ -138,15 +141,15 @@ def _strains_of(contacts: DataFrame, assignment: DataFrame, by: Sequence[str]) -
     )
 
 
-def _strains(graph: Graph, assignment: DataFrame) -> DataFrame:
+def _strains(graph: Graph, assignment: DataFrame, n_assigned: int | None = None) -> DataFrame:
     """The strain of every vertex at home and in each other cluster that holds a neighbour."""
     selves = assignment.selectExpr(*graph.by, "id", "id AS nbr")
-    return _strains_of(adjacency(graph.edges, graph.by).union(selves), assignment, graph.by)
+    return _strains_of(adjacency(graph.edges, graph.by).union(selves), assignment, graph.by, n_assigned)
 
 
-def _price_vertices(graph: Graph, assignment: DataFrame) -> DataFrame:
+def _price_vertices(graph: Graph, assignment: DataFrame, n_assigned: int | None = None) -> DataFrame:
     """Every assigned vertex with its best place, which is home on a tie, and its present disagreements."""
-    choices = _strains(graph, assignment).groupBy(*graph.by, "id").agg(
+    choices = _strains(graph, assignment, n_assigned).groupBy(*graph.by, "id").agg(
         F.expr("max(if(is_home, cluster_id, NULL)) AS from_cluster"),
         F.expr("max(if(is_home, strain, NULL)) AS at_home"),
         F.expr("min(struct(strain, NOT is_home, cluster_id)) AS best"),
@@ -173,11 +176,11 @@ class _Step:
     storage: Snapshot
 
 
-def _take_step(graph: Graph, assignment: DataFrame, mode: str, expected_rows: int | None) -> _Step:
+def _take_step(graph: Graph, assignment: DataFrame, mode: str, n_edges: int, n_assigned: int) -> _Step:
     by = graph.by
     priced = snapshot(
-        _price_vertices(graph, assignment),
-        expected_rows,
+        _price_vertices(graph, assignment, n_assigned),
+        2 * n_edges + n_assigned,
         cost=F.expr("coalesce(sum(disagreements), 0) div 2"),
         moves=F.expr("count_if(delta < 0)"),
         fingerprint=F.bit_xor(F.xxhash64(*by, "id", "to_cluster")),
@@ -200,11 +203,13 @@ def _search(graph: Graph, assignment: DataFrame, mode: str) -> Iterator[_Step]:
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    graph = graph.saved()
+    n_edges, n_assigned = graph.n_edges, assignment.count()
+    if n_edges is None:
+        edges = snapshot(graph.edges)
+        graph, n_edges = replace(graph, edges=edges.df), edges.rows
     recent: deque[_Step] = deque()
     while True:
-        expected_rows = 2 * graph.n_edges + recent[-1].storage.rows if recent else None
-        step = _take_step(graph, assignment, mode, expected_rows)
+        step = _take_step(graph, assignment, mode, n_edges, n_assigned)
         log.info("local search: %d disagreements, moving %d vertices", step.cost_before, step.moved)
         yield step
         if not step.moved:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Two million rows of a few integers make a hash table of roughly 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 # How many members of a group share one task's part of the group in `pairs_within`.
 STRIPE_WIDTH = 128
 
@@ -39,6 +42,19 @@ def join_skewed(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark a narrow table for broadcast if `max_rows`, a counted bound on its rows, allows it.
+
+    Spark's own estimate after a join or an aggregate is so high that it would shuffle the edges first.
+    A session that has switched broadcasts off gets none here either.
+    """
+    if max_rows is None or max_rows > MAX_BROADCAST_ROWS:
+        return table
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    return F.broadcast(table)
+
+
 def pairs_within(members: DataFrame, group: str, member: str) -> DataFrame:
     """Rows of (`group`, src, dst) with src < dst, for the distinct members of each group.
 

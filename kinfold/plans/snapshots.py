@@ -5,7 +5,10 @@ tasks, because nothing that a later step needs lives on an executor.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,7 +22,9 @@ SMALL_TABLE_ROWS_PER_TASK = 25_000
 
 # A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, the number
 # grows until planning takes minutes. Parquet files reset it to their real size.
-_MAX_ESTIMATE_BITS = 512
+_MAX_ESTIMATE_BITS = 1024
+
+_temporary_folders: ContextVar[set[ScratchFolder] | None] = ContextVar("temporary_folders", default=None)
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class Snapshot:
 
     df: DataFrame
     rows: int
-    measures: dict[str, Any]
+    measures: dict[str, Any] = field(default_factory=dict)
     folder: ScratchFolder | None = None
 
     def discard(self) -> None:
@@ -56,6 +61,8 @@ def snapshot(df: DataFrame, expected_rows: int | None = None, **measures: Column
         values = observation.get
         return Snapshot(saved.coalesce(_tasks_for(values["rows"])), values["rows"], values)
     folder = ScratchFolder(df.sparkSession, "snapshot")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.add(folder)
     written = save_parquet(df, folder.path, **measures)
     return Snapshot(written.df, written.rows, written.measures, folder)
 
@@ -68,6 +75,27 @@ def save_parquet(df: DataFrame, path: str, **measures: Column) -> Snapshot:
     return Snapshot(df.sparkSession.read.schema(df.schema).parquet(path), values["rows"], values)
 
 
+@contextmanager
+def temporary_snapshots() -> Iterator[Callable[[Snapshot], Snapshot]]:
+    """Discard the snapshots taken in this block when it ends, except those passed to the yielded function."""
+    outer, temporary = _temporary_folders.get(), set()
+
+    def keep(kept: Snapshot) -> Snapshot:
+        if kept.folder in temporary:
+            temporary.remove(kept.folder)
+            if outer is not None:
+                outer.add(kept.folder)
+        return kept
+
+    token = _temporary_folders.set(temporary)
+    try:
+        yield keep
+    finally:
+        _temporary_folders.reset(token)
+        for folder in temporary:
+            folder.delete()
+
+
 def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

@@ -4,3 +4,25 @@ A query whose job writes files or tables puts them in a fresh folder below `spar
 plain SQL can state a result, a constant beside the query does so in DuckDB's dialect, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = [importlib.import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

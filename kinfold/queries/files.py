@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.jobs.files import RESULT_KEY, cluster_and_verify, cluster_files, verify_files
+from kinfold.jobs.files import RESULT_KEY, ClusteringJob, verify_files
 from kinfold.plans.scratch import scratch_path
 from kinfold.queries.sql_parts import GRAPH, PARSED_EDGES, PARSED_SOLUTIONS, PIVOT_ROUNDS, SEEDED_ORDER, field
 from kinfold.sources import text
@@ -13,20 +13,17 @@ from kinfold.sources.dataset import load
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of all edge files, with bad lines quarantined."""
-    files = _unpacked(spark, data_dir, "edge_lines")
-    return text.read_edges(spark, files, quarantine_path=scratch_path(spark, "quarantine"))
+    return text.read_edges(spark, _unpacked(spark, data_dir, "edge_lines"))
 
 
 def read_edges_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the files that have no bad line."""
-    files = _unpacked(spark, data_dir, "edge_lines")
-    return text.read_edges_strict(spark, files, report_path=scratch_path(spark, "rejected-files"))
+    return text.read_edges_strict(spark, _unpacked(spark, data_dir, "edge_lines"))
 
 
 def read_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the solution files that have no bad line."""
-    files = _unpacked(spark, data_dir, "solution_lines")
-    return text.read_assignment(spark, files, report_path=scratch_path(spark, "rejected-files"))
+    return text.read_assignment(spark, _unpacked(spark, data_dir, "solution_lines"))
 
 
 def write_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,36 +41,33 @@ def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of plain pivot clustering on the edge files."""
-    return _run_clustering_job(spark, data_dir, method="pivot")
+    return _job(spark, data_dir, method="pivot").run(spark)
 
 
 def cohesive_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of clustering with one filter pass, numbered from 1 in the order of founding."""
-    return _run_clustering_job(spark, data_dir, method="cohesive", numbered=True)
+    return _job(spark, data_dir, method="cohesive", numbered=True).run(spark)
 
 
 def core_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of clustering with the filter repeated until stable."""
-    return _run_clustering_job(spark, data_dir, method="core")
+    return _job(spark, data_dir, method="core").run(spark)
 
 
 def refined_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of filtered clustering followed by local search."""
-    return _run_clustering_job(spark, data_dir, method="refined")
+    return _job(spark, data_dir, method="refined").run(spark)
 
 
 def verifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each solution file, and the cost of the valid ones."""
     graph, solutions = _unpacked(spark, data_dir, "edge_lines"), _unpacked(spark, data_dir, "solution_lines")
-    quarantine = scratch_path(spark, "quarantine")
-    return verify_files(spark, graph, solutions, quarantine_path=quarantine, per_file=True, must_be_valid=False)
+    return verify_files(spark, graph, solutions, per_file=True, must_be_valid=False)
 
 
 def cluster_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results row of clustering the edge files and verifying the export."""
-    files, work = _unpacked(spark, data_dir, "edge_lines"), scratch_path(spark, "verified-clustering")
-    row = cluster_and_verify(spark, files, f"{work}/export", f"{work}/results", quarantine_path=f"{work}/quarantine")
-    return row.drop(*RESULT_KEY)
+    return _job(spark, data_dir).run_and_verify(spark, scratch_path(spark, "results")).drop(*RESULT_KEY)
 
 
 def _unpacked(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -82,10 +76,8 @@ def _unpacked(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def _run_clustering_job(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
-    files, work = _unpacked(spark, data_dir, "edge_lines"), scratch_path(spark, "clustering")
-    cluster_files(spark, files, f"{work}/export", quarantine_path=f"{work}/quarantine", **options)
-    return spark.read.csv(f"{work}/export", schema="id bigint, cluster_id bigint", mode="FAILFAST")
+def _job(spark: SparkSession, data_dir: str, **settings: Any) -> ClusteringJob:
+    return ClusteringJob(_unpacked(spark, data_dir, "edge_lines"), scratch_path(spark, "export"), **settings)
 
 
 READ_EDGES_SQL = f"WITH {PARSED_EDGES} SELECT * FROM listed"

@@ -10,11 +10,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows are a few integers wide, so a partition is slow long before it reaches the default 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # For the same reason, even a megabyte of them is worth sharing among idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
     # Hash the vertex side of a join instead of sorting the edges, once its partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops repeat the same few plans; keep their generated code and build them without call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove the small checkpoints of finished loops, which matters for long-running streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

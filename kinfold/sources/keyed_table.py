@@ -1,6 +1,7 @@
 """A Parquet table with atomic upserts, for clusters that have no transactional table format installed."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.errors import KinfoldError
 from kinfold.functions.counting import totals
 from kinfold.plans.joins import stack
+from kinfold.plans.literals import literal_table
 from kinfold.plans.positions import latest
 from kinfold.plans.snapshots import snapshot
 from kinfold.sources.commits import CommitLog
@@ -25,79 +27,100 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.path = str(path)
+        self._spark = spark
         self._log = CommitLog(spark, self.path)
         self._head = self._log[-1] if self._log else {"key": list(key), "folders": [], "batch_id": None}
         self.key = self._head["key"]
         if key and list(key) != self.key:
             raise KinfoldError(f"the table at {path} has the key {self.key}, not {list(key)}")
+        if not self.key:
+            raise KinfoldError(f"there is no table at {path}, and no key to create one with")
 
     @property
     def version(self) -> int:
         """How many writes have changed the table; 0 if it does not exist yet."""
         return len(self._log)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, or does not exist."""
+        return not self._head["folders"]
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key is in `keys`."""
         if not self.version:
             raise KinfoldError(f"there is no table at {self.path}")
-        layers = [self._log.read(name, self._head["schema"]) for name in self._head["folders"]]
+        if self.is_empty:
+            return literal_table(self._spark, [], self._head["schema"])
+        layers = self._layers(self._head["folders"])
         if keys is None:
             return self._flatten(layers)
         wanted = _numbered(layers).join(keys.select(*self.key), self.key, "left_semi")
         return (latest(wanted, self.key, ["_layer"]) if len(layers) > 1 else wanted).select(*layers[0].columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        name, _ = self._log.stage(rows)
-        self._commit(folders=[name], schema=rows.schema.toNullable().toDDL())
+    def declare(self, schema: str) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.version:
+            self._commit(schema=schema)
 
     def create_if_absent(self, rows: DataFrame) -> None:
-        """Start the table with `rows`, unless it exists."""
+        """Create the table with `rows`, unless it exists."""
         if not self.version:
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
+        name, written = self._log.stage(rows)
+        self._commit(folders=[name] if written.rows else [], schema=written.df.schema.toDDL())
+
+    def upsert(self, rows: DataFrame) -> int:
         """Insert or replace rows, one per key, and return their number. No rows leave the table as it is."""
-        marks = {} if batch_id is None else {"batch_id": batch_id}
-        name, patch = self._log.stage(rows)
-        if not self.version:
-            self._commit(folders=[name], schema=rows.schema.toNullable().toDDL(), **marks)
-        elif patch.rows:
-            folders = [*self._head["folders"], name]
-            if len(folders) > MAX_PATCHES + 1:
-                layers = [self._log.read(folder, self._head["schema"]) for folder in folders]
-                folders = [self._log.stage(self._flatten(layers))[0]]
-            self._commit(folders=folders, **marks)
-        return patch.rows
+        return self._patch(rows)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Insert one row for each key that the table lacks, and return their number."""
         rows = rows.dropDuplicates(self.key)
-        return self.upsert(rows.join(self.read(), self.key, "left_anti") if self.version else rows)
+        return self._patch(rows if self.is_empty else rows.join(self.read(rows), self.key, "left_anti"))
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add `amounts` to the counters of their keys, unless this or a later batch has been added already."""
         if self._head["batch_id"] is not None and batch_id <= self._head["batch_id"]:
             return
         sums = totals(*(column for column in amounts.columns if column not in self.key))
-        if not self.version:
-            self.upsert(amounts.groupBy(*self.key).agg(*sums), batch_id)
+        change = amounts.groupBy(*self.key).agg(*sums)
+        if self.is_empty:
+            self._patch(change, batch_id=batch_id)
             return
-        change = snapshot(amounts.groupBy(*self.key).agg(*sums))
-        self.upsert(stack([self.read(change.df), change.df]).groupBy(*self.key).agg(*sums), batch_id)
-        change.discard()
+        saved = snapshot(change)
+        self._patch(stack([self.read(saved.df), saved.df]).groupBy(*self.key).agg(*sums), batch_id=batch_id)
+        saved.discard()
+
+    def _patch(self, rows: DataFrame, **fields: Any) -> int:
+        if self.version:
+            expected = dict(literal_table(self._spark, [], self._head["schema"]).dtypes)
+            if dict(rows.dtypes) != expected:
+                raise KinfoldError(f"the table at {self.path} has the columns {expected}, not {dict(rows.dtypes)}")
+        name, written = self._log.stage(rows)
+        schema = self._head.get("schema") or written.df.schema.toDDL()
+        folders = [*self._head["folders"], name] if written.rows else self._head["folders"]
+        if len(folders) > 1 + MAX_PATCHES:
+            folders = [self._log.stage(self._flatten(self._layers(folders)))[0]]
+        if written.rows or not self.version:
+            self._commit(folders=folders, schema=schema, **fields)
+        return written.rows
+
+    def _layers(self, folders: list[str]) -> list[DataFrame]:
+        return [self._log.read(name, self._head["schema"]) for name in folders]
 
     def _flatten(self, layers: list[DataFrame]) -> DataFrame:
         """The newest row of each key. The base layer, by far the largest, is only filtered."""
         base, *patches = layers
         if not patches:
             return base
-        patched = latest(_numbered(patches), self.key, ["_layer"]).select(*base.columns)
-        return patched.unionByName(base.join(stack(patches), self.key, "left_anti"))
+        patched = latest(_numbered(patches), self.key, ["_layer"]) if len(patches) > 1 else patches[0]
+        return patched.select(*base.columns).unionByName(base.join(stack(patches), self.key, "left_anti"))
 
-    def _commit(self, **fields) -> None:
-        if not self.key:
-            raise KinfoldError(f"a key is needed to create the table at {self.path}")
+    def _commit(self, **fields: Any) -> None:
         head = self._head | fields
         self._log.append(head)
         self._head = head

@@ -13,6 +13,7 @@ from kinfold.errors import BadLineError
 from kinfold.functions.parsing import integer_pair, is_blank, is_integer_pair
 from kinfold.operators.edges import canonical_edges
 from kinfold.plans.joins import join_skewed
+from kinfold.plans.scratch import scratch_path
 from kinfold.plans.snapshots import Snapshot, snapshot
 from kinfold.sources.keyed_table import KeyedTable
 
@@ -22,8 +23,9 @@ log = logging.getLogger(__name__)
 LINE_END = "\n"
 PARTED_SCHEMA = "value string, file_name string"
 QUARANTINE_KEY = ("file_name", "line")
+BAD_LINE_ACTIONS = ("quarantine", "fail")
 
-# How many rejected files are named in the log. The report table has them all.
+# How many rejected files are named in the log. The quarantine table has them all.
 _LOGGED_REJECTIONS = 100
 
 
@@ -48,7 +50,7 @@ def named_lines(text: DataFrame) -> DataFrame:
 def unpack_lines(lines: DataFrame, path: str) -> None:
     """Add the files archived in rows of (file_name, line_no, line) to the folder `path`, in parts."""
     # Readers drop a byte order mark at the start of a file, and any line may come first in its part.
-    value = F.regexp_replace("line", "^﻿", " ﻿")
+    value = F.regexp_replace("line", "^(\N{BYTE ORDER MARK})", " $1")
     parts = lines.select(value.alias("value"), F.url_encode("file_name").alias("file_name"))
     parts.write.mode("append").partitionBy("file_name").text(str(path), lineSep=LINE_END)
 
@@ -85,39 +87,52 @@ def bad_lines(sorted_out: Snapshot) -> DataFrame:
 
 
 def read_edges(
-    spark: SparkSession, path: str, sep: str = ",", quarantine_path: str | None = None, skip_unseparated: bool = True
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    on_bad_line: str = "quarantine",
+    quarantine_path: str | None = None,
+    skip_unseparated: bool = True,
 ) -> DataFrame:
     """Load edge-list files as rows of (src, dst), as listed.
 
-    Lines without the separator are skipped. Any other bad line goes to the table at `quarantine_path`
-    with its file name and text, or raises `BadLineError` if there is none.
+    Lines without the separator are skipped. Any other bad line is kept, with its file name, in the table
+    at `quarantine_path` (by default a fresh one that the log names). With `on_bad_line="fail"`, it raises
+    `BadLineError` instead.
     """
+    _check_action(on_bad_line)
     sorted_out = sort_out_lines(read_lines(spark, path), sep, skip_unseparated)
-    if bad := sorted_out.measures["bad"]:
-        if quarantine_path is None:
-            example = sorted_out.df.where("line IS NOT NULL").first()
-            sorted_out.discard()
-            raise BadLineError(f"{bad} bad lines, such as {example.line[:200]!r} in {example.file_name}")
-        KeyedTable(spark, quarantine_path, QUARANTINE_KEY).upsert(bad_lines(sorted_out))
-        log.warning("%d bad lines were quarantined in %s", bad, quarantine_path)
+    if sorted_out.measures["bad"]:
+        if on_bad_line == "fail":
+            raise _bad_line_error(sorted_out)
+        quarantine = KeyedTable(spark, quarantine_path or scratch_path(spark, "quarantine"), QUARANTINE_KEY)
+        quarantine.upsert(bad_lines(sorted_out))
+        log.warning("%d bad lines were quarantined in %s", sorted_out.measures["bad"], quarantine.path)
     return good_edges(sorted_out)
 
 
-def read_edges_strict(spark: SparkSession, path: str, sep: str = ",", report_path: str | None = None) -> DataFrame:
+def read_edges_strict(
+    spark: SparkSession, path: str, sep: str = ",", on_bad_line: str = "quarantine", quarantine_path: str | None = None
+) -> DataFrame:
     """Load the edge-list files that have no bad line, as rows of (file_name, src, dst) with src <= dst.
 
-    Even a blank line, a comment or a header is bad. A file with one is rejected whole and listed with an
-    offending line in the table at `report_path`, or raises `BadLineError` if there is none.
+    Even a blank line, a comment or a header is bad. A file with one is rejected whole, and listed with an
+    offending line in the log and in the table at `quarantine_path`. With `on_bad_line="fail"`, it raises
+    `BadLineError` instead.
     """
-    return canonical_edges(_read_flawless_files(spark, path, "src", "dst", sep, report_path))
+    parsed = parse_lines(read_lines(spark, path), "src", "dst", sep)
+    return canonical_edges(_flawless_files(parsed, on_bad_line, quarantine_path))
 
 
-def read_assignment(spark: SparkSession, path: str, sep: str = ",", report_path: str | None = None) -> DataFrame:
+def read_assignment(
+    spark: SparkSession, path: str, sep: str = ",", on_bad_line: str = "quarantine", quarantine_path: str | None = None
+) -> DataFrame:
     """Load `vertex,cluster` files as rows of (file_name, id, cluster_id), keeping repeated vertices.
 
     Files with a bad line are treated as in `read_edges_strict`.
     """
-    return _read_flawless_files(spark, path, "id", "cluster_id", sep, report_path)
+    parsed = parse_lines(read_lines(spark, path), "id", "cluster_id", sep)
+    return _flawless_files(parsed, on_bad_line, quarantine_path)
 
 
 def write_assignment(assignment: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -150,24 +165,31 @@ def edge_file_audit(lines: DataFrame, sep: str = ",") -> DataFrame:
     )
 
 
-def _read_flawless_files(
-    spark: SparkSession, path: str, first: str, second: str, sep: str, report_path: str | None
-) -> DataFrame:
-    parsed = parse_lines(read_lines(spark, path), first, second, sep)
-    parsed = snapshot(parsed.selectExpr("file_name", first, second, "if(is_valid, NULL, line) AS line"), bad=F.count("line"))
-    rows = parsed.df.drop("line")
-    if not parsed.measures["bad"]:
-        return rows
-
-    rejected = parsed.df.where("line IS NOT NULL").groupBy("file_name").agg(
-        F.expr("min(line) AS line"), F.expr("count(*) AS bad_lines")
-    )
-    if report_path is None:
-        example = rejected.first()
-        parsed.discard()
-        raise BadLineError(f"{example.file_name} has {example.bad_lines} bad lines, such as {example.line[:200]!r}")
-    report = KeyedTable(spark, report_path, ["file_name"])
-    report.replace(rejected)
-    for row in report.read().take(_LOGGED_REJECTIONS):
+def _flawless_files(parsed: DataFrame, on_bad_line: str, quarantine_path: str | None) -> DataFrame:
+    _check_action(on_bad_line)
+    spark = parsed.sparkSession
+    only_bad_text = parsed.withColumn("line", F.expr("if(is_valid, NULL, line)")).drop("is_valid")
+    saved = snapshot(only_bad_text, bad=F.count("line"))
+    if not saved.measures["bad"]:
+        return saved.df.drop("line")
+    if on_bad_line == "fail":
+        raise _bad_line_error(saved)
+
+    by_file = saved.df.where("line IS NOT NULL").groupBy("file_name")
+    rejected = KeyedTable(spark, quarantine_path or scratch_path(spark, "rejected-files"), ["file_name"])
+    rejected.replace(by_file.agg(F.expr("min(line) AS line"), F.expr("count(*) AS bad_lines")))
+    for row in rejected.read().take(_LOGGED_REJECTIONS):
         log.warning("rejected %s: %d bad lines, such as %.200r", row.file_name, row.bad_lines, row.line)
-    return join_skewed(rows, report.read(), "file_name", "left_anti")
+    log.warning("the rejected files are listed in %s", rejected.path)
+    return join_skewed(saved.df.drop("line"), rejected.read(), "file_name", "left_anti")
+
+
+def _check_action(on_bad_line: str) -> None:
+    if on_bad_line not in BAD_LINE_ACTIONS:
+        raise ValueError(f"on_bad_line must be one of {BAD_LINE_ACTIONS}, got {on_bad_line!r}")
+
+
+def _bad_line_error(lines: Snapshot) -> BadLineError:
+    example = lines.df.where("line IS NOT NULL").first()
+    lines.discard()
+    return BadLineError(f"{lines.measures['bad']} bad lines, such as {example.line[:200]!r} in {example.file_name}")

@@ -14,6 +14,7 @@ from kinfold.sources.keyed_table import KeyedTable
 from kinfold.streaming.runner import for_each_batch
 
 _SECONDS_PER_DAY = 24 * 60 * 60
+_DAYS_SCHEMA = "change_date date, kind string, n_inside bigint, n_cut bigint, n_unassigned bigint"
 
 
 def stream_disagreements(
@@ -46,11 +47,12 @@ def stream_daily_cut_share(
 
     Each change counts once, however often it is delivered, and a late one corrects its own day.
     """
+    KeyedTable(changes.sparkSession, f"{state_path}/days", ["change_date", "kind"]).declare(_DAYS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = KeyedTable(batch.sparkSession, f"{state_path}/seen", ["change_id"])
         fresh = snapshot(counting_changes(batch).distinct(), first_id=F.min("change_id"))
-        if seen.version and fresh.rows:
+        if fresh.rows and not seen.is_empty:
             # Ids rise with arrival, so this filter lets the scan skip nearly all of the history.
             recent = seen.read(fresh.df).where(F.col("change_id") >= fresh.measures["first_id"])
             fresh = fresh.replaced_by(fresh.df.join(recent, "change_id", "left_anti"))
@@ -61,9 +63,8 @@ def stream_daily_cut_share(
             "bigint(src_cluster <> dst_cluster) AS n_cut",
             "bigint(src_cluster IS NULL OR dst_cluster IS NULL) AS n_unassigned",
         )
-        KeyedTable(batch.sparkSession, f"{state_path}/days", ["change_date", "kind"]).add(counts, batch_id)
+        KeyedTable(batch.sparkSession, f"{state_path}/days").add(counts, batch_id)
         seen.upsert(fresh.df.select("change_id"))
-        fresh.discard()
 
     return for_each_batch(changes, handle, state_path, every)
 

@@ -19,26 +19,27 @@ def stream_edge_files(lines: DataFrame, state_path: str, sep: str = ",", every:
 
     Loops and lines without the separator give nothing. Other bad lines go to `<state_path>/quarantine`.
     """
+    edges_path = f"{state_path}/edges"
+    KeyedTable(lines.sparkSession, edges_path, ["src", "dst"]).declare("src bigint, dst bigint, times_listed bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, sorted_out = batch.sparkSession, sort_out_lines(batch, sep)
         if sorted_out.measures["bad"]:
             KeyedTable(spark, f"{state_path}/quarantine", QUARANTINE_KEY).add(bad_lines(sorted_out), batch_id)
         pairs = canonical_edges(good_edges(sorted_out).where("src <> dst")).selectExpr("*", "1L AS times_listed")
-        KeyedTable(spark, f"{state_path}/edges", ["src", "dst"]).add(pairs, batch_id)
-        sorted_out.discard()
+        KeyedTable(spark, edges_path).add(pairs, batch_id)
 
     return for_each_batch(lines, handle, state_path, every)
 
 
 def stream_degrees(changes: DataFrame, state_path: str, every: str | None = None) -> StreamingQuery:
     """Keep the table `<state_path>/degrees` of (id, degree) current, starting from an empty graph."""
+    degrees_path = f"{state_path}/degrees"
+    KeyedTable(changes.sparkSession, degrees_path, ["id"]).declare("id bigint, degree bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        degrees = KeyedTable(batch.sparkSession, f"{state_path}/degrees", ["id"])
-
         def count_at_ends(decided: DataFrame) -> None:
-            degrees.add(edge_ends(decided, ["gain AS degree"]), batch_id)
+            KeyedTable(batch.sparkSession, degrees_path).add(edge_ends(decided, ["gain AS degree"]), batch_id)
 
         EdgeStore(batch.sparkSession, state_path).merge(batch, count_at_ends)
 
@@ -50,12 +51,14 @@ def stream_pivot_cluster(changes: DataFrame, state_path: str, every: str | None
 
     The graph starts empty, and a vertex stays in it after losing its last edge.
     """
+    clusters_path = f"{state_path}/clusters"
+    KeyedTable(changes.sparkSession, clusters_path, ["id"]).declare("id bigint, cluster_id bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = EdgeStore(batch.sparkSession, state_path)
         store.merge(batch)
         graph = Graph(store.edges().select("src", "dst"), vertices(store.table.read()))
         clustered = pivot_cluster(graph, **{"max_rounds": None, **options})
-        KeyedTable(batch.sparkSession, f"{state_path}/clusters", ["id"]).replace(clustered.drop("round_no"))
+        KeyedTable(batch.sparkSession, clusters_path).replace(clustered.drop("round_no"))
 
     return for_each_batch(changes, handle, state_path, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.operators.changes import CHANGE_SCHEMA, REQUEST_SCHEMA
+from kinfold.plans.snapshots import temporary_snapshots
 from kinfold.sources.text import LINE_END, PARTED_SCHEMA, named_lines
 
 
@@ -29,6 +30,11 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], state_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Start the query. It runs at the interval `every`, or else stops once it has caught up with its source."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_snapshots():
+            handle(batch, batch_id)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_path}/checkpoint")
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(handle_and_tidy_up).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{state_path}/checkpoint").start()
