@@ -52,6 +52,11 @@ class EdgeStore:
         """The present edges as rows of (src, dst, last_change_id), with the smaller end first."""
         return self.table.read().where("present").selectExpr("src", "dst", "change_id AS last_change_id")
 
+    def graph(self) -> Graph:
+        """The present edges, among the ends of all pairs that the table has ever held."""
+        pairs = self.table.read()
+        return Graph(pairs.where("present").select("src", "dst"), vertices(pairs))
+
     def merge(self, changes: DataFrame, listener: Listener | None = None) -> None:
         """Apply a batch of the change log.
 
@@ -87,7 +92,8 @@ class ClusterStore:
         The listener gets rows of (id, from_cluster, to_cluster) for the vertices that change cluster.
         """
         with temporary_snapshots():
-            screened = snapshot(screen_requests(requests, self.table.read(requests.select("id").distinct()))).df
+            named = self.table.read(requests.select("id").distinct())
+            screened = snapshot(screen_requests(requests.distinct(), named)).df
             self.quarantine.insert_new(screened.where("problem IS NOT NULL"))
             news = _newer_than_stored(self.table, deciding_requests(screened), REQUEST_ORDER).df
             if listener is not None:
@@ -137,8 +143,8 @@ def _newer_than_stored(table: KeyedTable, updates: DataFrame, order: Sequence[st
     """The updates that come later than what the table holds, each with that row, if any, as `stored`."""
     if table.is_empty:
         return snapshot(updates.withColumn("stored", F.lit(None).cast(updates.schema.toNullable())))
-    saved = snapshot(updates)
-    stored = table.read(saved.df).select(*table.key, F.struct("*").alias("stored"))
+    saved = snapshot(updates).df
+    stored = table.read(saved).select(*table.key, F.struct("*").alias("stored"))
     # Nulls sort first, so anything is later than a row that is absent or was never decided by the log.
     is_later = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
-    return saved.replaced_by(saved.df.join(stored, table.key, "left").where(is_later))
+    return snapshot(saved.join(stored, table.key, "left").where(is_later))

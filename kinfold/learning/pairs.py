@@ -16,7 +16,8 @@ from kinfold.errors import NoTrainingDataError
 from kinfold.operators.clustering import pivot_cluster
 from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges
 from kinfold.operators.graph import Graph
-from kinfold.plans.joins import join_skewed, stack
+from kinfold.operators.triangles import triangles
+from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import snapshot
 
@@ -53,9 +54,7 @@ def pair_features(edges: DataFrame | Graph, pairs: DataFrame) -> DataFrame:
     for each pair that it is in. A vertex outside the graph has no neighbours.
     """
     graph = Graph.of(edges).saved()
-    pairs = canonical_edges(pairs.select("src", "dst")).distinct()
-    sized = attach_to_ends(pairs, graph.degrees(), "left", degree="degree").fillna(0)
-    sized = snapshot(sized).df
+    sized = snapshot(_with_degrees(graph, canonical_edges(pairs.select("src", "dst")).distinct())).df
 
     # The walk also visits its own start, which touches the other end exactly if the pair is linked.
     starts = sized.selectExpr("src", "dst", "if(src_degree <= dst_degree, src, dst) AS id")
@@ -65,7 +64,25 @@ def pair_features(edges: DataFrame | Graph, pairs: DataFrame) -> DataFrame:
         "src", "dst", "id = nbr AS is_direct", f"least(nbr, {other_end}) AS low", f"greatest(nbr, {other_end}) AS high"
     )
     hits = join_skewed(probes, canonical_edges(graph.edges), {"low": "src", "high": "dst"}, "left_semi")
-    counts = stack([sized, hits]).groupBy("src", "dst").agg(
+    return _features(stack([sized, hits]))
+
+
+def edge_features(edges: DataFrame | Graph) -> DataFrame:
+    """`pair_features` of all edges. It is cheaper, as each triangle is found once for its three sides."""
+    graph = Graph.of(edges).saved()
+    sized = _with_degrees(graph, graph.edges).withColumn("is_direct", F.lit(True))
+    sides = "stack(3, low, middle, middle, high, low, high) AS (src, dst)"
+    return _features(canonical_edges(stack([sized, triangles(graph).selectExpr(sides, "false AS is_direct")])))
+
+
+def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
+    degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
+    return attach_to_ends(pairs, degrees, "left", degree="degree").fillna(0)
+
+
+def _features(evidence: DataFrame) -> DataFrame:
+    """Combine a pair's degrees with one row for each path between its ends, direct or by a common neighbour."""
+    counts = evidence.groupBy("src", "dst").agg(
         F.expr("max(least(src_degree, dst_degree)) AS low_degree"),
         F.expr("max(greatest(src_degree, dst_degree)) AS high_degree"),
         F.expr("count_if(is_direct) AS linked"),
@@ -77,14 +94,15 @@ def pair_features(edges: DataFrame | Graph, pairs: DataFrame) -> DataFrame:
 def train_pair_model(features: DataFrame, labels: DataFrame, model_path: str) -> PipelineModel:
     """Fit a logistic regression to the verdicts that are not held out, save it, and return it as reloaded."""
     verdicts = canonical_edges(labels.where("NOT held_out AND same_group IS NOT NULL"))
+    verdicts = verdicts.groupBy("src", "dst", F.expr("double(same_group) AS label")).count()
     # The features are functions of a few small counts, so many examples collapse into one weighted row.
-    examples = join_skewed(verdicts, features, _PAIR).groupBy(*FEATURES, F.expr("double(same_group) AS label")).count()
-    examples = snapshot(examples)
+    alike = verdicts.join(features, ["src", "dst"]).groupBy(*FEATURES, "label")
+    examples = snapshot(alike.agg(F.expr("sum(count) AS weight")))
     if not examples.rows:
         raise NoTrainingDataError("no pair has a verdict that is not held out")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4, family="binomial"),
+        LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4, family="binomial"),
     ]
     Pipeline(stages=stages).fit(examples.df).save(str(model_path))
     examples.discard()
@@ -129,8 +147,7 @@ def learned_pruned_cluster(
     graph = Graph.of(edges).saved()
     if not graph.n_edges:
         return graph.edges.withColumn("kept", F.lit(True)), pivot_cluster(graph, **options)
-    features = snapshot(pair_features(graph, stack([graph.edges, labels.where("NOT held_out")])))
-    model = train_pair_model(features.df, labels, model_path)
-    scores = score_pairs(model, features.df.where("is_linked = 1"))
+    features = snapshot(edge_features(graph))
+    scores = score_pairs(train_pair_model(features.df, labels, model_path), features.df)
     judged = features.replaced_by(scores.selectExpr("src", "dst", "score >= 0.5 AS kept")).df
     return judged, pivot_cluster(Graph(judged.where("kept").drop("kept"), graph.vertices), **options)

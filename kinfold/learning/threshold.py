@@ -24,10 +24,12 @@ def learned_cohesion_threshold(
     runs = Graph.of(edges).uphill().repeated("threshold_pct", thresholds)
     clustered = cohesive_cluster(runs, F.col("threshold_pct"), **options)
 
-    verdicts = labels.where("same_group IS NOT NULL")
+    verdicts = labels.where("same_group IS NOT NULL").groupBy("src", "dst", "same_group", "held_out").count()
     verdicts = verdicts.withColumn("threshold_pct", F.explode(F.lit(thresholds).cast("array<bigint>")))
     right = labeled_edges(verdicts, clustered, "inner", runs.by).where("same_group = (src_cluster = dst_cluster)")
-    counts = right.groupBy("threshold_pct").agg(F.expr("count_if(NOT held_out)"), F.count_if("held_out"))
+    counts = right.groupBy("threshold_pct").agg(
+        F.expr("sum(if(held_out, 0, count))"), F.expr("sum(if(held_out, count, 0))")
+    )
     tally = dict.fromkeys(thresholds, (0, 0)) | {row[0]: row[1:] for row in counts.collect()}
 
     chosen = max(thresholds, key=lambda threshold: tally[threshold][0])

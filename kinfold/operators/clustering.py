@@ -120,7 +120,7 @@ def sequential_pivot_cluster(
     graph = Graph.of(edges).saved()
     in_rounds = pivot_cluster(graph, seed=seed, priorities=priorities, max_rounds=None)
     pivots = in_rounds.where("id = cluster_id").select(*graph.by, "id")
-    claims = pivot_claims(graph.edges, pivots, graph.by)
+    claims = pivot_claims(graph, broadcast_if_small(pivots, graph.n_vertices))
     return resolve_claims(claims, VertexOrder(seed, priorities), graph.by).drop("n_claims")
 
 

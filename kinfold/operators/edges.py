@@ -6,8 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.plans.joins import join_skewed, stack
+from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.positions import with_position
+from kinfold.plans.snapshots import snapshot
+
+_BOTH_WAYS = "inline(array(struct(src AS id, dst AS nbr), struct(dst AS id, src AS nbr)))"
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -26,9 +29,9 @@ def simple_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.distinct()
 
 
-def listed_pairs(edges: DataFrame) -> DataFrame:
+def listed_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per pair or loop, with `times_listed`, the rows that name it in either direction."""
-    return canonical_edges(edges).groupBy("src", "dst").agg(F.expr("count(*) AS times_listed"))
+    return canonical_edges(edges).groupBy(*by, "src", "dst").agg(F.expr("count(*) AS times_listed"))
 
 
 def edge_ends(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,8 +51,7 @@ def as_loops(vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def adjacency(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """List each edge as (id, nbr) from both of its ends. Loops give nothing and repeats stay."""
-    both_ways = "inline(array(struct(src AS id, dst AS nbr), struct(dst AS id, src AS nbr)))"
-    return edges.where("src <> dst").selectExpr(*keep, both_ways)
+    return edges.where("src <> dst").selectExpr(*keep, _BOTH_WAYS)
 
 
 def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -73,22 +75,28 @@ def neighbor_lists(edges: DataFrame, vertices: DataFrame | None = None, chunk_si
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be positive, got {chunk_size}")
-    runs = adjacency(listed_pairs(edges), ["times_listed"])
-    runs = with_position(runs, ["nbr"], by=["id"], weight=F.col("times_listed"))
+    entries = complete_edges(edges).selectExpr(_BOTH_WAYS).selectExpr("id", "nullif(nbr, id) AS nbr")
+    if vertices is not None:
+        entries = stack([entries, vertices.select("id")])
+    hubs = snapshot(entries.groupBy("id").agg(F.count("nbr").alias("length")).where(F.col("length") > chunk_size))
+    hub_ids = broadcast_if_small(hubs.df, hubs.rows)
 
-    # A run of one repeated neighbour may straddle chunks; each piece is the part that falls into one.
-    size, end = int(chunk_size), "position + times_listed"
-    pieces = runs.selectExpr("*", f"explode(sequence(position div {size}, ({end} - 1) div {size})) AS chunk_no")
-    length = f"least({end}, (chunk_no + 1) * {size}) - greatest(position, chunk_no * {size})"
-    chunks = pieces.groupBy("id", "chunk_no").agg(
-        F.expr(f"sort_array(flatten(collect_list(array_repeat(nbr, int({length}))))) AS neighbors")
-    )
+    short = join_skewed(entries, hub_ids, "id", "left_anti").groupBy("id", F.expr("0L AS chunk_no"))
+    lists = short.agg(F.expr("sort_array(collect_list(nbr)) AS neighbors"))
+    if not hubs.rows:
+        return lists
+    return lists.union(_in_chunks(join_skewed(entries.dropna(), hub_ids, "id", "left_semi"), chunk_size))
 
-    named = edges.where("src = dst").selectExpr("src AS id")
-    if vertices is not None:
-        named = named.union(vertices.select("id"))
-    alone = named.distinct().join(runs.where("position = 0"), "id", "left_anti")
-    return chunks.unionByName(alone.selectExpr("id", "0L AS chunk_no", "array() AS neighbors"))
+
+def _in_chunks(entries: DataFrame, size: int) -> DataFrame:
+    runs = entries.groupBy("id", "nbr").agg(F.expr("count(*) AS copies"))
+    runs = with_position(runs, ["nbr"], by=["id"], weight=F.col("copies"))
+    # A run of one repeated neighbour may straddle chunks; each piece is the part that falls into one.
+    touched = f"explode(sequence(position div {size}, (position + copies - 1) div {size})) AS chunk_no"
+    length = f"least(position + copies, (chunk_no + 1) * {size}) - greatest(position, chunk_no * {size})"
+    pieces = runs.selectExpr("*", touched).repartition("id", "chunk_no")
+    neighbors = f"sort_array(flatten(collect_list(array_repeat(nbr, int({length})))))"
+    return pieces.groupBy("id", "chunk_no").agg(F.expr(f"{neighbors} AS neighbors"))
 
 
 def attach_attribute(vertices: DataFrame, values: DataFrame, default: Any) -> DataFrame:

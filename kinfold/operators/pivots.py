@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from kinfold.functions.priority import DEFAULT_SEED, LAST_INTEGER_PRIORITY, LAST_PRIORITY, seeded_digest, seeded_priority
-from kinfold.operators.edges import adjacency, complete_edges
-from kinfold.plans.joins import join_skewed
+from kinfold.operators.edges import adjacency
+from kinfold.operators.graph import Graph
+from kinfold.plans.joins import join_skewed, stack
 
 _TIE_RULES = {"id": "wins_by_id", "strict": "wins_strictly", "allow": "true"}
 
@@ -56,23 +57,25 @@ def vertex_priorities(vertices: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     return vertices.withColumn("priority", seeded_priority("id", seed))
 
 
-def minima_with_ties(edges: DataFrame, priorities: DataFrame) -> DataFrame:
+def minima_with_ties(edges: DataFrame | Graph, priorities: DataFrame) -> DataFrame:
     """The vertices without a neighbour of lower priority, and how they fare against equal ones.
 
     `wins_by_id` is true if every neighbour of equal priority has a larger id, and `wins_strictly` if
     there is no such neighbour.
     """
-    oriented = VertexOrder(priorities=priorities).orient(complete_edges(edges))
-    ends = oriented.selectExpr("src <> dst AS is_link", "tied", "posexplode(array(src, dst)) AS (place, id)")
-    standing = ends.groupBy("id").agg(
-        F.expr("bool_or(place = 1 AND NOT tied) AS beaten"),
-        F.expr("NOT bool_or(is_link AND place = 1) AS wins_by_id"),
-        F.expr("NOT bool_or(is_link AND tied) AS wins_strictly"),
+    graph = Graph.of(edges)
+    oriented = VertexOrder(priorities=priorities).orient(graph.edges, graph.by)
+    # An edge tells against its later end, and against its earlier end only on a tie.
+    ends = oriented.selectExpr(*graph.by, "tied", "stack(2, dst, true, src, false) AS (id, is_later)")
+    standing = stack([graph.vertices, ends.where("is_later OR tied")]).groupBy(*graph.by, "id").agg(
+        F.expr("count_if(NOT tied) > 0 AS beaten"),
+        F.expr("count_if(is_later) = 0 AS wins_by_id"),
+        F.expr("count_if(tied) = 0 AS wins_strictly"),
     )
     return standing.where("NOT beaten").drop("beaten")
 
 
-def local_minima(edges: DataFrame, priorities: DataFrame, ties: str = "id") -> DataFrame:
+def local_minima(edges: DataFrame | Graph, priorities: DataFrame, ties: str = "id") -> DataFrame:
     """The pivots: vertices that come before all their neighbours, or have none.
 
     Of two neighbours with equal priority, the lower id may be a pivot under `ties="id"`, neither under
@@ -80,14 +83,15 @@ def local_minima(edges: DataFrame, priorities: DataFrame, ties: str = "id") -> D
     """
     if ties not in _TIE_RULES:
         raise ValueError(f"ties must be one of {list(_TIE_RULES)}, got {ties!r}")
-    return minima_with_ties(edges, priorities).where(_TIE_RULES[ties]).select("id")
+    return minima_with_ties(edges, priorities).where(_TIE_RULES[ties]).drop("wins_by_id", "wins_strictly")
 
 
-def pivot_claims(edges: DataFrame, pivots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows of (pivot_id, id): each pivot claims itself and each of its neighbours, once."""
-    around = join_skewed(adjacency(edges, by), pivots, "id", "left_semi", by)
-    neighbors = around.selectExpr(*by, "id AS pivot_id", "nbr AS id").distinct()
-    return neighbors.unionByName(pivots.selectExpr(*by, "id AS pivot_id", "id"))
+def pivot_claims(edges: DataFrame | Graph, pivots: DataFrame) -> DataFrame:
+    """Rows of (pivot_id, id): each pivot claims itself and each of its neighbours."""
+    graph = Graph.of(edges)
+    around = join_skewed(adjacency(graph.edges, graph.by), pivots, "id", "left_semi", graph.by)
+    neighbors = around.selectExpr(*graph.by, "id AS pivot_id", "nbr AS id")
+    return neighbors.unionByName(pivots.selectExpr(*graph.by, "id AS pivot_id", "id"))
 
 
 def resolve_claims(claims: DataFrame, order: VertexOrder | DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -110,8 +110,9 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
     Each vertex is judged alone. If no cluster lowers the cost, `cluster_id` is null and `delta` is 0.
     """
-    newcomers = snapshot(Graph.of(edges).vertices.join(assignment, "id", "left_anti")).df
-    contacts = join_skewed(adjacency(edges), newcomers, "id", "left_semi").distinct()
+    graph = Graph.of(edges)
+    newcomers = snapshot(graph.vertices.join(assignment, "id", "left_anti")).df
+    contacts = join_skewed(adjacency(graph.edges), newcomers, "id", "left_semi")
     best = (
         _strains_of(contacts, assignment)
         .where("strain < 0")

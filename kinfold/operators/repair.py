@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.operators.edges import adjacency, attach_to_ends, simple_edges
+from kinfold.operators.graph import Graph
 from kinfold.operators.labels import follow_renamings, label_by_smallest_member
 from kinfold.operators.scoring import cluster_links, inside_edges
+from kinfold.plans.joins import broadcast_if_small
 from kinfold.plans.snapshots import snapshot
 
 # By how much the cost falls if the two clusters in a row of `cluster_links` merge.
@@ -26,7 +28,8 @@ def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     renamings = []
     while links.measures["gains"]:
         renamings.append(snapshot(_merge_mutual_picks(links.df), links.measures["gains"]))
-        links = links.replaced_by(_contract_clusters(links.df, renamings[-1].df), gains=count_gains)
+        renaming = broadcast_if_small(renamings[-1].df, renamings[-1].rows)
+        links = links.replaced_by(_contract_clusters(links.df, renaming), gains=count_gains)
     links.discard()
     return follow_renamings(assignment.select("id", "cluster_id"), renamings)
 
@@ -61,14 +64,14 @@ def _contract_clusters(links: DataFrame, renaming: DataFrame) -> DataFrame:
     return renamed.groupBy("src", "dst", "src_size", "dst_size").agg(F.expr("sum(links) AS links"))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame | Graph, vertices: DataFrame) -> DataFrame:
     """Add `cluster_id` to `vertices`: the smallest of them that `edges` connect the vertex with.
 
     Every vertex merges into the first of itself and its neighbours under a fresh random order, until no
     edge is left (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor in each step,
     so even a long chain takes only logarithmically many.
     """
-    remaining = snapshot(simple_edges(edges))
+    remaining = snapshot(Graph.of(edges).edges)
     renamings = []
     while remaining.rows:
         step = len(renamings)
@@ -77,7 +80,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             F.expr(f"min_by({first}, xxhash64({first}, {step})) AS new_label")
         )
         renamings.append(snapshot(leaders, remaining.rows))
-        ends = attach_to_ends(remaining.df, renamings[-1].df.toDF("id", "leader"), leader="leader")
+        lookup = broadcast_if_small(renamings[-1].df.toDF("id", "leader"), renamings[-1].rows)
+        ends = attach_to_ends(remaining.df, lookup, leader="leader")
         remaining = remaining.replaced_by(simple_edges(ends.selectExpr("src_leader AS src", "dst_leader AS dst")))
     remaining.discard()
     return label_by_smallest_member(follow_renamings(vertices.withColumn("cluster_id", F.col("id")), renamings))
@@ -89,4 +93,5 @@ def split_disconnected_clusters(edges: DataFrame, assignment: DataFrame) -> Data
     A piece is labeled with its smallest id. No further edge is cut, so disagreements never rise.
     """
     members = assignment.selectExpr("id", "cluster_id AS old_cluster")
-    return connected_components(inside_edges(edges, assignment), members)
+    within = inside_edges(simple_edges(edges), assignment).select("src", "dst")
+    return connected_components(Graph(within, members.select("id")), members)

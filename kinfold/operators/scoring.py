@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.counting import pairs_among, total, totals
-from kinfold.operators.edges import attach_to_ends, edge_ends, labeled_edges
+from kinfold.operators.edges import attach_to_ends, edge_ends, labeled_edges, listed_pairs
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import cluster_sizes, with_cluster_size
 from kinfold.plans.joins import stack
@@ -29,8 +29,8 @@ def inside_edges(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def intra_degrees(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """Count at each assigned vertex the rows, as listed, that stay in its cluster. A loop counts twice."""
-    mentions = edge_ends(inside_edges(edges, assignment)).union(assignment.select("id"))
-    return mentions.groupBy("id").agg(F.expr("count(*) - 1 AS intra_degree"))
+    ends = edge_ends(inside_edges(listed_pairs(edges), assignment), ["times_listed"])
+    return stack([assignment.select("id"), ends]).groupBy("id").agg(total("times_listed").alias("intra_degree"))
 
 
 def vertex_disagreements(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
@@ -88,16 +88,21 @@ def clustering_totals(edges: DataFrame | Graph, assignment: DataFrame) -> DataFr
     If the assignment has a `round_no`, the number of `rounds` is reported too.
     """
     graph = Graph.of(edges)
-    return _totals(graph.edges, assignment, graph.by)
+    return _totals(graph.edges.selectExpr("*", "1L AS times_listed"), assignment, graph.by)
 
 
-def total_disagreements(edges: DataFrame, assignment: DataFrame, simplify: bool = True, by: Sequence[str] = ()) -> DataFrame:
+def total_disagreements(
+    edges: DataFrame, assignment: DataFrame, simplify: bool = True, by: Sequence[str] = ()
+) -> DataFrame:
     """The objective, as one row of (n_edges, cut, missing, disagreements) per graph.
 
     With `simplify=False`, rows count as listed: each loop or repeated inside edge lowers the score by
     one and each repeated cut edge raises it by one, so the result can even be negative.
     """
-    scored = clustering_totals(Graph.of(edges, by=by), assignment) if simplify else _totals(edges, assignment, by)
+    if simplify:
+        scored = clustering_totals(Graph.of(edges, by=by), assignment)
+    else:
+        scored = _totals(listed_pairs(edges, by), assignment, by)
     return scored.select(*by, "n_edges", "cut", "missing", "disagreements")
 
 
@@ -155,17 +160,19 @@ def cluster_graph(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
     )
 
 
-def _totals(rows: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
+def _totals(pairs: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
     rounds = [F.expr("coalesce(max(round_no), 0) AS round_no")] if "round_no" in assignment.columns else []
     per_cluster = assignment.groupBy(*by, "cluster_id").agg(F.expr("count(*) AS size"), *rounds)
-    per_edge = labeled_edges(rows, assignment, "inner", by).selectExpr(*by, "src_cluster <> dst_cluster AS is_cut")
+    per_edge = labeled_edges(pairs, assignment, "inner", by).selectExpr(
+        *by, "times_listed", "if(src_cluster = dst_cluster, times_listed, 0) AS inside"
+    )
     sums = stack([per_cluster, per_edge]).groupBy(*by).agg(
         total("size").alias("n_vertices"),
-        F.expr("count(is_cut) AS n_edges"),
+        total("times_listed").alias("n_edges"),
         F.expr("count(size) AS n_clusters"),
         F.expr("count_if(size = 1) AS n_singletons"),
-        F.expr("count_if(is_cut) AS cut"),
-        (total(pairs_among("size")) - F.expr("count_if(NOT is_cut)")).alias("missing"),
+        (total("times_listed") - total("inside")).alias("cut"),
+        (total(pairs_among("size")) - total("inside")).alias("missing"),
         *rounds,
     )
     return sums.withColumn("disagreements", F.expr("cut + missing")).withColumnRenamed("round_no", "rounds")

@@ -15,9 +15,9 @@ log = logging.getLogger(__name__)
 
 # About how many of a centre's edges are paired up within one window partition.
 _BUCKET_EDGES = 1024
-# Pairing goes on while it shrinks the number of wedges to this share, and more than this many are left per edge.
+# Pairing stops at this many wedges per edge, or when a pass leaves more than this share of the wedges.
+_FEW_WEDGES_PER_EDGE = 8
 _USEFUL_SHRINKAGE = 0.8
-_FEW_WEDGES_PER_EDGE = 0.25
 
 # The three pairs that a row of (center, src, dst) with src < dst uses, each with its smaller end first.
 _SIDES = (
@@ -78,7 +78,7 @@ def _pair_off_edges(linked: Snapshot) -> tuple[list[Snapshot], DataFrame]:
         proposals = _random_wedges(unused.df, counts.df, seed=len(found))
         proposals = proposals.groupBy("src", "dst").agg(F.expr("min(center) AS center"))
         blocked = stack([linked.df, *(part.df for part in found)])
-        found.append(snapshot(_unblocked(proposals, blocked), unused.rows))
+        found.append(snapshot(_unblocked(proposals, blocked), linked.rows))
         counts.discard()
         unused = snapshot(unused.df.join(_sides(found[-1].df), ["src", "dst"], "left_anti"), unused.rows)
         wedges_before = wedges

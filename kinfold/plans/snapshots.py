@@ -42,21 +42,22 @@ class Snapshot:
             self.folder.delete()
 
     def replaced_by(self, df: DataFrame, **measures: Column) -> "Snapshot":
-        """Save the next state of a loop, which is no larger than this one, and discard this one."""
+        """Save the next state of a loop, made from tables no larger than this one, and discard this one."""
         successor = snapshot(df, self.rows, **measures)
         self.discard()
         return successor
 
 
-def snapshot(df: DataFrame, expected_rows: int | None = None, **measures: Column) -> Snapshot:
+def snapshot(df: DataFrame, input_rows: int | None = None, **measures: Column) -> Snapshot:
     """Compute `df` once and save it, evaluating the aggregates in `measures` in the same pass.
 
-    Rows go to Parquet, which is compact and tells later plans its true size. If `expected_rows` says
-    that there are few, as in the last steps of a loop, they go to a reliable checkpoint instead.
+    Rows go to Parquet, which is compact and tells later plans its true size. If `input_rows` says that
+    `df` reads only small tables, as in the last steps of a loop, a few tasks write a reliable checkpoint
+    instead.
     """
-    if expected_rows is not None and expected_rows <= SMALL_TABLE_ROWS and _has_sane_estimate(df):
+    if input_rows is not None and input_rows <= SMALL_TABLE_ROWS and _has_sane_estimate(df):
         shared_root(df.sparkSession)
-        observed, observation = _observe(df.coalesce(_tasks_for(expected_rows)), measures)
+        observed, observation = _observe(df.coalesce(_tasks_for(input_rows)), measures)
         saved = observed.checkpoint()
         values = observation.get
         return Snapshot(saved.coalesce(_tasks_for(values["rows"])), values["rows"], values)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators import cohesion, pivots
 from kinfold.operators.edges import vertices
+from kinfold.operators.graph import Graph
 from kinfold.plans.snapshots import snapshot
 from kinfold.queries.sql_parts import SOCIAL_GRAPH, SUPPLIED_ORDER, seeded_priority
 from kinfold.sources.dataset import load
@@ -21,24 +22,23 @@ def local_minima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pivot with itself and each of its neighbours."""
-    edges = load(spark, data_dir, "social_edges")
-    minima = snapshot(pivots.local_minima(edges, load(spark, data_dir, "vertex_draws")))
-    return pivots.pivot_claims(edges, minima.df)
+    _, claims = _graph_and_claims(spark, data_dir)
+    return claims
 
 
 def neighborhood_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each neighbour of a pivot is linked to the pivot's other neighbours."""
-    return cohesion.neighborhood_support(load(spark, data_dir, "social_edges"), pivot_claims(spark, data_dir))
+    return cohesion.neighborhood_support(*_graph_and_claims(spark, data_dir))
 
 
 def cohesion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that survive one pass of the cohesion filter."""
-    return cohesion.cohesion_filter(load(spark, data_dir, "social_edges"), pivot_claims(spark, data_dir))
+    return cohesion.cohesion_filter(*_graph_and_claims(spark, data_dir))
 
 
 def cohesion_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that survive when the cohesion filter is repeated until stable."""
-    return cohesion.cohesion_core(load(spark, data_dir, "social_edges"), pivot_claims(spark, data_dir))
+    return cohesion.cohesion_core(*_graph_and_claims(spark, data_dir))
 
 
 def resolve_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,12 @@ def resolve_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivots.resolve_claims(pivot_claims(spark, data_dir), load(spark, data_dir, "vertex_draws"))
 
 
+def _graph_and_claims(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
+    graph = Graph.of(load(spark, data_dir, "social_edges")).saved()
+    minima = snapshot(pivots.local_minima(graph, load(spark, data_dir, "vertex_draws")))
+    return graph, pivots.pivot_claims(graph, minima.df)
+
+
 _FIRST_ROUND = f"""{SOCIAL_GRAPH}, {SUPPLIED_ORDER},
     minima AS (
         SELECT a.id AS pivot_id FROM ranked a LEFT JOIN contacts c USING (id) LEFT JOIN ranked b ON b.id = c.nbr

@@ -25,6 +25,8 @@ PARTED_SCHEMA = "value string, file_name string"
 QUARANTINE_KEY = ("file_name", "line")
 BAD_LINE_ACTIONS = ("quarantine", "fail")
 
+# The span of line numbers that `unpack_lines` hands to one task.
+_LINES_PER_PART = 1_000_000
 # How many rejected files are named in the log. The quarantine table has them all.
 _LOGGED_REJECTIONS = 100
 
@@ -51,7 +53,12 @@ def unpack_lines(lines: DataFrame, path: str) -> None:
     """Add the files archived in rows of (file_name, line_no, line) to the folder `path`, in parts."""
     # Readers drop a byte order mark at the start of a file, and any line may come first in its part.
     value = F.regexp_replace("line", "^(\N{BYTE ORDER MARK})", " $1")
-    parts = lines.select(value.alias("value"), F.url_encode("file_name").alias("file_name"))
+    parts = (
+        lines.select(value.alias("value"), F.url_encode("file_name").alias("file_name"), "line_no")
+        .repartition("file_name", F.expr(f"line_no div {_LINES_PER_PART}"))
+        .sortWithinPartitions("file_name", "line_no")
+        .drop("line_no")
+    )
     parts.write.mode("append").partitionBy("file_name").text(str(path), lineSep=LINE_END)
 
 

@@ -25,8 +25,9 @@ def stream_disagreements(
     The whole graph is scored once. After that, a batch touches only the clusters of the edges it flips.
     """
     spark = changes.sparkSession
-    EdgeStore(spark, state_path).start_from(edges)
-    first_scores = cluster_scores(edges, assignment).drop("cluster_size")
+    store = EdgeStore(spark, state_path)
+    store.start_from(edges)
+    first_scores = cluster_scores(store.graph(), assignment).drop("cluster_size")
     KeyedTable(spark, f"{state_path}/scores", ["cluster_id"]).create_if_absent(first_scores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +56,7 @@ def stream_daily_cut_share(
         if fresh.rows and not seen.is_empty:
             # Ids rise with arrival, so this filter lets the scan skip nearly all of the history.
             recent = seen.read(fresh.df).where(F.col("change_id") >= fresh.measures["first_id"])
-            fresh = fresh.replaced_by(fresh.df.join(recent, "change_id", "left_anti"))
+            fresh = snapshot(fresh.df.join(recent, "change_id", "left_anti"))
         counts = labeled_edges(fresh.df, assignment).selectExpr(
             f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {_SECONDS_PER_DAY}))) AS change_date",
             "kind",

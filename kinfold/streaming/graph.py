@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.jobs.maintenance import EdgeStore
 from kinfold.operators.clustering import pivot_cluster
-from kinfold.operators.edges import canonical_edges, edge_ends, vertices
-from kinfold.operators.graph import Graph
+from kinfold.operators.edges import canonical_edges, edge_ends
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.text import QUARANTINE_KEY, bad_lines, good_edges, sort_out_lines
 from kinfold.streaming.runner import for_each_batch
@@ -57,8 +56,7 @@ def stream_pivot_cluster(changes: DataFrame, state_path: str, every: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = EdgeStore(batch.sparkSession, state_path)
         store.merge(batch)
-        graph = Graph(store.edges().select("src", "dst"), vertices(store.table.read()))
-        clustered = pivot_cluster(graph, **{"max_rounds": None, **options})
+        clustered = pivot_cluster(store.graph(), **{"max_rounds": None, **options})
         KeyedTable(batch.sparkSession, clusters_path).replace(clustered.drop("round_no"))
 
     return for_each_batch(changes, handle, state_path, every)

@@ -1,9 +1,11 @@
 from collections.abc import Callable, Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from kinfold.session import build_session
+from kinfold.sources.commits import CommitLog
 
 
 def pytest_addoption(parser):
@@ -50,3 +52,26 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_before_every_commit(monkeypatch) -> Callable:
+    """Make each commit fail once, after its data is written, and give a function that restarts a job until it ends."""
+    append, crashed = CommitLog.append, set()
+
+    def crash_once(log, record):
+        if (log.path, len(log)) not in crashed:
+            crashed.add((log.path, len(log)))
+            raise OSError("simulated crash")
+        append(log, record)
+
+    def run_to_the_end(job):
+        while True:
+            try:
+                return job()
+            except (OSError, StreamingQueryException) as error:
+                if "simulated crash" not in str(error):
+                    raise
+
+    monkeypatch.setattr(CommitLog, "append", crash_once)
+    return run_to_the_end
