@@ -78,8 +78,8 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if report.isEmpty():
         raise InvalidClusteringError(f"{arguments.solution} holds no clustering")
     for row in report.orderBy("file_name").toLocalIterator():
-        scores = "" if row.disagreements is None else f", {row.disagreements} disagreements ({row.raw_disagreements} raw)"
-        print(f"{row.file_name}: {row.status}{scores}")
+        scores = f", {row.disagreements} disagreements ({row.raw_disagreements} counting repeats and loops)"
+        print(f"{row.file_name}: {row.status}{'' if row.disagreements is None else scores}")
     require_valid(report)
 
 

@@ -14,7 +14,7 @@ from kinfold.operators import refinement
 from kinfold.operators.changes import (
     CHANGE_ORDER,
     REQUEST_ORDER,
-    changed_edges,
+    changed_graph,
     deciding_changes,
     deciding_requests,
     screen_changes,
@@ -107,10 +107,11 @@ class ClusterStore:
         A vertex that is best left alone is stored under a label that nothing else uses.
         """
         current = self.assignment()
-        placed = snapshot(refinement.place_new_vertices(edges, current)).df
-        alone = placed.where("cluster_id IS NULL").selectExpr("id AS cluster_id")
-        founded = unused_labels(alone, current).toDF("id", "cluster_id")
-        self.table.upsert(_unrequested(stack([placed.where("cluster_id IS NOT NULL"), founded])))
+        with temporary_snapshots() as keep:
+            placed = keep(snapshot(refinement.place_new_vertices(edges, current))).df
+            alone = placed.where("cluster_id IS NULL").selectExpr("id AS cluster_id")
+            founded = unused_labels(alone, current).toDF("id", "cluster_id")
+            self.table.upsert(_unrequested(stack([placed.where("cluster_id IS NOT NULL"), founded])))
         return placed
 
     def recluster(self, edges: DataFrame, changes: DataFrame, **options: Any) -> DataFrame:
@@ -120,18 +121,19 @@ class ClusterStore:
         its smallest id, unless an untouched cluster happens to have that label.
         """
         current = self.assignment()
-        decided = snapshot(deciding_changes(changes)).df
-        touched = snapshot(vertices(decided)).df
-        dissolved = snapshot(current.join(touched, "id", "left_semi").select("cluster_id").distinct()).df
-        members = join_skewed(current, dissolved, "cluster_id", "left_semi")
-        freed = snapshot(members.select("id").union(touched).distinct()).df
-
-        graph = Graph(induced_subgraph(changed_edges(edges, decided), freed), freed)
-        regrouped = snapshot(label_by_smallest_member(pivot_cluster(graph, **options).drop("round_no"))).df
-        untouched = join_skewed(current, dissolved, "cluster_id", "left_anti")
-        relabeled = rename_clusters(regrouped, unused_labels(regrouped, untouched))
-        # A vertex keeps the mark of its last move request, so that a redelivery of it stays without effect.
-        self.table.upsert(relabeled.join(self.table.read(freed).drop("cluster_id"), "id", "left"))
+        with temporary_snapshots() as keep:
+            decided = snapshot(deciding_changes(changes)).df
+            touched = snapshot(vertices(decided)).df
+            dissolved = snapshot(current.join(touched, "id", "left_semi").select("cluster_id").distinct()).df
+            members = join_skewed(current, dissolved, "cluster_id", "left_semi")
+            untouched = join_skewed(current, dissolved, "cluster_id", "left_anti")
+            freed = keep(snapshot(members.select("id").union(touched).distinct())).df
+
+            among_freed = Graph(induced_subgraph(changed_graph(edges, decided).edges, freed), freed)
+            regrouped = snapshot(label_by_smallest_member(pivot_cluster(among_freed, **options).drop("round_no"))).df
+            relabeled = rename_clusters(regrouped, unused_labels(regrouped, untouched))
+            # A vertex keeps the mark of its last move request, so that a redelivery of it stays without effect.
+            self.table.upsert(relabeled.join(self.table.read(freed).drop("cluster_id"), "id", "left"))
         return freed
 
 

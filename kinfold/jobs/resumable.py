@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.errors import RoundLimitError, StateMismatchError
 from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.operators.clustering import (
+    CLUSTERED_SCHEMA,
     COUNT_PIVOTS,
     COUNT_VERTICES,
     DEFAULT_MAX_ROUNDS,
@@ -26,7 +27,6 @@ from kinfold.sources.commits import CommitLog
 from kinfold.sources.keyed_table import KeyedTable
 
 _LIVE_SCHEMA = "src bigint, dst bigint"
-_ASSIGNED_SCHEMA = "id bigint, cluster_id bigint, round_no bigint"
 
 
 def resumable_pivot_cluster(
@@ -58,20 +58,20 @@ def resumable_pivot_cluster(
             return None
         if round_no > max_rounds:
             raise RoundLimitError(f"{state['remaining']} vertices are still unclustered after {max_rounds} rounds")
-        live = Snapshot(progress.read(state["live"], _LIVE_SCHEMA), state["live_rows"], {"vertices": state["remaining"]})
+        live = Snapshot(progress.read(state["live"], _LIVE_SCHEMA), state["rows"], {"vertices": state["remaining"]})
         name, assigned = progress.stage(in_round(assign_round(live, order), round_no), pivots=F.expr(COUNT_PIVOTS))
         _commit(progress, subgraph_without(live.df, assigned.df), assigned=name)
         log_round(round_no, state["remaining"], assigned.measures["pivots"], assigned.rows)
 
-    rounds = [progress.read(progress[n]["assigned"], _ASSIGNED_SCHEMA) for n in range(1, len(progress))]
+    rounds = [progress.read(progress[n]["assigned"], CLUSTERED_SCHEMA) for n in range(1, len(progress))]
     clusters = KeyedTable(spark, f"{state_path}/clusters", ["id"])
-    clusters.create_if_absent(stack(rounds) if rounds else literal_table(spark, [], _ASSIGNED_SCHEMA))
+    clusters.create_if_absent(stack(rounds) if rounds else literal_table(spark, [], CLUSTERED_SCHEMA))
     return clusters.read()
 
 
 def _commit(progress: CommitLog, live: DataFrame, **fields: Any) -> None:
     name, saved = progress.stage(live, vertices=F.expr(COUNT_VERTICES))
-    progress.append({"live": name, "live_rows": saved.rows, "remaining": saved.measures["vertices"], **fields})
+    progress.append({"live": name, "rows": saved.rows, "remaining": saved.measures["vertices"], **fields})
 
 
 def _fingerprint(edges: DataFrame) -> str:

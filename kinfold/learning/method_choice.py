@@ -87,7 +87,8 @@ def learned_method_choice(edges: DataFrame, model_path: str, held_out_share: flo
     scores = snapshot(score_methods(edges)).df
     model = train_method_model(profiles.where("NOT held_out"), scores, model_path)
 
-    outcomes = _candidates(profiles).join(scores, ["graph_id", "method"]).join(choose_methods(model, profiles), "graph_id")
+    choices = choose_methods(model, profiles)
+    outcomes = _candidates(profiles).join(scores, ["graph_id", "method"]).join(choices, "graph_id")
     report = outcomes.groupBy("graph_id", "n_vertices", "n_edges", "held_out", "chosen_method").agg(
         F.expr("max(if(method = chosen_method, disagreements, NULL)) AS chosen_disagreements"),
         F.expr("min(struct(disagreements, effort, method)).method AS best_method"),

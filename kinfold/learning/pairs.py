@@ -23,8 +23,6 @@ from kinfold.plans.snapshots import snapshot
 
 log = logging.getLogger(__name__)
 
-_PAIR = {"src": "src", "dst": "dst"}
-
 # The inputs of the model, in terms of a pair's degrees, its common neighbours and whether it is linked.
 FEATURES = {
     "is_linked": "linked",
@@ -132,7 +130,8 @@ def learned_pair_scores(edges: DataFrame | Graph, labels: DataFrame, model_path:
     features = snapshot(pair_features(edges, labels)).df
     model = train_pair_model(features, labels, model_path)
     held_out = canonical_edges(labels.where("held_out"))
-    scores = snapshot(join_skewed(held_out, score_pairs(model, features), _PAIR).select("label_id", "score")).df
+    scored = join_skewed(held_out, score_pairs(model, features), ["src", "dst"])
+    scores = snapshot(scored.select("label_id", "score")).df
     log.info("pair model: %s", held_out_quality(scores, labels))
     return scores
 

@@ -6,7 +6,8 @@ For each edge or vertex the latest entry decides, by its time and then by its id
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.edges import canonical_edges, simple_edges
+from kinfold.operators.edges import canonical_edges, vertices
+from kinfold.operators.graph import Graph
 from kinfold.plans.joins import join_skewed
 from kinfold.plans.positions import latest
 
@@ -36,10 +37,12 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest(outcomes, ["src", "dst"], CHANGE_ORDER)
 
 
-def changed_edges(edges: DataFrame, decided: DataFrame) -> DataFrame:
-    """The simple edges of a graph after `deciding_changes`."""
-    untouched = simple_edges(edges).join(decided, ["src", "dst"], "left_anti")
-    return untouched.unionByName(decided.where("present").select("src", "dst"))
+def changed_graph(edges: DataFrame | Graph, decided: DataFrame) -> Graph:
+    """A graph after `deciding_changes`. It gains the vertices that they name, and loses none."""
+    graph = Graph.of(edges)
+    untouched = canonical_edges(graph.edges).join(decided, ["src", "dst"], "left_anti")
+    linked = untouched.unionByName(decided.where("present").select("src", "dst"))
+    return Graph(linked, graph.vertices.union(vertices(decided)).distinct())
 
 
 def screen_requests(requests: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MAX_ROUNDS = 100
 LIMIT_ACTIONS = ("raise", "singletons")
+CLUSTERED_SCHEMA = "id bigint, cluster_id bigint, round_no bigint"
 
 # Aggregates that count the vertices of a live graph, and the pivots of an assignment.
 COUNT_VERTICES = "count_if(src = dst)"
@@ -55,6 +56,8 @@ def pivot_cluster(
     """
     if on_limit not in LIMIT_ACTIONS:
         raise ValueError(f"on_limit must be one of {LIMIT_ACTIONS}, got {on_limit!r}")
+    if max_rounds is not None and max_rounds < 1:
+        raise ValueError(f"max_rounds must be positive or None, got {max_rounds}")
     graph, order = Graph.of(edges, vertices), VertexOrder(seed, priorities)
     by = graph.by
 

@@ -130,7 +130,8 @@ def _peel_in_rows(
         )
     )
     first_pass = "filter(candidates, c -> 100 * size(c.peers) >= first_pct * (size(candidates) - 1))"
-    later_pass = "filter(s.kept, c -> 100 * size(array_intersect(c.peers, s.kept.id)) >= later_pct * (size(s.kept) - 1))"
+    links_left = "size(array_intersect(c.peers, s.kept.id))"
+    later_pass = f"filter(s.kept, c -> 100 * {links_left} >= later_pct * (size(s.kept) - 1))"
     # Every pass but the last drops a candidate, so one step of the fold per candidate is enough.
     survivors = f"""aggregate(
         candidates,

@@ -22,7 +22,9 @@ from kinfold.plans.literals import literal_table
 log = logging.getLogger(__name__)
 
 
-def best_of_seeds(edges: DataFrame | Graph, seeds: Sequence[int] = (1, 2, 3, DEFAULT_SEED), **options: Any) -> DataFrame:
+def best_of_seeds(
+    edges: DataFrame | Graph, seeds: Sequence[int] = (1, 2, 3, DEFAULT_SEED), **options: Any
+) -> DataFrame:
     """The pivot clustering with the fewest disagreements, as rows of (id, cluster_id, seed, disagreements).
 
     Ties go to the lowest seed. Every seed's score is logged.

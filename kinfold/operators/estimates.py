@@ -98,15 +98,21 @@ def approx_neighborhood_cohesion(edges: DataFrame, probes: int = 300, pool_size:
         F.expr("count(*) AS degree"), F.expr(f"sort_array(collect_list(if({in_pool}, nbr, NULL))) AS pool")
     )
 
-    # Pair number k of a pool of n joins entry k mod n to the one (k div n) + 1 places further round.
-    pools = pools.where("degree > 1").selectExpr("*", "bigint(size(pool)) AS n").withColumn("pairs", pairs_among("n"))
-    drawn = pools.selectExpr("*", f"explode(sequence(0L, least(pairs, {probes}) - 1)) AS probe")
-    k = f"if(pairs <= {probes}, probe, pmod(xxhash64(id, probe), pairs))"
-    tested = drawn.selectExpr("id", "degree", f"pool[int({k} % n)] AS src", f"pool[int(({k} + {k} div n + 1) % n)] AS dst")
-    hits = join_skewed(canonical_edges(tested), linked.selectExpr("*", "true AS hit"), {"src": "src", "dst": "dst"}, "left")
+    tested = _pairs_from_pools(pools.where("degree > 1"), probes)
+    hits = join_skewed(tested, linked.selectExpr("*", "true AS hit"), ["src", "dst"], "left")
     return hits.groupBy("id", "degree").agg(F.expr("count(hit) / count(*) AS cohesion"))
 
 
+def _pairs_from_pools(pools: DataFrame, probes: int) -> DataFrame:
+    """Rows of (id, degree, src, dst): `probes` random pairs of each pool, or each pair once if there are no more."""
+    sized = pools.selectExpr("*", "bigint(size(pool)) AS n").withColumn("pairs", pairs_among("n"))
+    drawn = sized.selectExpr("*", f"explode(sequence(0L, least(pairs, {probes}) - 1)) AS probe")
+    numbered = drawn.selectExpr("*", f"if(pairs <= {probes}, probe, pmod(xxhash64(id, probe), pairs)) AS k")
+    # With the pool laid out in a circle, pair k joins entry k mod n to the one (k div n) + 1 places on.
+    ends = "pool[int(k % n)] AS src", "pool[int((k + k div n + 1) % n)] AS dst"
+    return canonical_edges(numbered.selectExpr("id", "degree", *ends))
+
+
 def _uniform(columns: str) -> str:
     """SQL for a repeatable pseudo-random number in [0, 1)."""
     return f"(shiftrightunsigned(xxhash64({columns}), 11) / {2**53}D)"

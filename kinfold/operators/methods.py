@@ -63,9 +63,9 @@ def cluster_by_each_method(runs: Graph, **options: Any) -> DataFrame:
 def graph_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size up each graph: n_rows, n_null_rows, n_loops, n_vertices, n_edges, max_degree and its `method`."""
     complete = "src IS NOT NULL AND dst IS NOT NULL"
-    pairs = edges.groupBy(
-        *by, F.expr(f"if({complete}, least(src, dst), NULL) AS low"), F.expr(f"if({complete}, greatest(src, dst), NULL) AS high")
-    ).count()
+    low, high = (F.expr(f"if({complete}, {pick}(src, dst), NULL)") for pick in ("least", "greatest"))
+    # All rows with a null end fall into one pair of nulls, so a single scan serves every count.
+    pairs = edges.groupBy(*by, low.alias("low"), high.alias("high")).count()
     ends = pairs.selectExpr("*", "posexplode(array(low, high)) AS (side, id)")
     per_vertex = ends.groupBy(*by, "id").agg(
         F.expr("sum(if(side = 0, count, 0)) AS rows"),

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kinfold.functions.priority import DEFAULT_SEED, LAST_INTEGER_PRIORITY, LAST_PRIORITY, seeded_digest, seeded_priority
+from kinfold.functions.priority import (
+    DEFAULT_SEED,
+    LAST_INTEGER_PRIORITY,
+    LAST_PRIORITY,
+    seeded_digest,
+    seeded_priority,
+)
 from kinfold.operators.edges import adjacency
 from kinfold.operators.graph import Graph
 from kinfold.plans.joins import join_skewed, stack
@@ -36,15 +42,15 @@ class VertexOrder:
         joined = join_skewed(rows, supplied, {vertex: "id"}, "left")
         return joined.withColumn(name, F.coalesce(name, F.lit(last)))
 
-    def orient(self, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Point each edge from its earlier end to its later end.
+    def orient(self, edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Point each edge from its earlier end to its later end, along with the columns in `keep`.
 
         `turned` says whether that reversed the row, and `tied` whether the ids had to decide.
         """
         ranked = self.attach(self.attach(edges, "src", "src_priority"), "dst", "dst_priority")
         turned = "src_priority > dst_priority OR (src_priority = dst_priority AND src > dst)"
         return ranked.selectExpr(
-            *by,
+            *keep,
             f"if({turned}, dst, src) AS src",
             f"if({turned}, src, dst) AS dst",
             f"{turned} AS turned",

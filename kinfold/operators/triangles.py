@@ -94,8 +94,9 @@ def _random_wedges(edges: DataFrame, degrees: DataFrame, seed: int) -> DataFrame
         f"ceil(greatest(src_degree, dst_degree) / {_BUCKET_EDGES}) AS buckets",
     )
     queue = Window.partitionBy("center", F.pmod("draw", "buckets")).orderBy("draw", "src")
-    queued = spokes.select("center", "src", F.lead("src").over(queue).alias("dst"), F.row_number().over(queue).alias("place"))
-    return canonical_edges(queued.where("bit_get(place, 0) = 1").drop("place"))
+    queued = spokes.withColumns({"dst": F.lead("src").over(queue), "place": F.row_number().over(queue)})
+    # The first goes with the second, the third with the fourth, and so on.
+    return canonical_edges(queued.where("bit_get(place, 0) = 1").select("center", "src", "dst"))
 
 
 def _choose_disjoint(candidates: DataFrame) -> list[Snapshot]:
@@ -121,4 +122,4 @@ def _sides(wedges: DataFrame, *keep: str) -> DataFrame:
 
 
 def _unblocked(wedges: DataFrame, blocked: DataFrame) -> DataFrame:
-    return join_skewed(wedges, blocked.select("src", "dst"), {"src": "src", "dst": "dst"}, "left_anti")
+    return join_skewed(wedges, blocked.select("src", "dst"), ["src", "dst"], "left_anti")

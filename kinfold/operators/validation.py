@@ -48,8 +48,7 @@ def verify(edges: DataFrame, assignment: DataFrame, simplify: bool = True, by: S
     vertexless = edges.where("src IS NULL OR dst IS NULL").selectExpr(*by, "false AS has_null")
     statuses = _statuses(stack([roll, vertexless]), by)
     scores = total_disagreements(edges, roll.where("occurrences = 1"), simplify, by)
-    verdicts = stack([statuses, scores]).groupBy(*by).agg(F.max("status").alias("status"), total("disagreements").alias("score"))
-    return verdicts.select(*by, "status", _if_ok(F.col("score")).alias("disagreements"))
+    return _verdicts(stack([statuses, scores]), by, "disagreements")
 
 
 def verify_each(edges: DataFrame, solutions: DataFrame, name: str = "file_name") -> DataFrame:
@@ -76,18 +75,11 @@ def verify_each(edges: DataFrame, solutions: DataFrame, name: str = "file_name")
     # Start from every pair within a cluster; an edge inside takes one off, and a cut edge adds one.
     sign = "if(src_cluster = cluster_id, -1L, 1L)"
     together = pairs_among("cluster_size")
-    terms = [
-        statuses,
-        cluster_sizes(valid, [name]).select(name, together.alias("score"), together.alias("raw_score")),
-        labeled.selectExpr(name, f"if(src = dst, 0L, {sign}) AS score", f"{sign} * times_listed AS raw_score"),
-    ]
-    verdicts = stack(terms).groupBy(name).agg(F.max("status").alias("status"), F.sum("score").alias("score"), F.sum("raw_score").alias("raw_score"))
-    return verdicts.select(
-        name,
-        "status",
-        _if_ok(F.col("score")).alias("disagreements"),
-        _if_ok(F.col("raw_score")).alias("raw_disagreements"),
+    of_clusters = cluster_sizes(valid, [name]).withColumns({"disagreements": together, "raw_disagreements": together})
+    of_edges = labeled.selectExpr(
+        name, f"if(src = dst, 0L, {sign}) AS disagreements", f"{sign} * times_listed AS raw_disagreements"
     )
+    return _verdicts(stack([statuses, of_clusters, of_edges]), [name], "disagreements", "raw_disagreements")
 
 
 def _roll_call(edges: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -116,5 +108,8 @@ def _status(mismatch: Column) -> Column:
     )
 
 
-def _if_ok(score: Column) -> Column:
-    return F.when(F.col("status") == OK, score)
+def _verdicts(findings: DataFrame, by: Sequence[str], *scores: str) -> DataFrame:
+    """Combine each graph's status with the sums of its `scores`, which count only if the status is "ok"."""
+    status = F.max("status")
+    sums = [F.when(status == OK, total(score)).alias(score) for score in scores]
+    return findings.groupBy(*by).agg(status.alias("status"), *sums)

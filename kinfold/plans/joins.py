@@ -17,13 +17,13 @@ STRIPE_WIDTH = 128
 def join_skewed(
     rows: DataFrame,
     other: DataFrame,
-    on: str | Mapping[str, str],
+    on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join so that adaptive execution can always split a hot key of `rows` across tasks.
 
-    `on` names an integer or string key, or maps keys of `rows` to keys of `other`. The columns in `by`
+    `on` names integer or string keys, or maps keys of `rows` to keys of `other`. The columns in `by`
     must match too. The result keeps only the key columns of `rows`.
 
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle and no
@@ -32,7 +32,9 @@ def join_skewed(
     image of the key gives the same matches, but a partitioning that no other step shares. A side that
     is below Spark's broadcast threshold is still broadcast.
     """
-    keys = {name: name for name in by} | ({on: on} if isinstance(on, str) else dict(on))
+    if not isinstance(on, Mapping):
+        on = {name: name for name in ([on] if isinstance(on, str) else on)}
+    keys = {name: name for name in by} | dict(on)
     renamed = {theirs: f"_other_{theirs}" for theirs in keys.values()}
     *leading, last = keys
     image = "reverse" if isinstance(rows.schema[last].dataType, StringType) else "~"

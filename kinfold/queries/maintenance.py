@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.jobs.maintenance import ClusterStore, EdgeStore
+from kinfold.operators.changes import changed_graph, deciding_changes
+from kinfold.operators.clustering import pivot_cluster
+from kinfold.operators.edges import vertices
+from kinfold.operators.graph import Graph
+from kinfold.operators.incremental import overlay, pivot_cluster_revisions
 from kinfold.operators.labels import label_by_smallest_member
 from kinfold.plans.scratch import scratch_path
-from kinfold.queries.sql_parts import CHANGED_EDGES, DECIDED, REQUESTED, SOCIAL_GRAPH, STORED_GRAPH
+from kinfold.plans.snapshots import snapshot
+from kinfold.queries.sql_parts import (
+    CHANGED_EDGES,
+    DECIDED,
+    GRAPH,
+    PIVOT_ROUNDS,
+    REQUESTED,
+    SEEDED_ORDER,
+    SOCIAL_GRAPH,
+    STORED_GRAPH,
+)
 from kinfold.sources.dataset import load
 from kinfold.streaming.backfill import instalments
 
@@ -40,6 +55,15 @@ def incremental_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.fillna({"freed": False})
 
 
+def incremental_pivot_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pivot clustering of the social graph, carried through the change log by revising only what it affects."""
+    before = Graph.of(load(spark, data_dir, "social_edges")).saved()
+    clustered = pivot_cluster(before)
+    decided = snapshot(deciding_changes(load(spark, data_dir, "edge_changes"))).df
+    after = changed_graph(before, decided).saved()
+    return overlay(clustered, pivot_cluster_revisions(after, clustered, vertices(decided)))
+
+
 def _copy_of_stored_clusters(spark: SparkSession, data_dir: str) -> ClusterStore:
     store = ClusterStore(spark, scratch_path(spark, "cluster-store"))
     store.start_from(load(spark, data_dir, "stored_clusters"))
@@ -48,6 +72,15 @@ def _copy_of_stored_clusters(spark: SparkSession, data_dir: str) -> ClusterStore
 
 MERGE_EDGE_CHANGES_SQL = f"WITH {SOCIAL_GRAPH}, {DECIDED}, {CHANGED_EDGES} SELECT * FROM changed"
 
+INCREMENTAL_PIVOT_CLUSTER_SQL = f"""
+    WITH RECURSIVE listed AS (
+        SELECT src, dst FROM ({MERGE_EDGE_CHANGES_SQL})
+        UNION ALL
+        SELECT unnest([src, dst]), unnest([src, dst])
+        FROM (WITH {SOCIAL_GRAPH}, {DECIDED} SELECT * FROM listed UNION ALL SELECT src, dst FROM decided)),
+    {GRAPH}, {SEEDED_ORDER}, {PIVOT_ROUNDS}
+    SELECT * FROM clustered"""
+
 APPLY_MOVES_SQL = f"""
     WITH {REQUESTED} SELECT id, new_label AS cluster_id, new_label <> old_label AS moved FROM requested"""
 

@@ -53,7 +53,7 @@ def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pivot_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot clustering of the graph that the change log builds."""
     state = _backfilled(spark, data_dir, "edge_changes", graph.stream_pivot_cluster)
-    return KeyedTable(spark, f"{state}/clusters").read()
+    return KeyedTable(spark, f"{state}/clusters").read().drop("round_no")
 
 
 def stream_daily_cut_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Hubs and giant clusters are split across tasks by adaptive execution; see `plans.joins`.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows are a few integers wide, so a partition is slow long before it reaches the default 256 MB.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # For the same reason, even a megabyte of them is worth sharing among idle cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.files.openCostInBytes": "256k",
-    # Hash the vertex side of a join instead of sorting the edges, once its partitions prove small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     # Loops repeat the same few plans; keep their generated code and build them without call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,8 +14,24 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# These give way to whatever the cluster or `spark-submit` sets.
+QUERY_DEFAULTS = {
+    # Rows are a few integers wide, so a hub's partition is slow long before it reaches Spark's 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # For the same reason, even a megabyte of rows is worth sharing among idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Hash the vertex side of a join instead of sorting the edges, once its partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
+
 
 def build_session(app_name: str = "kinfold", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Start a session with the settings above, overridden by `settings`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

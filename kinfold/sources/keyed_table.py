@@ -1,6 +1,6 @@
 """A Parquet table with atomic upserts, for clusters that have no transactional table format installed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,10 @@ from kinfold.plans.positions import latest
 from kinfold.plans.snapshots import snapshot
 from kinfold.sources.commits import CommitLog
 
-# An upsert writes only its own rows. After this many, the next one rewrites the table to keep reads fast.
+# An upsert writes only its own rows, as a patch. To keep reads fast, more patches than this are merged into
+# one, and into the base as well once they amount to this share of it.
 MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.25
 
 
 class KeyedTable:
@@ -29,7 +31,7 @@ class KeyedTable:
         self.path = str(path)
         self._spark = spark
         self._log = CommitLog(spark, self.path)
-        self._head = self._log[-1] if self._log else {"key": list(key), "folders": [], "batch_id": None}
+        self._head = self._log[-1] if self._log else {"key": list(key), "layers": {}, "batch_id": None}
         self.key = self._head["key"]
         if key and list(key) != self.key:
             raise KinfoldError(f"the table at {path} has the key {self.key}, not {list(key)}")
@@ -41,10 +43,15 @@ class KeyedTable:
         """How many writes have changed the table; 0 if it does not exist yet."""
         return len(self._log)
 
+    @property
+    def stored_rows(self) -> int:
+        """At least the number of rows: a replaced row counts until its layer is merged."""
+        return sum(self._head["layers"].values())
+
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows, or does not exist."""
-        return not self._head["folders"]
+        return not self.stored_rows
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key is in `keys`."""
@@ -52,7 +59,7 @@ class KeyedTable:
             raise KinfoldError(f"there is no table at {self.path}")
         if self.is_empty:
             return literal_table(self._spark, [], self._head["schema"])
-        layers = self._layers(self._head["folders"])
+        layers = self._open(self._head["layers"])
         if keys is None:
             return self._flatten(layers)
         wanted = _numbered(layers).join(keys.select(*self.key), self.key, "left_semi")
@@ -71,7 +78,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         name, written = self._log.stage(rows)
-        self._commit(folders=[name] if written.rows else [], schema=written.df.schema.toDDL())
+        self._commit(layers={name: written.rows} if written.rows else {}, schema=written.df.schema.toDDL())
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace rows, one per key, and return their number. No rows leave the table as it is."""
@@ -102,15 +109,22 @@ class KeyedTable:
                 raise KinfoldError(f"the table at {self.path} has the columns {expected}, not {dict(rows.dtypes)}")
         name, written = self._log.stage(rows)
         schema = self._head.get("schema") or written.df.schema.toDDL()
-        folders = [*self._head["folders"], name] if written.rows else self._head["folders"]
-        if len(folders) > 1 + MAX_PATCHES:
-            folders = [self._log.stage(self._flatten(self._layers(folders)))[0]]
+        layers = self._head["layers"] | ({name: written.rows} if written.rows else {})
         if written.rows or not self.version:
-            self._commit(folders=folders, schema=schema, **fields)
+            self._commit(layers=self._compacted(layers), schema=schema, **fields)
         return written.rows
 
-    def _layers(self, folders: list[str]) -> list[DataFrame]:
-        return [self._log.read(name, self._head["schema"]) for name in folders]
+    def _compacted(self, layers: dict[str, int]) -> dict[str, int]:
+        """Layers are folder names with their row counts, from the base to the newest patch."""
+        if len(layers) <= 1 + MAX_PATCHES:
+            return layers
+        base, *patches = layers
+        keeps_base = sum(layers[patch] for patch in patches) < MAX_PATCHED_SHARE * layers[base]
+        name, merged = self._log.stage(self._flatten(self._open(patches if keeps_base else layers)))
+        return {base: layers[base], name: merged.rows} if keeps_base else {name: merged.rows}
+
+    def _open(self, names: Iterable[str]) -> list[DataFrame]:
+        return [self._log.read(name, self._head["schema"]) for name in names]
 
     def _flatten(self, layers: list[DataFrame]) -> DataFrame:
         """The newest row of each key. The base layer, by far the largest, is only filtered."""

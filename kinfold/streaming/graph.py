@@ -1,17 +1,22 @@
 """Streams that maintain the graph itself: its edges, its degrees and a pivot clustering of it."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.jobs.maintenance import EdgeStore
-from kinfold.operators.clustering import pivot_cluster
-from kinfold.operators.edges import canonical_edges, edge_ends
+from kinfold.operators.changes import counting_changes
+from kinfold.operators.clustering import CLUSTERED_SCHEMA, pivot_cluster
+from kinfold.operators.edges import canonical_edges, edge_ends, vertices
+from kinfold.operators.incremental import pivot_cluster_revisions
+from kinfold.plans.joins import MAX_BROADCAST_ROWS
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.text import QUARANTINE_KEY, bad_lines, good_edges, sort_out_lines
 from kinfold.streaming.runner import for_each_batch
 
+# If a batch touches more than this share of the vertices, clustering anew is cheaper than following its effects.
+MAX_TOUCHED_SHARE = 0.02
+
 
 def stream_edge_files(lines: DataFrame, state_path: str, sep: str = ",", every: str | None = None) -> StreamingQuery:
     """Build the table `<state_path>/edges` of (src, dst, times_listed) from a `line_stream`.
@@ -45,18 +50,26 @@ def stream_degrees(changes: DataFrame, state_path: str, every: str | None = None
     return for_each_batch(changes, handle, state_path, every)
 
 
-def stream_pivot_cluster(changes: DataFrame, state_path: str, every: str | None = None, **options: Any) -> StreamingQuery:
-    """Publish the `pivot_cluster` of the graph so far as the table `<state_path>/clusters` after each batch.
+def stream_pivot_cluster(
+    changes: DataFrame, state_path: str, seed: int = DEFAULT_SEED, every: str | None = None
+) -> StreamingQuery:
+    """Keep the table `<state_path>/clusters` equal to the `pivot_cluster` of the graph so far.
 
-    The graph starts empty, and a vertex stays in it after losing its last edge.
+    The graph starts empty, and a vertex stays in it after losing its last edge. A small batch rewrites
+    only the rows that it affects. The seed must stay the same across restarts.
     """
     clusters_path = f"{state_path}/clusters"
-    KeyedTable(changes.sparkSession, clusters_path, ["id"]).declare("id bigint, cluster_id bigint")
+    KeyedTable(changes.sparkSession, clusters_path, ["id"]).declare(CLUSTERED_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = EdgeStore(batch.sparkSession, state_path)
+        store, clusters = EdgeStore(batch.sparkSession, state_path), KeyedTable(batch.sparkSession, clusters_path)
         store.merge(batch)
-        clustered = pivot_cluster(store.graph(), **{"max_rounds": None, **options})
-        KeyedTable(batch.sparkSession, clusters_path).replace(clustered.drop("round_no"))
+        # Taken from the batch rather than from the merge, which finds nothing new when it is retried.
+        touched = vertices(counting_changes(batch))
+        few = min(MAX_TOUCHED_SHARE * clusters.stored_rows, MAX_BROADCAST_ROWS)
+        if few and touched.count() <= few:
+            clusters.upsert(pivot_cluster_revisions(store.graph(), clusters.read(), touched, seed))
+        else:
+            clusters.replace(pivot_cluster(store.graph(), seed=seed, max_rounds=None))
 
     return for_each_batch(changes, handle, state_path, every)

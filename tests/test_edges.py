@@ -14,7 +14,8 @@ def raw(spark):
 
 
 def test_canonical_edges_compare_ends_as_signed_numbers(spark):
-    assert rows(ops.canonical_edges(edge_table([(HIGHEST, LOWEST), (0, -1), (7, None)]))) == [(LOWEST, HIGHEST), (-1, 0)]
+    listed = edge_table([(HIGHEST, LOWEST), (0, -1), (7, None)])
+    assert rows(ops.canonical_edges(listed)) == [(LOWEST, HIGHEST), (-1, 0)]
 
 
 def test_a_loop_adds_its_vertex_and_a_null_end_adds_nothing(raw):

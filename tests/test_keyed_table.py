@@ -31,6 +31,17 @@ def test_the_newest_row_of_a_key_wins_before_and_after_a_rewrite(spark, stored,
     assert rows(first_version) == [(1, 10), (2, 20)]
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_base(stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
+    stored.replace(counters(*((v, 0) for v in range(100))))
+    base_files = set(stored.read().inputFiles())
+    for step in (1, 2, 3):
+        stored.upsert(counters((0, step), (step, step)))
+    files = set(stored.read().inputFiles())
+    assert base_files < files and len({file.rpartition("/")[0] for file in files}) == 2
+    assert rows(stored.read().where("n > 0")) == [(0, 3), (1, 1), (2, 2), (3, 3)]
+
+
 def test_a_failed_write_changes_nothing(spark, stored):
     failing = spark.range(0, 100, numPartitions=4).selectExpr("id", "if(id = 99, raise_error('lost'), id) AS n")
     with pytest.raises(PySparkException):

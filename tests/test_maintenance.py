@@ -9,7 +9,7 @@ EARLY_BATCH = [(1, at(5), "remove", 2, 1), (2, at(5), "add", 3, 4), (3, at(5), "
 LATE_BATCH = [(4, at(1), "add", 1, 2), (5, at(5), "remove", 4, 3), (6, at(2), "add", 6, 5), (7, at(2), "add", 8, 8)]
 
 
-@pytest.mark.parametrize("batches", [(EARLY_BATCH, LATE_BATCH), (LATE_BATCH, EARLY_BATCH)], ids=["in order", "reversed"])
+@pytest.mark.parametrize("batches", [(EARLY_BATCH, LATE_BATCH), (LATE_BATCH, EARLY_BATCH)])
 def test_the_latest_change_decides_and_a_replay_writes_nothing(spark, tmp_path, batches):
     store = EdgeStore(spark, tmp_path)
     store.start_from(edge_table("1-2 3-2 2-3"))

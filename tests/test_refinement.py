@@ -72,7 +72,8 @@ def test_an_unknown_mode_is_refused(spark):
 
 def test_a_shattered_clique_is_merged_over_many_steps(spark):
     edges = edge_table([*combinations(range(1, 10), 2), (9, 10)])
-    assert labels_of(merge_fragments(edges, assignment_table(alone(11)))) == dict.fromkeys(range(1, 10), 1) | {10: 10, 11: 11}
+    merged = merge_fragments(edges, assignment_table(alone(11)))
+    assert labels_of(merged) == dict.fromkeys(range(1, 10), 1) | {10: 10, 11: 11}
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -38,7 +38,9 @@ def test_degrees(spark, tmp_path, deliver):
         assert rows(KeyedTable(spark, tmp_path / "degrees").read()) == expected
 
 
-def test_pivot_cluster(spark, tmp_path, deliver):
+@pytest.mark.parametrize("touched_share", [0, 10], ids=["anew", "by revisions"])
+def test_pivot_cluster(spark, tmp_path, deliver, monkeypatch, touched_share):
+    monkeypatch.setattr(graph, "MAX_TOUCHED_SHARE", touched_share)
     for delivery, so_far in zip(CHANGES, ["1-2 2-3", "1-2 3-3 4-5"], strict=True):
         deliver(delivery, graph.stream_pivot_cluster)
         expected = model.pivot_labels(model.graph_of(pairs(so_far)))

@@ -23,12 +23,14 @@ def test_parsing_agrees_with_the_model_on_scrambled_lines(spark, sep):
     numbers = [str(n) for n in (1, -1, HIGHEST, HIGHEST + 1, LOWEST, LOWEST - 1)]
 
     def field():
-        return "".join([*rng.choices(pieces, k=rng.randrange(2)), rng.choice(numbers), *rng.choices(pieces, k=rng.randrange(2))])
+        before, after = (rng.choice(["", rng.choice(pieces)]) for _ in range(2))
+        return before + rng.choice(numbers) + after
 
     lines = [sep.join(field() for _ in range(rng.randrange(4))) for _ in range(4000)]
     parsed = parse_lines(table([(line,) for line in lines], "line string"), "src", "dst", sep).collect()
     assert sum(row.is_valid for row in parsed) > 50
-    assert [(row.src, row.dst) if row.is_valid else None for row in parsed] == [model.parse_pair(line, sep) for line in lines]
+    found = [(row.src, row.dst) if row.is_valid else None for row in parsed]
+    assert found == [model.parse_pair(line, sep) for line in lines]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
