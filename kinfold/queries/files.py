@@ -116,17 +116,19 @@ VERIFIER_JOB_SQL = f"""
         SELECT file_name, CASE
             WHEN bool_or(id IS NULL OR cluster_id IS NULL) THEN 'malformed'
             WHEN count(*) > count(DISTINCT id) THEN 'duplicate_vertex'
-            WHEN list(id ORDER BY id) IS DISTINCT FROM (SELECT list(id ORDER BY id) FROM nodes)
+            WHEN bool_or(id NOT IN (SELECT id FROM nodes)) OR count(*) <> (SELECT count(*) FROM nodes)
                 THEN 'vertex_mismatch'
             ELSE 'ok' END AS status
         FROM solutions GROUP BY file_name),
+    at_src AS MATERIALIZED (
+        SELECT * FROM (SELECT *, 1 AS clean, 0 AS raw FROM edges UNION ALL SELECT *, 0, 1 FROM listed)
+        JOIN solutions ON id = src),
     terms AS (
         SELECT file_name, count(*) * (count(*) - 1) // 2 AS term, term AS raw_term
         FROM solutions GROUP BY file_name, cluster_id
         UNION ALL
         SELECT a.file_name, if(a.cluster_id = b.cluster_id, -clean, clean), if(a.cluster_id = b.cluster_id, -raw, raw)
-        FROM (SELECT *, 1 AS clean, 0 AS raw FROM edges UNION ALL SELECT *, 0, 1 FROM listed)
-        JOIN solutions a ON a.id = src JOIN solutions b ON b.id = dst AND b.file_name = a.file_name)
+        FROM at_src a JOIN solutions b ON b.id = dst AND b.file_name = a.file_name)
     SELECT file_name, status, if(status = 'ok', sum(term)::BIGINT, NULL) AS disagreements,
            if(status = 'ok', sum(raw_term)::BIGINT, NULL) AS raw_disagreements
     FROM statuses JOIN terms USING (file_name) GROUP BY file_name, status"""

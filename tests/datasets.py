@@ -52,7 +52,7 @@ class Dataset:
         return list(zip(*pq.read_table(self.folder / f"{table}.parquet", columns=columns).to_pydict().values()))
 
     def sql(self, statement: str) -> pa.Table:
-        with duckdb.connect() as connection:
+        with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
             for table in SCHEMAS:
                 connection.read_parquet(str(self.folder / f"{table}.parquet")).create_view(table)
             return connection.sql(statement).to_arrow_table()
