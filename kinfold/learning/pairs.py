@@ -58,7 +58,7 @@ def pair_features(edges: DataFrame | Graph, pairs: DataFrame) -> DataFrame:
     starts = sized.selectExpr("src", "dst", "if(src_degree <= dst_degree, src, dst) AS id")
     steps = adjacency(graph.edges).union(graph.vertices.selectExpr("id", "id AS nbr"))
     other_end = "if(id = src, dst, src)"
-    probes = join_skewed(starts, steps, "id").selectExpr(
+    probes = join_skewed(steps, starts, "id").selectExpr(
         "src", "dst", "id = nbr AS is_direct", f"least(nbr, {other_end}) AS low", f"greatest(nbr, {other_end}) AS high"
     )
     hits = join_skewed(probes, canonical_edges(graph.edges), {"low": "src", "high": "dst"}, "left_semi")

@@ -92,7 +92,7 @@ def surviving_claims(
 def _bonds(uphill: DataFrame, claims: Snapshot, by: Sequence[str]) -> DataFrame:
     """Rows of (pivot_id, src, dst), one per edge between two candidates of that pivot."""
     candidates = broadcast_if_small(claims.df.where("pivot_id <> id"), claims.rows)
-    leaving = join_skewed(uphill, candidates, {"src": "id"}, by=by)
+    leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
     return join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
 
 

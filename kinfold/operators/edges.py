@@ -116,9 +116,10 @@ def attach_to_ends(
 
     Each keyword names a column of `values`: `cluster="cluster_id"` adds `src_cluster` and `dst_cluster`.
     """
+    own_columns = edges.columns
     for end in ("src", "dst"):
         renamed = values.selectExpr(*by, "id", *(f"{source} AS {end}_{name}" for name, source in columns.items()))
-        edges = join_skewed(edges, renamed, {end: "id"}, how, by)
+        edges = join_skewed(edges, renamed, {end: "id"}, how, by, spread_by=own_columns)
     return edges
 
 

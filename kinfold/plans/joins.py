@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from kinfold.plans.salting import broadcast_threshold, salt_hot_keys, spark_splits_hot_keys
+
 # Two million rows of a few integers make a hash table of roughly 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -20,21 +22,33 @@ def join_skewed(
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
     by: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Equi-join so that adaptive execution can always split a hot key of `rows` across tasks.
+    """Equi-join so that a hot key of `rows` is split across tasks.
 
     `on` names integer or string keys, or maps keys of `rows` to keys of `other`. The columns in `by`
     must match too. The result keeps only the key columns of `rows`.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle and no
-    later step relies on the join's partitioning. Joining rows to their own per-key counts breaks the
-    first condition, and grouping by the join key afterwards breaks the second. Comparing a one-to-one
-    image of the key gives the same matches, but a partitioning that no other step shares. A side that
-    is below Spark's broadcast threshold is still broadcast.
+    Where the session allows it, the splitting is left to adaptive execution, which needs no extra pass.
+    Elsewhere hot keys are salted, by the `spread_by` columns or else by all columns of `rows`.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     keys = {name: name for name in by} | dict(on)
+    if not spark_splits_hot_keys(rows.sparkSession):
+        if salted := salt_hot_keys(rows, other, keys, spread_by or rows.columns):
+            return _join_on_fresh_shuffles(*salted, keys | {"_salt": "_salt"}, how).drop("_salt")
+    return _join_on_fresh_shuffles(rows, other, keys, how)
+
+
+def _join_on_fresh_shuffles(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    """A join whose partitioning no other step shares.
+
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle and no
+    later step relies on the join's partitioning. Joining rows to their own per-key counts breaks the
+    first condition, and grouping by the join key afterwards breaks the second. Comparing a one-to-one
+    image of the last key gives the same matches and meets both. A small side is still broadcast.
+    """
     renamed = {theirs: f"_other_{theirs}" for theirs in keys.values()}
     *leading, last = keys
     image = "reverse" if isinstance(rows.schema[last].dataType, StringType) else "~"
@@ -50,9 +64,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None) -> DataFrame:
     Spark's own estimate after a join or an aggregate is so high that it would shuffle the edges first.
     A session that has switched broadcasts off gets none here either.
     """
-    if max_rows is None or max_rows > MAX_BROADCAST_ROWS:
-        return table
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if max_rows is None or max_rows > MAX_BROADCAST_ROWS or broadcast_threshold(table.sparkSession) < 0:
         return table
     return F.broadcast(table)
 

@@ -22,7 +22,7 @@ SMALL_TABLE_ROWS_PER_TASK = 25_000
 
 # A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, the number
 # grows until planning takes minutes. Parquet files reset it to their real size.
-_MAX_ESTIMATE_BITS = 1024
+_MAX_ESTIMATE = 2**1024
 
 _temporary_folders: ContextVar[set[ScratchFolder] | None] = ContextVar("temporary_folders", default=None)
 
@@ -55,7 +55,7 @@ def snapshot(df: DataFrame, input_rows: int | None = None, **measures: Column) -
     `df` reads only small tables, as in the last steps of a loop, a few tasks write a reliable checkpoint
     instead.
     """
-    if input_rows is not None and input_rows <= SMALL_TABLE_ROWS and _has_sane_estimate(df):
+    if input_rows is not None and input_rows <= SMALL_TABLE_ROWS and estimated_bytes(df) < _MAX_ESTIMATE:
         shared_root(df.sparkSession)
         observed, observation = _observe(df.coalesce(_tasks_for(input_rows)), measures)
         saved = observed.checkpoint()
@@ -97,6 +97,11 @@ def temporary_snapshots() -> Iterator[Callable[[Snapshot], Snapshot]]:
             folder.delete()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of `df`. After a join it is far too high."""
+    return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -105,8 +110,3 @@ def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Obs
 
 def _tasks_for(rows: int) -> int:
     return max(1, math.ceil(rows / SMALL_TABLE_ROWS_PER_TASK))
-
-
-def _has_sane_estimate(df: DataFrame) -> bool:
-    estimate = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(estimate)).bit_length() <= _MAX_ESTIMATE_BITS

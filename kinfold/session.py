@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 # These can only be chosen before the session starts.
 STARTUP_SETTINGS = {
+    # Lets adaptive execution see hubs beyond 2,000 shuffle partitions, which saves salting them.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # The many short tasks of a loop would otherwise each clear memory pages of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Loops repeat the same few plans; keep their generated code and build them without call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -14,6 +14,11 @@ def pytest_addoption(parser):
         action="append",
         help="run the query tests on this folder below TEST_DATA_DIR, or on 'awkward' or 'empty'; may be repeated",
     )
+    parser.addoption(
+        "--as-if-large",
+        action="store_true",
+        help="make the query tests take the paths meant for large data: no broadcasts, salted joins and so on",
+    )
 
 
 @pytest.fixture(scope="session")

@@ -5,10 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold import KinfoldError, cluster_and_refine, merge_fragments, split_disconnected_clusters
 from kinfold.operators import edges, labels, refinement, scoring
-from kinfold.plans import joins, scratch, snapshots
+from kinfold.plans import joins, salting, scratch, snapshots
 from tests import model
 from tests.expectations import labels_by
 from tests.helpers import assignment_table, community_edges, edge_table, labels_of, rows, table
@@ -36,6 +37,14 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def without_adaptive_execution(configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(salting, "MIN_SKEWED_BYTES", 0)
+    monkeypatch.setattr(salting, "SAMPLED_ONE_IN", 1)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 2)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -62,14 +71,45 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, like_a_clu
     assert "skew=true" in final_plan(joins.join_skewed(facts, counts, "key").groupBy("key").max("value", "count"))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_a_third_of_all_rows(spark, like_a_cluster, without_adaptive_execution, monkeypatch, hot_key):
+    monkeypatch.setattr(salting, "SAMPLED_ONE_IN", 20)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 300)
+    facts = spark.range(60_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id AS value")
+    joined = joins.join_skewed(facts, spark.range(60_000).selectExpr("id AS key", "-id AS found"), "key", "left")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 3_000
+
+
+@pytest.mark.parametrize(
+    ("settings", "splits"),
+    [
+        ({}, True),
+        ({"spark.sql.adaptive.skewJoin.enabled": "False"}, False),
+        ({"spark.sql.shuffle.partitions": "2001"}, False),
+        ({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "9000"}, False),
+        ({"spark.sql.shuffle.partitions": "9000", "spark.shuffle.accurateBlockSkewedFactor": "3"}, True),
+    ],
+)
+def test_the_sessions_in_which_spark_sees_hot_keys(settings, splits):
+    defaults = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": "200",
+    }
+    assert salting.spark_splits_hot_keys(SimpleNamespace(conf=defaults | settings)) == splits
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("keys", [["name", "number"], ["number", "name"]])
-def test_a_skewed_join_matches_like_a_plain_one(spark, how, keys):
+@pytest.mark.parametrize(("keys", "salted"), [("name number", False), ("number name", False), ("name number", True)])
+def test_a_skewed_join_matches_like_a_plain_one(spark, request, how, keys, salted):
+    if salted:
+        request.getfixturevalue("without_adaptive_execution")
     values = [(name, number) for name in ("ab", "ba", "", None) for number in (0, -1, -(2**63), None)]
-    left = table(values * 2, "name string, number bigint")
-    right = table([(*row, n) for n, row in enumerate(values[::3])], "name string, number bigint, n bigint")
-    skewed = joins.join_skewed(left, right, keys[1], how, by=keys[:1])
-    assert rows(skewed) == rows(left.join(right, keys, how).select(skewed.columns))
+    left = table([(*row, n) for n, row in enumerate(values + values[::2] * 4)], "name string, number bigint, m bigint")
+    right = table([(*row, n) for n, row in enumerate(values[::3] * 2)], "name string, number bigint, n bigint")
+    skewed = joins.join_skewed(left, right, keys.split(), how)
+    assert rows(skewed) == rows(left.join(right, keys.split(), how).select(skewed.columns))
 
 
 @pytest.mark.parametrize(("bound", "is_broadcast"), [(10, True), (joins.MAX_BROADCAST_ROWS + 1, False), (None, False)])

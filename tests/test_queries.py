@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from kinfold.operators import cohesion
+from kinfold.plans import joins, salting, snapshots
 from kinfold.queries import catalog
 from tests.datasets import Dataset, awkward_tables
 from tests.expectations import CHECKS, EXACT_ROWS
@@ -30,12 +32,30 @@ def data(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data):
+def session(request, spark):
+    if not request.config.getoption("--as-if-large"):
+        yield spark
+        return
+    constrained = spark.newSession()
+    constrained.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    constrained.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(salting, "MIN_SKEWED_BYTES", 0)
+        patch.setattr(salting, "SAMPLED_ONE_IN", 2)
+        patch.setattr(salting, "ROWS_PER_SALT", 4)
+        patch.setattr(snapshots, "SMALL_TABLE_ROWS", -1)
+        patch.setattr(joins, "STRIPE_WIDTH", 3)
+        patch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", 4)
+        yield constrained
+
+
+@pytest.fixture(scope="module")
+def results(request, session, data):
     """Start all selected queries side by side: on small data, one alone leaves most cores idle."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        name: pool.submit(lambda query: query(spark, str(data.folder)).toArrow(), query)
+        name: pool.submit(lambda query: query(session, str(data.folder)).toArrow(), query)
         for name, query in QUERIES.items()
         if name in selected
     }
