@@ -12,17 +12,16 @@ from kinfold.operators.clustering import (
     COUNT_PIVOTS,
     COUNT_VERTICES,
     DEFAULT_MAX_ROUNDS,
-    assign_round,
     in_round,
     live_graph,
     log_round,
+    plain_round,
 )
 from kinfold.operators.edges import canonical_edges, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder
-from kinfold.plans.joins import stack
+from kinfold.plans.joins import broadcast_if_small, stack
 from kinfold.plans.literals import literal_table
-from kinfold.plans.snapshots import Snapshot
 from kinfold.sources.commits import CommitLog
 from kinfold.sources.keyed_table import KeyedTable
 
@@ -52,16 +51,17 @@ def resumable_pivot_cluster(
     elif progress[0]["run"] != run:
         raise StateMismatchError(f"{state_path} holds the progress of {progress[0]['run']}, not of {run}")
 
-    while (state := progress[-1])["remaining"]:
+    while remaining := progress[-1]["remaining"]:
         round_no = len(progress)
         if stop_after is not None and round_no > stop_after:
             return None
         if round_no > max_rounds:
-            raise RoundLimitError(f"{state['remaining']} vertices are still unclustered after {max_rounds} rounds")
-        live = Snapshot(progress.read(state["live"], _LIVE_SCHEMA), state["rows"], {"vertices": state["remaining"]})
-        name, assigned = progress.stage(in_round(assign_round(live, order), round_no), pivots=F.expr(COUNT_PIVOTS))
-        _commit(progress, subgraph_without(live.df, assigned.df), assigned=name)
-        log_round(round_no, state["remaining"], assigned.measures["pivots"], assigned.rows)
+            raise RoundLimitError(f"{remaining} vertices are still unclustered after {max_rounds} rounds")
+        live = progress.read(progress[-1]["live"], _LIVE_SCHEMA)
+        outcome = in_round(plain_round(live, remaining, order), round_no)
+        name, assigned = progress.stage(outcome, pivots=F.expr(COUNT_PIVOTS))
+        _commit(progress, subgraph_without(live, broadcast_if_small(assigned.df, assigned.rows)), assigned=name)
+        log_round(round_no, remaining, assigned.measures["pivots"], assigned.rows)
 
     rounds = [progress.read(progress[n]["assigned"], CLUSTERED_SCHEMA) for n in range(1, len(progress))]
     clusters = KeyedTable(spark, f"{state_path}/clusters", ["id"])
@@ -71,7 +71,7 @@ def resumable_pivot_cluster(
 
 def _commit(progress: CommitLog, live: DataFrame, **fields: Any) -> None:
     name, saved = progress.stage(live, vertices=F.expr(COUNT_VERTICES))
-    progress.append({"live": name, "rows": saved.rows, "remaining": saved.measures["vertices"], **fields})
+    progress.append({"live": name, "remaining": saved.measures["vertices"], **fields})
 
 
 def _fingerprint(edges: DataFrame) -> str:

@@ -1,7 +1,6 @@
 """Learning from scored runs on many graphs which method to use on a new one, from its size and density."""
 
 import logging
-from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -13,8 +12,9 @@ from kinfold.errors import NoTrainingDataError
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import METHODS, cluster_by_each_method, graph_profile
 from kinfold.operators.refinement import refine
-from kinfold.operators.scoring import clustering_totals
+from kinfold.operators.scoring import totals_per_run
 from kinfold.plans.literals import literal_table
+from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot
 
 log = logging.getLogger(__name__)
@@ -38,13 +38,12 @@ REPORT_SCHEMA = (
 )
 
 
-def score_methods(edges: DataFrame, **options: Any) -> DataFrame:
+def score_methods(edges: DataFrame) -> DataFrame:
     """Run every method on every graph of (graph_id, src, dst), giving rows of (graph_id, method, disagreements)."""
     graphs = Graph.of(edges, by=["graph_id"]).saved()
-    runs = graphs.uphill().repeated("method", ["pivot", "cohesive", "core"])
-    clustered = cluster_by_each_method(runs, **{"on_limit": "singletons", **options}).drop("round_no")
+    clustered = cluster_by_each_method(graphs, on_limit="singletons").drop("round_no")
     refined = refine(graphs, clustered.where("method = 'core'")).withColumn("method", F.lit("refined"))
-    scores = clustering_totals(graphs.repeated("method", _METHOD_NAMES), clustered.unionByName(refined))
+    scores = totals_per_run(graphs, clustered.unionByName(refined), Runs("method", _METHOD_NAMES))
     return scores.select("graph_id", "method", "disagreements")
 
 

@@ -10,6 +10,7 @@ from kinfold.operators.clustering import cohesive_cluster
 from kinfold.operators.edges import labeled_edges
 from kinfold.operators.graph import Graph
 from kinfold.plans.literals import literal_table
+from kinfold.plans.runs import Runs
 
 
 def learned_cohesion_threshold(
@@ -21,12 +22,12 @@ def learned_cohesion_threshold(
     Ties go to the lowest threshold. Pairs with an end outside the graph do not count.
     """
     thresholds = sorted(set(thresholds))
-    runs = Graph.of(edges).uphill().repeated("threshold_pct", thresholds)
-    clustered = cohesive_cluster(runs, F.col("threshold_pct"), **options)
+    runs = Runs("threshold_pct", thresholds)
+    clustered = cohesive_cluster(edges, F.col("threshold_pct"), runs=runs, **options)
 
     verdicts = labels.where("same_group IS NOT NULL").groupBy("src", "dst", "same_group", "held_out").count()
-    verdicts = verdicts.withColumn("threshold_pct", F.explode(F.lit(thresholds).cast("array<bigint>")))
-    right = labeled_edges(verdicts, clustered, "inner", runs.by).where("same_group = (src_cluster = dst_cluster)")
+    labeled = labeled_edges(runs.repeat(verdicts), clustered, "inner", [runs.name])
+    right = labeled.where("same_group = (src_cluster = dst_cluster)")
     counts = right.groupBy("threshold_pct").agg(
         F.expr("sum(if(held_out, 0, count))"), F.expr("sum(if(held_out, count, 0))")
     )

@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from kinfold.errors import RoundLimitError
 from kinfold.functions.priority import DEFAULT_SEED, seeded_priority
-from kinfold.operators.clustering import DEFAULT_MAX_ROUNDS, assign_round, in_round
+from kinfold.operators.clustering import (
+    CLUSTERED_SCHEMA,
+    COUNT_PIVOTS,
+    DEFAULT_MAX_ROUNDS,
+    in_round,
+    log_round,
+    plain_round,
+)
 from kinfold.operators.edges import attach_to_ends
 from kinfold.operators.pivots import VertexOrder
 from kinfold.operators.scoring import edge_tallies, scores_from_tallies
-from kinfold.plans.joins import join_skewed, pairs_within, stack
+from kinfold.plans.joins import broadcast_if_small, join_skewed, pairs_within, stack
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import snapshot
 
 # The links of the largest baskets are counted in bulk, with one bit of a positive 64-bit mask per basket.
@@ -33,16 +41,20 @@ def basket_cluster(
     """
     order = VertexOrder(seed)
     members = snapshot(_members(baskets).toDF("basket", "dst").withColumn("priority", seeded_priority("dst", seed)))
-    stars = members.replaced_by(_stars(members.df))
-    rounds = []
-    while stars.rows:
+    remaining = members.df.select("dst").distinct().count()
+    stars, waiting, rounds = members, members.df, []
+    while remaining:
         if len(rounds) == max_rounds:
-            raise RoundLimitError(f"items are still unclustered after {max_rounds} rounds")
-        assigned = snapshot(assign_round(stars, order), stars.rows).df
-        rounds.append(in_round(assigned, len(rounds) + 1))
-        waiting = join_skewed(stars.df.drop("src"), assigned, {"dst": "id"}, "left_anti")
-        stars = stars.replaced_by(_stars(waiting))
-    return stack(rounds) if rounds else in_round(assign_round(stars, order), None)
+            raise RoundLimitError(f"{remaining} items are still unclustered after {max_rounds} rounds")
+        stars = stars.replaced_by(_stars(waiting, stars.rows))
+        assigned = snapshot(plain_round(stars.df, remaining, order), stars.rows, pivots=F.expr(COUNT_PIVOTS))
+        rounds.append(in_round(assigned.df, len(rounds) + 1))
+        log_round(len(rounds), remaining, assigned.measures["pivots"], assigned.rows)
+        remaining -= assigned.rows
+        leaving = broadcast_if_small(assigned.df, assigned.rows)
+        waiting = join_skewed(stars.df.drop("src"), leaving, {"dst": "id"}, "left_anti")
+    stars.discard()
+    return stack(rounds) if rounds else literal_table(baskets.sparkSession, [], CLUSTERED_SCHEMA)
 
 
 def basket_cluster_scores(baskets: DataFrame, assignment: DataFrame, min_bulk_size: int = MIN_BULK_SIZE) -> DataFrame:
@@ -75,10 +87,10 @@ def _members(baskets: DataFrame) -> DataFrame:
     return baskets.select("basket", "id").where("basket IS NOT NULL AND id IS NOT NULL").distinct()
 
 
-def _stars(members: DataFrame) -> DataFrame:
+def _stars(members: DataFrame, max_rows: int) -> DataFrame:
     """Add `src` to rows of (basket, dst, priority): the basket's earliest item."""
     earliest = members.groupBy("basket").agg(F.expr("min(struct(priority, dst)).dst AS src"))
-    return join_skewed(members, earliest, "basket", "left")
+    return join_skewed(members, broadcast_if_small(earliest, max_rows), "basket", "left")
 
 
 def _bulk_tallies(items: DataFrame) -> DataFrame:

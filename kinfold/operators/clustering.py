@@ -11,7 +11,7 @@ then the vertices that only their own loop points at, and their claims are the r
 
 import logging
 from collections.abc import Sequence
-from itertools import count
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from kinfold.errors import RoundLimitError
 from kinfold.functions.priority import DEFAULT_SEED
-from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, surviving_claims
+from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, Neighborhoods
 from kinfold.operators.edges import as_loops, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder, pivot_claims, resolve_claims
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
-from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
+from kinfold.plans.runs import Runs
+from kinfold.plans.snapshots import snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ def pivot_cluster(
     priorities: DataFrame | None = None,
     vertices: DataFrame | None = None,
     cohesion: CohesionRule | None = None,
+    runs: Runs | None = None,
     max_rounds: int | None = DEFAULT_MAX_ROUNDS,
     on_limit: str = "raise",
 ) -> DataFrame:
@@ -53,40 +55,26 @@ def pivot_cluster(
     depends on nothing else. `vertices` adds ids that no edge names. If vertices remain after
     `max_rounds`, `on_limit="raise"` raises `RoundLimitError`, and `on_limit="singletons"` leaves each of
     them alone, with a null `round_no`.
+
+    With `runs`, the graph is clustered once per run, and `seed` and `cohesion` may depend on their column.
     """
     if on_limit not in LIMIT_ACTIONS:
         raise ValueError(f"on_limit must be one of {LIMIT_ACTIONS}, got {on_limit!r}")
     if max_rounds is not None and max_rounds < 1:
         raise ValueError(f"max_rounds must be positive or None, got {max_rounds}")
-    graph, order = Graph.of(edges, vertices), VertexOrder(seed, priorities)
-    by = graph.by
-
-    with temporary_snapshots() as keep:
-        start = graph if cohesion is None else graph.uphill()
-        live = keep(snapshot(live_graph(start, order), start.size, vertices=F.expr(COUNT_VERTICES)))
-    remaining, rounds = live.measures["vertices"], []
+    graph = Graph.of(edges, vertices)
+    if runs is not None and isinstance(seed, Column):
+        # Runs under different orders have no work to share.
+        graph, runs = graph.repeated(runs), None
 
-    for round_no in count(1) if max_rounds is None else range(1, max_rounds + 1):
-        if live.rows == remaining:
-            # No edge is left, so every vertex is a pivot.
-            log_round(round_no, remaining, remaining, remaining)
-            return stack([*rounds, in_round(_each_alone(live.df, by), round_no)])
-        with temporary_snapshots() as keep:
-            outcome = assign_round(live, order, by, cohesion, round_no)
-            assigned = keep(snapshot(outcome, live.rows, pivots=F.expr(COUNT_PIVOTS)))
-        log_round(round_no, remaining, assigned.measures["pivots"], assigned.rows)
-        rounds.append(in_round(assigned.df, round_no))
-        remaining -= assigned.rows
-        if not remaining:
-            live.discard()
-            return stack(rounds)
-        rest = subgraph_without(live.df, broadcast_if_small(assigned.df, assigned.rows), by)
-        live = live.replaced_by(rest, vertices=F.expr(COUNT_VERTICES))
-
-    if on_limit == "raise":
-        raise RoundLimitError(f"{remaining} vertices are still unclustered after {max_rounds} rounds")
-    log.warning("%d vertices are left alone after %d rounds", remaining, max_rounds)
-    return stack([*rounds, in_round(_each_alone(live.df, by), None)])
+    loop = _PivotLoop(graph, VertexOrder(seed, priorities), cohesion, runs)
+    while loop.remaining and len(loop.rounds) != max_rounds:
+        loop.play_round()
+    if loop.remaining:
+        if on_limit == "raise":
+            raise RoundLimitError(f"{loop.remaining} vertices are still unclustered after {max_rounds} rounds")
+        log.warning("%d vertices are left alone after %d rounds", loop.remaining, max_rounds)
+    return loop.result()
 
 
 def cohesive_cluster(
@@ -140,24 +128,16 @@ def live_graph(graph: Graph, order: VertexOrder) -> DataFrame:
     return stack([order.orient(graph.edges, graph.by).drop("tied"), as_loops(graph.vertices, graph.by)])
 
 
-def assign_round(
-    live: Snapshot,
-    order: VertexOrder,
-    by: Sequence[str] = (),
-    cohesion: CohesionRule | None = None,
-    round_no: int = 1,
-) -> DataFrame:
-    """Rows of (id, cluster_id) for the vertices of a live graph that one round clusters."""
-    standing = live.df.groupBy(*by, "dst").agg(F.expr("bool_and(src = dst) AS is_pivot"))
-    pivots = broadcast_if_small(standing.where("is_pivot"), live.measures.get("vertices", live.rows))
-    leaving_pivots = join_skewed(live.df, pivots, {"src": "dst"}, "left_semi", by)
-    claims = leaving_pivots.selectExpr(*by, "src AS pivot_id", "dst AS id")
-    if cohesion is not None:
-        uphill = live.df.where("src <> dst").selectExpr(
-            *by, "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
-        )
-        claims = surviving_claims(uphill, live.rows, claims, cohesion, by, round_no)
-    return resolve_claims(claims, order, by).drop("n_claims")
+def live_claims(live: DataFrame, max_vertices: int, by: Sequence[str] = ()) -> DataFrame:
+    """The claims of the pivots of a live graph, as rows of (pivot_id, id)."""
+    standing = live.groupBy(*by, "dst").agg(F.expr("bool_and(src = dst) AS is_pivot"))
+    pivots = broadcast_if_small(standing.where("is_pivot"), max_vertices)
+    return join_skewed(live, pivots, {"src": "dst"}, "left_semi", by).selectExpr(*by, "src AS pivot_id", "dst AS id")
+
+
+def plain_round(live: DataFrame, max_vertices: int, order: VertexOrder) -> DataFrame:
+    """Rows of (id, cluster_id) for the vertices of a live graph that one round without a filter clusters."""
+    return resolve_claims(live_claims(live, max_vertices), order).drop("n_claims")
 
 
 def in_round(assigned: DataFrame, round_no: int | None) -> DataFrame:
@@ -170,5 +150,67 @@ def log_round(round_no: int, remaining: int, pivots: int, assigned: int) -> None
     log.info("round %d: %d vertices remaining, %d pivots, %d assigned", round_no, remaining, pivots, assigned)
 
 
-def _each_alone(live: DataFrame, by: Sequence[str]) -> DataFrame:
-    return live.where("src = dst").selectExpr(*by, "src AS id", "src AS cluster_id")
+class _PivotLoop:
+    """A clustering under way: the live graph, and what the rounds so far have assigned.
+
+    Runs under one order have the same first pivots and bonds. They stay one graph until those are found,
+    which is the costliest step of all, and only then branch into copies.
+    """
+
+    def __init__(self, graph: Graph, order: VertexOrder, cohesion: CohesionRule | None, runs: Runs | None):
+        self._by, self._order, self._cohesion, self._unbranched = graph.by, order, cohesion, runs
+        with temporary_snapshots() as keep:
+            start = graph if cohesion is None else graph.uphill()
+            self._live = keep(snapshot(live_graph(start, order), start.size, vertices=F.expr(COUNT_VERTICES)))
+        self.remaining: int = self._live.measures["vertices"]
+        self.rounds: list[DataFrame] = []
+
+    def play_round(self) -> None:
+        """Cluster the next pivots with the neighbours they accept, and take them out of the live graph."""
+        if self._live.rows == self.remaining:
+            # No edge is left, so every vertex is a pivot.
+            self._record(self._each_alone(), pivots=self.remaining, assigned=self.remaining)
+            return
+        with temporary_snapshots() as keep:
+            accepted = self._accepted_claims()
+            resolved = resolve_claims(accepted, self._order, self._by).drop("n_claims")
+            assigned = keep(snapshot(resolved, self._live.rows, pivots=F.expr(COUNT_PIVOTS)))
+        self._record(assigned.df, assigned.measures["pivots"], assigned.rows)
+        if self.remaining:
+            leaving = broadcast_if_small(assigned.df, assigned.rows)
+            self._live = self._live.replaced_by(subgraph_without(self._live.df, leaving, self._by))
+        else:
+            self._live.discard()
+
+    def result(self) -> DataFrame:
+        """All rounds so far, and each remaining vertex alone, without a round."""
+        is_complete = self.rounds and not self.remaining
+        clustered = stack(self.rounds if is_complete else [*self.rounds, in_round(self._each_alone(), None)])
+        return clustered if self._unbranched is None else self._unbranched.repeat(clustered)
+
+    def _accepted_claims(self) -> DataFrame:
+        claims = live_claims(self._live.df, self.remaining, self._by)
+        if self._cohesion is None:
+            return claims
+        ends = "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
+        uphill = self._live.df.where("src <> dst").selectExpr(*self._by, *ends)
+        neighborhoods = Neighborhoods.of(claims, uphill, self._live.rows, self._by)
+        if self._unbranched is not None:
+            neighborhoods = neighborhoods.repeated(self._unbranched)
+            self._branch()
+        return neighborhoods.surviving_claims(self._cohesion, len(self.rounds) + 1)
+
+    def _branch(self) -> None:
+        runs, self._unbranched = self._unbranched, None
+        self._by = (*self._by, runs.name)
+        self._live = replace(self._live, df=runs.repeat(self._live.df), rows=self._live.rows * len(runs))
+        self.remaining *= len(runs)
+
+    def _record(self, rows: DataFrame, pivots: int, assigned: int) -> None:
+        round_no = len(self.rounds) + 1
+        log_round(round_no, self.remaining, pivots, assigned)
+        self.rounds.append(in_round(rows, round_no))
+        self.remaining -= assigned
+
+    def _each_alone(self) -> DataFrame:
+        return self._live.df.where("src = dst").selectExpr(*self._by, "src AS id", "src AS cluster_id")

@@ -4,8 +4,7 @@ Claims are rows of (pivot_id, id). A pivot's candidates are the vertices it clai
 a *bond* is an edge between two candidates of one pivot.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,28 @@ from pyspark.sql import functions as F
 from kinfold.operators.edges import adjacency, edge_ends, induced_subgraph
 from kinfold.operators.graph import Graph
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
-from kinfold.plans.snapshots import Snapshot, snapshot
+from kinfold.plans.runs import Runs
+from kinfold.plans.snapshots import snapshot
 
 DEFAULT_THRESHOLD_PCT = 50
 
 # A pivot with up to this many candidates has at most half a million bonds, which fit into one row.
 MAX_CANDIDATES_IN_ROW = 1000
 
+# The ids left when the filter is repeated on `candidates`, an array of (id, peers). Every pass but the last
+# drops a candidate, so one step of the fold per candidate is enough; once stable, a step does nothing.
+_SURVIVORS_IN_ROW = """
+    aggregate(
+        candidates,
+        struct(
+            filter(candidates, c -> 100 * size(c.peers) >= first_pct * (size(candidates) - 1)) AS kept,
+            size(candidates) AS judged),
+        (s, step) -> if(size(s.kept) = s.judged, s, struct(
+            filter(s.kept, c -> 100 * size(array_intersect(c.peers, s.kept.id)) >= later_pct * (size(s.kept) - 1))
+                AS kept,
+            size(s.kept) AS judged)),
+        s -> s.kept.id)"""
+
 
 @dataclass(frozen=True)
 class CohesionRule:
@@ -27,7 +41,7 @@ class CohesionRule:
 
     All failing candidates go at once, and a lone candidate always stays. With `until_stable`, the
     survivors are judged again among themselves until none fails. Either setting may be a column
-    expression over a graph's `by` columns and, within a clustering, over `round_no`.
+    expression over a graph's `by` columns and, within a clustering, over `round_no` and the run.
     """
 
     threshold_pct: int | Column = DEFAULT_THRESHOLD_PCT
@@ -46,8 +60,7 @@ class CohesionRule:
 
 def neighborhood_support(edges: DataFrame | Graph, claims: DataFrame) -> DataFrame:
     """For each candidate, its `links` to its pivot's other `candidates`, and their `ratio` (1.0 if alone)."""
-    graph, saved = Graph.of(edges).uphill(), snapshot(claims.where("pivot_id <> id"))
-    support = _support(saved, _bonds(graph.edges, saved, graph.by), graph.by)
+    support = _neighborhoods(edges, claims.where("pivot_id <> id")).support()
     return support.withColumn("ratio", F.expr("if(candidates = 1, 1D, links / (candidates - 1))"))
 
 
@@ -55,101 +68,108 @@ def cohesion_filter(
     edges: DataFrame | Graph, claims: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:
     """The claims that survive one pass of the filter. A pivot's claim on itself always does."""
-    graph = Graph.of(edges).uphill()
-    return surviving_claims(graph.edges, graph.size, claims, CohesionRule(threshold_pct), graph.by)
+    return _neighborhoods(edges, claims).surviving_claims(CohesionRule(threshold_pct))
 
 
 def cohesion_core(edges: DataFrame | Graph, claims: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT) -> DataFrame:
     """The claims that survive when the filter is repeated until it drops nothing."""
-    graph = Graph.of(edges).uphill()
-    return surviving_claims(graph.edges, graph.size, claims, CohesionRule(threshold_pct, until_stable=True), graph.by)
-
-
-def surviving_claims(
-    uphill: DataFrame, size: int, claims: DataFrame, rule: CohesionRule, by: Sequence[str] = (), round_no: int = 1
-) -> DataFrame:
-    """Apply `rule` to the claims of all pivots together, given the edges and the size of a `Graph.uphill`.
-
-    Repeating a pass by joins would cost a Spark job each time. So an ordinary pivot's neighbourhood is
-    gathered into one row and filtered there, and only the pivots too wide for that go the long way.
-    """
-    saved = snapshot(claims, size)
-    bonds = _bonds(uphill, saved, by)
-    if rule.until_stable is False:
-        return _passing(rule.attach(_support(saved, bonds, by), round_no), "first_pct", by)
-    if 2 * size <= MAX_CANDIDATES_IN_ROW**2:
-        return _peel_in_rows(saved.df, bonds, rule, by, round_no)
-
-    wide = snapshot(_candidate_counts(saved.df, by).where(f"candidates > {MAX_CANDIDATES_IN_ROW}"), saved.rows)
-    if not wide.rows:
-        return _peel_in_rows(saved.df, bonds, rule, by, round_no)
-    tables, wide_pivots = (saved.df, snapshot(bonds).df), broadcast_if_small(wide.df, wide.rows)
-    of_narrow = [join_skewed(table, wide_pivots, "pivot_id", "left_anti", by) for table in tables]
-    of_wide = [join_skewed(table, wide_pivots, "pivot_id", "left_semi", by) for table in tables]
-    return stack([_peel_in_rows(*of_narrow, rule, by, round_no), _peel_by_joins(*of_wide, rule, by, round_no)])
-
+    return _neighborhoods(edges, claims).surviving_claims(CohesionRule(threshold_pct, until_stable=True))
 
-def _bonds(uphill: DataFrame, claims: Snapshot, by: Sequence[str]) -> DataFrame:
-    """Rows of (pivot_id, src, dst), one per edge between two candidates of that pivot."""
-    candidates = broadcast_if_small(claims.df.where("pivot_id <> id"), claims.rows)
-    leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
-    return join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
 
-
-def _candidate_counts(claims: DataFrame, by: Sequence[str]) -> DataFrame:
-    return claims.groupBy(*by, "pivot_id").agg(F.expr("count_if(pivot_id <> id) AS candidates"))
-
-
-def _support(claims: Snapshot, bonds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows of (pivot_id, id, links, candidates), one per claim."""
-    mentions = claims.df.select(*by, "pivot_id", "id").union(edge_ends(bonds, [*by, "pivot_id"]))
-    links = mentions.groupBy(*by, "pivot_id", "id").agg(F.expr("count(*) - 1 AS links"))
-    counts = broadcast_if_small(_candidate_counts(claims.df, by), claims.rows)
-    return join_skewed(links, counts, "pivot_id", "left", by)
+def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhoods":
+    graph = Graph.of(edges).uphill()
+    return Neighborhoods.of(claims, graph.edges, graph.size, graph.by)
 
 
-def _passing(support: DataFrame, threshold: str, by: Sequence[str]) -> DataFrame:
-    passes = f"pivot_id = id OR 100 * links >= {threshold} * (candidates - 1)"
-    return support.where(passes).select(*by, "pivot_id", "id")
+@dataclass(frozen=True)
+class Neighborhoods:
+    """The claims of many pivots, and their bonds as rows of (pivot_id, src, dst).
 
+    There are at most `max_claims` claims in all, and no pivot has more than `graph_size` bonds.
+    """
 
-def _peel_in_rows(
-    claims: DataFrame, bonds: DataFrame, rule: CohesionRule, by: Sequence[str], round_no: int
-) -> DataFrame:
-    """Repeat the filter on an array per pivot, which holds each candidate with its bonded `peers`."""
-    per_pivot = [*by, "pivot_id"]
-    neighborhoods = (
-        stack([claims, adjacency(bonds, per_pivot)])
-        .repartition(*per_pivot)
-        .groupBy(*per_pivot, "id")
-        .agg(F.expr("collect_list(nbr) AS peers"))
-        .groupBy(*per_pivot)
-        .agg(
-            F.expr("collect_list(id) FILTER (WHERE id = pivot_id) AS itself"),
-            F.expr("collect_list(struct(id, peers)) FILTER (WHERE id <> pivot_id) AS candidates"),
+    claims: DataFrame
+    bonds: DataFrame
+    max_claims: int
+    graph_size: int
+    by: tuple[str, ...]
+
+    @classmethod
+    def of(cls, claims: DataFrame, uphill: DataFrame, graph_size: int, by: tuple[str, ...] = ()) -> "Neighborhoods":
+        """Find the bonds by following the edges of a `Graph.uphill` from each candidate."""
+        saved = snapshot(claims, graph_size)
+        candidates = broadcast_if_small(saved.df.where("pivot_id <> id"), saved.rows)
+        leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
+        bonds = join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
+        return cls(saved.df, bonds, saved.rows, graph_size, by)
+
+    def repeated(self, runs: Runs) -> "Neighborhoods":
+        """One copy per run, without searching for the bonds again."""
+        claims, bonds = runs.repeat(self.claims), runs.repeat(self.bonds)
+        return Neighborhoods(claims, bonds, self.max_claims * len(runs), self.graph_size, (*self.by, runs.name))
+
+    def support(self) -> DataFrame:
+        """Rows of (pivot_id, id, links, candidates), one per claim."""
+        mentions = self.claims.select(*self._pivot, "id").union(edge_ends(self.bonds, self._pivot))
+        links = mentions.groupBy(*self._pivot, "id").agg(F.expr("count(*) - 1 AS links"))
+        return join_skewed(links, broadcast_if_small(self._widths(), self.max_claims), self._pivot, "left")
+
+    def surviving_claims(self, rule: CohesionRule, round_no: int = 1) -> DataFrame:
+        """Apply `rule` to all pivots together.
+
+        Repeating a pass by joins would cost a Spark job each time. So an ordinary pivot's neighbourhood is
+        gathered into one row and filtered there, and only the pivots too wide for that go the long way.
+        """
+        if rule.until_stable is False:
+            return self._one_pass(rule, round_no, "first_pct")
+        if 2 * self.graph_size <= MAX_CANDIDATES_IN_ROW**2:
+            return self._peel_in_rows(rule, round_no)
+        wide = snapshot(self._widths().where(f"candidates > {MAX_CANDIDATES_IN_ROW}"), self.max_claims)
+        if not wide.rows:
+            return self._peel_in_rows(rule, round_no)
+        saved, wide_pivots = replace(self, bonds=snapshot(self.bonds).df), broadcast_if_small(wide.df, wide.rows)
+        of_narrow = saved._filtered(wide_pivots, "left_anti")._peel_in_rows(rule, round_no)
+        of_wide = saved._filtered(wide_pivots, "left_semi")._peel_by_joins(rule, round_no)
+        return of_narrow.unionByName(of_wide)
+
+    @property
+    def _pivot(self) -> list[str]:
+        """The columns that identify a pivot."""
+        return [*self.by, "pivot_id"]
+
+    def _widths(self) -> DataFrame:
+        return self.claims.groupBy(*self._pivot).agg(F.expr("count_if(pivot_id <> id) AS candidates"))
+
+    def _filtered(self, pivots: DataFrame, how: str) -> "Neighborhoods":
+        claims, bonds = (join_skewed(rows, pivots, self._pivot, how) for rows in (self.claims, self.bonds))
+        return replace(self, claims=claims, bonds=bonds)
+
+    def _one_pass(self, rule: CohesionRule, round_no: int, threshold: str) -> DataFrame:
+        stays = f"pivot_id = id OR 100 * links >= {threshold} * (candidates - 1)"
+        return rule.attach(self.support(), round_no).where(stays).select(*self._pivot, "id")
+
+    def _peel_in_rows(self, rule: CohesionRule, round_no: int) -> DataFrame:
+        """Repeat the filter on an array per pivot, which holds each candidate with its bonded `peers`."""
+        gathered = (
+            stack([self.claims, adjacency(self.bonds, self._pivot)])
+            .repartition(*self._pivot)
+            .groupBy(*self._pivot, "id")
+            .agg(F.expr("collect_list(nbr) AS peers"))
+            .groupBy(*self._pivot)
+            .agg(
+                F.expr("collect_list(id) FILTER (WHERE id = pivot_id) AS itself"),
+                F.expr("collect_list(struct(id, peers)) FILTER (WHERE id <> pivot_id) AS candidates"),
+            )
         )
-    )
-    first_pass = "filter(candidates, c -> 100 * size(c.peers) >= first_pct * (size(candidates) - 1))"
-    links_left = "size(array_intersect(c.peers, s.kept.id))"
-    later_pass = f"filter(s.kept, c -> 100 * {links_left} >= later_pct * (size(s.kept) - 1))"
-    # Every pass but the last drops a candidate, so one step of the fold per candidate is enough.
-    survivors = f"""aggregate(
-        candidates,
-        named_struct('kept', {first_pass}, 'judged', size(candidates)),
-        (s, step) -> if(size(s.kept) = s.judged, s, named_struct('kept', {later_pass}, 'judged', size(s.kept))),
-        s -> s.kept.id)"""
-    return rule.attach(neighborhoods, round_no).selectExpr(*per_pivot, f"explode(concat(itself, {survivors})) AS id")
-
-
-def _peel_by_joins(
-    claims: DataFrame, bonds: DataFrame, rule: CohesionRule, by: Sequence[str], round_no: int
-) -> DataFrame:
-    """Repeat the filter with one distributed pass at a time, for neighbourhoods of any size."""
-    kept, among_kept, threshold = snapshot(claims), bonds, "first_pct"
-    while True:
-        judged = kept.rows
-        passing = _passing(rule.attach(_support(kept, among_kept, by), round_no), threshold, by)
-        kept = kept.replaced_by(passing, candidates=F.expr("count_if(pivot_id <> id)"))
-        if kept.rows == judged or not kept.measures["candidates"]:
-            return kept.df
-        among_kept, threshold = induced_subgraph(bonds, kept.df, [*by, "pivot_id"]), "later_pct"
+        claimed = f"explode(concat(itself, {_SURVIVORS_IN_ROW})) AS id"
+        return rule.attach(gathered, round_no).selectExpr(*self._pivot, claimed)
+
+    def _peel_by_joins(self, rule: CohesionRule, round_no: int) -> DataFrame:
+        """Repeat the filter with one distributed pass at a time, for neighbourhoods of any size."""
+        kept, bonds, threshold = snapshot(self.claims), snapshot(self.bonds), "first_pct"
+        while True:
+            judged = replace(self, claims=kept.df, bonds=bonds.df, max_claims=kept.rows)
+            kept = snapshot(judged._one_pass(rule, round_no, threshold), candidates=F.expr("count_if(pivot_id <> id)"))
+            if kept.rows == judged.max_claims or not kept.measures["candidates"]:
+                return kept.df
+            bonds, threshold = bonds.replaced_by(induced_subgraph(bonds.df, kept.df, self._pivot)), "later_pct"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.operators.clustering import core_cluster, pivot_cluster
-from kinfold.operators.edges import attach_to_ends
 from kinfold.operators.graph import Graph
-from kinfold.operators.methods import cluster_by_each_method
-from kinfold.operators.scoring import clustering_totals
+from kinfold.operators.methods import PIVOT_METHODS, cluster_by_each_method
+from kinfold.operators.scoring import label_edges_per_run, totals_per_run
 from kinfold.plans.literals import literal_table
+from kinfold.plans.runs import Runs
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +29,12 @@ def best_of_seeds(
 
     Ties go to the lowest seed. Every seed's score is logged.
     """
-    runs = Graph.of(edges).repeated("seed", seeds)
-    clustered = pivot_cluster(runs, seed=F.col("seed"), **options)
-    costs = dict.fromkeys(seeds, 0) | dict(clustering_totals(runs, clustered).select("seed", "disagreements").collect())
+    graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
+    clustered = pivot_cluster(graph, seed=F.col("seed"), runs=runs, **options)
+    costs = dict(sorted(totals_per_run(graph, clustered, runs).select("seed", "disagreements").collect()))
     for seed, cost in costs.items():
         log.info("seed %d: %d disagreements", seed, cost)
-    best = min(sorted(costs), key=costs.get)
+    best = min(costs, key=costs.get)
     winner = clustered.where(F.col("seed") == best)
     return winner.select("id", "cluster_id", "seed", F.lit(costs[best]).cast("bigint").alias("disagreements"))
 
@@ -46,19 +46,11 @@ def consensus_cluster(
 
     The result depends less on one lucky order. It has rows of (id, cluster_id, stable_degree).
     """
-    graph = Graph.of(edges).saved()
-    seeds = list(dict.fromkeys(seeds))
-    clustered = pivot_cluster(graph.repeated("seed", seeds), seed=F.col("seed"), **options)
-
-    # With all its labels in one row per vertex, the edges are joined once instead of once per seed.
-    runs = {f"run_{index}": seed for index, seed in enumerate(seeds)}
-    labels = clustered.groupBy("id").agg(
-        *(F.max(F.when(F.col("seed") == seed, F.col("cluster_id"))).alias(run) for run, seed in runs.items())
-    )
-    votes = " + ".join(f"int(src_{run} = dst_{run})" for run in runs)
-    voted = attach_to_ends(graph.edges, labels, **{run: run for run in runs})
-    stable = Graph(voted.where(f"2 * ({votes}) > {len(runs)}").select("src", "dst"), graph.vertices).saved()
-
+    graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
+    clustered = pivot_cluster(graph, seed=F.col("seed"), runs=runs, **options)
+    votes = " + ".join(f"int(src_clusters[{run}] = dst_clusters[{run}])" for run in range(len(runs)))
+    agreed = label_edges_per_run(graph, clustered, runs).where(f"2 * ({votes}) > {len(runs)}")
+    stable = Graph(agreed.select("src", "dst"), graph.vertices).saved()
     final = pivot_cluster(stable, seed=final_seed, **options).join(stable.degrees(), "id", "left")
     return final.selectExpr("id", "cluster_id", "coalesce(degree, 0) AS stable_degree")
 
@@ -69,12 +61,13 @@ def method_comparison(edges: DataFrame | Graph, **options: Any) -> DataFrame:
     Gives rows of (method, rounds, n_clusters, cut, missing, disagreements).
     """
     graph = Graph.of(edges).saved()
-    methods = ("pivot", "cohesive", "core")
-    clustered = cluster_by_each_method(graph.uphill().repeated("method", methods), **options)
-    scores = clustering_totals(graph.repeated("method", methods), clustered)
-    scores = scores.select("method", "rounds", "n_clusters", "cut", "missing", "disagreements")
-    alone = ("singletons", 0, graph.n_vertices, graph.n_edges, 0, graph.n_edges)
-    return _with_every_run(scores, methods, alone)
+    scores = totals_per_run(graph, cluster_by_each_method(graph, **options), PIVOT_METHODS)
+    alone = literal_table(
+        scores.sparkSession,
+        [("singletons", 0, graph.n_vertices, graph.n_edges, 0, graph.n_edges)],
+        "method string, rounds bigint, n_clusters bigint, cut bigint, missing bigint, disagreements bigint",
+    )
+    return scores.select(*alone.columns).union(alone)
 
 
 def threshold_sweep(edges: DataFrame | Graph, thresholds: Sequence[int] = (30, 50, 70), **options: Any) -> DataFrame:
@@ -82,16 +75,6 @@ def threshold_sweep(edges: DataFrame | Graph, thresholds: Sequence[int] = (30, 5
 
     Gives rows of (threshold_pct, rounds, n_clusters, n_singletons, disagreements).
     """
-    graph = Graph.of(edges).saved()
-    clustered = core_cluster(graph.uphill().repeated("threshold_pct", thresholds), F.col("threshold_pct"), **options)
-    scores = clustering_totals(graph.repeated("threshold_pct", thresholds), clustered)
-    scores = scores.select("threshold_pct", "rounds", "n_clusters", "n_singletons", "disagreements")
-    return _with_every_run(scores, thresholds)
-
-
-def _with_every_run(scores: DataFrame, runs: Sequence[Any], *further_rows: tuple) -> DataFrame:
-    """Make sure that each run has a row, which is all zeros if the graph is empty."""
-    key, *measures = scores.columns
-    zeros = [(run, *[0] * len(measures)) for run in runs]
-    known = literal_table(scores.sparkSession, [*zeros, *further_rows], scores.schema.toNullable().toDDL())
-    return scores.union(known).groupBy(key).agg(*(F.max(measure).alias(measure) for measure in measures))
+    graph, runs = Graph.of(edges).saved(), Runs("threshold_pct", thresholds)
+    scores = totals_per_run(graph, core_cluster(graph, F.col("threshold_pct"), runs=runs, **options), runs)
+    return scores.select("threshold_pct", "rounds", "n_clusters", "n_singletons", "disagreements")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.edges import as_loops, attach_to_ends, edge_ends, simple_edges
 from kinfold.plans.joins import broadcast_if_small
+from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot
 
 
@@ -24,7 +25,6 @@ class Graph:
     by: tuple[str, ...] = ()
     n_edges: int | None = None
     n_vertices: int | None = None
-    is_uphill: bool = False
 
     @classmethod
     def of(cls, edges: "DataFrame | Graph", vertices: DataFrame | None = None, by: Sequence[str] = ()) -> "Graph":
@@ -73,31 +73,20 @@ class Graph:
         Of m edges, at most sqrt(2m) then leave any one vertex. Searching for triangles along this
         direction therefore never fans out from a hub.
         """
-        if self.is_uphill:
-            return self
         graph = self.saved()
         degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
         ends = attach_to_ends(graph.edges, degrees, "left", self.by, degree="degree")
         rises = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
         edges = ends.selectExpr(*self.by, f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst")
-        return replace(graph, edges=edges, is_uphill=True)
-
-    def repeated(self, name: str, values: Sequence[int] | Sequence[str]) -> "Graph":
-        """One copy of the graph per value, told apart by the new column `name`.
+        return replace(graph, edges=edges)
 
-        This is how several seeds, thresholds or methods share the Spark jobs of a single loop.
-        """
-        values = list(dict.fromkeys(values))
-        if not values:
-            raise ValueError(f"at least one {name} is needed")
-        kind = "string" if isinstance(values[0], str) else "bigint"
-        copy = F.explode(F.lit(values).cast(f"array<{kind}>"))
+    def repeated(self, runs: Runs) -> "Graph":
+        """One copy of the graph per run."""
         graph = self.saved()
-        return replace(
-            graph,
-            edges=graph.edges.withColumn(name, copy),
-            vertices=graph.vertices.withColumn(name, copy),
-            by=(*self.by, name),
-            n_edges=graph.n_edges * len(values),
-            n_vertices=graph.n_vertices * len(values),
+        return Graph(
+            runs.repeat(graph.edges),
+            runs.repeat(graph.vertices),
+            by=(*self.by, runs.name),
+            n_edges=graph.n_edges * len(runs),
+            n_vertices=graph.n_vertices * len(runs),
         )

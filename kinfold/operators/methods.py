@@ -10,11 +10,14 @@ from kinfold.operators.clustering import cohesive_cluster, core_cluster, pivot_c
 from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule
 from kinfold.operators.graph import Graph
 from kinfold.operators.refinement import DEFAULT_STEPS, refine
+from kinfold.plans.runs import Runs
 
 # The most edges for which refinement, and the cohesion filter, are worth their cost.
 SMALL_GRAPH_EDGES = 10_000
 MEDIUM_GRAPH_EDGES = 1_000_000
 
+PIVOT_METHODS = Runs("method", ["pivot", "cohesive", "core"])
+
 
 def cluster_and_refine(
     edges: DataFrame | Graph, max_iterations: int = DEFAULT_STEPS, mode: str = "synchronous", **options: Any
@@ -51,13 +54,13 @@ def auto_cluster(
     return clustered.select(*graph.by, "id", "cluster_id", F.lit(method).alias("method"))
 
 
-def cluster_by_each_method(runs: Graph, **options: Any) -> DataFrame:
-    """Cluster a graph that is `repeated` by "method" with each of those methods, all in one loop."""
+def cluster_by_each_method(edges: DataFrame | Graph, **options: Any) -> DataFrame:
+    """Cluster with each of the `PIVOT_METHODS` in one loop, giving rows of (method, id, cluster_id, round_no)."""
     rule = CohesionRule(
         threshold_pct=F.expr(f"if(method = 'pivot', 0, {DEFAULT_THRESHOLD_PCT})"),
         until_stable=F.expr("method = 'core'"),
     )
-    return pivot_cluster(runs, cohesion=rule, **options)
+    return pivot_cluster(edges, cohesion=rule, runs=PIVOT_METHODS, **options)
 
 
 def graph_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,8 @@ from kinfold.functions.counting import pairs_among, total, totals
 from kinfold.operators.edges import attach_to_ends, edge_ends, labeled_edges, listed_pairs
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import cluster_sizes, with_cluster_size
-from kinfold.plans.joins import stack
+from kinfold.plans.joins import broadcast_if_small, stack
+from kinfold.plans.runs import Runs
 
 
 def cut_edges(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -88,7 +89,29 @@ def clustering_totals(edges: DataFrame | Graph, assignment: DataFrame) -> DataFr
     If the assignment has a `round_no`, the number of `rounds` is reported too.
     """
     graph = Graph.of(edges)
-    return _totals(graph.edges.selectExpr("*", "1L AS times_listed"), assignment, graph.by)
+    pairs = graph.edges.selectExpr("*", "1L AS times_listed")
+    return _totals(labeled_edges(pairs, assignment, "inner", graph.by), assignment, graph.by)
+
+
+def label_edges_per_run(graph: Graph, assignments: DataFrame, runs: Runs) -> DataFrame:
+    """The edges with `src_clusters` and `dst_clusters`: their ends' labels in each run, as arrays.
+
+    That joins the edges once, not once per run. Every run must assign exactly the graph's vertices.
+    """
+    labels = assignments.groupBy(*graph.by, "id").agg(runs.side_by_side("cluster_id").alias("labels"))
+    max_labels = None if graph.n_vertices is None else graph.n_vertices * len(runs)
+    return attach_to_ends(graph.edges, broadcast_if_small(labels, max_labels), "left", graph.by, clusters="labels")
+
+
+def totals_per_run(graph: Graph, assignments: DataFrame, runs: Runs) -> DataFrame:
+    """The `clustering_totals` of each run of a clustering. If `graph` is one graph and empty, they are zeros."""
+    per_run = F.arrays_zip(runs.array(), "src_clusters", "dst_clusters")
+    labeled = label_edges_per_run(graph, assignments, runs).select(
+        *graph.by, F.inline(per_run).alias(runs.name, "src_cluster", "dst_cluster"), F.expr("1L AS times_listed")
+    )
+    if not graph.by:
+        labeled = stack([labeled, runs.repeat(labeled.sparkSession.range(1, numPartitions=1))])
+    return _totals(labeled, assignments, [*graph.by, runs.name])
 
 
 def total_disagreements(
@@ -102,7 +125,7 @@ def total_disagreements(
     if simplify:
         scored = clustering_totals(Graph.of(edges, by=by), assignment)
     else:
-        scored = _totals(listed_pairs(edges, by), assignment, by)
+        scored = _totals(labeled_edges(listed_pairs(edges, by), assignment, "inner", by), assignment, by)
     return scored.select(*by, "n_edges", "cut", "missing", "disagreements")
 
 
@@ -160,12 +183,10 @@ def cluster_graph(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
     )
 
 
-def _totals(pairs: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
+def _totals(labeled: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
     rounds = [F.expr("coalesce(max(round_no), 0) AS round_no")] if "round_no" in assignment.columns else []
     per_cluster = assignment.groupBy(*by, "cluster_id").agg(F.expr("count(*) AS size"), *rounds)
-    per_edge = labeled_edges(pairs, assignment, "inner", by).selectExpr(
-        *by, "times_listed", "if(src_cluster = dst_cluster, times_listed, 0) AS inside"
-    )
+    per_edge = labeled.selectExpr(*by, "times_listed", "if(src_cluster = dst_cluster, times_listed, 0) AS inside")
     sums = stack([per_cluster, per_edge]).groupBy(*by).agg(
         total("size").alias("n_vertices"),
         total("times_listed").alias("n_edges"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.operators import cohesion
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import local_minima, pivot_claims, resolve_claims, vertex_priorities
+from kinfold.plans.runs import Runs
 from tests import model
 from tests.helpers import community_edges, edge_table, rows, table, vertex_table
 
@@ -56,10 +57,11 @@ def test_both_ways_of_repeating_the_filter_agree_with_the_model(spark, monkeypat
     monkeypatch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", in_row_limit)
     listed = community_edges(seed=3, size=16, inside=0.6)
     truth = model.graph_of(listed)
-    runs = Graph.of(edge_table(listed)).uphill().repeated("pct", [0, 50, 51, 60, 100])
+    graph = Graph.of(edge_table(listed)).uphill()
+    neighborhoods = cohesion.Neighborhoods.of(pivot_claims(graph, graph.vertices), graph.edges, graph.size)
     rule = cohesion.CohesionRule(F.col("pct"), until_stable=F.col("pct") != 51)
 
-    kept = cohesion.surviving_claims(runs.edges, runs.size, pivot_claims(runs, runs.vertices), rule, runs.by)
+    kept = neighborhoods.repeated(Runs("pct", [0, 50, 51, 60, 100])).surviving_claims(rule)
 
     assert any(model.survivors(truth, truth[v], 60, 2) != model.survivors(truth, truth[v], 60, 1) for v in truth)
     assert rows(kept) == sorted(
