@@ -69,8 +69,9 @@ def edge_features(edges: DataFrame | Graph) -> DataFrame:
     """`pair_features` of all edges. It is cheaper, as each triangle is found once for its three sides."""
     graph = Graph.of(edges).saved()
     sized = _with_degrees(graph, graph.edges).withColumn("is_direct", F.lit(True))
-    sides = "stack(3, low, middle, middle, high, low, high) AS (src, dst)"
-    return _features(canonical_edges(stack([sized, triangles(graph).selectExpr(sides, "false AS is_direct")])))
+    listed = triangles(graph).selectExpr("src", "dst", "explode(tips) AS tip")
+    sides = listed.selectExpr("stack(3, src, dst, src, tip, dst, tip) AS (src, dst)", "false AS is_direct")
+    return _features(canonical_edges(stack([sized, sides])))
 
 
 def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:

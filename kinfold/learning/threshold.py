@@ -6,7 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.clustering import cohesive_cluster
+from kinfold.operators.clustering import pivot_cluster
+from kinfold.operators.cohesion import CohesionRule
 from kinfold.operators.edges import labeled_edges
 from kinfold.operators.graph import Graph
 from kinfold.plans.literals import literal_table
@@ -23,7 +24,7 @@ def learned_cohesion_threshold(
     """
     thresholds = sorted(set(thresholds))
     runs = Runs("threshold_pct", thresholds)
-    clustered = cohesive_cluster(edges, F.col("threshold_pct"), runs=runs, **options)
+    clustered = pivot_cluster(edges, cohesion=CohesionRule(F.col("threshold_pct"), runs=runs), **options)
 
     verdicts = labels.where("same_group IS NOT NULL").groupBy("src", "dst", "same_group", "held_out").count()
     labeled = labeled_edges(runs.repeat(verdicts), clustered, "inner", [runs.name])

@@ -70,11 +70,8 @@ def basket_cluster_scores(baskets: DataFrame, assignment: DataFrame, min_bulk_si
 
     items, tallies = assignment.selectExpr("id", "cluster_id", "0L AS mask"), []
     if bulk:
-        bit = F.array_position(F.lit(bulk), F.col("basket")).cast("int") - 1
-        bits = members.where(F.col("basket").isin(bulk)).select("id", bit.alias("bit"))
-        items = stack([items, bits.selectExpr("id", "shiftleft(1L, bit) AS mask")]).groupBy("id")
-        items = snapshot(items.agg(F.expr("max(cluster_id) AS cluster_id"), F.expr("bit_or(mask) AS mask"))).df
-        members = members.where(~F.col("basket").isin(bulk))
+        items = snapshot(_with_masks(items, members, bulk)).df
+        members = _outside_bulk(members, items)
         tallies.append(_bulk_tallies(items))
 
     listed = pairs_within(members, "basket", "id").select("src", "dst").distinct()
@@ -93,6 +90,21 @@ def _stars(members: DataFrame, max_rows: int) -> DataFrame:
     return join_skewed(members, broadcast_if_small(earliest, max_rows), "basket", "left")
 
 
+def _with_masks(items: DataFrame, members: DataFrame, bulk: list) -> DataFrame:
+    """Set bit n of an item's `mask` if it lies in the basket `bulk[n]`."""
+    bit = F.array_position(F.lit(bulk), F.col("basket")).cast("int") - 1
+    bits = members.where(F.col("basket").isin(bulk)).select("id", bit.alias("bit"))
+    marks = stack([items, bits.selectExpr("id", "shiftleft(1L, bit) AS mask")])
+    return marks.groupBy("id").agg(F.expr("max(cluster_id) AS cluster_id"), F.expr("bit_or(mask) AS mask"))
+
+
+def _outside_bulk(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Leave out the bulk baskets, and the copies and subsets of them, which add no link."""
+    masked = join_skewed(members, items, "id", "left")
+    covered = masked.groupBy("basket").agg(F.expr("bit_and(mask) AS shared")).where("shared <> 0")
+    return snapshot(join_skewed(members, covered, "basket", "left_anti")).df
+
+
 def _bulk_tallies(items: DataFrame) -> DataFrame:
     """Rows of (cluster_id, inside, cut) for the edges between items whose masks share a bit."""
     kinds = items.where("mask <> 0").groupBy("cluster_id", "mask").agg(F.expr("count(*) AS items"))

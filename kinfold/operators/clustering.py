@@ -24,7 +24,6 @@ from kinfold.operators.edges import as_loops, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder, pivot_claims, resolve_claims
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
-from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
@@ -45,7 +44,6 @@ def pivot_cluster(
     priorities: DataFrame | None = None,
     vertices: DataFrame | None = None,
     cohesion: CohesionRule | None = None,
-    runs: Runs | None = None,
     max_rounds: int | None = DEFAULT_MAX_ROUNDS,
     on_limit: str = "raise",
 ) -> DataFrame:
@@ -56,18 +54,13 @@ def pivot_cluster(
     `max_rounds`, `on_limit="raise"` raises `RoundLimitError`, and `on_limit="singletons"` leaves each of
     them alone, with a null `round_no`.
 
-    With `runs`, the graph is clustered once per run, and `seed` and `cohesion` may depend on their column.
+    For several clusterings at once, pass a `Graph.repeated` with its column as `seed`, or a rule with runs.
     """
     if on_limit not in LIMIT_ACTIONS:
         raise ValueError(f"on_limit must be one of {LIMIT_ACTIONS}, got {on_limit!r}")
     if max_rounds is not None and max_rounds < 1:
         raise ValueError(f"max_rounds must be positive or None, got {max_rounds}")
-    graph = Graph.of(edges, vertices)
-    if runs is not None and isinstance(seed, Column):
-        # Runs under different orders have no work to share.
-        graph, runs = graph.repeated(runs), None
-
-    loop = _PivotLoop(graph, VertexOrder(seed, priorities), cohesion, runs)
+    loop = _PivotLoop(Graph.of(edges, vertices), VertexOrder(seed, priorities), cohesion)
     while loop.remaining and len(loop.rounds) != max_rounds:
         loop.play_round()
     if loop.remaining:
@@ -153,12 +146,13 @@ def log_round(round_no: int, remaining: int, pivots: int, assigned: int) -> None
 class _PivotLoop:
     """A clustering under way: the live graph, and what the rounds so far have assigned.
 
-    Runs under one order have the same first pivots and bonds. They stay one graph until those are found,
-    which is the costliest step of all, and only then branch into copies.
+    The runs of a cohesion rule have the same first pivots and bonds. They stay one graph until those are
+    found, which is the costliest step of all, and only then branch into copies.
     """
 
-    def __init__(self, graph: Graph, order: VertexOrder, cohesion: CohesionRule | None, runs: Runs | None):
-        self._by, self._order, self._cohesion, self._unbranched = graph.by, order, cohesion, runs
+    def __init__(self, graph: Graph, order: VertexOrder, cohesion: CohesionRule | None):
+        self._by, self._order, self._cohesion = graph.by, order, cohesion
+        self._unbranched = None if cohesion is None else cohesion.runs
         with temporary_snapshots() as keep:
             start = graph if cohesion is None else graph.uphill()
             self._live = keep(snapshot(live_graph(start, order), start.size, vertices=F.expr(COUNT_VERTICES)))
@@ -195,14 +189,15 @@ class _PivotLoop:
         ends = "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
         uphill = self._live.df.where("src <> dst").selectExpr(*self._by, *ends)
         neighborhoods = Neighborhoods.of(claims, uphill, self._live.rows, self._by)
+        accepted = neighborhoods.surviving_claims(self._cohesion, len(self.rounds) + 1)
         if self._unbranched is not None:
-            neighborhoods = neighborhoods.repeated(self._unbranched)
             self._branch()
-        return neighborhoods.surviving_claims(self._cohesion, len(self.rounds) + 1)
+        return accepted
 
     def _branch(self) -> None:
+        """From here on each run has its own live graph, and the rule finds the run's column in the rows."""
         runs, self._unbranched = self._unbranched, None
-        self._by = (*self._by, runs.name)
+        self._by, self._cohesion = (*self._by, runs.name), replace(self._cohesion, runs=None)
         self._live = replace(self._live, df=runs.repeat(self._live.df), rows=self._live.rows * len(runs))
         self.remaining *= len(runs)
 

@@ -41,18 +41,27 @@ class CohesionRule:
 
     All failing candidates go at once, and a lone candidate always stays. With `until_stable`, the
     survivors are judged again among themselves until none fails. Either setting may be a column
-    expression over a graph's `by` columns and, within a clustering, over `round_no` and the run.
+    expression over a graph's `by` columns, over `round_no`, and over the column of `runs`. With `runs`,
+    every claim is judged once per run.
     """
 
     threshold_pct: int | Column = DEFAULT_THRESHOLD_PCT
     until_stable: bool | Column = False
+    runs: Runs | None = None
 
     def __post_init__(self):
         if not isinstance(self.threshold_pct, Column) and not 0 <= self.threshold_pct <= 100:
             raise ValueError(f"threshold_pct must be between 0 and 100, got {self.threshold_pct}")
 
+    @property
+    def run_columns(self) -> list[str]:
+        """The column that `attach` adds to tell the runs apart, if there are any."""
+        return [] if self.runs is None else [self.runs.name]
+
     def attach(self, rows: DataFrame, round_no: int) -> DataFrame:
         """Add the thresholds of the first pass and of later ones, as `first_pct` and `later_pct`."""
+        if self.runs is not None:
+            rows = self.runs.repeat(rows)
         later = F.when(F.lit(self.until_stable), self.threshold_pct).otherwise(0)
         in_round = rows.withColumn("round_no", F.lit(round_no))
         return in_round.withColumns({"first_pct": F.lit(self.threshold_pct), "later_pct": later})
@@ -103,11 +112,6 @@ class Neighborhoods:
         bonds = join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
         return cls(saved.df, bonds, saved.rows, graph_size, by)
 
-    def repeated(self, runs: Runs) -> "Neighborhoods":
-        """One copy per run, without searching for the bonds again."""
-        claims, bonds = runs.repeat(self.claims), runs.repeat(self.bonds)
-        return Neighborhoods(claims, bonds, self.max_claims * len(runs), self.graph_size, (*self.by, runs.name))
-
     def support(self) -> DataFrame:
         """Rows of (pivot_id, id, links, candidates), one per claim."""
         mentions = self.claims.select(*self._pivot, "id").union(edge_ends(self.bonds, self._pivot))
@@ -146,7 +150,7 @@ class Neighborhoods:
 
     def _one_pass(self, rule: CohesionRule, round_no: int, threshold: str) -> DataFrame:
         stays = f"pivot_id = id OR 100 * links >= {threshold} * (candidates - 1)"
-        return rule.attach(self.support(), round_no).where(stays).select(*self._pivot, "id")
+        return rule.attach(self.support(), round_no).where(stays).select(*rule.run_columns, *self._pivot, "id")
 
     def _peel_in_rows(self, rule: CohesionRule, round_no: int) -> DataFrame:
         """Repeat the filter on an array per pivot, which holds each candidate with its bonded `peers`."""
@@ -162,10 +166,14 @@ class Neighborhoods:
             )
         )
         claimed = f"explode(concat(itself, {_SURVIVORS_IN_ROW})) AS id"
-        return rule.attach(gathered, round_no).selectExpr(*self._pivot, claimed)
+        return rule.attach(gathered, round_no).selectExpr(*rule.run_columns, *self._pivot, claimed)
 
     def _peel_by_joins(self, rule: CohesionRule, round_no: int) -> DataFrame:
         """Repeat the filter with one distributed pass at a time, for neighbourhoods of any size."""
+        if rule.runs is not None:
+            claims, bonds = rule.runs.repeat(self.claims), rule.runs.repeat(self.bonds)
+            copies = replace(self, claims=claims, bonds=bonds, by=(rule.runs.name, *self.by))
+            return copies._peel_by_joins(replace(rule, runs=None), round_no)
         kept, bonds, threshold = snapshot(self.claims), snapshot(self.bonds), "first_pct"
         while True:
             judged = replace(self, claims=kept.df, bonds=bonds.df, max_claims=kept.rows)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.priority import DEFAULT_SEED
-from kinfold.operators.clustering import core_cluster, pivot_cluster
+from kinfold.operators.clustering import pivot_cluster
+from kinfold.operators.cohesion import CohesionRule
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import PIVOT_METHODS, cluster_by_each_method
 from kinfold.operators.scoring import label_edges_per_run, totals_per_run
@@ -30,7 +31,7 @@ def best_of_seeds(
     Ties go to the lowest seed. Every seed's score is logged.
     """
     graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
-    clustered = pivot_cluster(graph, seed=F.col("seed"), runs=runs, **options)
+    clustered = pivot_cluster(graph.repeated(runs), seed=F.col("seed"), **options)
     costs = dict(sorted(totals_per_run(graph, clustered, runs).select("seed", "disagreements").collect()))
     for seed, cost in costs.items():
         log.info("seed %d: %d disagreements", seed, cost)
@@ -47,7 +48,7 @@ def consensus_cluster(
     The result depends less on one lucky order. It has rows of (id, cluster_id, stable_degree).
     """
     graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
-    clustered = pivot_cluster(graph, seed=F.col("seed"), runs=runs, **options)
+    clustered = pivot_cluster(graph.repeated(runs), seed=F.col("seed"), **options)
     votes = " + ".join(f"int(src_clusters[{run}] = dst_clusters[{run}])" for run in range(len(runs)))
     agreed = label_edges_per_run(graph, clustered, runs).where(f"2 * ({votes}) > {len(runs)}")
     stable = Graph(agreed.select("src", "dst"), graph.vertices).saved()
@@ -76,5 +77,6 @@ def threshold_sweep(edges: DataFrame | Graph, thresholds: Sequence[int] = (30, 5
     Gives rows of (threshold_pct, rounds, n_clusters, n_singletons, disagreements).
     """
     graph, runs = Graph.of(edges).saved(), Runs("threshold_pct", thresholds)
-    scores = totals_per_run(graph, core_cluster(graph, F.col("threshold_pct"), runs=runs, **options), runs)
+    rule = CohesionRule(F.col("threshold_pct"), until_stable=True, runs=runs)
+    scores = totals_per_run(graph, pivot_cluster(graph, cohesion=rule, **options), runs)
     return scores.select("threshold_pct", "rounds", "n_clusters", "n_singletons", "disagreements")

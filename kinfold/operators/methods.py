@@ -59,8 +59,9 @@ def cluster_by_each_method(edges: DataFrame | Graph, **options: Any) -> DataFram
     rule = CohesionRule(
         threshold_pct=F.expr(f"if(method = 'pivot', 0, {DEFAULT_THRESHOLD_PCT})"),
         until_stable=F.expr("method = 'core'"),
+        runs=PIVOT_METHODS,
     )
-    return pivot_cluster(edges, cohesion=rule, runs=PIVOT_METHODS, **options)
+    return pivot_cluster(edges, cohesion=rule, **options)
 
 
 def graph_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Bad triangles: a centre with two neighbours that are not linked. Any clustering errs on one of the pairs."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from kinfold.functions.counting import pairs_among, totals
 from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges, edge_ends
 from kinfold.operators.graph import Graph
-from kinfold.plans.joins import join_skewed, pairs_within, stack
-from kinfold.plans.snapshots import Snapshot, snapshot
+from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
 # About how many of a centre's edges are paired up within one window partition.
 _BUCKET_EDGES = 1024
-# Pairing stops at this many wedges per edge, or when a pass leaves more than this share of the wedges.
+# Pairing goes on while there are more than this many wedges per edge, or a centre has more than a bucket
+# of edges, provided that the last pass cut that number to at most this share.
 _FEW_WEDGES_PER_EDGE = 8
 _USEFUL_SHRINKAGE = 0.8
 
@@ -28,10 +30,11 @@ _SIDES = (
 
 
 def triangles(edges: DataFrame | Graph) -> DataFrame:
-    """Each triangle once, as a row of (low, middle, high), its corners by rising degree."""
-    uphill = snapshot(Graph.of(edges).uphill().edges).df
-    paths = join_skewed(uphill.toDF("low", "middle"), uphill.toDF("middle", "high"), "middle")
-    return join_skewed(paths, uphill, {"low": "src", "high": "dst"}, "left_semi")
+    """Each triangle once, in rows of (src, dst, tips): its two corners of lowest degree, and the third in `tips`."""
+    lists = snapshot(_uphill_lists(Graph.of(edges))).df
+    bases = lists.where("size(above) > 1").selectExpr("src", "explode(above) AS dst", "above")
+    met = join_skewed(bases, lists.toDF("dst", "above_dst"), "dst")
+    return met.selectExpr("src", "dst", "array_intersect(above, above_dst) AS tips")
 
 
 def bad_triangle_counts(edges: DataFrame | Graph) -> DataFrame:
@@ -40,7 +43,8 @@ def bad_triangle_counts(edges: DataFrame | Graph) -> DataFrame:
     Only triangles are listed. The `bad_triangles`, of which a hub has billions, follow by subtraction.
     """
     graph = Graph.of(edges).saved()
-    corners = triangles(graph).selectExpr("explode(array(low, middle, high)) AS id", "1L AS triangles")
+    fans = triangles(graph).selectExpr("size(tips) AS fan", "posexplode(concat(array(src, dst), tips)) AS (place, id)")
+    corners = fans.groupBy("id").agg(F.expr("sum(if(place < 2, fan, 1)) AS triangles"))
     mentions = stack([graph.vertices, edge_ends(graph.edges, ["1L AS degree"]), corners])
     counts = mentions.groupBy("id").agg(*totals("degree", "triangles"))
     return counts.withColumn("bad_triangles", pairs_among("degree") - F.col("triangles"))
@@ -53,35 +57,63 @@ def bad_triangle_packing(edges: DataFrame | Graph) -> DataFrame:
 
     Listing all wedges (two edges at one centre) would be quadratic in a hub's degree. So the edges at
     each centre are first paired off at random, at linear cost, which uses up nearly all edges of a hub.
-    Only the wedges among the edges left over are listed, to complete the set exactly.
+    The bad triangles among the edges left over are then listed, to complete the set exactly.
     """
-    linked = snapshot(canonical_edges(Graph.of(edges).edges))
-    paired, unused = _pair_off_edges(linked)
-    blocked = stack([linked.df, *(part.df for part in paired)])
-    wedges = pairs_within(adjacency(unused).withColumnRenamed("id", "center"), "center", "nbr")
-    parts = paired + _choose_disjoint(_unblocked(wedges, blocked))
+    with temporary_snapshots() as keep:
+        graph = Graph.of(edges).saved()
+        paired, unused = _pair_off_edges(graph)
+        candidates = _bad_triangles_among(unused, graph)
+        if paired:
+            candidates = _unblocked(candidates, stack(part.df for part in paired))
+        parts = [keep(part) for part in paired + _choose_disjoint(candidates)]
     log.info("no clustering has fewer than %d disagreements", sum(part.rows for part in parts))
     return stack(part.df for part in parts).selectExpr("center", "src AS end_a", "dst AS end_b")
 
 
-def _pair_off_edges(linked: Snapshot) -> tuple[list[Snapshot], DataFrame]:
-    """Disjoint bad triangles found by repeated random pairing, and the edges that they leave unused."""
-    found, unused, wedges_before = [], linked, float("inf")
+def _uphill_lists(graph: Graph) -> DataFrame:
+    """Rows of (src, above). Of m edges a list holds at most sqrt(2m), and a hub's next to none."""
+    return graph.uphill().edges.groupBy("src").agg(F.expr("collect_list(dst) AS above"))
+
+
+def _pair_off_edges(graph: Graph) -> tuple[list[Snapshot], DataFrame]:
+    """Disjoint bad triangles found by repeated random pairing, and the edges that they leave unused.
+
+    A centre with over 4 sqrt(m) edges has far more pairs of neighbours than can be linked or used up. It
+    loses most of its edges in every pass, so none that wide is left.
+    """
+    blocked = unused = canonical_edges(graph.edges)
+    few = {"wedges": _FEW_WEDGES_PER_EDGE * graph.n_edges, "widest": _BUCKET_EDGES}
+    found, before = [], dict.fromkeys(few, math.inf)
     while True:
-        counts = edge_ends(unused.df).groupBy("id").agg(F.expr("count(*) AS degree"))
-        counts = snapshot(counts, unused.rows, wedges=F.expr("coalesce(sum(degree / 2 * (degree - 1)), 0)"))
-        wedges = counts.measures["wedges"]
-        if wedges <= _FEW_WEDGES_PER_EDGE * linked.rows or wedges > _USEFUL_SHRINKAGE * wedges_before:
-            counts.discard()
-            return found, unused.df
+        degrees = snapshot(
+            Graph(unused, graph.vertices).degrees(),
+            graph.size,
+            wedges=F.expr("coalesce(sum(degree / 2 * (degree - 1)), 0)"),
+            widest=F.expr("coalesce(max(degree), 0)"),
+        )
+        if not any(few[name] < degrees.measures[name] <= _USEFUL_SHRINKAGE * before[name] for name in few):
+            return found, unused
         # Each edge is in at most one proposal, so proposals can clash only over their unlinked pair.
-        proposals = _random_wedges(unused.df, counts.df, seed=len(found))
+        proposals = _random_wedges(unused, broadcast_if_small(degrees.df, degrees.rows), seed=len(found))
         proposals = proposals.groupBy("src", "dst").agg(F.expr("min(center) AS center"))
-        blocked = stack([linked.df, *(part.df for part in found)])
-        found.append(snapshot(_unblocked(proposals, blocked), linked.rows))
-        counts.discard()
-        unused = snapshot(unused.df.join(_sides(found[-1].df), ["src", "dst"], "left_anti"), unused.rows)
-        wedges_before = wedges
+        found.append(snapshot(_unblocked(proposals, blocked), graph.size))
+        unused = snapshot(unused.join(_sides(found[-1].df), ["src", "dst"], "left_anti"), graph.size).df
+        blocked, before = stack([blocked, found[-1].df]), degrees.measures
+
+
+def _bad_triangles_among(unused: DataFrame, graph: Graph) -> DataFrame:
+    """Rows of (center, src, dst) for each two `unused` edges at one centre whose far ends are not linked.
+
+    With a centre's neighbours in uphill order, each one's partners are the later ones less its own uphill
+    list. The linked pairs, which are nearly all that is left in a dense community, never become rows.
+    """
+    degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
+    ranked = join_skewed(adjacency(unused), degrees, {"nbr": "id"}, "left")
+    fans = ranked.groupBy("id").agg(F.expr("sort_array(collect_list(struct(degree, nbr))).nbr AS spokes"))
+    firsts = fans.selectExpr("*", "posexplode(slice(spokes, 1, size(spokes) - 1)) AS (place, src)")
+    asked = firsts.selectExpr("id AS center", "src", "slice(spokes, place + 2, size(spokes)) AS later")
+    met = join_skewed(asked, _uphill_lists(graph), "src", "left")
+    return canonical_edges(met.selectExpr("center", "src", "explode(array_except(later, nvl(above, array()))) AS dst"))
 
 
 def _random_wedges(edges: DataFrame, degrees: DataFrame, seed: int) -> DataFrame:

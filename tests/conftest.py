@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--dataset",
         action="append",
-        help="run the query tests on this folder below TEST_DATA_DIR, or on 'awkward' or 'empty'; may be repeated",
+        help="dataset for the query tests: a folder below TEST_DATA_DIR, 'awkward[:SEED]' or 'empty'; may be repeated",
     )
     parser.addoption(
         "--as-if-large",

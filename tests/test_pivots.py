@@ -59,9 +59,9 @@ def test_both_ways_of_repeating_the_filter_agree_with_the_model(spark, monkeypat
     truth = model.graph_of(listed)
     graph = Graph.of(edge_table(listed)).uphill()
     neighborhoods = cohesion.Neighborhoods.of(pivot_claims(graph, graph.vertices), graph.edges, graph.size)
-    rule = cohesion.CohesionRule(F.col("pct"), until_stable=F.col("pct") != 51)
+    rule = cohesion.CohesionRule(F.col("pct"), until_stable=F.col("pct") != 51, runs=Runs("pct", [0, 50, 51, 60, 100]))
 
-    kept = neighborhoods.repeated(Runs("pct", [0, 50, 51, 60, 100])).surviving_claims(rule)
+    kept = neighborhoods.surviving_claims(rule)
 
     assert any(model.survivors(truth, truth[v], 60, 2) != model.survivors(truth, truth[v], 60, 1) for v in truth)
     assert rows(kept) == sorted(

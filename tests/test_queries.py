@@ -24,11 +24,12 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="module")
 def data(request, tmp_path_factory):
-    if request.param == "awkward":
-        return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables())
-    if request.param == "empty":
+    name, *seed = request.param.split(":")
+    if name == "awkward":
+        return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables(*map(int, seed)))
+    if name == "empty":
         return Dataset.write(tmp_path_factory.mktemp("empty"), {})
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,8 @@ def test_each_triangle_is_listed_once(spark):
     listed = community_edges(seed=0)
     graph = model.graph_of(listed)
     expected = [(a, b, c) for a, b, c in combinations(sorted(graph), 3) if {b, c} <= graph[a] and c in graph[b]]
-    assert sorted(tuple(sorted(row)) for row in triangles(edge_table(listed)).collect()) == expected
+    found = [(a, b, tip) for a, b, tips in triangles(edge_table(listed)).collect() for tip in tips]
+    assert sorted(tuple(sorted(corners)) for corners in found) == expected
 
 
 def test_the_bad_triangles_of_a_hub_are_counted_without_listing_them(spark):
