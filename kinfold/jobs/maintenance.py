@@ -129,7 +129,7 @@ class ClusterStore:
             untouched = join_skewed(current, dissolved, "cluster_id", "left_anti")
             freed = keep(snapshot(members.select("id").union(touched).distinct())).df
 
-            among_freed = Graph(induced_subgraph(changed_graph(edges, decided).edges, freed), freed)
+            among_freed = Graph(changed_graph(induced_subgraph(edges, freed), decided).edges, freed)
             regrouped = snapshot(label_by_smallest_member(pivot_cluster(among_freed, **options).drop("round_no"))).df
             relabeled = rename_clusters(regrouped, unused_labels(regrouped, untouched))
             # A vertex keeps the mark of its last move request, so that a redelivery of it stays without effect.

@@ -14,12 +14,12 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.edges import adjacency
+from kinfold.operators.edges import adjacency, remove_vertices, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import with_cluster_size
 from kinfold.plans.joins import broadcast_if_small, join_skewed
 from kinfold.plans.literals import literal_table
-from kinfold.plans.snapshots import Snapshot, snapshot
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -83,10 +83,13 @@ def refine(
     `independent_moves` are made, and every step lowers the cost.
     """
     graph = Graph.of(edges)
-    result = assignment.select(*graph.by, "id", "cluster_id")
-    for step in islice(_search(graph, result, mode), max_iterations):
-        result = step.after
-    return result
+    assignment = assignment.select(*graph.by, "id", "cluster_id")
+    if not max_iterations:
+        return assignment
+    with temporary_snapshots() as keep:
+        *_, last = islice(_search(graph, assignment, mode), max_iterations)
+        keep(last.storage)
+    return last.after
 
 
 def refinement_sweep(
@@ -96,7 +99,8 @@ def refinement_sweep(
 
     Iteration 0 is the input, and `is_best` marks the earliest iteration with the fewest disagreements.
     """
-    steps = list(islice(_search(Graph.of(edges), assignment, mode), max_iterations + 1))
+    with temporary_snapshots():
+        steps = list(islice(_search(Graph.of(edges), assignment, mode), max_iterations + 1))
     costs = [step.cost_before for step in steps]
     moved = [0, *(step.moved for step in steps)]
     best = costs.index(min(costs))
@@ -110,9 +114,9 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
     Each vertex is judged alone. If no cluster lowers the cost, `cluster_id` is null and `delta` is 0.
     """
-    graph = Graph.of(edges)
-    newcomers = snapshot(graph.vertices.join(assignment, "id", "left_anti")).df
-    contacts = join_skewed(adjacency(graph.edges), newcomers, "id", "left_semi")
+    newcomers = snapshot(remove_vertices(vertices(edges), assignment)).df
+    # Newcomers are few, so their edges are picked out before repeats are removed.
+    contacts = join_skewed(adjacency(edges), newcomers, "id", "left_semi").distinct()
     best = (
         _strains_of(contacts, assignment)
         .where("strain < 0")

@@ -29,7 +29,7 @@ def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     while links.measures["gains"]:
         renamings.append(snapshot(_merge_mutual_picks(links.df), links.measures["gains"]))
         renaming = broadcast_if_small(renamings[-1].df, renamings[-1].rows)
-        links = links.replaced_by(_contract_clusters(links.df, renaming), gains=count_gains)
+        links = links.replaced_by(_collapse_merged(links.df, renaming), gains=count_gains)
     links.discard()
     return follow_renamings(assignment.select("id", "cluster_id"), renamings)
 
@@ -51,7 +51,7 @@ def _merge_mutual_picks(links: DataFrame) -> DataFrame:
     )
 
 
-def _contract_clusters(links: DataFrame, renaming: DataFrame) -> DataFrame:
+def _collapse_merged(links: DataFrame, renaming: DataFrame) -> DataFrame:
     ends = attach_to_ends(links, renaming.withColumnRenamed("cluster_id", "id"), end="struct(new_label, new_size)")
     low, high = "least(src_end, dst_end)", "greatest(src_end, dst_end)"
     renamed = ends.where("src_end <> dst_end").selectExpr(

@@ -3,6 +3,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.session import build_session
 from kinfold.sources.commits import CommitLog
@@ -26,7 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "kinfold-tests",
         {
-            "spark.master": "local[*]",
+            # Each task may be attempted twice, so that a test can lose one.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -61,15 +63,28 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def crash_before_every_commit(monkeypatch) -> Callable:
-    """Make each commit fail once, after its data is written, and give a function that restarts a job until it ends."""
-    append, crashed = CommitLog.append, set()
+    """A function that restarts a job until it ends, while every commit fails once after its work is done.
 
-    def crash_once(log, record):
-        if (log.path, len(log)) not in crashed:
-            crashed.add((log.path, len(log)))
+    That covers the commits of tables, and Spark's own commit of a finished micro-batch.
+    """
+    append, for_each_batch, crashed = CommitLog.append, DataStreamWriter.foreachBatch, set()
+
+    def crash_once_at(*place):
+        if place not in crashed:
+            crashed.add(place)
             raise OSError("simulated crash")
+
+    def fragile_append(log, record):
+        crash_once_at(log.path, len(log))
         append(log, record)
 
+    def fragile_for_each_batch(writer, handle):
+        def handle_and_crash(batch, batch_id):
+            handle(batch, batch_id)
+            crash_once_at("batch", batch_id)
+
+        return for_each_batch(writer, handle_and_crash)
+
     def run_to_the_end(job):
         while True:
             try:
@@ -78,5 +93,6 @@ def crash_before_every_commit(monkeypatch) -> Callable:
                 if "simulated crash" not in str(error):
                     raise
 
-    monkeypatch.setattr(CommitLog, "append", crash_once)
+    monkeypatch.setattr(CommitLog, "append", fragile_append)
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", fragile_for_each_batch)
     return run_to_the_end

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kinfold import KinfoldError, cluster_and_refine, merge_fragments, split_disconnected_clusters
@@ -127,6 +128,19 @@ def test_pairs_of_a_striped_group_are_listed_once(spark, monkeypatch):
     assert rows(joins.pairs_within(members, "g", "v")) == expected
 
 
+@pytest.mark.parametrize("input_rows", [None, 60_000], ids=["parquet", "checkpoint"])
+def test_a_task_that_is_lost_halfway_is_neither_saved_nor_counted_twice(spark, input_rows):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("simulated loss")
+            yield batch
+
+    flaky = spark.range(60_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    saved = snapshots.snapshot(flaky, input_rows, total=F.sum("id"))
+    assert (saved.rows, saved.df.count(), saved.measures["total"]) == (60_000, 60_000, sum(range(60_000)))
+
+
 def test_size_estimates_do_not_grow_without_bound_in_a_loop(spark):
     state = snapshots.snapshot(spark.range(3))
     for _ in range(25):
