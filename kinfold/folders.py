@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,13 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _qualified(self) -> str:
+    def uri(self) -> str:
+        """The absolute location, with its scheme and a closing slash."""
         return self._fs.makeQualified(self._locate()).toString().rstrip("/") + "/"
 
     def encloses(self, other: "Folder") -> bool:
         """Whether `other` is this folder or lies below it."""
-        return other._qualified().startswith(self._qualified())
+        return other.uri().startswith(self.uri())
 
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
@@ -43,3 +46,15 @@ class Folder:
         target = self._locate(name)
         if self._fs.exists(target) or not self._fs.rename(self._locate(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class FreshFolder(Folder):
+    """A folder under a random name that this object chose. It is the only kind of folder that the library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def delete(self) -> None:
+        """Remove the folder with everything that was written into it."""
+        self._fs.delete(self._locate(), True)

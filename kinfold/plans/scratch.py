@@ -1,17 +1,18 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import atexit
 import re
+import shutil
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
 from kinfold.errors import KinfoldError
-from kinfold.folders import Folder
+from kinfold.folders import FreshFolder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder, until it exits."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -19,23 +20,19 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise KinfoldError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="kinfold-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, below this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/kinfold-{application}/{purpose}-{uuid.uuid4().hex}"
-
-
-class ScratchFolder(Folder):
-    """A folder under a fresh random name. It is the only kind of folder that the library deletes."""
+class ScratchFolder(FreshFolder):
+    """A fresh folder below this application's part of the shared folder."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, scratch_path(spark, purpose))
+        super().__init__(spark, f"{shared_root(spark)}/kinfold-{spark.sparkContext.applicationId}", f"{purpose}-")
 
-    def delete(self) -> None:
-        """Remove the folder with everything that was written into it."""
-        self._fs.delete(self._locate(), True)
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return ScratchFolder(spark, purpose).path

@@ -6,13 +6,18 @@ a failed attempt left behind is never read, so nothing has to be overwritten or
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from kinfold.folders import Folder
+from kinfold.folders import Folder, FreshFolder
+from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import Snapshot, save_parquet
 
+# The data folders that this process has written, by name. A folder from an earlier run is never removed.
+_staged: dict[str, FreshFolder] = {}
+
 
 class CommitLog:
     """The records under `<path>/commits` and the data under `<path>/data`. One job writes at a time."""
@@ -38,9 +43,16 @@ class CommitLog:
 
     def stage(self, rows: DataFrame, **measures: Column) -> tuple[str, Snapshot]:
         """Write rows to a fresh folder, and return the name by which a record can refer to them."""
-        name = uuid.uuid4().hex
-        return name, save_parquet(rows, f"{self._data}/{name}", **measures)
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        """The rows that were staged under `name`."""
-        return self._spark.read.schema(schema).parquet(f"{self._data}/{name}")
+        folder = FreshFolder(self._spark, self._data)
+        _staged[folder.name] = folder
+        return folder.name, save_parquet(rows, folder.path, **measures)
+
+    def abandon(self, name: str) -> None:
+        """Remove staged rows that nothing will read any more, provided that this process wrote them."""
+        if folder := _staged.pop(name, None):
+            folder.delete()
+
+    def read(self, names: str | Sequence[str], schema: str) -> DataFrame:
+        """The rows that were staged under one name or under any number of them."""
+        paths = [f"{self._data}/{name}" for name in ([names] if isinstance(names, str) else names)]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else literal_table(self._spark, [], schema)

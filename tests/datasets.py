@@ -1,6 +1,7 @@
 """Dataset folders for the query tests, and their tables as plain Python rows."""
 
 import math
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from kinfold.sources.dataset import SCHEMAS
 from tests import model
@@ -25,6 +27,13 @@ _ARROW_TYPES = {
 }
 
 
+def dataset_folder(name: str) -> Path:
+    """A dataset below the folder that the environment variable TEST_DATA_DIR names."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(", ")]
     rows = list(rows)

@@ -1,17 +1,15 @@
 """Every ready-made query against its SQL statement or the brute-force model, on whole datasets."""
 
-import os
 import sys
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from kinfold.operators import cohesion
 from kinfold.plans import joins, salting, snapshots
 from kinfold.queries import catalog
-from tests.datasets import Dataset, awkward_tables
+from tests.datasets import Dataset, awkward_tables, dataset_folder
 from tests.expectations import CHECKS, EXACT_ROWS
 
 QUERIES = catalog()
@@ -29,7 +27,7 @@ def data(request, tmp_path_factory):
         return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables(*map(int, seed)))
     if name == "empty":
         return Dataset.write(tmp_path_factory.mktemp("empty"), {})
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return Dataset(dataset_folder(name))
 
 
 @pytest.fixture(scope="module")
