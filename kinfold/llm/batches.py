@@ -20,6 +20,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back to the system. An idle worker would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Binary values laid end to end, and the offsets at which they start, followed by the total length."""
     parts = values.to_pylist()

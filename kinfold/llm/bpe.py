@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.batches import bound_batches, id_arrays, id_lists
+from kinfold.llm.batches import bound_batches, id_arrays, id_lists, release_memory
 from kinfold.llm.columns import utf8
 from kinfold.llm.segments import WORD_PATTERN, SegmentCache
 
@@ -46,7 +46,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> DataFrame:
     """Add `token_ids`: the ranks of the tokens of `text`, each match of `pattern` being encoded on its own.
 
-    There are no special tokens. A null or empty text has no ids. Nothing is shuffled.
+    There are no special tokens. A null or empty text has no ids. Nothing is shuffled. The ids are those of
+    tiktoken, except around characters so new that only one of it and `regex` knows them as letters or digits.
     """
     bound_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
@@ -59,6 +60,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATT
             return id_lists([encoder.encode_text(text) for text in texts.to_pylist()])
 
         yield from map(SegmentCache(encode_texts) if pattern == WORD_PATTERN else encode_texts, batches)
+        release_memory()
 
     # Spark would otherwise encode again for each later Python function that reads the ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(utf8("text")))
