@@ -18,7 +18,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--as-if-large",
         action="store_true",
-        help="make the query tests take the paths meant for large data: no broadcasts, salted joins and so on",
+        help="make the query tests take the paths meant for large data on every dataset, not only on an awkward one",
     )
 
 
@@ -36,6 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Far from UTC, so that a date which depends on the session's zone is caught.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler, or from roaming over a large heap.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

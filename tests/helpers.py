@@ -1,6 +1,10 @@
 """Shorthand for building small DataFrames and reading results."""
 
 import random
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +53,24 @@ def groups_of(df: DataFrame) -> list[list[int]]:
     return sorted(sorted(v for v in labels if labels[v] == label) for label in set(labels.values()))
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the Spark `jobs` that it ran, the rows they `read` and the rows they `shuffled`."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    work["jobs"] = len(jobs)
+    for stage_id in {stage_id for job in jobs for stage_id in context.statusTracker().getJobInfo(job).stageIds}:
+        if context.statusTracker().getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def community_edges(seed: int, vertices: int = 48, size: int = 8, inside: float = 0.65, outside: float = 0.03):
     """A random graph of planted communities, with some reversed repeats and a loop."""
     rng = random.Random(seed)
