@@ -22,12 +22,11 @@ from kinfold.operators.clustering import (
 from kinfold.operators.edges import attach_to_ends
 from kinfold.operators.pivots import VertexOrder
 from kinfold.operators.scoring import edge_tallies, scores_from_tallies
-from kinfold.plans.joins import broadcast_if_small, join_skewed, pairs_within, stack
+from kinfold.plans.joins import broadcast_if_small, join_many_to_many, join_skewed, pairs_within, stack
 from kinfold.plans.literals import literal_table
 from kinfold.plans.snapshots import snapshot
 
-# The links of the largest baskets are counted in bulk, with one bit of a positive 64-bit mask per basket.
-MAX_BULK_BASKETS = 63
+# The links of a basket with this many items or more are counted in bulk.
 MIN_BULK_SIZE = 64
 
 
@@ -61,22 +60,23 @@ def basket_cluster_scores(baskets: DataFrame, assignment: DataFrame, min_bulk_si
     """What `cluster_scores` gives on the graph of items that share a basket. Every item must be assigned.
 
     A pair that shares several baskets is one edge, so the links of ordinary baskets have to be listed
-    and deduplicated. Those of the largest baskets are not: items that lie in the same large baskets are
-    interchangeable, and their links follow from how many there are.
+    and deduplicated. Those of large baskets, however many, are not: items that lie in the same large baskets
+    are of one *kind*, and their links follow from how many there are. Pairs of kinds are listed only where
+    large baskets overlap. Heavy overlap makes that quadratic, as any exact count is, but it is spread evenly.
     """
-    members = snapshot(_members(baskets)).df
-    sizes = members.groupBy("basket").count().where(F.col("count") >= min_bulk_size)
-    bulk = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(MAX_BULK_BASKETS)]
-
-    items, tallies = assignment.selectExpr("id", "cluster_id", "0L AS mask"), []
-    if bulk:
-        items = snapshot(_with_masks(items, members, bulk)).df
-        members = _outside_bulk(members, items)
-        tallies.append(_bulk_tallies(items))
-
-    listed = pairs_within(members, "basket", "id").select("src", "dst").distinct()
-    labeled = attach_to_ends(listed, items, cluster="cluster_id", mask="mask")
-    tallies.append(edge_tallies(labeled.where("src_mask & dst_mask = 0")))
+    members = snapshot(_members(baskets))
+    sizes = members.df.groupBy("basket").agg(F.expr("count(*) AS size"))
+    large = snapshot(sizes.where(F.col("size") >= min_bulk_size), members.rows)
+    labels = assignment.select("id", "cluster_id")
+    if not large.rows:
+        return scores_from_tallies(_listed_tallies(_pairs(members.df), labels), assignment)
+
+    sized = join_skewed(members.df, broadcast_if_small(large.df, large.rows), "basket", "left")
+    in_bulk = snapshot(sized.where("size IS NOT NULL")).df
+    items = snapshot(_kinds(in_bulk)).df
+    holdings = snapshot(join_skewed(in_bulk, items.where("id = kind"), "id").select("kind", "home", "basket")).df
+    listed = _without_bulk_links(snapshot(_pairs(sized.where("size IS NULL"))).df, items, holdings)
+    tallies = [_listed_tallies(listed, labels), _bulk_tallies(items.join(labels, "id"), holdings)]
     return scores_from_tallies(stack(tallies), assignment)
 
 
@@ -90,39 +90,64 @@ def _stars(members: DataFrame, max_rows: int) -> DataFrame:
     return join_skewed(members, broadcast_if_small(earliest, max_rows), "basket", "left")
 
 
-def _with_masks(items: DataFrame, members: DataFrame, bulk: list) -> DataFrame:
-    """Set bit n of an item's `mask` if it lies in the basket `bulk[n]`."""
-    bit = F.array_position(F.lit(bulk), F.col("basket")).cast("int") - 1
-    bits = members.where(F.col("basket").isin(bulk)).select("id", bit.alias("bit"))
-    marks = stack([items, bits.selectExpr("id", "shiftleft(1L, bit) AS mask")])
-    return marks.groupBy("id").agg(F.expr("max(cluster_id) AS cluster_id"), F.expr("bit_or(mask) AS mask"))
+def _pairs(members: DataFrame) -> DataFrame:
+    return pairs_within(members, "basket", "id").select("src", "dst").distinct()
 
 
-def _outside_bulk(members: DataFrame, items: DataFrame) -> DataFrame:
-    """Leave out the bulk baskets, and the copies and subsets of them, which add no link."""
-    masked = join_skewed(members, items, "id", "left")
-    covered = masked.groupBy("basket").agg(F.expr("bit_and(mask) AS shared")).where("shared <> 0")
-    return snapshot(join_skewed(members, covered, "basket", "left_anti")).df
+def _listed_tallies(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    return edge_tallies(attach_to_ends(pairs, labels, cluster="cluster_id"))
 
 
-def _bulk_tallies(items: DataFrame) -> DataFrame:
-    """Rows of (cluster_id, inside, cut) for the edges between items whose masks share a bit."""
-    kinds = items.where("mask <> 0").groupBy("cluster_id", "mask").agg(F.expr("count(*) AS items"))
-    kinds = snapshot(kinds).df
-    within = _reach(kinds, ["cluster_id"]).withColumnRenamed("reach", "reach_within")
-    reached = join_skewed(kinds.join(within, ["cluster_id", "mask"]), _reach(kinds, []), "mask")
+def _kinds(in_bulk: DataFrame) -> DataFrame:
+    """Rows of (id, home, n_baskets, kind): an item's largest basket, and the least item in the same baskets.
+
+    Sets of baskets are compared by two sums of 64-bit hashes, since a popular item's list has no bound.
+    """
+    sums = ", ".join(f"sum(cast(xxhash64(basket, {salt}) AS decimal(38, 0)))" for salt in (1, 2))
+    items = in_bulk.groupBy("id").agg(
+        F.expr("max(struct(size, basket)).basket AS home"),
+        F.expr("count(*) AS n_baskets"),
+        F.expr(f"concat_ws(':', {sums}) AS baskets"),
+    )
+    kinds = items.groupBy("baskets").agg(F.expr("min(id) AS kind"))
+    return join_skewed(items, kinds, "baskets").drop("baskets")
+
+
+def _without_bulk_links(pairs: DataFrame, items: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The pairs that share no large basket. The end that is in fewer of them has each looked up at the other."""
+    ends = attach_to_ends(pairs, items, end="struct(n_baskets, kind)")
+    kinds = ends.selectExpr("*", "least(src_end, dst_end).kind AS rare", "greatest(src_end, dst_end).kind AS common")
+    tried = join_skewed(kinds.select("rare", "common").distinct(), holdings.drop("home"), {"rare": "kind"})
+    linked = join_skewed(tried, holdings, {"basket": "basket", "common": "kind"}, "left_semi")
+    return pairs.join(join_skewed(kinds, linked, ["rare", "common"], "left_semi"), ["src", "dst"], "left_anti")
+
+
+def _bulk_tallies(items: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Rows of (cluster_id, inside, cut) for the edges between items that share a large basket."""
+    weights = snapshot(items.groupBy("cluster_id", "kind").agg(F.expr("count(*) AS items"))).df
+    within = _reach(weights, holdings, ["cluster_id"]).withColumnRenamed("reach", "reach_within")
+    reached = join_skewed(weights.join(within, ["cluster_id", "kind"]), _reach(weights, holdings, []), "kind")
     return reached.groupBy("cluster_id").agg(
         F.expr("sum(items * (reach_within - 1)) div 2 AS inside"),
         F.expr("sum(items * (reach - reach_within)) AS cut"),
     )
 
 
-def _reach(kinds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each mask, how many items of the same `by` group share a bit with it, itself included."""
-    masks = kinds.groupBy(*by, "mask").agg(F.expr("sum(items) AS items"))
-    set_bits = f"explode(filter(sequence(0, {MAX_BULK_BASKETS - 1}), bit -> bit_get(mask, bit) = 1)) AS bit"
-    ours = masks.selectExpr(*by, "mask", set_bits)
-    theirs = masks.selectExpr(*by, "mask AS other_mask", "items", set_bits)
-    # Two masks meet once per shared bit, and are counted at the highest.
-    met = join_skewed(ours, theirs, "bit", by=by).where("shiftright(mask & other_mask, bit) = 1")
-    return met.groupBy(*by, "mask").agg(F.expr("sum(items) AS reach"))
+def _reach(weights: DataFrame, holdings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each kind, how many items of the same `by` group share a large basket with it, itself included.
+
+    That is everything in its home basket, which needs no pairs, and the strangers to that home in its others.
+    """
+    kinds = weights.groupBy(*by, "kind").agg(F.expr("sum(items) AS items"))
+    held = snapshot(join_skewed(kinds, holdings, "kind"), visits=F.expr("count_if(basket <> home)"))
+    sizes = held.df.groupBy(*by, "basket").agg(F.expr("sum(items) AS reach"))
+    at_home = join_skewed(held.df.where("basket = home"), sizes, "basket", by=by).select(*by, "kind", "reach")
+    if not held.measures["visits"]:
+        return at_home
+
+    visits = held.df.where("basket <> home").select(*by, "kind", "home", "basket")
+    hosts = held.df.selectExpr(*by, "basket", "kind AS host", "items AS reach")
+    met = join_many_to_many(visits.drop("kind").distinct(), hosts, [*by, "basket"])
+    strangers = snapshot(join_skewed(met, hosts, {"home": "basket", "host": "host"}, "left_anti", by)).df
+    away = join_many_to_many(visits, strangers, [*by, "home", "basket"]).select(*by, "kind", "host", "reach")
+    return stack([at_home, away.distinct()]).groupBy(*by, "kind").agg(F.expr("sum(reach) AS reach"))

@@ -1,5 +1,6 @@
 """Joins in which one key, such as a hub or a catch-all cluster, may hold a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -7,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from kinfold.plans.salting import broadcast_threshold, salt_hot_keys, spark_splits_hot_keys
+from kinfold.plans.salting import MAX_BROADCAST_ROWS, broadcast_threshold, salt_hot_keys, spark_splits_hot_keys
+from kinfold.plans.snapshots import snapshot
 
-# Two million rows of a few integers make a hash table of roughly 100 MB.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# How many members of a group share one task's part of the group in `pairs_within`.
-STRIPE_WIDTH = 128
+# `join_many_to_many` cuts each side of a key into stripes of this many rows, and gives a task this many pairs.
+STRIPE_WIDTH = 256
+PAIRS_PER_TASK = 4_000_000
 
 
 def join_skewed(
@@ -69,17 +69,39 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None) -> DataFrame:
     return F.broadcast(table)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of two tables of distinct rows, with its tasks sized by the output.
+
+    Spark sizes tasks by their input, which says nothing of how many pairs a key makes. So the pairs are
+    counted first. A wide key is cut into tiles, a stripe of each side, which are dealt to enough tasks.
+    """
+    sides = stack([left.selectExpr(*on, "true AS _is_left"), right.selectExpr(*on, "false AS _is_left")])
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+    wide = snapshot(sizes.where(f"_left * _right > {STRIPE_WIDTH**2}"), pairs=F.expr("sum(double(_left) * _right)"))
+    if not wide.rows:
+        wide.discard()
+        return left.join(right, list(on))
+
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(wide.measures["pairs"] / PAIRS_PER_TASK))
+    tile = [*on, "_left", "_right"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = join_skewed(side, broadcast_if_small(wide.df, wide.rows), on, "left").fillna(1, [own, other])
+        stripe = F.pmod(F.xxhash64(*side.columns), F.ceil(F.col(own) / STRIPE_WIDTH))
+        every_stripe = F.expr(f"explode(sequence(0L, ceil({other} / {STRIPE_WIDTH}) - 1))")
+        return sized.select(*side.columns, stripe.alias(own), every_stripe.alias(other)).repartition(tasks, *tile)
+
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
 def pairs_within(members: DataFrame, group: str, member: str) -> DataFrame:
     """Rows of (`group`, src, dst) with src < dst, for the distinct members of each group.
 
-    Callers first set aside the groups whose pairs can be dealt with in bulk. Of the rest, a wide group
-    is cut into stripes, since Spark cannot tell from a join's input that its output will be skewed.
+    Callers first set aside the groups whose pairs can be dealt with in bulk.
     """
-    widths = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {STRIPE_WIDTH}) AS stripes"))
-    striped = join_skewed(members, widths.where("stripes > 1"), group, "left").fillna({"stripes": 1})
-    left = striped.selectExpr(group, f"{member} AS src", f"pmod(xxhash64({member}), stripes) AS stripe")
-    right = striped.selectExpr(group, f"{member} AS dst", "explode(sequence(0L, stripes - 1)) AS stripe")
-    return left.join(right, [group, "stripe"]).where("src < dst").select(group, "src", "dst")
+    left, right = (members.selectExpr(group, f"{member} AS {end}") for end in ("src", "dst"))
+    return join_many_to_many(left, right, [group]).where("src < dst")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -12,8 +12,8 @@ ROWS_PER_SALT = 4_000_000
 SAMPLED_ONE_IN = 1000
 # A table that Spark estimates at less than this cannot overload a task, whatever its keys.
 MIN_SKEWED_BYTES = 64 * 2**20
-# Bounds the broadcast list of hot keys. Any further keys are joined like the rest, each in one task.
-MAX_HOT_KEYS = 100_000
+# Two million rows of a few integers make a hash table of roughly 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def spark_splits_hot_keys(spark: SparkSession) -> bool:
@@ -54,14 +54,15 @@ def salt_hot_keys(
     names = [f"_hot_{index}" for index in range(len(keys))]
     sampled = rows.where(F.pmod(draw, F.lit(SAMPLED_ONE_IN)) == 0).groupBy(*keys)
     parts = sampled.agg(F.ceil(F.count("*") * SAMPLED_ONE_IN / ROWS_PER_SALT)).toDF(*names, "_salts")
-    hot = snapshot(parts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    hot = snapshot(parts.where("_salts > 1"))
     if not hot.rows:
         hot.discard()
         return None
+    hot_keys = F.broadcast(hot.df) if hot.rows <= MAX_BROADCAST_ROWS else hot.df
 
     def with_salts(side: DataFrame, side_keys: Sequence[str]) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(side_keys, names, strict=True)]
-        return side.join(F.broadcast(hot.df), same_key, "left").drop(*names).fillna({"_salts": 1})
+        return side.join(hot_keys, same_key, "left").drop(*names).fillna({"_salts": 1})
 
     dealt = with_salts(rows, list(keys)).withColumn("_salt", F.pmod(draw, "_salts"))
     repeated = with_salts(other, list(keys.values())).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))

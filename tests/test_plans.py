@@ -128,6 +128,15 @@ def test_pairs_of_a_striped_group_are_listed_once(spark, monkeypatch):
     assert rows(joins.pairs_within(members, "g", "v")) == expected
 
 
+def test_the_pairs_of_one_wide_key_are_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "STRIPE_WIDTH", 32)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 25_000)
+    left, right = (spark.range(1000, numPartitions=1).selectExpr("id div 1000 AS key", f"id AS {end}") for end in "ab")
+    per_task = joins.join_many_to_many(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert (sum(counts), len(counts)) == (1_000_000, 40) and max(counts) < 50_000
+
+
 @pytest.mark.parametrize("input_rows", [None, 60_000], ids=["parquet", "checkpoint"])
 def test_a_task_that_is_lost_halfway_is_neither_saved_nor_counted_twice(spark, input_rows):
     def lose_first_attempt(batches):
