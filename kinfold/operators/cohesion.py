@@ -94,13 +94,12 @@ def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhood
 class Neighborhoods:
     """The claims of many pivots, and their bonds as rows of (pivot_id, src, dst).
 
-    There are at most `max_claims` claims in all, and no pivot has more than `graph_size` bonds.
+    There are at most `max_claims` claims in all.
     """
 
     claims: DataFrame
     bonds: DataFrame
     max_claims: int
-    graph_size: int
     by: tuple[str, ...]
 
     @classmethod
@@ -110,7 +109,7 @@ class Neighborhoods:
         candidates = broadcast_if_small(saved.df.where("pivot_id <> id"), saved.rows)
         leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
         bonds = join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
-        return cls(saved.df, bonds, saved.rows, graph_size, by)
+        return cls(saved.df, bonds, saved.rows, by)
 
     def support(self) -> DataFrame:
         """Rows of (pivot_id, id, links, candidates), one per claim."""
@@ -126,7 +125,7 @@ class Neighborhoods:
         """
         if rule.until_stable is False:
             return self._one_pass(rule, round_no, "first_pct")
-        if 2 * self.graph_size <= MAX_CANDIDATES_IN_ROW**2:
+        if self.max_claims <= MAX_CANDIDATES_IN_ROW:
             return self._peel_in_rows(rule, round_no)
         wide = snapshot(self._widths().where(f"candidates > {MAX_CANDIDATES_IN_ROW}"), self.max_claims)
         if not wide.rows:

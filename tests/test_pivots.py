@@ -72,6 +72,21 @@ def test_both_ways_of_repeating_the_filter_agree_with_the_model(spark, monkeypat
     )
 
 
+def test_a_hub_in_a_small_graph_is_not_gathered_into_one_row(spark, monkeypatch):
+    listed = [(0, leaf) for leaf in range(1, 1200)] + [(1, 2), (-1, -2)]
+    peel_by_joins, distributed = cohesion.Neighborhoods._peel_by_joins, []
+
+    def recording(neighborhoods, *arguments):
+        distributed.extend(rows(neighborhoods.claims.select("pivot_id").distinct()))
+        return peel_by_joins(neighborhoods, *arguments)
+
+    monkeypatch.setattr(cohesion.Neighborhoods, "_peel_by_joins", recording)
+    kept = cohesion.cohesion_core(edge_table(listed), pivot_claims(edge_table(listed), vertex_table([0, -1])))
+    truth = model.graph_of(listed)
+    assert distributed == [(0,)]
+    assert rows(kept) == sorted((p, v) for p in (0, -1) for v in {p} | model.survivors(truth, truth[p], 50, math.inf))
+
+
 def test_bad_settings_are_refused(spark):
     with pytest.raises(ValueError, match="threshold_pct"):
         cohesion.CohesionRule(101)
