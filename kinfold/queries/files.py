@@ -13,17 +13,17 @@ from kinfold.sources.dataset import load
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of all edge files, with bad lines quarantined."""
-    return text.read_edges(spark, _unpacked(spark, data_dir, "edge_lines"))
+    return text.read_edges(spark, _unpacked(spark, data_dir, "edge_lines"), quarantine_path=_quarantine(spark))
 
 
 def read_edges_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the files that have no bad line."""
-    return text.read_edges_strict(spark, _unpacked(spark, data_dir, "edge_lines"))
+    return text.read_edges_strict(spark, _unpacked(spark, data_dir, "edge_lines"), quarantine_path=_quarantine(spark))
 
 
 def read_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the solution files that have no bad line."""
-    return text.read_assignment(spark, _unpacked(spark, data_dir, "solution_lines"))
+    return text.read_assignment(spark, _unpacked(spark, data_dir, "solution_lines"), quarantine_path=_quarantine(spark))
 
 
 def write_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def refined_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def verifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each solution file, and the cost of the valid ones."""
     graph, solutions = _unpacked(spark, data_dir, "edge_lines"), _unpacked(spark, data_dir, "solution_lines")
-    return verify_files(spark, graph, solutions, per_file=True, must_be_valid=False)
+    return verify_files(spark, graph, solutions, quarantine_path=_quarantine(spark), per_file=True, must_be_valid=False)
 
 
 def cluster_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,10 @@ def _unpacked(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
+def _quarantine(spark: SparkSession) -> str:
+    return scratch_path(spark, "quarantine")
+
+
 def _job(spark: SparkSession, data_dir: str, **settings: Any) -> ClusteringJob:
     return ClusteringJob(_unpacked(spark, data_dir, "edge_lines"), scratch_path(spark, "export"), **settings)
 

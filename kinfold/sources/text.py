@@ -2,18 +2,21 @@
 
 A path may name a file, a folder or a glob. A large file may also be stored in parts, in a folder called
 `file_name=<name>`, so that it is written and read in parallel; `unpack_lines` produces that layout.
+Readers drop a byte order mark at the start of a file, and any line may come first in its part. So in that
+layout, a line that starts with the mark after any number of spaces is stored with one more space.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.errors import BadLineError
+from kinfold.folders import Folder
 from kinfold.functions.parsing import integer_pair, is_blank, is_integer_pair
 from kinfold.operators.edges import canonical_edges
 from kinfold.plans.joins import join_skewed
-from kinfold.plans.scratch import scratch_path
 from kinfold.plans.snapshots import Snapshot, snapshot
 from kinfold.sources.keyed_table import KeyedTable
 
@@ -43,16 +46,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def named_lines(text: DataFrame) -> DataFrame:
     """Rows of (file_name, line) from a batch or streaming scan of text files."""
     if "file_name" in text.columns:
-        encoded = "coalesce(file_name, '')"
+        encoded, line = "coalesce(file_name, '')", F.regexp_replace("value", "^ ( *\N{BYTE ORDER MARK})", "$1")
     else:
-        encoded = "replace(_metadata.file_name, '+', '%2B')"
-    return text.selectExpr(f"url_decode({encoded}) AS file_name", "value AS line")
+        encoded, line = "replace(_metadata.file_name, '+', '%2B')", F.col("value")
+    return text.select(F.expr(f"url_decode({encoded}) AS file_name"), line.alias("line"))
 
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
     """Add the files archived in rows of (file_name, line_no, line) to the folder `path`, in parts."""
-    # Readers drop a byte order mark at the start of a file, and any line may come first in its part.
-    value = F.regexp_replace("line", "^(\N{BYTE ORDER MARK})", " $1")
+    value = F.regexp_replace("line", "^( *\N{BYTE ORDER MARK})", " $1")
     parts = (
         lines.select(value.alias("value"), F.url_encode("file_name").alias("file_name"), "line_no")
         .repartition("file_name", F.expr(f"line_no div {_LINES_PER_PART}"))
@@ -93,6 +95,12 @@ def bad_lines(sorted_out: Snapshot) -> DataFrame:
     return bad.groupBy(*QUARANTINE_KEY).agg(F.expr("count(*) AS occurrences"))
 
 
+def default_quarantine_path(spark: SparkSession, path: str, purpose: str) -> str:
+    """A lasting place in the session's warehouse, which is the same whenever `path` is read for this purpose."""
+    source = hashlib.sha256(Folder(spark, path).uri().encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/kinfold-quarantine/{purpose}-{source}"
+
+
 def read_edges(
     spark: SparkSession,
     path: str,
@@ -104,15 +112,16 @@ def read_edges(
     """Load edge-list files as rows of (src, dst), as listed.
 
     Lines without the separator are skipped. Any other bad line is kept, with its file name, in the table
-    at `quarantine_path` (by default a fresh one that the log names). With `on_bad_line="fail"`, it raises
-    `BadLineError` instead.
+    at `quarantine_path`, or else at the `default_quarantine_path`, which the log names. With
+    `on_bad_line="fail"`, it raises `BadLineError` instead.
     """
     _check_action(on_bad_line)
     sorted_out = sort_out_lines(read_lines(spark, path), sep, skip_unseparated)
     if sorted_out.measures["bad"]:
         if on_bad_line == "fail":
             raise _bad_line_error(sorted_out)
-        quarantine = KeyedTable(spark, quarantine_path or scratch_path(spark, "quarantine"), QUARANTINE_KEY)
+        quarantine_path = quarantine_path or default_quarantine_path(spark, path, "bad-lines")
+        quarantine = KeyedTable(spark, quarantine_path, QUARANTINE_KEY)
         quarantine.upsert(bad_lines(sorted_out))
         log.warning("%d bad lines were quarantined in %s", sorted_out.measures["bad"], quarantine.path)
     return good_edges(sorted_out)
@@ -124,11 +133,11 @@ def read_edges_strict(
     """Load the edge-list files that have no bad line, as rows of (file_name, src, dst) with src <= dst.
 
     Even a blank line, a comment or a header is bad. A file with one is rejected whole, and listed with an
-    offending line in the log and in the table at `quarantine_path`. With `on_bad_line="fail"`, it raises
-    `BadLineError` instead.
+    offending line in the log and in the table at `quarantine_path`, which always describes the latest load.
+    With `on_bad_line="fail"`, it raises `BadLineError` instead.
     """
     parsed = parse_lines(read_lines(spark, path), "src", "dst", sep)
-    return canonical_edges(_flawless_files(parsed, on_bad_line, quarantine_path))
+    return canonical_edges(_flawless_files(parsed, path, on_bad_line, quarantine_path))
 
 
 def read_assignment(
@@ -139,7 +148,7 @@ def read_assignment(
     Files with a bad line are treated as in `read_edges_strict`.
     """
     parsed = parse_lines(read_lines(spark, path), "id", "cluster_id", sep)
-    return _flawless_files(parsed, on_bad_line, quarantine_path)
+    return _flawless_files(parsed, path, on_bad_line, quarantine_path)
 
 
 def write_assignment(assignment: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -172,19 +181,20 @@ def edge_file_audit(lines: DataFrame, sep: str = ",") -> DataFrame:
     )
 
 
-def _flawless_files(parsed: DataFrame, on_bad_line: str, quarantine_path: str | None) -> DataFrame:
+def _flawless_files(parsed: DataFrame, path: str, on_bad_line: str, quarantine_path: str | None) -> DataFrame:
     _check_action(on_bad_line)
     spark = parsed.sparkSession
     only_bad_text = parsed.withColumn("line", F.expr("if(is_valid, NULL, line)")).drop("is_valid")
     saved = snapshot(only_bad_text, bad=F.count("line"))
-    if not saved.measures["bad"]:
-        return saved.df.drop("line")
-    if on_bad_line == "fail":
+    if saved.measures["bad"] and on_bad_line == "fail":
         raise _bad_line_error(saved)
 
-    by_file = saved.df.where("line IS NOT NULL").groupBy("file_name")
-    rejected = KeyedTable(spark, quarantine_path or scratch_path(spark, "rejected-files"), ["file_name"])
-    rejected.replace(by_file.agg(F.expr("min(line) AS line"), F.expr("count(*) AS bad_lines")))
+    rejected = KeyedTable(spark, quarantine_path or default_quarantine_path(spark, path, "bad-files"), ["file_name"])
+    if saved.measures["bad"] or not rejected.is_empty:
+        by_file = saved.df.where("line IS NOT NULL").groupBy("file_name")
+        rejected.replace(by_file.agg(F.expr("min(line) AS line"), F.expr("count(*) AS bad_lines")))
+    if rejected.is_empty:
+        return saved.df.drop("line")
     for row in rejected.read().take(_LOGGED_REJECTIONS):
         log.warning("rejected %s: %d bad lines, such as %.200r", row.file_name, row.bad_lines, row.line)
     log.warning("the rejected files are listed in %s", rejected.path)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kinfold import BadLineError, KeyedTable, read_assignment, read_edges, read_edges_strict, write_assignment
-from kinfold.sources.text import parse_lines, read_lines, unpack_lines
+from kinfold.sources.text import default_quarantine_path, parse_lines, read_lines, unpack_lines
 from tests import model
 from tests.datasets import HIGHEST, LOWEST
 from tests.helpers import assignment_table, rows, table
@@ -67,8 +67,24 @@ def test_strict_reading_rejects_a_file_for_one_blank_line(spark, tmp_path, caplo
     assert "rejected gap.csv" in caplog.text
 
 
+def test_a_repaired_file_is_no_longer_listed_as_rejected(spark, tmp_path):
+    for content, expected in [("1,2\nx\n", [("a.csv", "x", 1)]), ("1,2\n", [])]:
+        (tmp_path / "a.csv").write_text(content)
+        read_assignment(spark, tmp_path / "a.csv", quarantine_path=tmp_path / "rejected")
+        assert rows(KeyedTable(spark, tmp_path / "rejected").read()) == expected
+
+
+def test_the_default_quarantine_is_in_the_warehouse(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("src,dst\n1,2\n")
+    read_edges(spark, tmp_path / "*.csv")
+    quarantine = default_quarantine_path(spark, tmp_path / "*.csv", "bad-lines")
+    assert quarantine.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert rows(KeyedTable(spark, quarantine).read()) == [("a.csv", "src,dst", 1)]
+
+
 def test_archived_files_round_trip(spark, tmp_path):
     archived = [("007", 1, "1\r,2"), ("007", 2, ""), ("a/b=c %2F+é", 1, " x "), ("", 5, "3,4\r"), ("_hidden", 1, "y")]
+    archived += [("marked", n, " " * n + "\N{BYTE ORDER MARK}3,4") for n in range(3)]
     unpack_lines(table(archived, "file_name string, line_no bigint, line string"), tmp_path)
     assert rows(read_lines(spark, tmp_path)) == sorted((name, line) for name, _, line in archived)
 
