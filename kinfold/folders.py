@@ -24,6 +24,10 @@ class Folder:
         """Whether `other` is this folder or lies below it."""
         return other.uri().startswith(self.uri())
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._locate(name))
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._fs.globStatus(self._locate(pattern)) or ())

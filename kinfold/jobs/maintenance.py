@@ -25,7 +25,7 @@ from kinfold.operators.edges import induced_subgraph, simple_edges, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import label_by_smallest_member, rename_clusters, unused_labels
 from kinfold.plans.joins import join_skewed, stack
-from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
+from kinfold.plans.snapshots import snapshot, temporary_snapshots
 from kinfold.sources.keyed_table import KeyedTable
 
 # Called with the rows that a batch is about to write, before they are committed. A listener that updates
@@ -65,7 +65,9 @@ class EdgeStore:
         """
         self.quarantine.insert_new(screen_changes(changes).where("problem IS NOT NULL"))
         with temporary_snapshots():
-            news = _newer_than_stored(self.table, deciding_changes(changes), CHANGE_ORDER).df
+            decided = snapshot(deciding_changes(changes)).df
+            stored = decided.limit(0) if self.table.is_empty else self.table.read(decided)
+            news = _newer_than_stored(decided, stored, self.table.key, CHANGE_ORDER)
             if listener is not None:
                 listener(news.selectExpr("src", "dst", "bigint(present) - bigint(stored.present <=> true) AS gain"))
             self.table.upsert(news.drop("stored"))
@@ -92,10 +94,10 @@ class ClusterStore:
         The listener gets rows of (id, from_cluster, to_cluster) for the vertices that change cluster.
         """
         with temporary_snapshots():
-            named = self.table.read(requests.select("id").distinct())
+            named = snapshot(self.table.read(requests.select("id").distinct())).df
             screened = snapshot(screen_requests(requests.distinct(), named)).df
             self.quarantine.insert_new(screened.where("problem IS NOT NULL"))
-            news = _newer_than_stored(self.table, deciding_requests(screened), REQUEST_ORDER).df
+            news = _newer_than_stored(deciding_requests(screened), named, self.table.key, REQUEST_ORDER)
             if listener is not None:
                 moves = news.selectExpr("id", "stored.cluster_id AS from_cluster", "cluster_id AS to_cluster")
                 listener(moves.where("from_cluster <> to_cluster"))
@@ -141,12 +143,8 @@ def _unrequested(assignment: DataFrame) -> DataFrame:
     return assignment.selectExpr("id", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id", "cluster_id")
 
 
-def _newer_than_stored(table: KeyedTable, updates: DataFrame, order: Sequence[str]) -> Snapshot:
-    """The updates that come later than what the table holds, each with that row, if any, as `stored`."""
-    if table.is_empty:
-        return snapshot(updates.withColumn("stored", F.lit(None).cast(updates.schema.toNullable())))
-    saved = snapshot(updates).df
-    stored = table.read(saved).select(*table.key, F.struct("*").alias("stored"))
+def _newer_than_stored(updates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The updates that come later than the stored row of their key, each with that row, if any, as `stored`."""
     # Nulls sort first, so anything is later than a row that is absent or was never decided by the log.
     is_later = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
-    return snapshot(saved.join(stored, table.key, "left").where(is_later))
+    return snapshot(updates.join(stored.select(*key, F.struct("*").alias("stored")), key, "left").where(is_later)).df

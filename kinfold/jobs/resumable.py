@@ -61,6 +61,7 @@ def resumable_pivot_cluster(
         outcome = in_round(plain_round(live, remaining, order), round_no)
         name, assigned = progress.stage(outcome, pivots=F.expr(COUNT_PIVOTS))
         _commit(progress, subgraph_without(live, broadcast_if_small(assigned.df, assigned.rows)), assigned=name)
+        progress.abandon(progress[-2]["live"])
         log_round(round_no, remaining, assigned.measures["pivots"], assigned.rows)
 
     rounds = [progress.read(progress[n]["assigned"], CLUSTERED_SCHEMA) for n in range(1, len(progress))]

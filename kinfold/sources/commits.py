@@ -6,6 +6,7 @@ a failed attempt left behind is never read, so nothing has to be overwritten or
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any
 
@@ -27,7 +28,18 @@ class CommitLog:
         self._spark = spark
         self._data = f"{path}/data"
         self._records = Folder(spark, f"{path}/commits")
-        self._length = self._records.count("*.json")
+        self._length = self._count_records()
+
+    def _count_records(self) -> int:
+        """Records are numbered without gaps, so a few probes do the work of listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._records.holds(f"{number:010d}.json")
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
 
     def __len__(self) -> int:
         return self._length

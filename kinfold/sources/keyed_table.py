@@ -1,5 +1,6 @@
 """A Parquet table with atomic upserts, for clusters that have no transactional table format installed."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -10,6 +11,7 @@ from kinfold.errors import KinfoldError
 from kinfold.functions.counting import totals
 from kinfold.plans.joins import stack
 from kinfold.plans.literals import literal_table
+from kinfold.plans.lookups import key_filter, sorted_by_key
 from kinfold.plans.positions import latest
 from kinfold.plans.snapshots import snapshot
 from kinfold.sources.commits import CommitLog
@@ -19,11 +21,15 @@ from kinfold.sources.commits import CommitLog
 MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.25
 
+# For each table, the layers that writes of this process have replaced, with the last version that used them.
+_replaced: dict[str, dict[str, int]] = defaultdict(dict)
+
 
 class KeyedTable:
     """A table with one row per value of the `key` columns, which are never null.
 
-    Every write is all or nothing, and earlier versions stay on storage for readers that still use them.
+    Every write is all or nothing, and earlier versions stay on storage for their readers until `expire`.
+    Rows are stored in the order of their key, so that a few can be looked up without scanning the rest.
     The key is stored with the table, so it can be left out when opening one that exists.
     """
 
@@ -62,7 +68,8 @@ class KeyedTable:
         layers = self._open(self._head["layers"])
         if keys is None:
             return self._flatten(layers)
-        wanted = _numbered(layers).join(keys.select(*self.key), self.key, "left_semi")
+        nearby = _numbered(layers).where(key_filter(self.key[0], keys, self.stored_rows))
+        wanted = nearby.join(keys.select(*self.key), self.key, "left_semi")
         return (latest(wanted, self.key, ["_layer"]) if len(layers) > 1 else wanted).select(*layers[0].columns)
 
     def declare(self, schema: str) -> None:
@@ -77,8 +84,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        name, written = self._log.stage(rows)
-        self._commit(layers={name: written.rows} if written.rows else {}, schema=written.df.schema.toDDL())
+        self._commit(layers=self._write_layer(rows, is_large=True), schema=rows.schema.toNullable().toDDL())
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace rows, one per key, and return their number. No rows leave the table as it is."""
@@ -102,17 +108,40 @@ class KeyedTable:
         self._patch(stack([self.read(saved.df), saved.df]).groupBy(*self.key).agg(*sums), batch_id=batch_id)
         saved.discard()
 
+    def expire(self, keep_versions: int = 1) -> None:
+        """Free the storage of all but the latest `keep_versions` versions. Nothing may read those afterwards.
+
+        Only folders that this process wrote are removed, so a long-running job should call this as it goes.
+        """
+        if keep_versions < 1:
+            raise ValueError(f"keep_versions must be positive, got {keep_versions}")
+        replaced = _replaced[self.path]
+        for name in [name for name, last_used in list(replaced.items()) if last_used <= self.version - keep_versions]:
+            self._log.abandon(name)
+            del replaced[name]
+
+    def _write_layer(self, rows: DataFrame, is_large: bool) -> dict[str, int]:
+        """The new layer with its row count, or none if it has no rows. A patch is not worth a shuffle."""
+        name, written = self._log.stage(
+            sorted_by_key(rows, self.key) if is_large else rows.sortWithinPartitions(*self.key)
+        )
+        if written.rows:
+            return {name: written.rows}
+        self._log.abandon(name)
+        return {}
+
     def _patch(self, rows: DataFrame, **fields: Any) -> int:
         if self.version:
             expected = dict(literal_table(self._spark, [], self._head["schema"]).dtypes)
             if dict(rows.dtypes) != expected:
                 raise KinfoldError(f"the table at {self.path} has the columns {expected}, not {dict(rows.dtypes)}")
-        name, written = self._log.stage(rows)
-        schema = self._head.get("schema") or written.df.schema.toDDL()
-        layers = self._head["layers"] | ({name: written.rows} if written.rows else {})
-        if written.rows or not self.version:
-            self._commit(layers=self._compacted(layers), schema=schema, **fields)
-        return written.rows
+        patch = self._write_layer(rows, is_large=self.is_empty)
+        schema = self._head.get("schema") or rows.schema.toNullable().toDDL()
+        if patch or not self.version:
+            self._commit(layers=self._compacted(self._head["layers"] | patch), schema=schema, **fields)
+        for merged_at_once in patch.keys() - self._head["layers"].keys():
+            self._log.abandon(merged_at_once)
+        return sum(patch.values())
 
     def _compacted(self, layers: dict[str, int]) -> dict[str, int]:
         """Layers are folder names with their row counts, from the base to the newest patch."""
@@ -120,8 +149,8 @@ class KeyedTable:
             return layers
         base, *patches = layers
         keeps_base = sum(layers[patch] for patch in patches) < MAX_PATCHED_SHARE * layers[base]
-        name, merged = self._log.stage(self._flatten(self._open(patches if keeps_base else layers)))
-        return {base: layers[base], name: merged.rows} if keeps_base else {name: merged.rows}
+        merged = self._write_layer(self._flatten(self._open(patches if keeps_base else layers)), is_large=True)
+        return {base: layers[base]} | merged if keeps_base else merged
 
     def _open(self, names: Iterable[str]) -> list[DataFrame]:
         return [self._log.read(name, self._head["schema"]) for name in names]
@@ -137,8 +166,17 @@ class KeyedTable:
     def _commit(self, **fields: Any) -> None:
         head = self._head | fields
         self._log.append(head)
+        for name in self._head["layers"].keys() - head["layers"].keys():
+            _replaced[self.path][name] = self.version - 1
         self._head = head
 
 
+def expire_tables_below(spark: SparkSession, path: str, keep_versions: int) -> None:
+    """`KeyedTable.expire` each table below `path` in which this process has replaced something."""
+    for table_path, layers in list(_replaced.items()):
+        if layers and table_path.startswith(f"{path}/"):
+            KeyedTable(spark, table_path).expire(keep_versions)
+
+
 def _numbered(layers: list[DataFrame]) -> DataFrame:
     return stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))

@@ -1,4 +1,8 @@
-"""Streams that watch over a stored clustering: its cost, its staleness and its sizes."""
+"""Streams that watch over a stored clustering: its cost, its staleness and its sizes.
+
+On its first start, each copies the clustering to the table `<state_path>/watched`, in which its batches look
+their vertices up. Watching another clustering takes another state path.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.jobs.maintenance import ClusterStore, EdgeStore
 from kinfold.operators.changes import counting_changes
-from kinfold.operators.edges import labeled_edges
+from kinfold.operators.edges import labeled_edges, vertices
 from kinfold.operators.labels import cluster_sizes
 from kinfold.operators.scoring import cluster_scores, edge_tallies
 from kinfold.plans.snapshots import snapshot
@@ -25,6 +29,7 @@ def stream_disagreements(
     The whole graph is scored once. After that, a batch touches only the clusters of the edges it flips.
     """
     spark = changes.sparkSession
+    _start_watching(assignment, state_path)
     store = EdgeStore(spark, state_path)
     store.start_from(edges)
     first_scores = cluster_scores(store.graph(), assignment).drop("cluster_size")
@@ -32,7 +37,9 @@ def stream_disagreements(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def rescore(decided: DataFrame) -> None:
-            tallies = edge_tallies(labeled_edges(decided.where("gain <> 0"), assignment, "inner"), weight="gain")
+            flipped = decided.where("gain <> 0")
+            labeled = labeled_edges(flipped, _watched(vertices(flipped), state_path), "inner")
+            tallies = edge_tallies(labeled, weight="gain")
             amounts = tallies.selectExpr("cluster_id", "inside", "-inside AS missing", "cut")
             KeyedTable(batch.sparkSession, f"{state_path}/scores").add(amounts, batch_id)
 
@@ -48,6 +55,7 @@ def stream_daily_cut_share(
 
     Each change counts once, however often it is delivered, and a late one corrects its own day.
     """
+    _start_watching(assignment, state_path)
     KeyedTable(changes.sparkSession, f"{state_path}/days", ["change_date", "kind"]).declare(_DAYS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +65,7 @@ def stream_daily_cut_share(
             # Ids rise with arrival, so this filter lets the scan skip nearly all of the history.
             recent = seen.read(fresh.df).where(F.col("change_id") >= fresh.measures["first_id"])
             fresh = snapshot(fresh.df.join(recent, "change_id", "left_anti"))
-        counts = labeled_edges(fresh.df, assignment).selectExpr(
+        counts = labeled_edges(fresh.df, _watched(vertices(fresh.df), state_path)).selectExpr(
             f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {_SECONDS_PER_DAY}))) AS change_date",
             "kind",
             "bigint(src_cluster = dst_cluster) AS n_inside",
@@ -85,13 +93,14 @@ def stream_cluster_sizes(
     with `assignment`. Read it with `current_cluster_sizes`.
     """
     spark = requests.sparkSession
+    _start_watching(assignment, state_path)
     ClusterStore(spark, state_path).start_from(assignment)
     first_sizes = cluster_sizes(assignment).selectExpr("*", "0L AS gained", "0L AS lost")
     KeyedTable(spark, f"{state_path}/sizes", ["cluster_id"]).create_if_absent(first_sizes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def resize(moves: DataFrame) -> None:
-            sides = moves.join(assignment.selectExpr("id", "cluster_id AS origin"), "id").selectExpr(
+            sides = moves.join(_watched(moves, state_path).selectExpr("id", "cluster_id AS origin"), "id").selectExpr(
                 "origin", "stack(2, from_cluster, -1L, to_cluster, 1L) AS (cluster_id, change)"
             )
             amounts = sides.selectExpr(
@@ -110,3 +119,12 @@ def stream_cluster_sizes(
 def current_cluster_sizes(spark: SparkSession, state_path: str) -> DataFrame:
     """The sizes of `stream_cluster_sizes` so far, without the labels that vertices only passed through."""
     return KeyedTable(spark, f"{state_path}/sizes").read().where("cluster_size > 0 OR lost > 0")
+
+
+def _start_watching(assignment: DataFrame, state_path: str) -> None:
+    watched = KeyedTable(assignment.sparkSession, f"{state_path}/watched", ["id"])
+    watched.create_if_absent(assignment.select("id", "cluster_id"))
+
+
+def _watched(ids: DataFrame, state_path: str) -> DataFrame:
+    return snapshot(KeyedTable(ids.sparkSession, f"{state_path}/watched").read(ids)).df

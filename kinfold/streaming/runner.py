@@ -7,8 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.operators.changes import CHANGE_SCHEMA, REQUEST_SCHEMA
 from kinfold.plans.snapshots import temporary_snapshots
+from kinfold.sources.keyed_table import expire_tables_below
 from kinfold.sources.text import LINE_END, PARTED_SCHEMA, named_lines
 
+# How many versions of each of a stream's tables stay readable, for queries that began before its latest batches.
+KEPT_VERSIONS = 20
+
 
 def change_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The edge changes in the Parquet files that land in a folder. `options` go to Spark's file source."""
@@ -34,6 +38,7 @@ def for_each_batch(
     def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
         with temporary_snapshots():
             handle(batch, batch_id)
+        expire_tables_below(batch.sparkSession, state_path, KEPT_VERSIONS)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.foreachBatch(handle_and_tidy_up).trigger(**trigger)

@@ -2,8 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kinfold import KeyedTable, KinfoldError
-from kinfold.sources import keyed_table
-from tests.helpers import rows, table, vertex_table
+from kinfold.sources import commits, keyed_table
+from tests.helpers import measured, rows, table, vertex_table
 
 
 def counters(*pairs):
@@ -69,6 +69,34 @@ def test_a_writer_that_missed_a_commit_cannot_overwrite_it(spark, stored):
     assert rows(KeyedTable(spark, stored.path).read()) == [(1, 11), (2, 20)]
 
 
+def test_a_small_update_reads_a_small_part_of_a_large_table(spark, stored):
+    stored.replace(spark.range(3_000_000).selectExpr("id * 7919 % 3000000 AS id", "1L AS n"))
+    with measured(spark) as work:
+        stored.add(counters((5, 1), (2_900_000, 2)), batch_id=0)
+    assert 0 < work["read"] < 0.02 * 3_000_000
+    assert rows(stored.read(vertex_table([4, 5, 2_900_000, None]))) == [(4, 1), (5, 2), (2_900_000, 3)]
+
+
+def test_expiry_bounds_the_folders_and_spares_the_kept_versions(spark, tmp_path, stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 1)
+    for batch_id in range(7):
+        before = stored.read()
+        stored.add(counters((1, 1)), batch_id)
+        stored.upsert(counters())
+        keyed_table.expire_tables_below(spark, str(tmp_path.parent), keep_versions=2)
+        assert rows(before) == [(1, 10 + batch_id), (2, 20)]
+        assert len(list((tmp_path / "data").iterdir())) <= 3
+    reopened = KeyedTable(spark, tmp_path)
+    assert (reopened.version, rows(reopened.read())) == (8, [(1, 17), (2, 20)])
+
+
+def test_expiry_leaves_the_folders_of_earlier_runs_alone(tmp_path, stored, monkeypatch):
+    monkeypatch.setattr(commits, "_staged", {})
+    stored.replace(counters((3, 30)))
+    stored.expire()
+    assert len(list((tmp_path / "data").iterdir())) == 2
+
+
 def test_misuse_is_refused(spark, stored):
     with pytest.raises(KinfoldError, match="has the key"):
         KeyedTable(spark, stored.path, ["n"])
