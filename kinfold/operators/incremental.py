@@ -11,40 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.priority import DEFAULT_SEED
-from kinfold.operators.edges import adjacency
-from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
-from kinfold.plans.snapshots import snapshot, temporary_snapshots
+from kinfold.plans.lookups import key_filter
+from kinfold.plans.positions import latest
+from kinfold.plans.snapshots import Snapshot, snapshot
+
+_FATE = ["id", "cluster_id", "round_no"]
 
 
 def pivot_cluster_revisions(
-    edges: DataFrame | Graph, previous: DataFrame, touched: DataFrame, seed: int = DEFAULT_SEED
+    contacts: DataFrame, previous: DataFrame, touched: DataFrame, seed: int = DEFAULT_SEED, stored_rows: int = 0
 ) -> DataFrame:
-    """The rows of (id, cluster_id, round_no) that turn `previous` into the `pivot_cluster` of `edges`.
+    """The rows of (id, cluster_id, round_no) that turn `previous` into the `pivot_cluster` of a changed graph.
 
-    `previous` is the `pivot_cluster` of an earlier graph under the same seed. `touched` lists, once
-    each, the new vertices and the ends of all edges that were added or removed since. While those are
-    few, the edges and the clustering are only scanned, not shuffled.
+    `contacts` is that graph's `adjacency`, and `previous` the `pivot_cluster` of an earlier one under the
+    same seed. `touched` lists, once each, the new vertices and the ends of all edges that were added or
+    removed since. While those are few, neither table is shuffled. If both are stored `sorted_by_key` on
+    `id`, and `stored_rows` gives the size of `contacts`, only the pages around the change are even read.
     """
-    contacts, order = adjacency(Graph.of(edges).edges), VertexOrder(seed)
-    doubtful = snapshot(touched.select("id"))
-    revisions = snapshot(previous.where("false"), input_rows=0)
-    while doubtful.rows:
-        with temporary_snapshots() as keep:
-            around = join_skewed(contacts, broadcast_if_small(doubtful.df, doubtful.rows), "id", "left_semi")
-            around = snapshot(order.orient(around.selectExpr("id", "id AS src", "nbr AS dst"), keep=["id"])).df
-            current = overlay(previous, revisions.df)
-            changed = snapshot(_reconsider(doubtful.df, around.where("dst = id"), current, order)).df
-            affected = join_skewed(around.where("src = id"), changed.where("affects_others"), "id", "left_semi")
+    order = VertexOrder(seed)
+    # One row for each vertex that has been revised or is in doubt.
+    state = snapshot(
+        touched.selectExpr("id", "bigint(NULL) AS cluster_id", "bigint(NULL) AS round_no", "true AS in_doubt"),
+        doubts=F.count("*"),
+    )
+    while True:
+        revisions = state.df.where("cluster_id IS NOT NULL").select(*_FATE)
+        if not state.measures["doubts"]:
+            return revisions
+        doubtful = state.df.where("in_doubt").select("id")
+        nearby = contacts.where(key_filter("id", doubtful, stored_rows))
+        nearby = join_skewed(nearby, broadcast_if_small(doubtful, state.measures["doubts"]), "id", "left_semi")
+        with_selves = nearby.select("id", "nbr").union(doubtful.selectExpr("id", "id AS nbr"))
+        around = snapshot(order.orient(with_selves.selectExpr("id", "id AS src", "nbr AS dst"), keep=["id"]))
 
-            outdated = doubtful, revisions
-            doubtful = keep(snapshot(affected.selectExpr("dst AS id").distinct()))
-            revisions = keep(snapshot(overlay(revisions.df, changed.drop("affects_others"))))
-        for state in outdated:
-            state.discard()
-    doubtful.discard()
-    return revisions.df
+        changed = _reconsider(around, previous, revisions, order, stored_rows)
+        causes = broadcast_if_small(changed.where("affects_others"), state.measures["doubts"])
+        affected = join_skewed(around.df.where("dst <> id"), causes, "id", "left_semi")
+        outdated, state = state, snapshot(_next_state(revisions, changed, affected), doubts=F.count_if("in_doubt"))
+        outdated.discard()
+        around.discard()
 
 
 def overlay(assignment: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -52,11 +59,18 @@ def overlay(assignment: DataFrame, revisions: DataFrame) -> DataFrame:
     return assignment.join(revisions, "id", "left_anti").unionByName(revisions)
 
 
-def _reconsider(doubtful: DataFrame, incoming: DataFrame, current: DataFrame, order: VertexOrder) -> DataFrame:
-    """The doubtful vertices whose row in `current` does not follow from those of their earlier neighbours."""
-    asked = incoming.select("id", "src").union(doubtful.selectExpr("id", "id AS src"))
-    answers = order.attach(join_skewed(asked, current, {"src": "id"}), "src", "priority")
-    facts = stack([doubtful, answers]).groupBy("id").agg(
+def _reconsider(
+    around: Snapshot, previous: DataFrame, revisions: DataFrame, order: VertexOrder, stored_rows: int
+) -> DataFrame:
+    """The doubtful vertices whose present fate does not follow from those of their earlier neighbours."""
+    asked = around.df.where("dst = id").select("id", "src")
+    earlier = asked.selectExpr("src AS id")
+    stored = previous.select(*_FATE).where(key_filter("id", earlier, stored_rows))
+    stored = join_skewed(stored, broadcast_if_small(earlier, around.rows), "id", "left_semi")
+    versions = stack([stored.selectExpr("*", "0 AS version"), revisions.selectExpr("*", "1 AS version")])
+
+    answers = join_skewed(asked, latest(versions, ["id"], ["version"]), {"src": "id"}, "left")
+    facts = order.attach(answers, "src", "priority").groupBy("id").agg(
         F.expr("min(struct(round_no, priority, src)) FILTER (WHERE src <> id AND src = cluster_id) AS taker"),
         F.expr("max(round_no) FILTER (WHERE src <> id) AS last_to_leave"),
         F.expr("max(struct(cluster_id, round_no)) FILTER (WHERE src = id) AS before"),
@@ -71,3 +85,13 @@ def _reconsider(doubtful: DataFrame, incoming: DataFrame, current: DataFrame, or
     same_role = "round_no <=> before.round_no AND (cluster_id = id) <=> (before.cluster_id = id)"
     marked = fates.withColumn("affects_others", F.expr(f"NOT ({same_role})"))
     return marked.where("affects_others OR cluster_id <> before.cluster_id").drop("before")
+
+
+def _next_state(revisions: DataFrame, changed: DataFrame, affected: DataFrame) -> DataFrame:
+    news = [
+        revisions.selectExpr("id", "struct(0 AS version, cluster_id, round_no) AS fate"),
+        changed.selectExpr("id", "struct(1 AS version, cluster_id, round_no) AS fate"),
+        affected.selectExpr("dst AS id"),
+    ]
+    merged = stack(news).groupBy("id").agg(F.expr("max(fate) AS fate"), F.expr("bool_or(fate IS NULL) AS in_doubt"))
+    return merged.select("id", "fate.cluster_id", "fate.round_no", "in_doubt")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.jobs.maintenance import ClusterStore, EdgeStore
 from kinfold.operators.changes import changed_graph, deciding_changes
 from kinfold.operators.clustering import pivot_cluster
-from kinfold.operators.edges import vertices
+from kinfold.operators.edges import adjacency, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.incremental import overlay, pivot_cluster_revisions
 from kinfold.operators.labels import label_by_smallest_member
@@ -58,10 +58,10 @@ def incremental_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_pivot_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot clustering of the social graph, carried through the change log by revising only what it affects."""
     before = Graph.of(load(spark, data_dir, "social_edges")).saved()
-    clustered = pivot_cluster(before)
+    clustered = snapshot(pivot_cluster(before), before.n_vertices).df
     decided = snapshot(deciding_changes(load(spark, data_dir, "edge_changes"))).df
-    after = changed_graph(before, decided).saved()
-    return overlay(clustered, pivot_cluster_revisions(after, clustered, vertices(decided)))
+    contacts = adjacency(snapshot(changed_graph(before, decided).edges).df)
+    return overlay(clustered, pivot_cluster_revisions(contacts, clustered, vertices(decided)))
 
 
 def _copy_of_stored_clusters(spark: SparkSession, data_dir: str) -> ClusterStore:

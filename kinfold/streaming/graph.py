@@ -7,7 +7,7 @@ from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.jobs.maintenance import EdgeStore
 from kinfold.operators.changes import counting_changes
 from kinfold.operators.clustering import CLUSTERED_SCHEMA, pivot_cluster
-from kinfold.operators.edges import canonical_edges, edge_ends, vertices
+from kinfold.operators.edges import adjacency, canonical_edges, edge_ends, vertices
 from kinfold.operators.incremental import pivot_cluster_revisions
 from kinfold.plans.joins import MAX_BROADCAST_ROWS
 from kinfold.sources.keyed_table import KeyedTable
@@ -55,20 +55,28 @@ def stream_pivot_cluster(
 ) -> StreamingQuery:
     """Keep the table `<state_path>/clusters` equal to the `pivot_cluster` of the graph so far.
 
-    The graph starts empty, and a vertex stays in it after losing its last edge. A small batch rewrites
-    only the rows that it affects. The seed must stay the same across restarts.
+    The graph starts empty, and a vertex stays in it after losing its last edge. A small batch reads and
+    rewrites only the rows around it; for that, `<state_path>/contacts` lists each edge from both of its ends.
+    The seed must stay the same across restarts.
     """
-    clusters_path = f"{state_path}/clusters"
-    KeyedTable(changes.sparkSession, clusters_path, ["id"]).declare(CLUSTERED_SCHEMA)
+    spark, clusters_path, contacts_path = changes.sparkSession, f"{state_path}/clusters", f"{state_path}/contacts"
+    KeyedTable(spark, clusters_path, ["id"]).declare(CLUSTERED_SCHEMA)
+    known, contacts = EdgeStore(spark, state_path).table, KeyedTable(spark, contacts_path, ["id", "nbr"])
+    if known.is_empty:
+        contacts.declare("id bigint, nbr bigint, present boolean")
+    else:
+        contacts.create_if_absent(adjacency(known.read(), ["present"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store, clusters = EdgeStore(batch.sparkSession, state_path), KeyedTable(batch.sparkSession, clusters_path)
-        store.merge(batch)
+        store = EdgeStore(batch.sparkSession, state_path)
+        clusters, contacts = (KeyedTable(batch.sparkSession, path) for path in (clusters_path, contacts_path))
+        store.merge(batch, lambda news: contacts.upsert(adjacency(news.where("gain <> 0"), ["gain > 0 AS present"])))
         # Taken from the batch rather than from the merge, which finds nothing new when it is retried.
         touched = vertices(counting_changes(batch))
         few = min(MAX_TOUCHED_SHARE * clusters.stored_rows, MAX_BROADCAST_ROWS)
         if few and touched.count() <= few:
-            clusters.upsert(pivot_cluster_revisions(store.graph(), clusters.read(), touched, seed))
+            linked = contacts.read().where("present")
+            clusters.upsert(pivot_cluster_revisions(linked, clusters.read(), touched, seed, contacts.stored_rows))
         else:
             clusters.replace(pivot_cluster(store.graph(), seed=seed, max_rounds=None))
 

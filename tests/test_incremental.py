@@ -3,11 +3,14 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from kinfold.operators.clustering import CLUSTERED_SCHEMA
+from kinfold.operators.clustering import CLUSTERED_SCHEMA, pivot_cluster
+from kinfold.operators.edges import adjacency
 from kinfold.operators.incremental import overlay, pivot_cluster_revisions
+from kinfold.plans.lookups import sorted_by_key
+from kinfold.plans.snapshots import snapshot
 from tests import model
 from tests.expectations import with_rounds
-from tests.helpers import community_edges, edge_table, rows, table, vertex_table
+from tests.helpers import community_edges, edge_table, measured, rows, table, vertex_table
 
 
 def revise(before, flipped):
@@ -15,7 +18,7 @@ def revise(before, flipped):
     touched = {v for pair in flipped for v in pair}
     after = model.graph_of(set(model.edges_of(before)) ^ set(flipped), before.keys() | touched)
     previous = table(with_rounds(before), CLUSTERED_SCHEMA)
-    revisions = pivot_cluster_revisions(edge_table(model.edges_of(after)), previous, vertex_table(touched))
+    revisions = pivot_cluster_revisions(adjacency(edge_table(model.edges_of(after))), previous, vertex_table(touched))
     assert rows(overlay(previous, revisions)) == sorted(with_rounds(after))
     return {row.id for row in revisions.collect()}
 
@@ -33,5 +36,18 @@ def test_a_change_ripples_along_an_ordered_path_and_nowhere_else(spark):
     assert revise(graph, [tuple(sorted(path[:2]))]) == set(path[1:])
 
 
+def test_a_small_change_reads_far_fewer_rows_than_clustering_anew(spark):
+    triangles = spark.range(450_000).selectExpr("id AS src", "id - id % 3 + (id + 1) % 3 AS dst")
+    after = triangles.where("src <> 0")
+    previous = snapshot(sorted_by_key(pivot_cluster(triangles), ["id"])).df
+    contacts = snapshot(sorted_by_key(adjacency(after), ["id"]))
+    with measured(spark) as revising:
+        revisions = pivot_cluster_revisions(contacts.df, previous, vertex_table([0, 1]), stored_rows=contacts.rows)
+    with measured(spark) as anew:
+        expected = pivot_cluster(after)
+    assert overlay(previous, revisions).exceptAll(expected).isEmpty()
+    assert 0 < revising["read"] < anew["read"] / 10
+
+
 def test_no_change_needs_no_revision(spark):
     assert revise(model.graph_of([(1, 2)]), []) == set()
