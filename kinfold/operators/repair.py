@@ -1,17 +1,25 @@
 """Repairs that act on whole clusters: merging fragments, and splitting what does not hang together."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.operators.edges import adjacency, attach_to_ends, simple_edges
+from kinfold.operators.edges import adjacency, attach_to_ends, simple_edges, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import follow_renamings, label_by_smallest_member
 from kinfold.operators.scoring import cluster_links, inside_edges
-from kinfold.plans.joins import broadcast_if_small
-from kinfold.plans.snapshots import snapshot
+from kinfold.plans.joins import broadcast_if_small, join_skewed
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 # By how much the cost falls if the two clusters in a row of `cluster_links` merge.
 _GAIN = "2 * links - src_size * dst_size"
+_COUNT_GAINS = f"count_if({_GAIN} > 0)"
+
+# Most merging is over after this many steps. What goes on is then split into groups that cannot affect each
+# other, and again whenever the steps have doubled. One task finishes a group of up to `MAX_LINKS_IN_TASK` links.
+STEPS_BEFORE_SPLIT = 4
+MAX_LINKS_IN_TASK = 100_000
 
 
 def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -21,19 +29,68 @@ def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     Clusters that pick each other merge under the lower label.
 
     The loop runs on the graph of clusters, not of vertices. The gain with a merged cluster is the sum of
-    the gains with its parts, so a cluster without a positive gain never gets one and leaves the loop.
+    the gains with its parts. So a cluster without a positive gain never gets one and leaves the loop, and no
+    merge ever joins two groups that positive gains do not connect. A shattered community takes as many steps
+    as it has pieces, but needs no Spark job for each once its group is set apart.
     """
-    count_gains = F.expr(f"count_if({_GAIN} > 0)")
-    links = snapshot(cluster_links(edges, assignment), gains=count_gains)
-    renamings = []
+    links = snapshot(cluster_links(edges, assignment), gains=F.expr(_COUNT_GAINS))
+    renamings, next_split = [], STEPS_BEFORE_SPLIT
     while links.measures["gains"]:
-        renamings.append(snapshot(_merge_mutual_picks(links.df), links.measures["gains"]))
-        renaming = broadcast_if_small(renamings[-1].df, renamings[-1].rows)
-        links = links.replaced_by(_collapse_merged(links.df, renaming), gains=count_gains)
+        if len(renamings) == next_split:
+            renaming, links = _finish_small_groups(links)
+            next_split = 2 * next_split + 1
+        else:
+            renaming = snapshot(_merge_mutual_picks(links.df), links.rows)
+            merged = _collapse_merged(links.df, broadcast_if_small(renaming.df, renaming.rows))
+            links = links.replaced_by(merged, gains=F.expr(_COUNT_GAINS))
+        renamings.append(renaming)
     links.discard()
     return follow_renamings(assignment.select("id", "cluster_id"), renamings)
 
 
+def _finish_small_groups(links: Snapshot) -> tuple[Snapshot, Snapshot]:
+    """A renaming that takes each small group through all its remaining steps, and the links of the others."""
+    with temporary_snapshots() as keep:
+        gaining = links.df.where(f"{_GAIN} > 0").select("src", "dst")
+        groups = snapshot(connected_components(Graph(gaining, vertices(gaining)), vertices(gaining)), links.rows)
+        ends = attach_to_ends(links.df, broadcast_if_small(groups.df, groups.rows), group="cluster_id")
+        inside = ends.where("src_group = dst_group")
+        sized = snapshot(join_skewed(inside, inside.groupBy("src_group").count(), "src_group"), links.rows).df
+        is_small = F.col("count") <= MAX_LINKS_IN_TASK
+
+        rest = keep(links.replaced_by(sized.where(~is_small).select(*links.df.columns), gains=F.expr(_COUNT_GAINS)))
+        unchanged = vertices(rest.df).selectExpr("id AS cluster_id", "id AS new_label")
+        return keep(snapshot(_merge_in_tasks(sized.where(is_small)).union(unchanged))), rest
+
+
+def _merge_in_tasks(grouped_links: DataFrame) -> DataFrame:
+    """Rows of (cluster_id, new_label) after all steps, with each `src_group` in one task."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        labels, ends = np.unique(np.concatenate([group["src"], group["dst"]]), return_inverse=True)
+        (src, dst), links = ends.reshape(2, -1), group["links"].to_numpy()
+        clusters = owner = np.arange(len(labels))
+        sizes = np.zeros_like(clusters)
+        sizes[src], sizes[dst] = group["src_size"], group["dst_size"]
+        while (gains := 2 * links - sizes[src] * sizes[dst]).max(initial=0) > 0:
+            offers = np.hstack([[dst, -gains, src], [src, -gains, dst]])[:, np.tile(gains > 0, 2)]
+            partners, _, choosers = offers[:, np.lexsort(offers)]
+            choosers, first = np.unique(choosers, return_index=True)
+            picks = clusters.copy()
+            picks[choosers] = partners[first]
+
+            absorbed = clusters[(picks[picks] == clusters) & (picks < clusters)]
+            target = clusters.copy()
+            target[absorbed] = picks[absorbed]
+            sizes[target[absorbed]] += sizes[absorbed]
+            owner, (low, high) = target[owner], np.sort([target[src], target[dst]], axis=0)
+            pairs, pair_no = np.unique((low * len(labels) + high)[low != high], return_inverse=True)
+            (src, dst), links = np.divmod(pairs, len(labels)), np.bincount(pair_no, links[low != high]).astype(np.int64)
+        return pa.table({"cluster_id": labels, "new_label": labels[owner]})
+
+    return grouped_links.groupBy("src_group").applyInArrow(merge, "cluster_id bigint, new_label bigint")
+
+
 def _merge_mutual_picks(links: DataFrame) -> DataFrame:
     """Rows of (cluster_id, new_label, new_size) after one step, for the clusters that have a positive gain."""
     offers = links.selectExpr(
