@@ -7,6 +7,7 @@ from kinfold.errors import BadLineError, InvalidClusteringError, KinfoldError, R
 from kinfold.jobs.files import ClusteringJob, verify_files
 from kinfold.jobs.maintenance import ClusterStore, EdgeStore
 from kinfold.jobs.resumable import resumable_pivot_cluster
+from kinfold.jobs.tuning import tuned_clustering_job
 from kinfold.operators.baskets import basket_cluster
 from kinfold.operators.clustering import (
     adaptive_cluster,
@@ -18,7 +19,7 @@ from kinfold.operators.clustering import (
 from kinfold.operators.ensembles import best_of_seeds, consensus_cluster
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import auto_cluster, cluster_and_refine
-from kinfold.operators.refinement import refine
+from kinfold.operators.refinement import refine, refine_keep_best
 from kinfold.operators.repair import merge_fragments, split_disconnected_clusters
 from kinfold.operators.scoring import cluster_scores, clustering_report, total_disagreements
 from kinfold.operators.validation import verify
@@ -54,10 +55,12 @@ __all__ = [
     "read_edges",
     "read_edges_strict",
     "refine",
+    "refine_keep_best",
     "resumable_pivot_cluster",
     "sequential_pivot_cluster",
     "split_disconnected_clusters",
     "total_disagreements",
+    "tuned_clustering_job",
     "verify",
     "verify_files",
     "write_assignment",

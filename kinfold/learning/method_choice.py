@@ -97,8 +97,14 @@ def learned_method_choice(edges: DataFrame, model_path: str, held_out_share: flo
         report,
         held_out=F.count_if("held_out"),
         best=F.expr("count_if(held_out AND chosen_disagreements = best_disagreements)"),
+        cost=F.expr("sum(if(held_out, chosen_disagreements, 0))"),
+        least_cost=F.expr("sum(if(held_out, best_disagreements, 0))"),
     )
     log.info("method model: best choice on %(best)d of %(held_out)d held-out graphs", report.measures)
+    unseen = scores.join(profiles.where("held_out"), "graph_id", "left_semi")
+    constant = unseen.groupBy("method").sum("disagreements").collect()
+    for policy, cost in [("the model", report.measures["cost"]), *((f"always {name}", n) for name, n in constant)]:
+        log.info("held-out regret of %s: %d disagreements", policy, cost - report.measures["least_cost"])
     return report.df
 
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.jobs import tuning
 from kinfold.operators import refinement, repair
+from kinfold.plans.scratch import scratch_path
+from kinfold.plans.snapshots import save_parquet
 from kinfold.queries.sql_parts import STORED_GRAPH
-from kinfold.sources.dataset import load_clustered_graph
+from kinfold.sources.dataset import load, load_clustered_graph
 
 
 def neighbor_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,17 @@ def refinement_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return refinement.refinement_sweep(*load_clustered_graph(spark, data_dir))
 
 
+def refine_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best clustering met in up to 50 steps of `refine`, as read back from the table that it is written to."""
+    best = refinement.refine_keep_best(*load_clustered_graph(spark, data_dir))
+    return save_parquet(best, scratch_path(spark, "best-clusters")).df
+
+
+def tuned_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best filtered clustering over four seeds and up to ten steps of `refine`, which is exported as CSV."""
+    return tuning.tuned_clustering_job(load(spark, data_dir, "social_edges"), scratch_path(spark, "export"))
+
+
 def merge_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering after merging clusters for as long as that lowers its cost."""
     return repair.merge_fragments(*load_clustered_graph(spark, data_dir))

@@ -164,6 +164,24 @@ def refinement_sweep(data):
     return [(n, moved, costs[n], n == costs.index(min(costs))) for n, (moved, _) in enumerate(trace)]
 
 
+@exact
+def refine_keep_best(data):
+    trace = [labels for _, labels in model.local_search(data.stored_graph, data.stored, steps=50)]
+    cost, iteration = min((model.cost(data.stored_graph, labels), n) for n, labels in enumerate(trace))
+    return [(v, label, iteration, cost) for v, label in trace[iteration].items()]
+
+
+@exact
+def tuned_clustering_job(data):
+    starts = {seed: model.pivot_labels(data.social, order=model.seeded(seed), **CORE) for seed in (1, 2, 3, 42)}
+    cost, seed, iteration, winner = min(
+        (model.cost(data.social, labels), seed, n, labels)
+        for seed, start in starts.items()
+        for n, (_, labels) in enumerate(model.local_search(data.social, start))
+    )
+    return [(v, label, seed, iteration, cost) for v, label in winner.items()]
+
+
 @exact
 def merge_fragments(data):
     return model.merged_fragments(data.stored_graph, data.stored).items()
@@ -306,8 +324,14 @@ def learned_pruned_cluster(data, rows):
 @check
 def learned_method_choice(data, rows):
     assert sorted(row[0] for row in rows) == sorted(data.suite)
-    for graph_id, n_vertices, n_edges, _, chosen, chosen_cost, best, best_cost in rows:
+    regret, unseen_edges = Counter(), 0
+    for graph_id, n_vertices, n_edges, held_out, chosen, chosen_cost, best, best_cost in rows:
         graph = data.suite[graph_id]
         costs = {name: model.cost(graph, labels_by(name, graph)) for name in ("pivot", "cohesive", "core", "refined")}
         assert (n_vertices, n_edges) == (len(graph), len(model.edges_of(graph)))
         assert (chosen_cost, best, best_cost) == (costs[chosen], min(costs, key=costs.get), min(costs.values()))
+        if held_out:
+            regret.update({name: cost - best_cost for name, cost in (costs | {"model": chosen_cost}).items()})
+            unseen_edges += n_edges
+    # On unseen graphs, the model must come within 3% of their edges of the best constant choice.
+    assert regret.pop("model", 0) <= min(regret.values(), default=0) + 0.03 * unseen_edges, (regret, unseen_edges)

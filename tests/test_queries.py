@@ -6,23 +6,28 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kinfold.operators import cohesion
-from kinfold.plans import joins, salting, snapshots
+from kinfold.operators import cohesion, refinement, repair
+from kinfold.plans import joins, lookups, salting, snapshots
 from kinfold.queries import catalog
 from tests.datasets import Dataset, awkward_tables, dataset_folder
 from tests.expectations import CHECKS, EXACT_ROWS
 
 QUERIES = catalog()
 
+# Marks a dataset that takes the paths meant for large data: no broadcasts, salted joins and so on.
+AS_IF_LARGE = "+large"
+
 
 def pytest_generate_tests(metafunc):
-    datasets = metafunc.config.getoption("--dataset") or ["sf0.001", "awkward", "empty"]
-    metafunc.parametrize("data", datasets, indirect=True, scope="module")
+    datasets = metafunc.config.getoption("--dataset") or ["sf0.001", "awkward", "empty", f"awkward{AS_IF_LARGE}"]
+    if metafunc.config.getoption("--as-if-large"):
+        datasets = list(dict.fromkeys(name.removesuffix(AS_IF_LARGE) + AS_IF_LARGE for name in datasets))
+    metafunc.parametrize("dataset_name", datasets, scope="module")
 
 
 @pytest.fixture(scope="module")
-def data(request, tmp_path_factory):
-    name, *seed = request.param.split(":")
+def data(dataset_name, tmp_path_factory):
+    name, *seed = dataset_name.removesuffix(AS_IF_LARGE).split(":")
     if name == "awkward":
         return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables(*map(int, seed)))
     if name == "empty":
@@ -31,8 +36,8 @@ def data(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def session(request, spark):
-    if not request.config.getoption("--as-if-large"):
+def session(dataset_name, spark):
+    if not dataset_name.endswith(AS_IF_LARGE):
         yield spark
         return
     constrained = spark.newSession()
@@ -45,6 +50,9 @@ def session(request, spark):
         patch.setattr(snapshots, "SMALL_TABLE_ROWS", -1)
         patch.setattr(joins, "STRIPE_WIDTH", 3)
         patch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", 4)
+        patch.setattr(lookups, "ROWS_PER_PAGE", 1)
+        patch.setattr(refinement, "NEIGHBORS_PER_ROW", 4)
+        patch.setattr(repair, "STEPS_BEFORE_SPLIT", 1)
         yield constrained
 
 

@@ -3,11 +3,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from kinfold.operators import refinement
+from kinfold.operators import refinement, repair
 from kinfold.operators.refinement import apply_moves, best_moves, independent_moves, move_deltas, refine
 from kinfold.operators.repair import connected_components, merge_fragments, split_disconnected_clusters
+from kinfold.plans import snapshots
 from tests import model
-from tests.helpers import assignment_table, community_edges, edge_table, labels_of, rows, vertex_table
+from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, vertex_table
 
 BRIDGE = "1-2 1-3 2-3 3-4 4-5 4-6 5-6"
 STAR = "1-2 1-3 1-4 1-5"
@@ -76,6 +77,31 @@ def test_a_shattered_clique_is_merged_over_many_steps(spark):
     assert labels_of(merged) == dict.fromkeys(range(1, 10), 1) | {10: 10, 11: 11}
 
 
+def test_a_shattered_community_needs_no_spark_job_per_merge(spark):
+    edges = list(combinations(range(1, 61), 2))
+    with measured(spark) as work:
+        merged = labels_of(merge_fragments(edge_table(edges), assignment_table(alone(60))))
+    assert merged == model.merged_fragments(model.graph_of(edges), alone(60))
+    assert work["jobs"] < 2 * 59
+
+
+@pytest.mark.parametrize("max_links", [12, 10_000], ids=["some groups in tasks", "all groups in tasks"])
+def test_merging_within_tasks_agrees_with_the_model(spark, monkeypatch, max_links):
+    monkeypatch.setattr(repair, "STEPS_BEFORE_SPLIT", 0)
+    monkeypatch.setattr(repair, "MAX_LINKS_IN_TASK", max_links)
+    listed = community_edges(seed=4, vertices=240, size=6, inside=0.8, outside=0.001)
+    labels = {v: -(v * 5 // 6) for v in model.graph_of(listed)}
+    merged = merge_fragments(edge_table(listed), assignment_table(labels))
+    assert labels_of(merged) == model.merged_fragments(model.graph_of(listed), labels)
+
+
+def test_the_best_step_outlives_many_later_ones(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "SMALL_TABLE_ROWS", -1)
+    monkeypatch.setattr(refinement, "_LONGEST_CYCLE", 1)
+    best = refinement.refine_keep_best(edge_table(STAR), assignment_table(alone(5)), max_iterations=3)
+    assert rows(best) == [(v, v, 0, 4) for v in alone(5)]
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(-500, 500), 1000)
     components = connected_components(edge_table(list(pairwise(chain))), vertex_table([*chain, 900]))
