@@ -1,10 +1,12 @@
 """Working on Arrow batches inside a task."""
 
-from collections.abc import Sequence
-from itertools import chain
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -20,8 +22,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def in_slices(batches: Iterable[pa.Array], slice_bytes: int) -> Iterator[pa.Array]:
+    """The same binary values in arrays of about `slice_bytes`. No value is cut."""
+    for values in batches:
+        slice_nos = np.cumsum(pc.binary_length(values).to_numpy()) // slice_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(slice_nos)) + 1), len(values)]
+        yield from (values[start:end] for start, end in pairwise(cuts))
+
+
 def release_memory() -> None:
-    """Hand Arrow's freed buffers back to the system. An idle worker would otherwise keep its peak for good."""
+    """Hand Arrow's freed buffers back to the system. A worker would otherwise keep its peak, even when idle."""
     pa.default_memory_pool().release_unused()
 
 
@@ -36,9 +46,13 @@ def offsets_of(parts: Sequence[Sequence]) -> np.ndarray:
     return np.cumsum([0, *map(len, parts)], dtype=np.int64)
 
 
-def id_lists(lists: Sequence[Sequence[int]]) -> pa.ListArray:
-    """Lists of token ids as an Arrow array."""
-    return pa.ListArray.from_arrays(offsets_of(lists), np.fromiter(chain.from_iterable(lists), np.int32))
+def id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    """Lists of token ids as an Arrow array. Each is packed as it comes, so they need not all exist at once."""
+    ids, offsets = array("i"), array("i", [0])
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
 def id_arrays(lists: pa.ListArray) -> list[np.ndarray]:

@@ -11,24 +11,29 @@ associative and has the empty sequence as its identity, so any way of halving gi
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.batches import bound_batches, id_arrays, id_lists, release_memory
+from kinfold.llm.batches import bound_batches, id_arrays, id_lists, in_slices, release_memory
 from kinfold.llm.columns import utf8
+from kinfold.llm.rows import unused_name
 from kinfold.llm.segments import WORD_PATTERN, SegmentCache
 
 # A task remembers the tokens of this many halves and as many windows, if they are short.
-_REMEMBERED = 2**17
+_REMEMBERED = 2**16
 _MAX_REMEMBERED_BYTES = 16
 
+# Encoding takes some twenty times the size of the texts that it works on at once.
+_SLICE_BYTES = 2**20
+
 _IDS_PER_LEAF = 1024
 
 Tokens = tuple[bytes, ...]
@@ -49,18 +54,11 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATT
     There are no special tokens. A null or empty text has no ids. Nothing is shuffled. The ids are those of
     tiktoken, except around characters so new that only one of it and `regex` knows them as letters or digits.
     """
-    bound_batches(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    vocabulary = _share(docs, ranks)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(vocabulary.value, pattern)
-
-        def encode_texts(texts: pa.Array) -> pa.ListArray:
-            return id_lists([encoder.encode_text(text) for text in texts.to_pylist()])
-
-        yield from map(SegmentCache(encode_texts) if pattern == WORD_PATTERN else encode_texts, batches)
-        release_memory()
+        return _encode_batches(batches, vocabulary.value, pattern)
 
     # Spark would otherwise encode again for each later Python function that reads the ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(utf8("text")))
@@ -71,23 +69,57 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null list gives no bytes. A list with a null or unknown id gives null.
     """
-    bound_batches(encoded.sparkSession)
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
+    vocabulary = _share(encoded, ranks)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in vocabulary.value.items()}
+        return map(_batch_decoder(vocabulary.value), batches)
+
+    return encoded.withColumn("decoded", decoded("token_ids"))
 
-        def decode_or_null(ids: np.ndarray) -> bytes | None:
-            try:
-                return _concatenate(ids, tokens)
-            except KeyError:
-                return None
 
-        for lists in batches:
-            yield pa.array(map(decode_or_null, id_arrays(lists)), pa.binary())
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> DataFrame:
+    """What `decode` after `encode` gives, with one Python worker per task instead of two."""
+    vocabulary, name = _share(docs, ranks), unused_name("round_trip")
 
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_batch = _batch_decoder(vocabulary.value)
+        for ids in _encode_batches(batches, vocabulary.value, pattern):
+            yield pa.StructArray.from_arrays([ids, decode_batch(ids)], ["token_ids", "decoded"])
+
+    added = {part: F.col(name)[part] for part in ("token_ids", "decoded")}
+    return docs.withColumn(name, both.asNondeterministic()(utf8("text"))).withColumns(added).drop(name)
+
+
+def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
+    bound_batches(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(dict(ranks))
+
+
+def _encode_batches(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
+    encoder = TreeEncoder(ranks, pattern)
+
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        return id_lists(map(encoder.encode_text, texts.to_pylist()))
+
+    encode_slice = SegmentCache(encode_texts) if pattern == WORD_PATTERN else encode_texts
+    for texts in in_slices(batches, _SLICE_BYTES):
+        yield encode_slice(texts)
+        release_memory()
+    encoder.forget()
+
+
+def _batch_decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.ListArray], pa.Array]:
+    tokens = {rank: token for token, rank in ranks.items()}
+
+    def decode_or_null(ids: np.ndarray) -> bytes | None:
+        try:
+            return _concatenate(ids, tokens)
+        except KeyError:
+            return None
+
+    return lambda lists: pa.array(map(decode_or_null, id_arrays(lists)), pa.binary())
 
 
 def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:
@@ -102,10 +134,17 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN):
         self._ranks = ranks
+        # What is remembered refers to these, instead of holding a copy of each token.
+        self._tokens = {token: token for token in ranks}
         self._matches = regex.compile(pattern).finditer
         self._reduce_short = lru_cache(_REMEMBERED)(self.reduce)
         self._merge_short = lru_cache(_REMEMBERED)(self.merge)
 
+    def forget(self) -> None:
+        """Drop the remembered halves and windows."""
+        self._reduce_short.cache_clear()
+        self._merge_short.cache_clear()
+
     def encode_text(self, text: bytes) -> list[int]:
         """The ids of a text. A match that is a token itself is taken as it is, whether or not merges lead to it."""
         ids, ranks = [], self._ranks
@@ -155,4 +194,4 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, start_before[start], end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end_of[end]))
-        return tuple([data[start:end] for start, end in enumerate(end_of) if end])
+        return tuple([self._tokens[data[start:end]] for start, end in enumerate(end_of) if end])

@@ -64,7 +64,7 @@ FROM judged GROUP BY doc_id
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_file(RANKS_FILE))
-    return bpe.decode(bpe.encode(load(spark, data_dir, "documents"), ranks), ranks).selectExpr(
+    return bpe.round_trip(load(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -75,12 +75,16 @@ def test_cached_segments_give_the_ids_of_whole_texts(batches):
 
 
 @pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+\s?|\s"])
-def test_odd_documents_make_the_round_trip(spark, pattern):
+def test_odd_documents_make_the_round_trip(spark, monkeypatch, pattern):
+    monkeypatch.setattr(bpe, "_SLICE_BYTES", 100)
     docs = with_clashing_columns(documents(ODD_DOCUMENTS), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, model.ranks(), pattern), model.ranks())
     encode = model.tiktoken_encoding(pattern).encode_ordinary
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
     assert rows(result.select("doc_id", "token_ids", "decoded")) == in_order(expected)
+    in_one_pass = bpe.round_trip(docs, model.ranks(), pattern)
+    assert rows(in_one_pass.select("doc_id", "token_ids", "decoded")) == in_order(expected)
+    assert in_one_pass.dtypes == result.dtypes
     assert_passed_through(result)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("token_ids(") == 1
 
