@@ -32,6 +32,10 @@ FEATURES = {
     "hub_reach": "max_degree / greatest(n_vertices - 1, 1)",
 }
 
+# A rule about size and density must rest on this many scored runs. With too few graphs for any such rule to
+# tell the methods apart, the model only learns which method does best overall.
+MIN_RUNS_PER_RULE = 12
+
 REPORT_SCHEMA = (
     "graph_id bigint, n_vertices bigint, n_edges bigint, held_out boolean, "
     "chosen_method string, chosen_disagreements bigint, best_method string, best_disagreements bigint"
@@ -50,16 +54,21 @@ def score_methods(edges: DataFrame) -> DataFrame:
 def train_method_model(profiles: DataFrame, scores: DataFrame, model_path: str) -> PipelineModel:
     """Fit a tree to each method's regret, its disagreements per edge above the graph's best, and save it.
 
-    Unlike a classifier of the winner, this pays no attention to the many graphs on which methods tie.
+    Unlike a classifier of the winner, this pays no attention to the many graphs on which methods tie. Graphs
+    are weighted by their edges, so what the choice keeps low is the total of disagreements.
     """
     excess = F.col("disagreements") - F.min("disagreements").over(Window.partitionBy("graph_id"))
     examples = _candidates(profiles).join(scores, ["graph_id", "method"])
-    examples = snapshot(examples.withColumn("label", excess / F.greatest("n_edges", F.lit(1))))
+    weight = F.greatest("n_edges", F.lit(1))
+    examples = snapshot(examples.withColumns({"label": excess / weight, "weight": weight}))
     if not examples.rows:
         raise NoTrainingDataError("no scored graph is left to learn from")
+    has_enough = examples.rows >= 2 * MIN_RUNS_PER_RULE * len(_METHOD_NAMES)
     stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=4, seed=0),
+        VectorAssembler(inputCols=list(FEATURES) if has_enough else ["effort"], outputCol="features"),
+        DecisionTreeRegressor(
+            maxDepth=6, minInstancesPerNode=MIN_RUNS_PER_RULE if has_enough else 1, weightCol="weight", seed=0
+        ),
     ]
     Pipeline(stages=stages).fit(examples.df).save(str(model_path))
     examples.discard()
