@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from kinfold.errors import KinfoldError
 from kinfold.folders import Folder
-from kinfold.llm.batches import bound_batches, id_arrays, offsets_of
+from kinfold.llm.batches import bound_batches, id_arrays, offsets_of, release_memory
 from kinfold.llm.columns import utf8
 from kinfold.llm.rows import bounded_sample
 from kinfold.llm.tokenizing import batch_encoder
@@ -187,6 +187,8 @@ def _write_shard(
                     "length": np.diff(offsets),
                 }
             )
+    del encode
+    release_memory()
 
 
 def _with_global_starts(entries: DataFrame, n_shards: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from kinfold.llm.batches import id_lists, offsets_of
 from kinfold.llm.segments import EncodeTexts, SegmentCache
 
-_SEGMENTS_PER_CALL = 256
+_SEGMENTS_PER_CALL = 64
 
 
 def batch_encoder(definition: str) -> EncodeTexts:
@@ -54,12 +54,18 @@ def _segment_encoder(tokenizer: Tokenizer) -> EncodeTexts:
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode_together(segments: tuple[bytes, ...]) -> list[int]:
-        words = [segment.decode() for segment in segments]
-        return tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+        # A word after a space always starts a new match, so it can share a string with whatever comes before.
+        runs = [""]
+        for word in map(bytes.decode, segments):
+            if word[0] == " " and word[1:2].isalnum():
+                runs[-1] += word
+            else:
+                runs.append(word)
+        return tokenizer.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)[0].ids
 
     def encode(segments: pa.Array) -> pa.ListArray:
         parts = segments.to_pylist()
-        ids = id_lists([encode_together(group) for group in batched(parts, _SEGMENTS_PER_CALL)]).values
+        ids = id_lists(map(encode_together, batched(parts, _SEGMENTS_PER_CALL))).values
         token_ends = np.cumsum(token_bytes[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(token_ends, offsets_of(parts), side="right"), ids)
 
