@@ -28,11 +28,11 @@ from kinfold.llm.rows import unused_name
 from kinfold.llm.segments import WORD_PATTERN, SegmentCache
 
 # A task remembers the tokens of this many halves and as many windows, if they are short.
-_REMEMBERED = 2**16
+_REMEMBERED, _LEAN_REMEMBERED = 2**17, 2**16
 _MAX_REMEMBERED_BYTES = 16
 
 # Encoding takes some twenty times the size of the texts that it works on at once.
-_SLICE_BYTES = 2**20
+_SLICE_BYTES, _LEAN_SLICE_BYTES = 9 * 2**20, 2**20
 
 _IDS_PER_LEAF = 1024
 
@@ -78,14 +78,19 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
-def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> DataFrame:
-    """What `decode` after `encode` gives, with one Python worker per task instead of two."""
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN, lean: bool = False
+) -> DataFrame:
+    """What `decode` after `encode` gives, with one Python worker per task instead of two.
+
+    A `lean` worker gives the same result in about two thirds of the memory, and takes up to 60% longer.
+    """
     vocabulary, name = _share(docs, ranks), unused_name("round_trip")
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode_batch = _batch_decoder(vocabulary.value)
-        for ids in _encode_batches(batches, vocabulary.value, pattern):
+        for ids in _encode_batches(batches, vocabulary.value, pattern, lean):
             yield pa.StructArray.from_arrays([ids, decode_batch(ids)], ["token_ids", "decoded"])
 
     added = {part: F.col(name)[part] for part in ("token_ids", "decoded")}
@@ -97,17 +102,21 @@ def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(dict(ranks))
 
 
-def _encode_batches(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
-    encoder = TreeEncoder(ranks, pattern)
+def _encode_batches(
+    batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str, lean: bool = False
+) -> Iterator[pa.ListArray]:
+    encoder = TreeEncoder(ranks, pattern, _LEAN_REMEMBERED if lean else _REMEMBERED)
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
         return id_lists(map(encoder.encode_text, texts.to_pylist()))
 
     encode_slice = SegmentCache(encode_texts) if pattern == WORD_PATTERN else encode_texts
-    for texts in in_slices(batches, _SLICE_BYTES):
+    for texts in in_slices(batches, _LEAN_SLICE_BYTES if lean else _SLICE_BYTES):
         yield encode_slice(texts)
-        release_memory()
+        if lean:
+            release_memory()
     encoder.forget()
+    release_memory()
 
 
 def _batch_decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.ListArray], pa.Array]:
@@ -132,13 +141,13 @@ def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:
 class TreeEncoder:
     """The encoder that each task runs."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN, remembered: int = _REMEMBERED):
         self._ranks = ranks
         # What is remembered refers to these, instead of holding a copy of each token.
         self._tokens = {token: token for token in ranks}
         self._matches = regex.compile(pattern).finditer
-        self._reduce_short = lru_cache(_REMEMBERED)(self.reduce)
-        self._merge_short = lru_cache(_REMEMBERED)(self.merge)
+        self._reduce_short = lru_cache(remembered)(self.reduce)
+        self._merge_short = lru_cache(remembered)(self.merge)
 
     def forget(self) -> None:
         """Drop the remembered halves and windows."""

@@ -82,7 +82,7 @@ def test_odd_documents_make_the_round_trip(spark, monkeypatch, pattern):
     encode = model.tiktoken_encoding(pattern).encode_ordinary
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
     assert rows(result.select("doc_id", "token_ids", "decoded")) == in_order(expected)
-    in_one_pass = bpe.round_trip(docs, model.ranks(), pattern)
+    in_one_pass = bpe.round_trip(docs, model.ranks(), pattern, lean=True)
     assert rows(in_one_pass.select("doc_id", "token_ids", "decoded")) == in_order(expected)
     assert in_one_pass.dtypes == result.dtypes
     assert_passed_through(result)
