@@ -43,7 +43,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows of (doc_id, token_ids, n_tokens, decoded_sha256), the digest being that of the decoded ids."""
     ranks = bpe.read_ranks(vocabulary_file(RANKS_FILE))
-    return bpe.round_trip(docs, ranks).selectExpr(
+    # The earlier stages have grown the executors' heaps, which leaves little room for Python workers.
+    return bpe.round_trip(docs, ranks, lean=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
