@@ -11,16 +11,18 @@ from kinfold.llm.columns import or_empty
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
-_MESSAGE = ["tree_id", "message_id"]
+_MESSAGE, _CONTENT = ["tree_id", "message_id"], ["tree_id", "content"]
+_SCORE = "nanvl(coalesce(double(score), 0), 0)"
+_ARRIVED = "above IS NULL AND NOT carried"
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of (conv_id, turn, role, text) as messages, each replying to the one before it.
 
-    Every row is a turn, repeated or not. Null turn numbers come last, and ties go by role and then by text.
+    Every row is a turn, repeated or not. Null turn numbers come last, and ties go by role and a hash of the text.
     """
     filled = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", F.md5("text"))
     return filled.withColumn("message_id", F.row_number().over(in_order)).selectExpr(
         "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
@@ -34,59 +36,59 @@ def best_branches(messages: DataFrame, max_branches: int = 1) -> DataFrame:
 
     A null or NaN score is 0, and a null role or text is empty. A message without a tree or an id is ignored.
     One whose parent is null or missing is a root. Those on or below a cycle have no root, and are left out.
-    Of several rows for one message, the least by (parent_id, score, role, text) counts.
+    Of several rows for one message, the least by parent, score and a hash of the content counts.
 
-    Only ids and scores take part in the search, in a number of self-joins logarithmic in the depth. No step
-    gathers a tree or a message's replies in one task.
+    Only ids and scores take part in the search, in a number of self-joins logarithmic in the depth. Texts are
+    fetched afterwards by their hash. No step gathers a tree or a message's replies in one task.
     """
     if max_branches < 1:
         raise ValueError("max_branches must be at least 1")
-    usable = messages.dropna(subset=_MESSAGE).select(
-        *_MESSAGE,
-        "parent_id",
-        F.expr("nanvl(coalesce(double(score), 0), 0) AS score"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-
-    def one_per_message(*columns: str) -> DataFrame:
-        return usable.groupBy(*_MESSAGE).agg(F.min(F.struct(*columns)).alias("least")).select(*_MESSAGE, "least.*")
+    spoken = messages.withColumns({name: or_empty(name) for name in ("role", "text")})
+    hashed = spoken.withColumns({"score": F.expr(_SCORE), "content": F.xxhash64(F.length("role"), "role", "text")})
+    usable = hashed.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
+    least = usable.groupBy(*_MESSAGE).agg(F.expr("min(struct(parent_id, score, content)) AS one"))
 
     with temporary_snapshots() as keep:
-        climbs = _climb(snapshot(one_per_message("parent_id", "score")))
-        paths = keep(snapshot(_unfold(_best_leaves(climbs, max_branches), climbs)))
-    contents = one_per_message("parent_id", "score", "role", "text").drop("parent_id", "score")
-    return paths.df.join(contents, _MESSAGE).select("tree_id", "rank", "leaf_id", "score", "position", "role", "text")
+        links = snapshot(least.select(*_MESSAGE, "one.*"))
+        climbs = _climb(links)
+        paths = _unfold(_best_leaves(climbs, max_branches), climbs)
+        paths = keep(snapshot(paths.join(links.df.select(*_MESSAGE, "content"), _MESSAGE))).df
+    contents = hashed.select(*_CONTENT, "role", "text").dropDuplicates(_CONTENT)
+    return paths.join(contents, _CONTENT).select("tree_id", "rank", "leaf_id", "score", "position", "role", "text")
 
 
 def _climb(links: Snapshot) -> list[Snapshot]:
-    """Tables of (tree_id, message_id, above, length, total), found by pointer doubling.
+    """Tables of (tree_id, message_id, above, length, total, carried), found by pointer doubling.
 
     In table k a message has summed the 2^k messages from itself upwards, and `above` is the next one. Once it
-    has reached its root, `above` is null and the message is in no later table.
+    has reached its root, `above` is null. It is then `carried` along only while others in its tree still climb.
     """
+
+    def save(rows: DataFrame, input_rows: int) -> Snapshot:
+        return snapshot(rows, input_rows, climbing=F.count("above"), arrived=F.count_if(F.expr(_ARRIVED)))
+
     existing = links.df.selectExpr(*_MESSAGE, "message_id AS above")
     first = join_skewed(links.df, existing, {"parent_id": "message_id"}, "left", by=["tree_id"])
-    alone = first.selectExpr(*_MESSAGE, "above", "1L AS length", "score AS total")
-    climbs = [snapshot(alone, climbing=F.count("above"))]
+    alone = first.selectExpr(*_MESSAGE, "above", "1L AS length", "score AS total", "false AS carried")
+    climbs = [save(alone, links.rows)]
     # In a forest, some message reaches its root in every step. If none does, only cycles are left.
-    while 0 < (n_climbing := climbs[-1].measures["climbing"]) < climbs[-1].rows:
-        climbing = climbs[-1].df.where("above IS NOT NULL")
-        known = stack([_rooted(climbs), climbing]).selectExpr(*_MESSAGE, "struct(above, length, total) AS next")
+    while (last := climbs[-1]).measures["climbing"] and last.measures["arrived"]:
+        climbing, n_climbing = last.df.where("above IS NOT NULL"), last.measures["climbing"]
+        known = last.df.selectExpr(*_MESSAGE, "struct(above, length, total) AS next")
         joined = join_skewed(broadcast_if_small(climbing, n_climbing), known, {"above": "message_id"}, by=["tree_id"])
-        sums = ["length + next.length AS length", "total + next.total AS total"]
-        climbs.append(snapshot(joined.selectExpr(*_MESSAGE, "next.above", *sums), climbing=F.count("above")))
+        sums = ["length + next.length AS length", "total + next.total AS total", "false AS carried"]
+        deep_trees = broadcast_if_small(climbing.select("tree_id").distinct(), n_climbing)
+        carried = join_skewed(last.df.where("above IS NULL"), deep_trees, "tree_id", "left_semi")
+        parts = [joined.selectExpr(*_MESSAGE, "next.above", *sums), carried.withColumn("carried", F.lit(True))]
+        climbs.append(save(stack(parts), last.rows))
     return climbs
 
 
-def _rooted(climbs: list[Snapshot]) -> DataFrame:
-    return stack(climb.df for climb in climbs).where("above IS NULL")
-
-
 def _best_leaves(climbs: list[Snapshot], max_branches: int) -> DataFrame:
     """Spark applies the limit on ranks in each map task first, so a tree may have any number of leaves."""
     answered = climbs[0].df.selectExpr("tree_id", "above AS message_id").distinct()
-    leaves = _rooted(climbs).join(answered, _MESSAGE, "left_anti").withColumn("score", F.expr("total / length"))
+    rooted = stack(climb.df for climb in climbs).where(_ARRIVED)
+    leaves = rooted.join(answered, _MESSAGE, "left_anti").withColumn("score", F.expr("total / length"))
     best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
     ranked = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= max_branches)
     return ranked.selectExpr(*_MESSAGE, "rank", "message_id AS leaf_id", "score", "length - 1 AS position")
