@@ -17,6 +17,7 @@ from kinfold.operators.clustering import (
     sequential_pivot_cluster,
 )
 from kinfold.operators.ensembles import best_of_seeds, consensus_cluster
+from kinfold.operators.eviction import evict_misfits
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import auto_cluster, cluster_and_refine
 from kinfold.operators.refinement import refine, refine_keep_best
@@ -49,6 +50,7 @@ __all__ = [
     "cohesive_cluster",
     "consensus_cluster",
     "core_cluster",
+    "evict_misfits",
     "merge_fragments",
     "pivot_cluster",
     "read_assignment",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.jobs import tuning
+from kinfold.jobs.repair import eviction_job
 from kinfold.operators import refinement, repair
 from kinfold.plans.scratch import scratch_path
 from kinfold.plans.snapshots import save_parquet
@@ -61,6 +62,11 @@ def split_disconnected_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return repair.split_disconnected_clusters(*load_clustered_graph(spark, data_dir))
 
 
+def evict_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering after evicting poorly linked members, as read back from the table that it is written to."""
+    return eviction_job(*load_clustered_graph(spark, data_dir), scratch_path(spark, "repaired-clusters"))
+
+
 NEIGHBOR_CLUSTER_COUNTS_SQL = f"""
     WITH {STORED_GRAPH} SELECT id, other AS cluster_id, count(*) AS links FROM labeled GROUP BY ALL"""
 

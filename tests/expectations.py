@@ -194,6 +194,11 @@ def split_disconnected_clusters(data):
     return [(v, label, pieces[v]) for v, label in data.stored.items()]
 
 
+@exact
+def evict_misfits(data):
+    return model.evictions(data.stored_graph, data.stored)
+
+
 @exact
 def incremental_recluster(data):
     decided = model.latest_changes(data.rows("edge_changes"))

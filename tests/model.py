@@ -169,6 +169,15 @@ def merged_fragments(graph, labels):
         labels = {v: renamed.get(c, c) for v, c in labels.items()}
 
 
+def evictions(graph, labels):
+    for label in set(labels.values()):
+        members = {v for v in labels if labels[v] == label}
+        staying = set(members)
+        while 2 * (weakest := min((len(graph[v] & staying), v) for v in staying))[0] < len(staying) - 1:
+            staying.remove(weakest[1])
+        yield from ((v, label, v not in staying, min(staying) if v in staying else v) for v in members)
+
+
 def components(graph):
     labels = {}
     for start in sorted(graph):
