@@ -37,8 +37,18 @@ def release_memory() -> None:
 
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Binary values laid end to end, and the offsets at which they start, followed by the total length."""
-    parts = values.to_pylist()
-    return b"".join(parts), offsets_of(parts)
+    if not len(values):
+        return b"", np.zeros(1, np.int64)
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
+
+
+def cut_bytes(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `flat_bytes`: the binary values that lie between rising offsets."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def offsets_of(parts: Sequence[Sequence]) -> np.ndarray:
@@ -55,6 +65,18 @@ def id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
+def id_ranges(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """One list for each start and end: `ids[start:end]`."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids[positions])
+
+
+def chained(lists: pa.ListArray, firsts: np.ndarray | pa.Array) -> pa.ListArray:
+    """Concatenate each run of lists. `firsts` has the index at which each run starts, then the number of lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+
 def id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     """Each list of token ids as a NumPy array. A null list is empty, and a null id is -1."""
     ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())

@@ -11,33 +11,42 @@ associative and has the empty sequence as its identity, so any way of halving gi
 
 import base64
 import heapq
+from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.batches import bound_batches, id_arrays, id_lists, in_slices, release_memory
+from kinfold.llm.batches import (
+    bound_batches,
+    chained,
+    cut_bytes,
+    flat_bytes,
+    id_arrays,
+    id_lists,
+    id_ranges,
+    in_slices,
+    release_memory,
+)
 from kinfold.llm.columns import utf8
 from kinfold.llm.rows import unused_name
 from kinfold.llm.segments import WORD_PATTERN, SegmentCache
 
-# A task remembers the tokens of this many halves and as many windows, if they are short.
-_REMEMBERED, _LEAN_REMEMBERED = 2**17, 2**16
+# A task remembers the tokens of this many windows, if they are short.
+_REMEMBERED = 2**18
 _MAX_REMEMBERED_BYTES = 16
 
 # Encoding takes some twenty times the size of the texts that it works on at once.
-_SLICE_BYTES, _LEAN_SLICE_BYTES = 9 * 2**20, 2**20
+_SLICE_BYTES = 3 * 2**20
 
 _IDS_PER_LEAF = 1024
 
-Tokens = tuple[bytes, ...]
-
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a vocabulary in tiktoken's format, which has a token in base64 and its rank on each line."""
@@ -78,19 +87,14 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
-def round_trip(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN, lean: bool = False
-) -> DataFrame:
-    """What `decode` after `encode` gives, with one Python worker per task instead of two.
-
-    A `lean` worker gives the same result in about two thirds of the memory, and takes up to 60% longer.
-    """
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> DataFrame:
+    """What `decode` after `encode` gives, with one Python worker per task instead of two."""
     vocabulary, name = _share(docs, ranks), unused_name("round_trip")
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode_batch = _batch_decoder(vocabulary.value)
-        for ids in _encode_batches(batches, vocabulary.value, pattern, lean):
+        for ids in _encode_batches(batches, vocabulary.value, pattern):
             yield pa.StructArray.from_arrays([ids, decode_batch(ids)], ["token_ids", "decoded"])
 
     added = {part: F.col(name)[part] for part in ("token_ids", "decoded")}
@@ -102,19 +106,12 @@ def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(dict(ranks))
 
 
-def _encode_batches(
-    batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str, lean: bool = False
-) -> Iterator[pa.ListArray]:
-    encoder = TreeEncoder(ranks, pattern, _LEAN_REMEMBERED if lean else _REMEMBERED)
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        return id_lists(map(encoder.encode_text, texts.to_pylist()))
-
-    encode_slice = SegmentCache(encode_texts) if pattern == WORD_PATTERN else encode_texts
-    for texts in in_slices(batches, _LEAN_SLICE_BYTES if lean else _SLICE_BYTES):
+def _encode_batches(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
+    encoder = TreeEncoder(ranks, pattern)
+    encode_slice = SegmentCache(encoder.encode) if pattern == WORD_PATTERN else encoder.encode
+    for texts in in_slices(batches, _SLICE_BYTES):
         yield encode_slice(texts)
-        if lean:
-            release_memory()
+        release_memory()
     encoder.forget()
     release_memory()
 
@@ -138,55 +135,98 @@ def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:
     return _concatenate(ids[:middle], tokens) + _concatenate(ids[middle:], tokens)
 
 
+class _MergedWindows(dict):
+    """The ids of any window as packed 32-bit integers. It starts afresh once it holds `_REMEMBERED` short ones."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]):
+        self._merge = merge
+
+    def __missing__(self, window: bytes) -> bytes:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        packed = array("i", self._merge(window)).tobytes()
+        if len(window) <= _MAX_REMEMBERED_BYTES:
+            self[window] = packed
+        return packed
+
+
 class TreeEncoder:
-    """The encoder that each task runs."""
+    """The encoder that each task runs. It takes a whole batch of pieces through each level of the tree at once."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN, remembered: int = _REMEMBERED):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN):
         self._ranks = ranks
-        # What is remembered refers to these, instead of holding a copy of each token.
-        self._tokens = {token: token for token in ranks}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._matches = regex.compile(pattern).finditer
-        self._reduce_short = lru_cache(remembered)(self.reduce)
-        self._merge_short = lru_cache(remembered)(self.merge)
+        self._windows = _MergedWindows(self.merge)
 
     def forget(self) -> None:
-        """Drop the remembered halves and windows."""
-        self._reduce_short.cache_clear()
-        self._merge_short.cache_clear()
-
-    def encode_text(self, text: bytes) -> list[int]:
-        """The ids of a text. A match that is a token itself is taken as it is, whether or not merges lead to it."""
-        ids, ranks = [], self._ranks
-        for match in self._matches(text.decode(errors="surrogateescape")):
-            piece = match[0].encode(errors="surrogateescape")
-            ids += [ranks[piece]] if piece in ranks else [ranks[token] for token in self.reduce(piece)]
-        return ids
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of `data`, joined from those of its halves."""
-        if len(data) <= 1:
-            return (data,) if data else ()
-        middle = len(data) // 2
-        reduce = self._reduce_short if middle < _MAX_REMEMBERED_BYTES else self.reduce
-        return self.join(reduce(data[:middle]), reduce(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The tokens of the bytes of `left` followed by those of `right`. An unsettled side doubles its window."""
-        if not left or not right:
-            return left + right
-        merge_short, reach_left, reach_right = self._merge_short, 1, 1
-        while True:
-            before, after = left[:-reach_left], right[reach_right:]
-            seam = b"".join(left[-reach_left:] + right[:reach_right])
-            window = merge_short(seam) if len(seam) <= _MAX_REMEMBERED_BYTES else self.merge(seam)
-            if before and merge_short(before[-1] + window[0]) != (before[-1], window[0]):
-                reach_left *= 2
-            elif after and merge_short(window[-1] + after[0]) != (window[-1], after[0]):
-                reach_right *= 2
-            else:
-                return before + window + after
-
-    def merge(self, data: bytes) -> Tokens:
+        """Drop the remembered windows."""
+        self._windows.clear()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of binary texts. A match that is a token itself is taken as it is, even if no merges lead to it."""
+        pieces, firsts = [], [0]
+        for text in texts.to_pylist():
+            for match in self._matches(text.decode(errors="surrogateescape")):
+                pieces.append(match[0].encode(errors="surrogateescape"))
+            firsts.append(len(pieces))
+        pieces = pa.array(pieces, pa.large_binary())
+        own_ids = pc.index_in(pieces, self._tokens)
+        whole = pa.ListArray.from_arrays(np.arange(len(pieces) + 1, dtype=np.int32), own_ids.fill_null(0))
+        return chained(pc.if_else(own_ids.is_valid(), whole, self.reduce(pieces)), np.array(firsts))
+
+    def reduce(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece, joined from those of its halves. Equal halves are encoded once."""
+        data, offsets = flat_bytes(pieces)
+        if np.diff(offsets).max(initial=0) <= 1:
+            return id_lists(map(self.merge, pieces.to_pylist()))
+        doubled = np.repeat(offsets, 2)
+        halves = cut_bytes(data, (doubled[:-1] + doubled[1:]) // 2).dictionary_encode()
+        return self.join(self.reduce(halves.dictionary).take(halves.indices))
+
+    def join(self, halves: pa.ListArray) -> pa.ListArray:
+        """Join the first encoding to the second, the third to the fourth, and so on.
+
+        The window from `lows` to `highs` around a seam is encoded again, and doubles on each side that is not
+        settled. Its new ids are appended to `ids`, where they lie from `new_lows` to `new_highs`.
+        """
+        ids, offsets = halves.values.to_numpy(), halves.offsets.to_numpy().astype(np.int64)
+        starts, seams, ends = offsets[:-1:2], offsets[1::2], offsets[2::2]
+        lows, highs, new_lows, new_highs = np.tile(seams, (4, 1))
+        unsettled = np.flatnonzero((starts < seams) & (seams < ends))
+        unsettled = unsettled[self._incompatible(ids[seams[unsettled] - 1], ids[seams[unsettled]])]
+        lows[unsettled] -= 1
+        highs[unsettled] += 1
+        while len(unsettled):
+            windows = self._encode_again(id_ranges(ids, lows[unsettled], highs[unsettled]))
+            bounds = len(ids) + windows.offsets.to_numpy()
+            ids = np.concatenate([ids, windows.values])
+            new_lows[unsettled], new_highs[unsettled] = bounds[:-1], bounds[1:]
+
+            left, right = unsettled[(starts < lows)[unsettled]], unsettled[(highs < ends)[unsettled]]
+            left = left[self._incompatible(ids[lows[left] - 1], ids[new_lows[left]])]
+            right = right[self._incompatible(ids[new_highs[right] - 1], ids[highs[right]])]
+            lows[left] = np.maximum(2 * lows[left] - seams[left], starts[left])
+            highs[right] = np.minimum(2 * highs[right] - seams[right], ends[right])
+            unsettled = np.union1d(left, right)
+        parts = id_ranges(ids, np.ravel([starts, new_lows, highs], "F"), np.ravel([lows, new_highs, ends], "F"))
+        return chained(parts, np.arange(0, len(parts) + 1, 3))
+
+    def _incompatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        offsets = 2 * np.arange(len(left) + 1, dtype=np.int32)
+        again = self._encode_again(pa.ListArray.from_arrays(offsets, np.ravel([left, right], "F")))
+        offsets = again.offsets.to_numpy()
+        return (np.diff(offsets) != 2) | (again.values.to_numpy()[offsets[:-1]] != left)
+
+    def _encode_again(self, windows: pa.ListArray) -> pa.ListArray:
+        data, offsets = flat_bytes(self._tokens.take(windows.values))
+        spelled = cut_bytes(data, offsets[windows.offsets.to_numpy()]).dictionary_encode()
+        data, offsets = flat_bytes(pa.array(map(self._windows.__getitem__, spelled.dictionary.to_pylist())))
+        merged = pa.ListArray.from_arrays(pa.array(offsets // 4, pa.int32()), np.frombuffer(data, np.int32))
+        return merged.take(spelled.indices)
+
+    def merge(self, data: bytes) -> list[int]:
         """Encode a window by merging the neighbours of lowest rank, leftmost first, for as long as any have one."""
         size, rank_of = len(data), self._ranks.get
         # A token is known by the offset at which it starts. One that was merged into its left neighbour ends at 0.
@@ -203,4 +243,4 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, start_before[start], end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end_of[end]))
-        return tuple([self._tokens[data[start:end]] for start, end in enumerate(end_of) if end])
+        return [self._ranks[data[start:end]] for start, end in enumerate(end_of) if end]

@@ -15,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from kinfold.llm.batches import flat_bytes, id_lists
+from kinfold.llm.batches import chained, cut_bytes, flat_bytes, id_lists
 
 # The split pattern of the GPT-2 family of vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,17 +47,14 @@ class SegmentCache:
             self._clear()
         data, text_offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
         # A dictionary lists values by first appearance, so the known segments keep their places.
         known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
+        coded = pa.concat_arrays([self._segments, cut_bytes(data, cuts)]).dictionary_encode()
         self._segments = coded.dictionary
         self._ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:])])
 
-        ids = self._ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+        return chained(self._ids.take(coded.indices[known:]), np.searchsorted(cuts, text_offsets))
 
 
 def _safe_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:

@@ -25,16 +25,20 @@ def encoder():
     return TreeEncoder(model.ranks())
 
 
+def ids_of(encoder, text):
+    return encoder.encode(pa.array([text.encode()]))[0].as_py()
+
+
 @repeatable
 @given(AWKWARD_TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
 def test_ids_equal_those_of_tiktoken(encoder, text):
-    assert encoder.encode_text(text.encode()) == model.tiktoken_encoding().encode_ordinary(text)
+    assert ids_of(encoder, text) == model.tiktoken_encoding().encode_ordinary(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "=", " ", "0", "漢", "thing"])
 def test_a_long_periodic_piece_realigns_across_the_seams(encoder, unit):
     for text in (unit * 1001, "x" + unit * 3333):
-        assert encoder.encode_text(text.encode()) == model.tiktoken_encoding().encode_ordinary(text)
+        assert ids_of(encoder, text) == model.tiktoken_encoding().encode_ordinary(text)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -44,19 +48,28 @@ def test_joining_is_exact_for_any_ranks_and_any_cuts(seed):
     ranks = {token: rank for rank, token in enumerate([bytes([b]) for b in range(256)] + rng.sample(tokens, 35))}
     encoder = TreeEncoder(ranks)
     expected = tiktoken.Encoding("shuffled", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for _ in range(200):
-        parts = [bytes(rng.choices(b"ab", k=rng.randint(0, 15))) for _ in range(3)]
-        a, b, c = map(encoder.reduce, parts)
-        whole = b"".join(parts)
-        assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == encoder.merge(whole)
-        assert encoder.encode_text(whole) == expected.encode_ordinary(whole.decode())
+
+    def join(lefts, rights):
+        return encoder.join(id_lists(half for halves in zip(lefts, rights) for half in halves)).to_pylist()
+
+    triples = [[bytes(rng.choices(b"ab", k=rng.randint(0, 15))) for _ in range(3)] for _ in range(200)]
+    a, b, c = (encoder.reduce(pa.array(parts)).to_pylist() for parts in zip(*triples))
+    wholes = [b"".join(parts) for parts in triples]
+    assert join(join(a, b), c) == join(a, join(b, c)) == [encoder.merge(whole) for whole in wholes]
+    assert encoder.encode(pa.array(wholes)).to_pylist() == [expected.encode_ordinary(text.decode()) for text in wholes]
+
+
+def test_a_match_that_is_a_token_needs_no_merges_that_lead_to_it():
+    encoder = TreeEncoder({bytes([byte]): byte for byte in range(256)} | {b"abc": 300})
+    assert encoder.encode(pa.array([b"abc", b"", b"abcd"])).to_pylist() == [[300], [], list(b"abcd")]
+    assert encoder.encode(pa.array([], pa.binary())).to_pylist() == []
 
 
 def test_the_multilingual_vocabulary_works_too():
     ranks = read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     text = "Grüße, привет, こんにちは世界, مرحبا 😀"
     expected = tiktoken.Encoding("multi", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    assert TreeEncoder(ranks).encode_text(text.encode()) == expected.encode_ordinary(text)
+    assert ids_of(TreeEncoder(ranks), text) == expected.encode_ordinary(text)
 
 
 def encode_by_tiktoken(texts):
@@ -82,7 +95,7 @@ def test_odd_documents_make_the_round_trip(spark, monkeypatch, pattern):
     encode = model.tiktoken_encoding(pattern).encode_ordinary
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
     assert rows(result.select("doc_id", "token_ids", "decoded")) == in_order(expected)
-    in_one_pass = bpe.round_trip(docs, model.ranks(), pattern, lean=True)
+    in_one_pass = bpe.round_trip(docs, model.ranks(), pattern)
     assert rows(in_one_pass.select("doc_id", "token_ids", "decoded")) == in_order(expected)
     assert in_one_pass.dtypes == result.dtypes
     assert_passed_through(result)
