@@ -3,14 +3,10 @@
 They give one row per document, with digests in place of bulky results, so that two runs are easy to compare.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm import bpe
-from kinfold.llm.batches import id_arrays
 from kinfold.llm.dataset import RANKS_FILE, TOKENIZER_FILE, load, vocabulary_file
 from kinfold.llm.decontamination import contamination_report
 from kinfold.llm.lines import remove_repeated_lines
@@ -29,16 +25,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store with 0 as the end id, and report what is read back from it."""
-
-    @F.arrow_udf("bigint")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in id_arrays(lists)], pa.int64())
-
     docs, path = load(spark, data_dir, "documents"), scratch_path(spark, "tokens")
-    stored = write_token_store(docs, path, vocabulary_file(TOKENIZER_FILE), end_id=0).read()
-    return stored.select(
-        "doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), crc32("token_ids").alias("ids_crc32")
-    )
+    stored = write_token_store(docs, path, vocabulary_file(TOKENIZER_FILE), end_id=0).read_packed(id_type="<u4")
+    return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import hashlib
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from kinfold.errors import KinfoldError
 from kinfold.folders import Folder
-from kinfold.llm.batches import bound_batches, id_arrays, offsets_of, release_memory
+from kinfold.llm.batches import bound_batches, cut_bytes, id_arrays, offsets_of, release_memory
 from kinfold.llm.columns import utf8
 from kinfold.llm.rows import bounded_sample
 from kinfold.llm.tokenizing import batch_encoder
@@ -48,6 +48,9 @@ SHORT_TEXT_BYTES = 8 * 2**10
 # Neighbouring frames are fetched in one request until they hold this many ids.
 IDS_PER_READ = 2**20
 
+# Makes one value per document from ids laid end to end and the offsets between the documents.
+_Present = Callable[[np.ndarray, np.ndarray], pa.Array]
+
 
 @dataclass(frozen=True)
 class _Codec:
@@ -141,12 +144,29 @@ class TokenStore:
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """Rows of (doc_id, start, token_ids) for the index entries that meet `where`. Only their frames are read."""
+        return self._read(where, "array<int>", _as_lists)
+
+    def read_packed(self, where: Column | str = "true", id_type: str | None = None) -> DataFrame:
+        """Like `read`, with each document's ids as one binary value, which costs Spark far less than an array.
+
+        `id_type` is the NumPy integer type to pack them as, such as "<i8". It defaults to the store's own.
+        """
+        packing = np.dtype(id_type or self._codec.id_type)
+        if packing.kind not in "iu" or not np.can_cast(self._codec.id_type, packing):
+            raise ValueError(f"{id_type} cannot hold the store's ids, which are {self._codec.id_type}")
+
+        def as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+            return cut_bytes(ids.astype(packing).tobytes(), offsets * packing.itemsize).cast(pa.binary())
+
+        return self._read(where, "binary", as_bytes)
+
+    def _read(self, where: Column | str, column_type: str, present: _Present) -> DataFrame:
         bound_batches(self._spark)
         uri, codec = self._folder.uri(), self._codec
         wanted = self.index().where(where).repartitionByRange(self.manifest["max_shards"], "start")
         return wanted.sortWithinPartitions("start").mapInArrow(
-            lambda batches: (_read_run(run, uri, codec) for run in _adjoining_runs(batches)),
-            "doc_id bigint, start bigint, token_ids array<int>",
+            lambda batches: (_read_run(run, uri, codec, present) for run in _adjoining_runs(batches)),
+            f"doc_id bigint, start bigint, token_ids {column_type}",
         )
 
 
@@ -214,7 +234,7 @@ def _adjoining_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield run
 
 
-def _read_run(run: list[dict], uri: str, codec: _Codec) -> pa.RecordBatch:
+def _read_run(run: list[dict], uri: str, codec: _Codec, present: _Present) -> pa.RecordBatch:
     shard, header = run[0]["shard"], codec.header()
     with _open(f"{uri}shards/{shard}") as file:
         if file.read(len(header)) != header:
@@ -223,8 +243,11 @@ def _read_run(run: list[dict], uri: str, codec: _Codec) -> pa.RecordBatch:
     decompressor = zstandard.ZstdDecompressor(dict_data=codec.shared())
     arrays = [np.frombuffer(decompressor.decompress(frames.read(entry["length"])), codec.id_type) for entry in run]
     places = {name: pa.array([entry[name] for entry in run], pa.int64()) for name in ("doc_id", "start")}
-    ids = pa.ListArray.from_arrays(offsets_of(arrays), np.concatenate(arrays).astype(np.int32))
-    return pa.record_batch(places | {"token_ids": ids})
+    return pa.record_batch(places | {"token_ids": present(np.concatenate(arrays), offsets_of(arrays))})
+
+
+def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -103,3 +103,15 @@ def test_the_shard_of_a_lost_task_is_never_read(spark, tmp_path, monkeypatch):
     store = write_token_store(documents({1: "a"}), str(tmp_path), vocabulary_file(TOKENIZER_FILE), end_id=0)
     assert len(list((tmp_path / "shards").iterdir())) == 2
     assert rows(store.read()) == [(1, 0, [64, 0])]
+
+
+def test_packed_ids_are_the_listed_ones_at_any_width(spark, tmp_path):
+    written = write_token_store(documents(ODD_DOCUMENTS), str(tmp_path / "packed"), vocabulary_file(TOKENIZER_FILE), 0)
+    listed = rows(written.read())
+    for id_type in (None, "<u4", ">i8"):
+        expected = [(doc_id, start, np.array(ids, id_type or "<u2").tobytes()) for doc_id, start, ids in listed]
+        assert rows(written.read_packed(id_type=id_type)) == expected
+    assert written.read_packed("doc_id = 99").isEmpty()
+    for unfit in ("u1", "<i2", "<f8"):
+        with pytest.raises(ValueError, match="cannot hold"):
+            written.read_packed(id_type=unfit)
