@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm import bpe
+from kinfold.llm.centroids import cluster_embeddings
 from kinfold.llm.dataset import RANKS_FILE, TOKENIZER_FILE, load, vocabulary_file
 from kinfold.llm.decontamination import contamination_report
 from kinfold.llm.lines import remove_repeated_lines
+from kinfold.llm.packing import pack_documents
 from kinfold.llm.quality import classify_quality
 from kinfold.llm.secrets import BASE_RULES, SecretLedger
 from kinfold.llm.simhash import near_duplicate_groups
@@ -109,3 +111,53 @@ FROM documents LEFT JOIN contained USING (doc_id) GROUP BY doc_id
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the well-rated ones, and whether the resampling keeps it."""
     return classify_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's cluster among 40 after five rounds of k-means, and how tight the clusters are."""
+    found = cluster_embeddings(load(spark, data_dir, "embeddings"), k=40, dimensions=64, rounds=5, scale=256, seed=2)
+    # The window and the broadcast see one row per cluster.
+    clusters = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "if(every(inertia IS NOT NULL) OVER (), try_sum(inertia) OVER (), NULL) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+_ASSIGNED_SQL = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, point, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids_{0} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+_MOVED_SQL = """
+means_{1} AS (
+    SELECT cluster, axis, floor(sum(point[axis]) / count(*))::BIGINT AS mean
+    FROM assigned_{0}, range(1, 65) axes (axis) GROUP BY ALL),
+centroids_{1} AS (
+    SELECT cluster, if(count(mean) > 0, list(mean ORDER BY axis), centroid) AS centroid
+    FROM centroids_{0} LEFT JOIN means_{1} USING (cluster) GROUP BY cluster, centroid)"""
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 40),
+{"".join(f"{_ASSIGNED_SQL},{_MOVED_SQL},".format(done, done + 1) for done in range(5))}{_ASSIGNED_SQL.format(5)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_5
+"""
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 2,048 tokens, with 0 as end id."""
+    docs = load(spark, data_dir, "documents")
+    pieces = pack_documents(docs, vocabulary_file(TOKENIZER_FILE), end_id=0, max_length=2048, id_type="<u4")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

@@ -1,6 +1,7 @@
 """Small tables of documents, and the odd rows that every operator has to cope with."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +57,13 @@ def in_order(rows) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def count_sequences(placed, max_length: int) -> int:
+    """Check that rows of (length, sequence_id, offset) fill sequences 0, 1 and so on without gaps, and count those."""
+    filled = Counter()
+    for length, sequence_id, offset in sorted(placed, key=lambda row: row[2]):
+        assert offset == filled[sequence_id] and 0 < length <= max_length - offset
+        filled[sequence_id] += length
+    assert sorted(filled) == list(range(len(filled)))
+    return len(filled)

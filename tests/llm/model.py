@@ -1,11 +1,14 @@
 """The text operators by brute force, in plain Python."""
 
 import hashlib
+import math
 import re
 import string
-from collections import Counter
-from functools import cache
+from collections import Counter, defaultdict
+from functools import cache, reduce
+from itertools import batched, groupby
 
+import numpy as np
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
@@ -113,3 +116,73 @@ def contained_items(docs, items, percent: int = 80) -> list[tuple]:
         for item_id, item in wanted
         if item and 100 * len(own & item) >= percent * len(item)
     ]
+
+
+def k_means(vectors, k: int, dimensions: int, rounds: int, scale: int = 256, seed: int = 42) -> tuple[list, list]:
+    """Rows of (vec_id, cluster, distance), and the centroids."""
+    points = [
+        (vec_id, [math.floor(scale * x) for x in vector])
+        for vec_id, vector in vectors
+        if vector is not None and len(vector) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    drawn = sorted(points, key=lambda row: (row[0] is None, sha256(f"{seed}:{row[0]}")))
+    centroids = [point for _, point in drawn[:k]]
+
+    def nearest(point):
+        return min((sum((x - y) ** 2 for x, y in zip(point, centroid)), n) for n, centroid in enumerate(centroids))
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, point in points:
+            members[nearest(point)[1]].append(point)
+        for n, own in members.items():
+            centroids[n] = [sum(values) // len(own) for values in zip(*own)]
+    return [(vec_id, *reversed(nearest(point))) for vec_id, point in points], centroids
+
+
+def pieces(docs, max_length: int, end_id: int = 0) -> list[tuple]:
+    """Rows of (doc_id, piece, start, length, packed ids)."""
+    result = []
+    for doc_id, text in docs:
+        ids = np.array([*token_ids(text), end_id], "<u4")
+        for piece, end in enumerate(reversed(range(len(ids), 0, -max_length))):
+            start = max(end - max_length, 0)
+            result.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+    return result
+
+
+def merkle_leaf(row) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes: list[str]) -> tuple[str | None, list[list]]:
+    """The root, and for each node its siblings on the left and on the right, level by level."""
+    proofs, level = [[] for _ in nodes], 0
+    while len(nodes) > 1:
+        runs = list(batched(nodes, 16))
+        for position, proof in enumerate(proofs):
+            run, place = divmod(position // 16**level, 16)
+            proof.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, level = [sha256("".join(run)) for run in runs], level + 1
+    return nodes[0] if nodes else None, proofs
+
+
+def merkle_manifest(docs) -> tuple[str | None, list[tuple]]:
+    """From rows that start with (doc_id, source), the root and an entry of (row, leaf, subroot, proof) for each."""
+
+    def order(row):
+        doc_id, source = row[:2]
+        return source is not None, (source or "").encode(), doc_id is not None, doc_id, merkle_leaf(row)
+
+    sources = [list(own) for _, own in groupby(sorted(docs, key=order), key=lambda row: row[1])]
+    trees = [merkle_tree([merkle_leaf(row) for row in own]) for own in sources]
+    root, crown = merkle_tree([subroot for subroot, _ in trees])
+    return root, [
+        (row, merkle_leaf(row), subroot, proof + above)
+        for own, (subroot, proofs), above in zip(sources, trees, crown)
+        for row, proof in zip(own, proofs)
+    ]
+
+
+def folded(leaf: str, proof) -> str:
+    return reduce(lambda node, step: sha256(step[0] + node + step[1]), proof, leaf)

@@ -16,7 +16,14 @@ from kinfold.llm.dataset import SCHEMAS
 from tests.datasets import dataset_folder
 from tests.helpers import rows
 from tests.llm import model
-from tests.llm.helpers import ODD_DOCUMENTS, assert_passed_through, documents, in_order, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_DOCUMENTS,
+    assert_passed_through,
+    count_sequences,
+    documents,
+    in_order,
+    with_clashing_columns,
+)
 
 QUERIES = [
     corpus_pipeline.run,
@@ -27,6 +34,8 @@ QUERIES = [
     queries.secret_findings,
     queries.benchmark_contamination,
     queries.quality_verdicts,
+    queries.embedding_clusters,
+    queries.packed_pieces,
 ]
 
 
@@ -34,7 +43,8 @@ QUERIES = [
 def folder(request, tmp_path_factory):
     if request.param != "empty":
         return dataset_folder(request.param)
-    empty, kinds = tmp_path_factory.mktemp("empty"), {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    empty = tmp_path_factory.mktemp("empty")
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
     for name, schema in SCHEMAS.items():
         fields = [(column, kinds[kind]) for column, kind in map(str.split, schema.split(", "))]
         pq.write_table(pa.schema(fields).empty_table(), empty / f"{name}.parquet")
@@ -101,6 +111,17 @@ def test_quality_verdicts(result, sql, docs):
     assert sum(kept[doc_id] == good for doc_id, good in labels) >= 0.97 * len(labels)
 
 
+def test_embedding_clusters(result, sql):
+    assert result(queries.embedding_clusters) == sql(queries.EMBEDDING_CLUSTERS_SQL)
+
+
+def test_packed_pieces(result, docs):
+    found = result(queries.packed_pieces)
+    assert [row[:5] for row in found] == [(*piece, zlib.crc32(ids)) for *piece, ids in model.pieces(docs, 2048)]
+    n_tokens = sum(row[3] for row in found)
+    assert count_sequences([(row[3], *row[5:]) for row in found], 2048) < n_tokens / 2048 + 2
+
+
 def test_the_pipeline_is_its_stages_in_order(result, sql, docs):
     good = {doc_id for doc_id, _, keep in result(queries.quality_verdicts) if keep}
     cleaned = [row[:2] for row in model.without_repeated_lines([doc for doc in docs if doc[0] in good], 10)]
