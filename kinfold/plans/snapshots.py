@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.plans.scratch import ScratchFolder, shared_root
@@ -61,13 +61,19 @@ def snapshot(df: DataFrame, input_rows: int | None = None, **measures: Column) -
         saved = observed.checkpoint()
         values = observation.get
         return Snapshot(saved.coalesce(_tasks_for(values["rows"])), values["rows"], values)
-    folder = ScratchFolder(df.sparkSession, "snapshot")
-    if (temporary := _temporary_folders.get()) is not None:
-        temporary.add(folder)
+    folder = snapshot_folder(df.sparkSession)
     written = save_parquet(df, folder.path, **measures)
     return Snapshot(written.df, written.rows, written.measures, folder)
 
 
+def snapshot_folder(spark: SparkSession) -> ScratchFolder:
+    """A fresh folder in shared storage, which an enclosing `temporary_snapshots` removes."""
+    folder = ScratchFolder(spark, "snapshot")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.add(folder)
+    return folder
+
+
 def save_parquet(df: DataFrame, path: str, **measures: Column) -> Snapshot:
     """Write `df` to a path that does not exist yet, and return what is read back from it."""
     observed, observation = _observe(df, measures)
