@@ -1,37 +1,42 @@
 """Local search: move single vertices into neighbouring clusters where that lowers disagreements.
 
-The *strain* of a vertex in a cluster is the number of other members less twice its neighbours among
-them. It differs from the vertex's disagreements there only by its degree, so the `delta` of moving it
-alone is its strain in the new cluster less its strain at home. Edges with an unassigned end are ignored.
+A move's `delta` is the change in disagreements if its vertex moves alone. Edges with an unassigned end are
+ignored. `pricing` explains how deltas are worked out, and `search` how the steps are run.
 """
 
 import logging
-from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.counting import total
 from kinfold.operators.edges import adjacency, remove_vertices, vertices
 from kinfold.operators.graph import Graph
-from kinfold.operators.labels import cluster_sizes, with_cluster_size
-from kinfold.plans.joins import broadcast_if_small, join_skewed
+from kinfold.operators.labels import with_cluster_size
+from kinfold.operators.pricing import contacts_of, price_vertices, sum_options
+from kinfold.operators.search import MODES, Step, apply_moves, independent_moves, local_search
+from kinfold.plans.joins import join_skewed
 from kinfold.plans.literals import literal_table
 from kinfold.plans.runs import Runs
-from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
+from kinfold.plans.snapshots import snapshot, temporary_snapshots
+
+__all__ = [
+    "DEFAULT_STEPS",
+    "MODES",
+    "apply_moves",
+    "best_moves",
+    "independent_moves",
+    "move_deltas",
+    "neighbor_cluster_counts",
+    "place_new_vertices",
+    "refine",
+    "refine_keep_best",
+    "refinement_sweep",
+]
 
 log = logging.getLogger(__name__)
 
 DEFAULT_STEPS = 10
-MODES = ("synchronous", "monotone")
-
-# How many steps back the search looks for a clustering that it has been in before.
-_LONGEST_CYCLE = 4
-# The search keeps neighbours in lists of about this length at most, so a hub has many.
-NEIGHBORS_PER_ROW = 1024
 
 
 def neighbor_cluster_counts(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
@@ -55,28 +60,10 @@ def move_deltas(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
 def best_moves(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
     """Each vertex's move with the lowest delta, then the lowest label, if that delta is negative."""
     graph = Graph.of(edges)
-    moves = _price_vertices(_strains(graph, assignment), graph.by).where("delta < 0")
+    moves = price_vertices(_strains(graph, assignment), graph.by).where("delta < 0")
     return moves.select(*graph.by, "id", "from_cluster", "to_cluster", "delta")
 
 
-def independent_moves(moves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The moves with the lowest (delta, id) of all that touch either of their two clusters.
-
-    No two of them share a cluster, so together they change the cost by exactly the sum of their deltas.
-    """
-    bids = moves.selectExpr(
-        *by, "explode(array(from_cluster, to_cluster)) AS cluster", "struct(delta, id, to_cluster) AS move"
-    )
-    winners = bids.groupBy(*by, "cluster").agg(F.expr("min(move) AS move")).select(*by, "move.*")
-    return winners.groupBy(*by, "id", "to_cluster", "delta").count().where("count = 2").drop("count")
-
-
-def apply_moves(assignment: DataFrame, moves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Apply at most one move per vertex, all at once. The other vertices keep their label."""
-    joined = assignment.join(moves.select(*by, "id", "to_cluster"), [*by, "id"], "left")
-    return joined.withColumn("cluster_id", F.coalesce("to_cluster", "cluster_id")).drop("to_cluster")
-
-
 def refine(
     edges: DataFrame | Graph, assignment: DataFrame, max_iterations: int = DEFAULT_STEPS, mode: str = "synchronous"
 ) -> DataFrame:
@@ -91,9 +78,10 @@ def refine(
     if not max_iterations:
         return assignment
     with temporary_snapshots() as keep:
-        *_, last = islice(_search(graph, assignment, mode), max_iterations)
-        keep(last.storage)
-    return last.after
+        *_, last = _logged_search(graph, assignment, max_iterations, mode)
+        for table in last.storage:
+            keep(table)
+    return last.after.df
 
 
 def refinement_sweep(
@@ -104,7 +92,7 @@ def refinement_sweep(
     Iteration 0 is the input, and `is_best` marks the earliest iteration with the fewest disagreements.
     """
     with temporary_snapshots():
-        steps = list(islice(_search(Graph.of(edges), assignment, mode), max_iterations + 1))
+        steps = list(_logged_search(Graph.of(edges), assignment, max_iterations + 1, mode))
     costs = [sum(step.costs_before) for step in steps]
     moved = [0, *(step.moved for step in steps)]
     best = costs.index(min(costs))
@@ -128,16 +116,15 @@ def refine_keep_best(
     """
     best, winner = None, None
     with temporary_snapshots() as keep:
-        steps = _search(Graph.of(edges), assignment, mode, runs, keeps_best=True)
-        for iteration, step in enumerate(islice(steps, max_iterations + 1)):
+        steps = _logged_search(Graph.of(edges), assignment, max_iterations + 1, mode, runs, keeps_best=True)
+        for iteration, step in enumerate(steps):
             if best is None or step.standing < best.standing:
                 best, winner = step, iteration
-        keep(best.storage)
+        for table in best.storage:
+            keep(table)
     cost, run = best.standing
-    rows = best.storage.df if runs is None else best.storage.df.where(F.col(runs.name) == runs.values[run])
-    return rows.selectExpr(
-        *Graph.of(edges).by, "id", "from_cluster AS cluster_id", f"{winner}L AS iteration", f"{cost}L AS disagreements"
-    )
+    rows = best.before.df if runs is None else best.before.df.where(F.col(runs.name) == runs.values[run])
+    return rows.selectExpr("*", f"{winner}L AS iteration", f"{cost}L AS disagreements")
 
 
 def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -159,153 +146,21 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
 
 def _strains_of(contacts: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From distinct rows of (id, nbr), one row of (id, cluster_id, links, is_home, strain) per cluster touched.
-
-    A row that pairs a vertex with itself stands for its membership, not for a link.
-    """
+    """From distinct rows of (id, nbr), one row of (id, cluster_id, links, is_home, strain) per cluster touched."""
     members = with_cluster_size(assignment.select(*by, "id", "cluster_id"), by)
-    return _sum_strains(join_skewed(contacts, members, {"nbr": "id"}, by=by), by)
-
-
-def _sum_strains(labeled: DataFrame, by: Sequence[str]) -> DataFrame:
-    return labeled.groupBy(*by, "id", "cluster_id").agg(
-        F.expr("count_if(id <> nbr) AS links"),
-        F.expr("bool_or(id = nbr) AS is_home"),
-        F.expr("max(cluster_size) - int(bool_or(id = nbr)) - 2 * count_if(id <> nbr) AS strain"),
-    )
-
-
-def _contacts(graph: Graph, assignment: DataFrame) -> DataFrame:
-    return adjacency(graph.edges, graph.by).union(assignment.selectExpr(*graph.by, "id", "id AS nbr"))
+    return sum_options(join_skewed(contacts, members, {"nbr": "id"}, by=by), by)
 
 
 def _strains(graph: Graph, assignment: DataFrame) -> DataFrame:
     """The strain of every vertex at home and in each other cluster that holds a neighbour."""
-    return _strains_of(_contacts(graph, assignment), assignment, graph.by)
-
-
-def _audiences(graph: Graph, assignment: DataFrame) -> Snapshot:
-    """Rows of (nbr, ids): the vertices that must learn the label of `nbr`, which are itself and its neighbours."""
-    by, contacts = graph.by, _contacts(graph, assignment)
-    max_rows = None if graph.size is None else 2 * graph.size
-    hubs = contacts.groupBy(*by, "nbr").agg(F.expr(f"ceil(count(*) / {NEIGHBORS_PER_ROW}) AS parts")).where("parts > 1")
-    hubs = snapshot(hubs, max_rows)
-    part = F.lit(0)
-    if hubs.rows:
-        contacts = join_skewed(contacts, broadcast_if_small(hubs.df, hubs.rows), "nbr", "left", by)
-        part = F.expr("pmod(xxhash64(id), coalesce(parts, 1))")
-    lists = contacts.groupBy(*by, "nbr", part.alias("part")).agg(F.expr("collect_list(id) AS ids"))
-    return snapshot(lists.drop("part"), max_rows, contacts=F.expr("coalesce(sum(size(ids)), 0)"))
-
-
-def _announced_strains(audiences: Snapshot, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same rows as `_strains`, without shuffling a row per edge.
-
-    The lists are joined to their cluster's size last. That brings a cluster's lists together, so a vertex's
-    links to it are added up before they are shuffled.
-    """
-    labels = assignment.selectExpr(*by, "id AS nbr", "cluster_id")
-    sizes = cluster_sizes(assignment, by)
-    labeled = join_skewed(audiences.df, broadcast_if_small(labels, audiences.rows), "nbr", by=by)
-    sized = join_skewed(labeled, broadcast_if_small(sizes, audiences.rows), "cluster_id", by=by)
-    return _sum_strains(sized.withColumn("id", F.explode("ids")), by)
-
-
-def _price_vertices(strains: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every assigned vertex with its best place, which is home on a tie, and its present disagreements."""
-    choices = strains.groupBy(*by, "id").agg(
-        F.expr("max(if(is_home, cluster_id, NULL)) AS from_cluster"),
-        F.expr("max(if(is_home, strain, NULL)) AS at_home"),
-        F.expr("min(struct(strain, NOT is_home, cluster_id)) AS best"),
-        F.expr("sum(links) AS degree"),
-    )
-    return choices.where("at_home IS NOT NULL").selectExpr(
-        *by,
-        "id",
-        "from_cluster",
-        "best.cluster_id AS to_cluster",
-        "best.strain - at_home AS delta",
-        "at_home + degree AS disagreements",
-    )
-
-
-@dataclass(frozen=True, eq=False)
-class _Step:
-    """One step of the search, with the cost of each run before it. `fingerprint` is a hash of `after`.
-
-    `after` reads from `storage`, which also has each vertex's label before the step as `from_cluster`.
-    """
-
-    costs_before: Sequence[int]
-    moved: int
-    after: DataFrame
-    fingerprint: int | None
-    storage: Snapshot
-
-    @property
-    def standing(self) -> tuple[int, int]:
-        """The lowest cost before the step, and the number of the first run that had it."""
-        return min((cost, run) for run, cost in enumerate(self.costs_before))
+    return _strains_of(contacts_of(graph.edges, assignment, graph.by), assignment, graph.by)
 
 
-def _take_step(audiences: Snapshot, assignment: DataFrame, by: Sequence[str], mode: str, runs: Runs | None) -> _Step:
-    in_run = [F.lit(True)] if runs is None else [F.col(runs.name) == value for value in runs.values]
-    priced = snapshot(
-        _price_vertices(_announced_strains(audiences, assignment, by), by),
-        audiences.measures["contacts"],
-        moves=F.expr("count_if(delta < 0)"),
-        fingerprint=F.bit_xor(F.xxhash64(*by, "id", "to_cluster")),
-        **{f"ends_{run}": total(F.when(test, F.col("disagreements"))) for run, test in enumerate(in_run)},
-    )
-    costs = [priced.measures[f"ends_{run}"] // 2 for run in range(len(in_run))]
-    if mode == "monotone" and priced.measures["moves"]:
-        before = priced.df.selectExpr(*by, "id", "from_cluster", "from_cluster AS cluster_id")
-        after = apply_moves(before, independent_moves(priced.df.where("delta < 0"), by), by)
-        saved = priced.replaced_by(after, moves=F.expr("count_if(cluster_id <> from_cluster)"))
-        return _Step(costs, saved.measures["moves"], saved.df.drop("from_cluster"), None, saved)
-    after = priced.df.selectExpr(*by, "id", "to_cluster AS cluster_id")
-    return _Step(costs, priced.measures["moves"], after, priced.measures["fingerprint"], priced)
-
-
-def _search(
-    graph: Graph, assignment: DataFrame, mode: str, runs: Runs | None = None, keeps_best: bool = False
-) -> Iterator[_Step]:
-    """Yield the steps of the search. The last one, if there is one, moves nothing.
-
-    Only the latest few steps stay readable, and with `keeps_best` the first of those with the best `standing`.
-    """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+def _logged_search(
+    graph: Graph, assignment: DataFrame, max_steps: int, mode: str, runs: Runs | None = None, keeps_best: bool = False
+) -> Iterator[Step]:
     names = ["local search"] if runs is None else [f"{runs.name} {value}" for value in runs.values]
-    for iteration, step in enumerate(_steps(graph, assignment, mode, runs, keeps_best)):
+    for iteration, step in enumerate(local_search(graph, assignment, max_steps, mode, runs, keeps_best)):
         for name, cost in zip(names, step.costs_before, strict=True):
             log.info("%s, iteration %d: %d disagreements", name, iteration, cost)
         yield step
-
-
-def _steps(graph: Graph, assignment: DataFrame, mode: str, runs: Runs | None, keeps_best: bool) -> Iterator[_Step]:
-    """Synchronous search usually ends up in a short cycle, whose steps are then replayed without running Spark."""
-    audiences = _audiences(graph, assignment)
-    recent: deque[_Step] = deque(maxlen=_LONGEST_CYCLE)
-    stored: list[_Step] = []
-    while True:
-        step = _take_step(audiences, assignment, graph.by, mode, runs)
-        yield step
-        if not step.moved:
-            return
-        for index, earlier in enumerate(recent):
-            if _same_outcome(earlier, step):
-                yield from cycle([*islice(recent, index + 1, None), step])
-        recent.append(step)
-        stored.append(step)
-        best = min(stored, key=lambda known: known.standing) if keeps_best else None
-        for outdated in [known for known in stored if known is not best and known not in recent]:
-            outdated.storage.discard()
-            stored.remove(outdated)
-        assignment = step.after
-
-
-def _same_outcome(earlier: _Step, later: _Step) -> bool:
-    if later.fingerprint is None or later.fingerprint != earlier.fingerprint:
-        return False
-    return later.after.join(earlier.after, later.after.columns, "left_anti").isEmpty()

@@ -1,4 +1,5 @@
 import logging
+import math
 
 import pytest
 
@@ -10,6 +11,7 @@ from kinfold import (
     RoundLimitError,
     StateMismatchError,
     resumable_pivot_cluster,
+    tuned_clustering_job,
     verify_files,
 )
 from kinfold.cli import main
@@ -77,6 +79,22 @@ def test_a_rerun_adds_no_second_row_to_the_results(spark, tmp_path, source):
     assert KeyedTable(spark, tmp_path / "results").read().count() == 2
 
 
+def test_tuning_reports_every_score_and_exports_the_winner_or_nothing(spark, tmp_path, caplog):
+    (tmp_path / "part-old.csv").write_text("1,1\n")
+    with pytest.raises(RoundLimitError):
+        tuned_clustering_job(edge_table(LISTED), tmp_path, seeds=[5, 4], max_rounds=1)
+    assert [path.name for path in tmp_path.iterdir()] == ["part-old.csv"]
+
+    with caplog.at_level(logging.INFO, "kinfold"):
+        winner = tuned_clustering_job(edge_table(LISTED), tmp_path, seeds=[5, 4], max_iterations=2, single_file=True)
+    [part] = tmp_path.glob("part-*")
+    assert sorted(part.read_text().split()) == sorted(f"{v},{label}" for v, label in labels_of(winner).items())
+    for seed in (4, 5):
+        start = model.pivot_labels(GRAPH, order=model.seeded(seed), passes=math.inf)
+        for n, (_, labels) in enumerate(model.local_search(GRAPH, start, steps=2)):
+            assert f"seed {seed}, iteration {n}: {model.cost(GRAPH, labels)} disagreements" in caplog.text
+
+
 def test_a_stopped_clustering_redoes_no_finished_round(spark, tmp_path, caplog):
     assert resumable_pivot_cluster(edge_table(LISTED), tmp_path, stop_after=1) is None
     caplog.clear()

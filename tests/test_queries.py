@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kinfold.operators import cohesion, refinement, repair
+from kinfold.operators import cohesion, pricing, repair
 from kinfold.plans import joins, lookups, salting, snapshots
 from kinfold.queries import catalog
 from tests.datasets import Dataset, awkward_tables, dataset_folder
@@ -51,7 +51,8 @@ def session(dataset_name, spark):
         patch.setattr(joins, "STRIPE_WIDTH", 3)
         patch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", 4)
         patch.setattr(lookups, "ROWS_PER_PAGE", 1)
-        patch.setattr(refinement, "NEIGHBORS_PER_ROW", 4)
+        patch.setattr(pricing, "SMALL_GRAPH_CONTACTS", 0)
+        patch.setattr(pricing, "NEIGHBORS_PER_ROW", 4)
         patch.setattr(repair, "STEPS_BEFORE_SPLIT", 1)
         yield constrained
 
