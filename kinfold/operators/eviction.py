@@ -9,27 +9,37 @@ thinned out by joins. Take any standing as a *bar*, and remove members at or bel
 The order of removal does not matter, so the sequence passes through exactly what is left, unless it stops
 earlier. It can stop only at a set of at most `2 * degree + 1` members whose weakest has that degree. So if
 more than twice the bar's degree are left, all those evictions are proven, without being put in order.
+
+Some cores, such as a ring or a random graph, collapse as a whole at any bar, so that only the order tells who
+is left. These are crossed in *legs*: a task follows the sequence for a bounded number of rows, fetching the
+neighbours of each member that it evicts, and Spark then takes those members out and saves the rest.
 """
 
 import heapq
-from collections.abc import Iterator
-from itertools import count
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.edges import as_loops, edge_ends, simple_edges, subgraph_without
+from kinfold.operators.edges import adjacency, as_loops, edge_ends, simple_edges, subgraph_without
 from kinfold.operators.labels import label_by_smallest_member
 from kinfold.operators.scoring import inside_edges
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
+from kinfold.plans.pages import open_pages, save_pages
+from kinfold.plans.positions import with_position
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
-# One task finishes a cluster of up to this many members and inner edges together.
+# One task finishes a cluster of up to this many members and inner edges together, or takes them off a larger one.
 MAX_ROWS_IN_TASK = 2_000_000
 # A bar is aimed at no more than this share of a cluster's members. The aim is lowered after a bar proves too high.
 _MAX_SHARE = 1 / 3
+# A bar is tried only if it aims at the work of this many legs, and given up after some waves for each of them.
+MIN_LEGS_PER_BAR = 4
+_WAVES_PER_LEG = 4
 
 _IS_LOOSE = "2 * weakest.degree < size - 1"
 
@@ -40,8 +50,8 @@ def evict_misfits(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     Returns rows of (id, old_cluster, evicted, cluster_id). An evicted vertex stands alone, and each cluster is
     labeled with its smallest id. Edges with an unassigned end are ignored. A second run evicts nobody.
 
-    A cluster that is larger than a task and collapses as a whole at every bar, such as one giant ring, sheds
-    only a member at a time until it fits.
+    A core that is larger than a task and collapses as a whole takes one leg of some twenty Spark jobs for every
+    `MAX_ROWS_IN_TASK` rows. Its tasks read from the shared folder through PyArrow (see `plans.pages`).
     """
     members = assignment.select("id", "cluster_id")
     inside = inside_edges(simple_edges(edges), members).selectExpr("src_cluster AS cluster_id", "src", "dst")
@@ -60,7 +70,8 @@ def _staying_members(pending: Snapshot) -> Iterator[Snapshot]:
     for attempt in count():
         standings = snapshot(_standings(pending.df), pending.rows)
         is_large = F.expr(f"{_IS_LOOSE} AND size + n_edges > {MAX_ROWS_IN_TASK}")
-        clusters = snapshot(_cluster_summaries(standings.df), standings.rows, large=F.count_if(is_large))
+        measures = {"large": F.count_if(is_large), "largest": F.max(F.when(is_large, F.expr("size + n_edges")))}
+        clusters = snapshot(_cluster_summaries(standings.df), standings.rows, **measures)
         n_large = clusters.measures["large"]
         if not attempt or n_large < clusters.rows:
             tight, small = clusters.df.where(f"NOT {_IS_LOOSE}"), clusters.df.where(_IS_LOOSE).where(~is_large)
@@ -70,10 +81,16 @@ def _staying_members(pending: Snapshot) -> Iterator[Snapshot]:
             return
 
         large = broadcast_if_small(clusters.df.where(is_large), n_large)
-        bars = snapshot(_draw_bars(standings.df, large, share, attempt), standings.rows)
+        legs = share * clusters.measures["largest"] / MAX_ROWS_IN_TASK
+        if legs < MIN_LEGS_PER_BAR:
+            # The aim recovers slowly, so that bars are tried again after a core but take little time within it.
+            pending, factor = _walk_a_leg(pending, standings, large), 1.2
+        else:
+            bars = snapshot(_draw_bars(standings.df, large, share, attempt), standings.rows)
+            pending, all_proven = _thin_out(pending, bars, max_waves=_WAVES_PER_LEG * math.ceil(legs))
+            factor = 4 if all_proven else 1 / 4
+        share = min(factor * share, _MAX_SHARE)
         standings.discard()
-        pending, all_proven = _thin_out(pending, bars)
-        share = min(4 * share, _MAX_SHARE) if all_proven else max(share / 4, 1 / standings.rows)
 
 
 def _standings(rows: DataFrame) -> DataFrame:
@@ -98,21 +115,23 @@ def _draw_bars(standings: DataFrame, clusters: DataFrame, share: float, seed: in
     return join_skewed(standings, clusters, "cluster_id").groupBy("cluster_id", "weakest").agg(F.expr(bar))
 
 
-def _thin_out(pending: Snapshot, bars: Snapshot) -> tuple[Snapshot, bool]:
+def _thin_out(pending: Snapshot, bars: Snapshot, max_waves: int) -> tuple[Snapshot, bool]:
     """What is left of the clusters in `bars`, and whether every bar was proven.
 
-    A cluster whose bar leaves too few members to prove anything loses just its weakest.
+    A cluster loses just its weakest if its bar leaves too few members to prove anything, or if members still
+    fall after `max_waves`.
     """
     trial = snapshot(_rows_of(pending.df, bars.df, bars.rows), pending.rows)
-    while True:
+    for wave in count():
         measured = join_skewed(_standings(trial.df), broadcast_if_small(bars.df, bars.rows), "cluster_id")
-        fallen = snapshot(measured.where("struct(degree, id) <= bar").select("id"), trial.rows)
-        if not fallen.rows:
+        fallen = snapshot(measured.where("struct(degree, id) <= bar").select("cluster_id", "id"), trial.rows)
+        if not fallen.rows or wave == max_waves:
             break
-        trial = trial.replaced_by(subgraph_without(trial.df, broadcast_if_small(fallen.df, fallen.rows)))
+        trial = trial.replaced_by(subgraph_without(trial.df, broadcast_if_small(fallen.df.select("id"), fallen.rows)))
         fallen.discard()
 
-    left = trial.df.where("src = dst").groupBy("cluster_id").agg(F.expr("count(*) AS n_left"))
+    at_rest = _rows_of(trial.df.where("src = dst"), fallen.df.select("cluster_id").distinct(), bars.rows, "left_anti")
+    left = at_rest.groupBy("cluster_id").agg(F.expr("count(*) AS n_left"))
     too_high = bars.df.join(left, "cluster_id", "left").where("coalesce(n_left, 0) <= 2 * bar.degree")
     unproven = snapshot(too_high.select("cluster_id", "weakest.id"), trial.rows + bars.rows)
     weakest = broadcast_if_small(unproven.df.select("id"), unproven.rows)
@@ -122,6 +141,28 @@ def _thin_out(pending: Snapshot, bars: Snapshot) -> tuple[Snapshot, bool]:
     return thinned, not unproven.rows
 
 
+def _walk_a_leg(pending: Snapshot, standings: Snapshot, clusters: DataFrame) -> Snapshot:
+    """What is left of the `clusters` after the next evictions in each, up to `MAX_ROWS_IN_TASK` rows.
+
+    A task starts with that many of the lowest-standing members. It evicts no more than that, so whoever else
+    becomes the weakest must have lost a neighbour, and is met among the fetched rows.
+    """
+    max_rows, rows = MAX_ROWS_IN_TASK, join_skewed(pending.df, clusters, "cluster_id", "left_semi")
+    with temporary_snapshots() as keep:
+        degrees = broadcast_if_small(standings.df.select("id", "degree"), standings.rows)
+        pages = save_pages(join_skewed(adjacency(rows), degrees, {"nbr": "id"}))
+
+        def evict(lowest: pa.Table) -> pa.Table:
+            known = dict(zip(lowest["id"].to_pylist(), lowest["degree"].to_pylist(), strict=True))
+            evicted = _evictions(known, lowest["size"][0].as_py(), open_pages(pages), max_rows)
+            return pa.table({"id": pa.array(evicted, pa.int64())})
+
+        members = join_skewed(standings.df, clusters.select("cluster_id", "size"), "cluster_id")
+        lowest = with_position(members, ["degree", "id"], ["cluster_id"]).where(F.col("position") < max_rows)
+        evicted = snapshot(lowest.groupBy("cluster_id").applyInArrow(evict, "id bigint"), standings.rows)
+        return keep(pending.replaced_by(subgraph_without(rows, broadcast_if_small(evicted.df, evicted.rows))))
+
+
 def _evict_in_tasks(rows: DataFrame) -> DataFrame:
     """Rows of (cluster_id, id) for the members that stay, with each cluster in one task."""
 
@@ -131,19 +172,34 @@ def _evict_in_tasks(rows: DataFrame) -> DataFrame:
         ends, others = ends[ends != others], others[ends != others]
         degrees = np.bincount(ends, minlength=len(ids)).tolist()
         neighbors, offsets = others[np.argsort(ends)], np.cumsum([0, *degrees])
-        queue, size = sorted((degree, member) for member, degree in enumerate(degrees)), len(ids)
-        while True:
-            degree, member = heapq.heappop(queue)
-            if degree != degrees[member]:
-                continue
-            if 2 * degree >= size - 1:
-                break
-            degrees[member], size = None, size - 1
-            for other in neighbors[offsets[member] : offsets[member + 1]].tolist():
-                if degrees[other] is not None:
-                    degrees[other] -= 1
-                    heapq.heappush(queue, (degrees[other], other))
-        stays = [degree is not None for degree in degrees]
-        return pa.table({"cluster_id": cluster["cluster_id"][:size], "id": ids[stays]})
+
+        def neighbors_of(member: int) -> Iterable[tuple[int, None]]:
+            return zip(neighbors[offsets[member] : offsets[member + 1]].tolist(), repeat(None))
+
+        staying = np.delete(ids, _evictions(dict(enumerate(degrees)), len(ids), neighbors_of))
+        return pa.table({"cluster_id": cluster["cluster_id"][: len(staying)], "id": staying})
 
     return rows.groupBy("cluster_id").applyInArrow(evict, "cluster_id bigint, id bigint")
+
+
+def _evictions(
+    degrees: dict[int, int | None], size: int, neighbors_of: Callable[[int], Iterable], max_rows: float = math.inf
+) -> list[int]:
+    """The members that a cluster of `size` evicts, until they and their edges amount to `max_rows`.
+
+    `neighbors_of` gives each neighbour with its degree at the start, which is used if `degrees` lacks it.
+    """
+    queue, evicted = sorted((degree, member) for member, degree in degrees.items()), []
+    while max_rows > 0:
+        degree, member = heapq.heappop(queue)
+        if degree != degrees[member]:
+            continue
+        if 2 * degree >= size - len(evicted) - 1:
+            break
+        evicted.append(member)
+        degrees[member], max_rows = None, max_rows - 1 - degree
+        for other, at_start in neighbors_of(member):
+            if (left := degrees.get(other, at_start)) is not None:
+                degrees[other] = left - 1
+                heapq.heappush(queue, (left - 1, other))
+    return evicted

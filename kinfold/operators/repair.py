@@ -1,5 +1,7 @@
 """Repairs that act on whole clusters: merging fragments, and splitting what does not hang together."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 from kinfold.operators.edges import adjacency, attach_to_ends, simple_edges, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import follow_renamings, label_by_smallest_member
+from kinfold.operators.merging import MergeWalk
 from kinfold.operators.scoring import cluster_links, inside_edges
 from kinfold.plans.joins import broadcast_if_small, join_skewed
+from kinfold.plans.pages import open_pages, save_pages
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 # By how much the cost falls if the two clusters in a row of `cluster_links` merge.
@@ -17,9 +21,15 @@ _GAIN = "2 * links - src_size * dst_size"
 _COUNT_GAINS = f"count_if({_GAIN} > 0)"
 
 # Most merging is over after this many steps. What goes on is then split into groups that cannot affect each
-# other, and again whenever the steps have doubled. One task finishes a group of up to `MAX_LINKS_IN_TASK` links.
+# other, and again after as many more. One task finishes a group of up to `MAX_LINKS_IN_TASK` links, which take
+# up to 500 MB. In a larger group, it stops before it holds that many, or once it has read this multiple of them.
 STEPS_BEFORE_SPLIT = 4
-MAX_LINKS_IN_TASK = 100_000
+MAX_LINKS_IN_TASK = 1_000_000
+_READS_PER_HELD_LINK = 32
+
+_RENAMING_SCHEMA = "cluster_id bigint, new_label bigint, new_size bigint"
+_FROM_BOTH_ENDS = """stack(2, src, dst, links, src_size, dst_size, dst, src, links, dst_size, src_size)
+    AS (id, nbr, links, size, nbr_size)"""
 
 
 def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -31,14 +41,15 @@ def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     The loop runs on the graph of clusters, not of vertices. The gain with a merged cluster is the sum of
     the gains with its parts. So a cluster without a positive gain never gets one and leaves the loop, and no
     merge ever joins two groups that positive gains do not connect. A shattered community takes as many steps
-    as it has pieces, but needs no Spark job for each once its group is set apart.
+    as it has pieces, but needs no Spark job for each once its group is set apart. The task that follows a group
+    too large for it fetches links from the shared folder, through PyArrow (see `plans.pages`).
     """
     links = snapshot(cluster_links(edges, assignment), gains=F.expr(_COUNT_GAINS))
     renamings, next_split = [], STEPS_BEFORE_SPLIT
     while links.measures["gains"]:
         if len(renamings) == next_split:
-            renaming, links = _finish_small_groups(links)
-            next_split = 2 * next_split + 1
+            renaming, links = _advance_groups(links)
+            next_split += 1 + max(STEPS_BEFORE_SPLIT, 1)
         else:
             renaming = snapshot(_merge_mutual_picks(links.df), links.rows)
             merged = _collapse_merged(links.df, broadcast_if_small(renaming.df, renaming.rows))
@@ -48,47 +59,66 @@ def merge_fragments(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     return follow_renamings(assignment.select("id", "cluster_id"), renamings)
 
 
-def _finish_small_groups(links: Snapshot) -> tuple[Snapshot, Snapshot]:
-    """A renaming that takes each small group through all its remaining steps, and the links of the others."""
+def _advance_groups(links: Snapshot) -> tuple[Snapshot, Snapshot]:
+    """A renaming that takes each group through as many steps as a task can, and the links of the large ones after."""
     with temporary_snapshots() as keep:
         gaining = links.df.where(f"{_GAIN} > 0").select("src", "dst")
         groups = snapshot(connected_components(Graph(gaining, vertices(gaining)), vertices(gaining)), links.rows)
         ends = attach_to_ends(links.df, broadcast_if_small(groups.df, groups.rows), group="cluster_id")
-        inside = ends.where("src_group = dst_group")
-        sized = snapshot(join_skewed(inside, inside.groupBy("src_group").count(), "src_group"), links.rows).df
-        is_small = F.col("count") <= MAX_LINKS_IN_TASK
+        inside, is_small = ends.where("src_group = dst_group"), F.col("count") <= MAX_LINKS_IN_TASK
+        sized = join_skewed(inside, inside.groupBy("src_group").count(), "src_group")
+        sized = snapshot(sized, links.rows, small=F.count_if(is_small))
 
-        rest = keep(links.replaced_by(sized.where(~is_small).select(*links.df.columns), gains=F.expr(_COUNT_GAINS)))
-        unchanged = vertices(rest.df).selectExpr("id AS cluster_id", "id AS new_label")
-        return keep(snapshot(_merge_in_tasks(sized.where(is_small)).union(unchanged))), rest
+        merged, large = _merge_in_tasks(sized.df.where(is_small)), sized.df.where(~is_small).select(*links.df.columns)
+        if sized.measures["small"] == sized.rows:
+            return keep(snapshot(merged, sized.rows)), keep(links.replaced_by(large, gains=F.expr(_COUNT_GAINS)))
+        walked = snapshot(_merge_from_pages(large, groups.df), sized.rows).df
+        unchanged = large.selectExpr(_FROM_BOTH_ENDS).selectExpr("id AS cluster_id", "id", "size").distinct()
+        renaming = keep(snapshot(merged.union(walked).union(unchanged.join(walked, "cluster_id", "left_anti"))))
+        rest = _collapse_merged(large, broadcast_if_small(renaming.df, renaming.rows))
+        return renaming, keep(links.replaced_by(rest, gains=F.expr(_COUNT_GAINS)))
 
 
 def _merge_in_tasks(grouped_links: DataFrame) -> DataFrame:
-    """Rows of (cluster_id, new_label) after all steps, with each `src_group` in one task."""
+    """The renaming of the clusters that merge in all remaining steps, with each `src_group` in one task."""
 
     def merge(group: pa.Table) -> pa.Table:
-        labels, ends = np.unique(np.concatenate([group["src"], group["dst"]]), return_inverse=True)
-        (src, dst), links = ends.reshape(2, -1), group["links"].to_numpy()
-        clusters = owner = np.arange(len(labels))
-        sizes = np.zeros_like(clusters)
-        sizes[src], sizes[dst] = group["src_size"], group["dst_size"]
-        while (gains := 2 * links - sizes[src] * sizes[dst]).max(initial=0) > 0:
-            offers = np.hstack([[dst, -gains, src], [src, -gains, dst]])[:, np.tile(gains > 0, 2)]
-            partners, _, choosers = offers[:, np.lexsort(offers)]
-            choosers, first = np.unique(choosers, return_index=True)
-            picks = clusters.copy()
-            picks[choosers] = partners[first]
-
-            absorbed = clusters[(picks[picks] == clusters) & (picks < clusters)]
-            target = clusters.copy()
-            target[absorbed] = picks[absorbed]
-            sizes[target[absorbed]] += sizes[absorbed]
-            owner, (low, high) = target[owner], np.sort([target[src], target[dst]], axis=0)
-            pairs, pair_no = np.unique((low * len(labels) + high)[low != high], return_inverse=True)
-            (src, dst), links = np.divmod(pairs, len(labels)), np.bincount(pair_no, links[low != high]).astype(np.int64)
-        return pa.table({"cluster_id": labels, "new_label": labels[owner]})
-
-    return grouped_links.groupBy("src_group").applyInArrow(merge, "cluster_id bigint, new_label bigint")
+        ids, *others = (column.to_numpy() for column in group.drop_columns("src_group").sort_by("id").columns)
+        rows = np.column_stack(others)
+
+        def links_of(cluster: int) -> Iterator[list[int]]:
+            return iter(rows[ids.searchsorted(cluster) : ids.searchsorted(cluster, "right")].tolist())
+
+        walk = MergeWalk(links_of)
+        walk.run(np.unique(ids).tolist())
+        return _renaming_of(walk)
+
+    contacts = grouped_links.selectExpr("src_group", _FROM_BOTH_ENDS)
+    return contacts.groupBy("src_group").applyInArrow(merge, _RENAMING_SCHEMA)
+
+
+def _merge_from_pages(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The renaming of the clusters that merge in the next steps, each task being given only its group's couples.
+
+    A group in which more merges at once than a task can hold does not advance. Distributed steps suit it better.
+    """
+    max_held, max_read = MAX_LINKS_IN_TASK, MAX_LINKS_IN_TASK * _READS_PER_HELD_LINK
+    pages = save_pages(links.selectExpr(_FROM_BOTH_ENDS))
+
+    def merge(couples: pa.Table) -> pa.Table:
+        walk = MergeWalk(open_pages(pages))
+        walk.run(couples["id"].to_pylist(), max_held, max_read)
+        return _renaming_of(walk)
+
+    absorbed = _merge_mutual_picks(links).where("cluster_id <> new_label").selectExpr("cluster_id AS id")
+    couples = groups.join(absorbed, "id", "left_semi")
+    few = couples.groupBy("cluster_id").count().where(F.col("count") <= max_held)
+    chosen = join_skewed(couples, few, "cluster_id", "left_semi")
+    return chosen.groupBy("cluster_id").applyInArrow(merge, _RENAMING_SCHEMA)
+
+
+def _renaming_of(walk: MergeWalk) -> pa.Table:
+    return pa.table(list(np.fromiter(walk.outcome(), (np.int64, 3)).T), ["cluster_id", "new_label", "new_size"])
 
 
 def _merge_mutual_picks(links: DataFrame) -> DataFrame:

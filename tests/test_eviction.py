@@ -1,6 +1,6 @@
 import logging
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -8,7 +8,7 @@ from kinfold.jobs.repair import eviction_job
 from kinfold.operators import eviction
 from kinfold.operators.eviction import evict_misfits
 from tests import model
-from tests.helpers import assignment_table, community_edges, edge_table, labels_of, rows
+from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows
 
 
 def test_ties_evict_the_lowest_id_and_exactly_half_is_enough(spark, tmp_path, caplog):
@@ -37,7 +37,8 @@ def test_the_result_beats_not_clustering_and_a_second_run_evicts_nobody(spark):
     assert evict_misfits(edge_table(edges), assignment_table(repaired)).where("evicted").isEmpty()
 
 
-def test_clusters_too_large_for_a_task_are_thinned_out_to_the_same_result(spark, monkeypatch):
+@pytest.mark.parametrize("legs_per_bar", [0.1, 100], ids=["by bars", "by legs"])
+def test_clusters_too_large_for_a_task_are_thinned_out_to_the_same_result(spark, monkeypatch, legs_per_bar):
     ids = random.Random(0).sample(range(-500, 500), 300)
     triangles = [pair for first in range(0, 99, 3) for pair in combinations(ids[first : first + 3], 2)]
     star = [(ids[100], leaf) for leaf in ids[101:200]]
@@ -49,6 +50,18 @@ def test_clusters_too_large_for_a_task_are_thinned_out_to_the_same_result(spark,
         return evict_in_tasks(cluster_rows)
 
     monkeypatch.setattr(eviction, "MAX_ROWS_IN_TASK", 100)
+    monkeypatch.setattr(eviction, "MIN_LEGS_PER_BAR", legs_per_bar)
     monkeypatch.setattr(eviction, "_evict_in_tasks", bounded_tasks)
     repaired = evict_misfits(edge_table(edges), assignment_table(labels))
     assert rows(repaired) == sorted(model.evictions(model.graph_of(edges, labels), labels))
+
+
+def test_cores_that_collapse_as_a_whole_are_crossed_in_a_few_legs(spark, monkeypatch):
+    monkeypatch.setattr(eviction, "MAX_ROWS_IN_TASK", 2000)
+    rng = random.Random(1)
+    tangle, ring = [tuple(rng.sample(range(3000), 2)) for _ in range(12_000)], rng.sample(range(3000, 5000), 2000)
+    edges, labels = [*tangle, *pairwise([*ring, ring[0]])], {v: v // 3000 for v in range(5000)}
+    with measured(spark) as work:
+        repaired = rows(evict_misfits(edge_table(edges), assignment_table(labels)))
+    assert repaired == sorted(model.evictions(model.graph_of(edges, labels), labels))
+    assert work["jobs"] < 200

@@ -1,9 +1,11 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
 
-from kinfold.operators import refinement, repair
+from kinfold.operators import refinement, repair, search
+from kinfold.operators.merging import MergeWalk
 from kinfold.operators.refinement import apply_moves, best_moves, independent_moves, move_deltas, refine
 from kinfold.operators.repair import connected_components, merge_fragments, split_disconnected_clusters
 from kinfold.plans import snapshots
@@ -95,9 +97,48 @@ def test_merging_within_tasks_agrees_with_the_model(spark, monkeypatch, max_link
     assert labels_of(merged) == model.merged_fragments(model.graph_of(listed), labels)
 
 
+def test_a_walk_that_stops_at_any_bound_has_taken_whole_steps():
+    for seed in range(300):
+        rng = random.Random(seed)
+        graph = model.graph_of(community_edges(seed, vertices=40, size=rng.choice([5, 20]), inside=rng.random()))
+        labels = {v: rng.randrange(-60, 60) for v in graph}
+        expected, sizes, links = model.merged_fragments(graph, labels), Counter(labels.values()), defaultdict(list)
+        for (a, b), n in Counter((labels[v], labels[u]) for v in graph for u in graph[v]).items():
+            links[a] += [[b, n, sizes[a], sizes[b]]] * (a != b)
+        for bounds in ({}, {"max_held": rng.randrange(150)}, {"max_read": rng.randrange(1500)}):
+            walk = MergeWalk(links.get)
+            walk.run(list(links), **bounds)
+            renamed = {old: new for old, new, _ in walk.outcome()}
+            reached = {v: renamed.get(label, label) for v, label in labels.items()}
+            assert all(Counter(reached.values())[new] == size for _, new, size in walk.outcome())
+            assert (model.merged_fragments(graph, reached) if bounds else reached) == expected
+
+
+def test_a_group_far_beyond_a_task_takes_about_as_many_jobs_as_one_that_fits(spark, monkeypatch):
+    monkeypatch.setattr(repair, "MAX_LINKS_IN_TASK", 100_000)
+    jobs = {}
+    for size in (440, 1000):
+        clique = spark.range(size * size).selectExpr(f"id div {size} + 1 AS src", f"id % {size} + 1 AS dst")
+        with measured(spark) as work:
+            assert labels_of(merge_fragments(clique, assignment_table(alone(size)))) == dict.fromkeys(alone(size), 1)
+        jobs[size] = work["jobs"]
+    assert jobs[1000] < 1.6 * jobs[440] < 120
+
+
+def test_large_groups_of_any_shape_are_walked_to_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repair, "MAX_LINKS_IN_TASK", 700)
+    listed = [*community_edges(seed=1, vertices=200, size=100, inside=0.8, outside=0), *pairwise(range(1000, 1800))]
+    labels = {v: v for v in model.graph_of(listed)}
+    with measured(spark) as work:
+        merged = labels_of(merge_fragments(edge_table(listed), assignment_table(labels)))
+    assert merged == model.merged_fragments(model.graph_of(listed), labels)
+    assert work["jobs"] < 400
+
+
 def test_the_best_step_outlives_many_later_ones(spark, monkeypatch):
     monkeypatch.setattr(snapshots, "SMALL_TABLE_ROWS", -1)
-    monkeypatch.setattr(refinement, "_LONGEST_CYCLE", 1)
+    monkeypatch.setattr(search, "LONGEST_CYCLE", 1)
+    monkeypatch.setattr(search, "STEPS_PER_SAVE", 1)
     best = refinement.refine_keep_best(edge_table(STAR), assignment_table(alone(5)), max_iterations=3)
     assert rows(best) == [(v, v, 0, 4) for v in alone(5)]
 
