@@ -3,8 +3,13 @@
 The names here are the main entry points. The building blocks behind them are in `kinfold.operators`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from kinfold.errors import BadLineError, InvalidClusteringError, KinfoldError, RoundLimitError, StateMismatchError
 from kinfold.jobs.files import ClusteringJob, verify_files
+from kinfold.jobs.fusion import fuse_solutions_job
 from kinfold.jobs.maintenance import ClusterStore, EdgeStore
 from kinfold.jobs.resumable import resumable_pivot_cluster
 from kinfold.jobs.tuning import tuned_clustering_job
@@ -18,6 +23,7 @@ from kinfold.operators.clustering import (
 )
 from kinfold.operators.ensembles import best_of_seeds, consensus_cluster
 from kinfold.operators.eviction import evict_misfits
+from kinfold.operators.fusion import fuse_clusterings
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import auto_cluster, cluster_and_refine
 from kinfold.operators.refinement import refine, refine_keep_best
@@ -28,6 +34,9 @@ from kinfold.session import build_session
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.text import read_assignment, read_edges, read_edges_strict, write_assignment
 
+# Tasks carry the few functions that they run, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "BadLineError",
     "ClusterStore",
@@ -51,6 +60,8 @@ __all__ = [
     "consensus_cluster",
     "core_cluster",
     "evict_misfits",
+    "fuse_clusterings",
+    "fuse_solutions_job",
     "merge_fragments",
     "pivot_cluster",
     "read_assignment",

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from kinfold.errors import InvalidClusteringError, KinfoldError
 from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.jobs.files import JOB_METHODS, ClusteringJob, require_valid, verify_files
+from kinfold.jobs.fusion import fuse_solutions_job
 from kinfold.operators.clustering import DEFAULT_MAX_ROUNDS, LIMIT_ACTIONS
 from kinfold.operators.refinement import MODES
 from kinfold.plans.snapshots import temporary_snapshots
@@ -83,6 +84,20 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     require_valid(report)
 
 
+def _fuse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    fuse_solutions_job(
+        spark,
+        arguments.graph,
+        arguments.solutions,
+        arguments.output,
+        per_file=arguments.per_file,
+        single_file=arguments.single_file,
+        sep=arguments.sep,
+        on_bad_line=arguments.on_bad_line,
+        quarantine_path=arguments.quarantine,
+    )
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = catalog()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
@@ -121,6 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("solution", help="file, folder or glob of id,cluster_id lines")
     verify.add_argument("--per-file", action="store_true", help="treat each file as a clustering of its own")
 
+    fuse = commands.add_parser("fuse", parents=[reading], help="combine clusterings into one no worse than any")
+    fuse.set_defaults(command=_fuse)
+    fuse.add_argument("graph", help="file, folder or glob of src,dst lines")
+    fuse.add_argument("solutions", nargs="+", help="for each clustering, a file, folder or glob of id,cluster_id lines")
+    fuse.add_argument("--output", required=True, metavar="PATH", help="folder to replace with id,cluster_id lines")
+    fuse.add_argument("--per-file", action="store_true", help="treat each file as a clustering of its own")
+    fuse.add_argument("--single-file", action="store_true", help="write one CSV file instead of parts")
+
     query = commands.add_parser("query", help="run a ready-made query on a dataset folder")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="one of: %(choices)s")

@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.jobs import fusion
 from kinfold.jobs.files import RESULT_KEY, ClusteringJob, verify_files
 from kinfold.plans.scratch import scratch_path
 from kinfold.queries.sql_parts import GRAPH, PARSED_EDGES, PARSED_SOLUTIONS, PIVOT_ROUNDS, SEEDED_ORDER, field
@@ -70,6 +71,12 @@ def cluster_and_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).run_and_verify(spark, scratch_path(spark, "results")).drop(*RESULT_KEY)
 
 
+def fuse_solutions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export of fusing the solution files, region by region, into a clustering no worse than any of them."""
+    graph, solutions = _unpacked(spark, data_dir, "edge_lines"), _unpacked(spark, data_dir, "solution_lines")
+    return fusion.fuse_solutions_job(spark, graph, [solutions], scratch_path(spark, "export"), per_file=True)
+
+
 def _unpacked(spark: SparkSession, data_dir: str, table: str) -> str:
     folder = scratch_path(spark, "text-files")
     text.unpack_lines(load(spark, data_dir, table), folder)

@@ -69,6 +69,12 @@ def cluster_and_verify_job(data):
     return [("ok", sum(sizes), len(model.edges_of(data.file_graph)), len(sizes), cut, missing, cut + missing)]
 
 
+@exact
+def fuse_solutions_job(data):
+    parsed = [(name, model.parse_pair(line)) for name, _, line in data.rows("solution_lines")]
+    return model.fused(data.file_graph, [(name, *pair) for name, pair in parsed if pair]).items()
+
+
 @exact
 def cohesive_cluster(data):
     return with_rounds(data.social, passes=1)

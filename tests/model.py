@@ -190,6 +190,24 @@ def components(graph):
     return labels
 
 
+def fused(graph, solutions):
+    """From rows of (solution, vertex, label)."""
+    current = {v: v for v in graph}
+    for name in sorted({row[0] for row in solutions}, key=str.encode):
+        listed, smallest = defaultdict(set), {}
+        for _, v, label in (row for row in solutions if row[0] == name):
+            listed[v].add(label)
+        offer = {v: smallest.setdefault(*listed[v], v) if len(listed[v]) == 1 else v for v in sorted(graph)}
+        regions = defaultdict(list)
+        for v, region in components(graph_of([*current.items(), *offer.items()])).items():
+            regions[region].append(v)
+        for members in regions.values():
+            before, after = ({v: labels[v] for v in members} for labels in (current, offer))
+            if cost(restricted(graph, members), after) < cost(restricted(graph, members), before):
+                current |= after
+    return current
+
+
 def latest_changes(changes):
     """Map each pair to (is present, change id), from rows of (change_id, changed_at, kind, src, dst)."""
     latest = {}
