@@ -8,8 +8,12 @@ Items are partitioned by size, in powers of two, and each partition has its own
 (after Zhu and others, 2016). It is longer than the number of shingles that the partition's largest item
 may lack, so a containing document must hit the sketch a known number of times, and none is missed. The
 pairs that reach that number are verified on the shingles themselves.
+
+A Bloom filter stands before each join of the documents' shingles, so next to none of those that no item has
+are shuffled, even if the benchmark is too large to broadcast.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +21,17 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.columns import or_empty
 from kinfold.llm.rows import broadcast_if_few, join_by_row_key, row_key, without_rows
+from kinfold.llm.sieve import may_be_among
 from kinfold.plans.joins import join_skewed
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# The blocks of the scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+WORD = f"[a-z[{WORD_CHARACTERS}&&[^{UNSPACED}]]]+|[{WORD_CHARACTERS}]"
 
 # Sketches are longer by this much than they must be, so that a stock phrase alone makes no candidate.
 SPARE_HASHES = 4
@@ -31,9 +42,10 @@ def contained_items(
 ) -> DataFrame:
     """Rows of (doc_id, item_id, containment) for each item of `benchmark` (item_id, text) that a document contains.
 
-    Words are runs of letters and digits, in lower case. A text too short for a shingle is one shingle, so such
-    an item is found only in documents of exactly its words. Null and wordless texts match nothing. Items with
-    the same text are reported once, under their lowest id, and so are repeated rows of `docs`.
+    Words are runs of letters and digits, in lower case, and single characters in the scripts that use no spaces.
+    An item too short for a shingle is found wherever all its words stand in a row, so leave out items as common
+    as "yes". Null and wordless texts match nothing. Items with the same text are reported once, under their
+    lowest id, and so are repeated rows of `docs`.
     """
     return _matches(docs, benchmark, shingle_words, min_containment).df.drop("row_key")
 
@@ -70,34 +82,59 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_cont
     threshold = F.lit(Decimal(str(min_containment)))
     texts = docs.select("doc_id", "text")
     with temporary_snapshots() as keep:
-        items = snapshot(_item_shingles(benchmark, shingle_words))
+        in_use = {f"width_{width}": F.expr(f"bool_or(width = {width})") for width in range(1, shingle_words)}
+        items = snapshot(_item_shingles(benchmark, shingle_words), **in_use)
+        widths = [*(width for width, name in enumerate(in_use, start=1) if items.measures[name]), shingle_words]
         sketches = snapshot(_sketches(items.df, threshold), items.rows)
-        candidates = snapshot(_screen(_doc_shingles(texts, shingle_words), sketches))
+        candidates = snapshot(_screen(_doc_shingles(texts, widths), sketches))
 
         suspects = join_by_row_key(texts, candidates.df.select("row_key"), candidates.rows, "left_semi")
-        shared = _count_shared(_doc_shingles(suspects, shingle_words), candidates.df, items)
+        shared = _count_shared(_doc_shingles(suspects, widths), candidates.df, items)
         contained = shared.where(F.col("shared") >= threshold * F.col("size"))
         return keep(snapshot(contained.selectExpr("row_key", "doc_id", "item_id", "shared / size AS containment")))
 
 
-def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """One row for each `shingle` of `text`, which it replaces. No row carries the text or all its words along."""
-    others = [name for name in rows.columns if name != "text"]
-    worded = rows.select(*others, F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0).alias("words"))
-    count = F.greatest(F.size("words") - width + 1, F.least(F.size("words"), F.lit(1)))
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0).alias("words")
+
+
+def _windows(worded: DataFrame, width: int, count: Column) -> tuple[DataFrame, list[str]]:
+    """A row for each of the first `count` of `words`, and the columns that hold `width` words from there on.
+
+    Those are null past the end, which both hashing and joining them skip. No row carries all the words along.
+    """
     places = [f"word_{place}" for place in range(1, width + 1)]
     shifted = F.arrays_zip(*(F.slice("words", start, count).alias(name) for start, name in enumerate(places, 1)))
-    return worded.select(*others, F.inline(shifted)).select(*others, F.concat_ws(" ", *places).alias("shingle"))
+    return worded.select(*(name for name in worded.columns if name != "words"), F.inline(shifted)), places
 
 
-def _doc_shingles(texts: DataFrame, width: int) -> DataFrame:
-    return _shingles(texts.withColumn("row_key", row_key()), width)
+def _doc_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Rows of (row_key, doc_id, hash, shingle) for the shingles of each of the `widths`."""
+    worded = texts.select("doc_id", row_key().alias("row_key"), _words("text"))
+    windows, places = _windows(worded, max(widths), F.greatest(F.size("words") - min(widths) + 1, F.lit(0)))
+    # Coming out of a generator, a hash is computed once, however often a later filter mentions it.
+    hashed = windows.select("*", F.posexplode(F.array(*(F.xxhash64(*places[:width]) for width in widths))))
+    spelled = (F.when(F.col("pos") == pos, F.concat_ws(" ", *places[:width])) for pos, width in enumerate(widths))
+    return hashed.select("row_key", "doc_id", F.col("col").alias("hash"), F.coalesce(*spelled).alias("shingle"))
 
 
 def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
-    """Rows of (item_id, item, shingle, size), where `size` counts the item's distinct shingles."""
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.md5("text"))
-    return _shingles(items, width).distinct().withColumn("size", F.count("*").over(Window.partitionBy("item")))
+    """Rows of (item_id, item, width, hash, shingle, size), where `size` counts the item's distinct shingles."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    worded = items.select("item_id", F.md5("text").alias("item"), _words("text")).where("size(words) > 0")
+    measured = worded.withColumn("width", F.least(F.size("words"), F.lit(width)))
+    windows, places = _windows(measured, width, F.expr("size(words) - width + 1"))
+    shingles = windows.withColumns({"hash": F.xxhash64(*places), "shingle": F.concat_ws(" ", *places)}).drop(*places)
+    return shingles.repartition("item").distinct().withColumn("size", F.count("*").over(Window.partitionBy("item")))
+
+
+def _join_by_hash(shingles: DataFrame, of_items: DataFrame, max_rows: int, how: str) -> DataFrame:
+    """Join the documents' shingles to a table about the items.
+
+    Spark takes the shingles to be no larger than their texts, and without a hint might broadcast them.
+    """
+    sifted = shingles.where(may_be_among(F.col("hash"), of_items, max_rows))
+    return join_skewed(sifted, broadcast_if_few(of_items.hint("shuffle_hash"), max_rows), "hash", how)
 
 
 def _sketches(items: DataFrame, threshold: Column) -> DataFrame:
@@ -106,9 +143,9 @@ def _sketches(items: DataFrame, threshold: Column) -> DataFrame:
     Shingles that several items share, such as a question's template, come after all others. They would make
     every document that has the template meet every item.
     """
-    owners = items.groupBy("shingle").agg(F.count("*").alias("owners"))
-    hashed = join_skewed(items, owners, "shingle").withColumn("hash", F.xxhash64("shingle"))
-    ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("owners", "hash")))
+    owners = items.groupBy("hash").agg(F.count("*").alias("owners"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("owners", "hash"))
+    ranked = join_skewed(items.select("item", "hash", "size"), owners, "hash").withColumn("rank", rank)
 
     def may_lack(size: Column) -> Column:
         return size - F.ceil(threshold * size).cast("bigint")
@@ -121,16 +158,15 @@ def _sketches(items: DataFrame, threshold: Column) -> DataFrame:
 
 def _screen(shingles: DataFrame, sketches: Snapshot) -> DataFrame:
     """Rows of (row_key, item) for the documents that hit enough of an item's sketch."""
-    hashes = shingles.select("row_key", F.xxhash64("shingle").alias("hash"))
-    hits = join_skewed(hashes, broadcast_if_few(sketches.df, sketches.rows), "hash")
+    hits = _join_by_hash(shingles.select("row_key", "hash"), sketches.df, sketches.rows, "inner")
     counted = hits.groupBy("row_key", "item", "min_hits").agg(F.count_distinct("rank").alias("hits"))
     return counted.where("hits >= min_hits").select("row_key", "item")
 
 
 def _count_shared(shingles: DataFrame, candidates: DataFrame, items: Snapshot) -> DataFrame:
     """For each candidate pair, how many of the item's shingles the document has."""
-    known = broadcast_if_few(items.df.select("shingle").distinct(), items.rows)
-    present = join_skewed(shingles, known, "shingle", "left_semi").distinct()
+    known = _join_by_hash(shingles, items.df.select("hash").distinct(), items.rows, "left_semi")
+    present = known.select("row_key", "doc_id", "shingle").distinct()
     expected = join_skewed(candidates, broadcast_if_few(items.df, items.rows), "item")
     found = expected.join(present, ["row_key", "shingle"])
     return found.groupBy("row_key", "doc_id", "item", "item_id", "size").agg(F.count("*").alias("shared"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections import Counter, defaultdict
 from functools import cache, reduce
 from itertools import batched, groupby
@@ -103,19 +104,26 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+def words_of(text: str | None) -> list[str]:
+    def is_unspaced(char):
+        return unicodedata.name(char, "").startswith(("THAI", "LAO", "MYANMAR", "KHMER", "HIRAGANA", "KATAKANA", "CJK"))
+
+    return re.findall(r"[^\W_]+", "".join(f" {char} " if is_unspaced(char) else char for char in (text or "").lower()))
+
+
+def shingles(words: list[str], width: int) -> set[tuple[str, ...]]:
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def contained_items(docs, items, percent: int = 80) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    return [
-        (doc_id, item_id, len(own & item) / len(item))
-        for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in set(docs))
-        for item_id, item in wanted
-        if item and 100 * len(own & item) >= percent * len(item)
-    ]
+    wanted = [(item_id, shingles(words, min(len(words), 5))) for item_id, text in items if (words := words_of(text))]
+    result = []
+    for doc_id, text in set(docs):
+        words = words_of(text)
+        own = set().union(*(shingles(words, width) for width in range(1, 6)))
+        shares = [(item_id, len(own & item), len(item)) for item_id, item in wanted]
+        result += [(doc_id, item_id, n / size) for item_id, n, size in shares if 100 * n >= percent * size]
+    return result
 
 
 def k_means(vectors, k: int, dimensions: int, rounds: int, scale: int = 256, seed: int = 42) -> tuple[list, list]:

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import decontamination
 from kinfold.llm.decontamination import contained_items, contamination_report, drop_contaminated
-from tests.helpers import rows, table
+from kinfold.llm.sieve import may_be_among
+from tests.helpers import measured, rows, table
 from tests.llm import model
-from tests.llm.helpers import ODD_DOCUMENTS, assert_passed_through, documents, in_order, prose, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_DOCUMENTS,
+    assert_passed_through,
+    documents,
+    in_order,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 
 def benchmark(items):
@@ -49,7 +58,7 @@ DOCS = [
     (3, f"{numbered_words('B', 9)}\n{numbered_words('a', 14)}".replace(" ", ", ")),
     (4, "two, WORDS"),
     (4, "two, WORDS"),
-    (4, "two words and more"),
+    (4, "two more words"),
     (None, numbered_words("c", 9)),
     (None, "?!"),
     (6, None),
@@ -81,3 +90,42 @@ def test_a_template_that_all_items_share_is_in_no_sketch(spark):
     sketches = decontamination._sketches(decontamination._item_shingles(items, 5), F.lit(Decimal("0.8")))
     hashes = [row.hash for row in sketches.collect()]
     assert len(hashes) == len(set(hashes)) == 30 * (12 + decontamination.SPARE_HASHES)
+
+
+def test_short_and_unspaced_items_are_found_anywhere_in_long_documents(spark):
+    texts = ["Quetzalcoatl", "blue whale", "to be, or", "Who wrote Moby Dick?", "水的沸点是多少摄氏度", "富士山", "ภาษาไทย"]
+    items, docs = list(enumerate(texts)), [*ODD_DOCUMENTS, (50, "blue whales; who wrote Dick Moby? to be 富士")]
+    for n, text in items:
+        around = prose(n, 2000) if text.isascii() else "今天天气很好" * 500
+        layouts = {100: [text, around], 200: [around, text, around], 300: [around, text]}
+        docs += [(place + n, (" " * text.isascii()).join(parts)) for place, parts in layouts.items()]
+    expected = [(place + n, n, 1.0) for place in (100, 200, 300) for n, _ in items]
+    assert sorted(model.contained_items(docs, items)) == expected
+    assert rows(contained_items(documents(docs), benchmark(items))) == expected
+
+
+def test_a_benchmark_too_large_to_broadcast_moves_next_to_none_of_the_documents_shingles(spark, monkeypatch):
+    def words(stem, count):
+        return F.expr(f"array_join(transform(sequence(1, {count}), n -> concat({stem}, 'x', n)), ' ')").alias("text")
+
+    items = spark.range(40_000).select(F.col("id").alias("item_id"), words("id", 40))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), words("if(id < 10, id, id + 50000)", 500))
+    screen, screening = decontamination._screen, {}
+
+    def watched(shingles, sketches):
+        for name, some in {"none": shingles.where("doc_id = 10"), "all": shingles}.items():
+            with measured(spark) as screening[name]:
+                (candidates := screen(some, sketches)).collect()
+        assert "BroadcastExchange" not in plan_of(candidates)
+        return candidates
+
+    monkeypatch.setattr(decontamination, "_screen", watched)
+    assert rows(contained_items(docs, items)) == [(n, n, 1.0) for n in range(10)]
+    assert screening["all"]["shuffled"] - screening["none"]["shuffled"] < 2000 * 500 / 200
+
+
+def test_the_sieve_passes_every_known_hash_and_few_others(spark):
+    hashes = spark.range(400_000).select("id", F.xxhash64("id").alias("hash"))
+    passed = hashes.where(may_be_among(F.col("hash"), hashes.where("id < 20000"), 20_000))
+    known, strangers = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert known == 20_000 and strangers < 380_000 / 1000
