@@ -10,10 +10,3 @@ A table of documents has the columns `doc_id` and `text`. Unless an operator say
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the few functions that they run, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

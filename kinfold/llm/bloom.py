@@ -2,20 +2,26 @@
 
 A hash sets a few bits of one word in the *once* filter. A bit that is set there already goes into the
 *twice* filter. So a repeated hash always has all its bits in *twice*, and a single one rarely does. Two such
-pairs merge into the pair of all their hashes, in any order, which lets every task build its own.
+pairs merge into the pair of all their hashes, in any order.
+
+Filters for a large corpus fit no machine. So they are sharded by hash range and stay where they are built:
+the hashes go to them in packets, at eight bytes each, and only the suspected ones come back.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kinfold.llm.batches import cut_bytes, flat_bytes
+
 BITS_PER_HASH = 3
 # With 64-bit words, about one single hash in a hundred is then taken for a repeat.
 HASHES_PER_WORD = 4
-# The filters are merged in this many slices, each in one task.
-SLICES = 64
+
+_HASHES_AT_ONCE = 2**20
 
 
 class RepeatFilters:
@@ -43,38 +49,40 @@ def may_repeat(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return twice[words] & masks == masks
 
 
-def seen_twice(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], n_hashes: int, max_bytes: int
-) -> np.ndarray:
-    """The *twice* filter of all hashes in `rows`, sized for `n_hashes` but of at most about `max_bytes`.
+def suspected_repeats(
+    rows: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], n_hashes: int, max_bytes: int
+) -> DataFrame:
+    """Rows of (part, hashes): packets of those hashes of each `part` of `rows` that may occur again anywhere.
 
-    A task sends only the words that it has touched, so the traffic follows the data and not the filter's size.
+    There are as many shards as it takes to hold `n_hashes` in filters of `max_bytes`, and at least one for each
+    shuffle partition. A part sends a hash at most twice, so a hot one does not overload its shard.
     """
-    slice_words = max(1, min(n_hashes // HASHES_PER_WORD, max_bytes // 8) // SLICES)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = RepeatFilters(SLICES * slice_words)
-        for batch in batches:
-            filters.add(hashes_of(batch))
-        slices = zip(np.split(filters.once, SLICES), np.split(filters.twice, SLICES), strict=True)
-        for number, (once, twice) in enumerate(slices):
-            if len(words := np.flatnonzero(once).astype(np.uint32)):
-                parts = {"words": words, "once": once[words], "twice": twice[words]}
-                yield pa.record_batch({"slice": [number]} | {name: [part.tobytes()] for name, part in parts.items()})
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = RepeatFilters(slice_words)
-        for batch in batches:
-            for part in batch.to_pylist():
-                once, twice = (np.frombuffer(part[name], np.uint64) for name in ("once", "twice"))
-                filters.merge(np.frombuffer(part["words"], np.uint32), once, twice)
-        yield pa.record_batch({"slice": [key[0].as_py()], "twice": [filters.twice.tobytes()]})
-
-    partial = rows.mapInArrow(build, "slice bigint, words binary, once binary, twice binary")
-    whole = np.zeros((SLICES, slice_words), np.uint64)
-    for number, bits in partial.groupBy("slice").applyInArrow(merge, "slice bigint, twice binary").collect():
-        whole[number] = np.frombuffer(bits, np.uint64)
-    return whole.ravel()
+    n_words = n_hashes // HASHES_PER_WORD + 1
+    n_shards = max(math.ceil(8 * n_words / max_bytes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def send(part: pa.Table) -> pa.Table:
+        distinct, times = np.unique(hashes_of(part), return_counts=True)
+        hashes = np.repeat(distinct, np.minimum(times, 2))
+        shards, starts = np.unique((hashes >> 32) * n_shards >> 32, return_index=True)
+        packets = _packets(hashes, np.append(starts, len(hashes)))
+        return pa.table({"part": pa.repeat(part["part"][0], len(shards)), "shard": shards.astype(np.int64), **packets})
+
+    def answer(shard: pa.Table) -> pa.Table:
+        packed, offsets = flat_bytes(shard["hashes"].combine_chunks())
+        hashes, filters = np.frombuffer(packed, "<u8"), RepeatFilters(math.ceil(n_words / n_shards))
+        slices = np.array_split(hashes, math.ceil(len(hashes) / _HASHES_AT_ONCE))
+        for some in slices:
+            filters.add(some)
+        suspected = np.flatnonzero(np.concatenate([may_repeat(filters.twice, some) for some in slices]))
+        bounds = np.searchsorted(suspected, offsets // 8)
+        return pa.table({"part": shard["part"], **_packets(hashes[suspected], bounds)}).filter(np.diff(bounds) > 0)
+
+    sent = rows.groupBy("part").applyInArrow(send, "part bigint, shard bigint, hashes binary")
+    return sent.repartition(n_shards, "shard").groupBy("shard").applyInArrow(answer, "part bigint, hashes binary")
+
+
+def _packets(hashes: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {"hashes": cut_bytes(hashes.tobytes(), 8 * bounds).cast(pa.binary())}
 
 
 def _probe(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:

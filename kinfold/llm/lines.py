@@ -1,27 +1,34 @@
 """Removing the lines that many documents share, such as menus, footers and licence notices."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.batches import bound_batches, flat_bytes
-from kinfold.llm.bloom import may_repeat, seen_twice
+from kinfold.functions.counting import total
+from kinfold.llm.batches import bound_batches, flat_bytes, offsets_of
+from kinfold.llm.bloom import suspected_repeats
 from kinfold.llm.columns import let, or_empty, utf8
 from kinfold.llm.rows import broadcast_if_few, join_by_row_key, row_key, unused_name
+from kinfold.plans.buckets import bucket_count, save_in_buckets
 from kinfold.plans.joins import join_skewed
 from kinfold.plans.snapshots import snapshot, temporary_snapshots
 
+# A task deals its documents into parts of about this many lines. A part asks the filters, and is answered, as one.
+LINES_PER_PART = 2**19
+
+_ROW_KEY = "row_key struct<id_hash: bigint, text_hash: bigint>"
 _DIGEST_BYTES = 32
 _BLANK = bytes(_DIGEST_BYTES)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_documents: int = 10, keep_first: bool = False, max_filter_bytes: int = 64 * 2**20
+    docs: DataFrame, min_documents: int = 10, keep_first: bool = False, max_filter_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """`docs` with the shared lines taken out of `text`, plus `n_lines` (before) and `n_dropped`.
 
@@ -33,7 +40,7 @@ def remove_repeated_lines(
     dropped, and a repeated row counts each time.
 
     Only the lines that two Bloom filters suspect of repeating are shuffled, as the SHA-256 of their key, and
-    counted exactly. A filter that `max_filter_bytes` makes too small suspects more lines, with the same result.
+    counted exactly. The filters grow with the number of lines, in shards of at most `max_filter_bytes`.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
@@ -58,22 +65,25 @@ def remove_repeated_lines(
 
 
 def _suspects(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
-    """Rows of (doc_id, row_key, digest, line_nos) for each document and each of its keys that may repeat."""
-    keyed = snapshot(
-        docs.select("doc_id", row_key().alias("row_key"), _line_digests(utf8("text")).alias("digests")),
-        size=F.sum(F.octet_length("digests")),
-    )
+    """Rows of (doc_id, row_key, digest, line_nos) for each document and each of its keys that may repeat.
+
+    A part comes from one task, so saving the digests in buckets by part takes no shuffle, and nor does using them.
+    """
+    texts = docs.select("doc_id", row_key().alias("row_key"), utf8("text").alias("text"))
+    owner = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_ROW_KEY}"
+    digested = texts.mapInArrow(_digest_lines, f"{owner}, part bigint, n_lines bigint, digests binary")
+    keyed, folder = save_in_buckets(digested, ["part"], bucket_count(docs))
 
-    def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
-        hashes, has_key = _hashes(flat_bytes(batch["digests"])[0])
+    def hashes_of(part: pa.Table) -> np.ndarray:
+        hashes, has_key = _hashes(flat_bytes(part["digests"].combine_chunks())[0])
         return hashes[has_key]
 
-    n_lines = (keyed.measures["size"] or 0) // _DIGEST_BYTES
-    twice = seen_twice(keyed.df.select("digests"), hashes_of, n_lines, max_filter_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(twice)
-    suspects = snapshot(keyed.df.select("doc_id", "row_key", F.inline(_suspected_keys(F.col("digests"), shared))))
-    shared.unpersist()
-    keyed.discard()
+    (n_lines,) = keyed.agg(total("n_lines")).first()
+    answers = snapshot(suspected_repeats(keyed.select("part", "digests"), hashes_of, n_lines, max_filter_bytes))
+    answered = keyed.groupBy("part").cogroup(answers.df.groupBy("part"))
+    suspects = snapshot(answered.applyInArrow(_suspected_keys, f"{owner}, digest binary, line_nos array<int>"))
+    answers.discard()
+    folder.delete()
     return suspects.df
 
 
@@ -90,18 +100,27 @@ def _confirm(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataF
     return found.selectExpr("row_key", f"if(doc_id = first_id, {all_but_first}, line_nos) AS line_nos")
 
 
-def _line_digests(text: Column) -> Column:
-    """The digests of a text's keys laid end to end, with zeros for each blank line."""
+def _digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of each text, the digests of its keys laid end to end, with zeros for each blank line."""
 
     def digests_of(text: bytes) -> bytes:
         keys = map(bytes.strip, text.lower().split(b"\n"))
         return b"".join(sha256(key).digest() if key else _BLANK for key in keys)
 
-    @F.arrow_udf("binary")
-    def line_digests(texts: pa.Array) -> pa.Array:
-        return pa.array(map(digests_of, texts.to_pylist()), pa.binary())
-
-    return line_digests(text)
+    first_part, lines_before = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        digests = list(map(digests_of, batch["text"].to_pylist()))
+        first_lines = lines_before + offsets_of(digests) // _DIGEST_BYTES
+        lines_before = first_lines[-1]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "row_key": batch["row_key"],
+                "part": first_part + first_lines[:-1] // LINES_PER_PART,
+                "n_lines": np.diff(first_lines),
+                "digests": pa.array(digests, pa.binary()),
+            }
+        )
 
 
 def _hashes(digests: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -110,22 +129,22 @@ def _hashes(digests: bytes) -> tuple[np.ndarray, np.ndarray]:
     return words[:, 0], words.any(axis=1)
 
 
-def _suspected_keys(digests: Column, twice: Broadcast) -> Column:
-    kind = pa.list_(pa.struct({"digest": pa.binary(), "line_nos": pa.list_(pa.int32())}))
-
-    @F.arrow_udf("array<struct<digest: binary, line_nos: array<int>>>")
-    def suspected_keys(documents: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(documents)
-        hashes, has_key = _hashes(data)
-        places = np.flatnonzero(has_key & may_repeat(twice.value, hashes)) * _DIGEST_BYTES
-        owners = np.searchsorted(offsets, places, side="right") - 1
-        line_nos = (places - offsets[owners]) // _DIGEST_BYTES
-        found = [defaultdict(list) for _ in range(len(documents))]
-        for place, owner, line_no in zip(places.tolist(), owners.tolist(), line_nos.tolist(), strict=True):
-            found[owner][data[place : place + _DIGEST_BYTES]].append(line_no)
-        return pa.array([list(keys.items()) for keys in found], kind)
-
-    return suspected_keys(digests)
+def _suspected_keys(part: pa.Table, answers: pa.Table) -> pa.Table:
+    data, offsets = flat_bytes(part["digests"].combine_chunks())
+    hashes, has_key = _hashes(data)
+    suspected = np.frombuffer(flat_bytes(answers["hashes"].combine_chunks())[0], "<u8")
+    places = np.flatnonzero(has_key & np.isin(hashes, suspected)) * _DIGEST_BYTES
+    owners = np.searchsorted(offsets, places, side="right") - 1
+    line_nos = (places - offsets[owners]) // _DIGEST_BYTES
+    found = defaultdict(list)
+    for place, owner, line_no in zip(places.tolist(), owners.tolist(), line_nos.tolist(), strict=True):
+        found[owner, data[place : place + _DIGEST_BYTES]].append(line_no)
+    return (
+        part.select(["doc_id", "row_key"])
+        .take(pa.array([owner for owner, _ in found], pa.int64()))
+        .append_column("digest", pa.array([digest for _, digest in found], pa.binary()))
+        .append_column("line_nos", pa.array(found.values(), pa.list_(pa.int32())))
+    )
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

@@ -4,7 +4,7 @@ import pytest
 from kinfold.llm import lines
 from kinfold.llm.bloom import HASHES_PER_WORD, RepeatFilters, may_repeat
 from kinfold.llm.lines import remove_repeated_lines
-from tests.helpers import rows
+from tests.helpers import measured, rows
 from tests.llm import model
 from tests.llm.helpers import ODD_DOCUMENTS, assert_passed_through, documents, in_order, prose, with_clashing_columns
 
@@ -20,7 +20,8 @@ SHARING = [
 
 
 @pytest.mark.parametrize(("max_filter_bytes", "broadcast_bytes"), [(2**20, "10m"), (8, "-1")])
-def test_lines_match_brute_force_even_with_a_saturated_filter(spark, configure, max_filter_bytes, broadcast_bytes):
+def test_any_number_of_shards_matches_brute_force(spark, configure, monkeypatch, max_filter_bytes, broadcast_bytes):
+    monkeypatch.setattr(lines, "LINES_PER_PART", 4)
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     docs = with_clashing_columns(documents(ODD_DOCUMENTS + SHARING), "n_lines")
     result = remove_repeated_lines(docs, 3, max_filter_bytes=max_filter_bytes)
@@ -42,6 +43,18 @@ def test_few_single_lines_are_suspected(spark):
     assert 200 <= lines._suspects(docs.union(repeats), 2**20).count() < 200 + 400
 
 
+def test_the_filters_grow_with_the_number_of_lines(spark):
+    filter_bytes = 4096
+    n_lines = 32 * HASHES_PER_WORD * filter_bytes // 8
+    text = "array_join(transform(sequence(1, 64), n -> concat(id, ' ', n)), '\\n') AS text"
+    docs = spark.range(n_lines // 64, numPartitions=4).selectExpr("id AS doc_id", text)
+    with measured(spark) as work:
+        suspects = lines._suspects(docs, filter_bytes)
+    assert suspects.count() < 0.02 * n_lines
+    # One packet from each part to each shard, and at most one back.
+    assert 4 * 32 <= work["shuffled"] < 2 * 4 * 33 + 20
+
+
 def test_filters_merge_into_the_filters_of_all_hashes():
     hashes = np.random.default_rng(1).integers(2**64, size=9000, dtype=np.uint64)
     parts = [np.concatenate([hashes[:5000], hashes[:50]]), hashes[4900:]]
