@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.errors import KinfoldError
+from kinfold.folders import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -13,6 +14,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "url_labels": "url string, blocked boolean",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
@@ -25,6 +27,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder has a table that it may lack, as it may `url_labels`."""
+    return Folder(spark, data_dir).holds(f"{table}.parquet")
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, which defaults to the environment variable TOKENIZER_DIR. Executors need not see it."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import bpe
 from kinfold.llm.centroids import cluster_embeddings
-from kinfold.llm.dataset import RANKS_FILE, TOKENIZER_FILE, load, vocabulary_file
-from kinfold.llm.decontamination import contamination_report
+from kinfold.llm.dataset import RANKS_FILE, TOKENIZER_FILE, has_table, load, vocabulary_file
+from kinfold.llm.decontamination import UNSPACED, WORD_CHARACTERS, contamination_report
 from kinfold.llm.lines import remove_repeated_lines
 from kinfold.llm.packing import pack_documents
 from kinfold.llm.quality import classify_quality
 from kinfold.llm.secrets import BASE_RULES, SecretLedger
 from kinfold.llm.simhash import near_duplicate_groups
 from kinfold.llm.token_store import write_token_store
+from kinfold.llm.url_labels import held_out_quality, labels_from_content
+from kinfold.llm.urls import UrlRule, fit_url_model, judge_urls
 from kinfold.plans.scratch import scratch_path
+from kinfold.plans.snapshots import snapshot
+
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +98,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, benchmark, shingle_words=5, min_containment=0.8)
 
 
-BENCHMARK_CONTAMINATION_SQL = r"""
+BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH texts AS (
     SELECT true AS is_item, min(item_id) AS id, text FROM benchmark GROUP BY text
     UNION ALL SELECT false, doc_id, text FROM documents),
-worded AS (SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts),
+worded AS (
+    SELECT is_item, id,
+           regexp_extract_all(regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[{WORD_CHARACTERS}]+') AS words
+    FROM texts),
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0),
 shingles AS (
     SELECT DISTINCT is_item, id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0),
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM worded, widths WHERE NOT is_item OR width = least(len(words), 5)),
 items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
 contained AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
@@ -108,6 +122,43 @@ FROM documents LEFT JOIN contained USING (doc_id) GROUP BY doc_id
 """
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by `URL_RULES`, and otherwise by trees, with their precision and recall on unseen hosts.
+
+    The trees learn from the table `url_labels` if the folder has one, and else from the pages' own content.
+    """
+    pages = load(spark, data_dir, "pages")
+    is_reviewed = has_table(spark, data_dir, "url_labels")
+    labels = snapshot(load(spark, data_dir, "url_labels") if is_reviewed else labels_from_content(pages))
+    quality, model = held_out_quality(labels.df), fit_url_model(labels.df)
+    labels.discard()
+    return judge_urls(pages.select("page_id", "url"), model, URL_RULES).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+        "block_score",
+        F.lit(quality.precision).cast("double").alias("held_out_precision"),
+        F.lit(quality.recall).cast("double").alias("held_out_recall"),
+    )
+
+
+RULE_VERDICTS_SQL = """
+WITH rules (verdict, rule_host, rule_path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
+parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the well-rated ones, and whether the resampling keeps it."""
     return classify_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))

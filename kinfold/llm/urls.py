@@ -22,6 +22,9 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 # A suffix's block rate is drawn towards the overall rate as if by this many further URLs.
 PRIOR_URLS = 20
+# A word of a host name is suspect if this many labelled URLs have it, and at least this share of them are blocked.
+MIN_URLS_PER_WORD = 10
+MIN_BLOCKED_SHARE = 0.9
 
 
 def url_host(url: Column | str) -> Column:
@@ -53,7 +56,6 @@ def lexical_features(url: Column | str) -> dict[str, Column]:
         "host_depth": count(host, r"[^.]+"),
         "path_depth": count(path, r"[^/]+"),
         "parameters": count(query, r"[^&]+"),
-        "host_hyphens": count(host, "-"),
         "escapes": count(text, "%[0-9A-Fa-f]{2}"),
         "digit_ratio": share(text, "[0-9]"),
         "host_digit_ratio": share(host, "[0-9]"),
@@ -127,13 +129,15 @@ class SuffixStatistics:
         table = counts.df.select("suffix", F.struct((F.col("urls") / urls).alias("share"), rate.alias("rate")))
         return cls(broadcast_if_few(table, counts.rows), overall_rate)
 
-    def with_features(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_features(self, rows: DataFrame, name: str, suspect_words: Sequence[str] = ()) -> DataFrame:
         """Add a struct of all the features of `url`. An unknown suffix has no share and the overall rate."""
         suffix, known = unused_name("suffix"), unused_name("statistics")
         joined = join_skewed(
             rows.withColumn(suffix, _suffix("url")), self.table.toDF(suffix, known), suffix, "left", spread_by=["url"]
         )
-        features = lexical_features("url") | {
+        features = {
+            "suspect_words": F.size(F.filter(_host_words("url"), lambda word: word.isin(*suspect_words))),
+            **lexical_features("url"),
             "suffix_share": F.coalesce(F.col(known).share, F.lit(0.0)),
             "suffix_block_rate": F.coalesce(F.col(known).rate, F.lit(self.overall_rate)),
         }
@@ -147,22 +151,30 @@ class UrlModel:
 
     trees: Sequence[_Split | float]
     suffixes: SuffixStatistics
+    suspect_words: Sequence[str] = ()
 
     def with_score(self, pages: DataFrame) -> DataFrame:
         """Add `block_score`, the probability that `url` should be blocked."""
         name = unused_name("features")
         log_odds = let(F.col(name), lambda features: sum((_leaf(tree, features) for tree in self.trees), F.lit(0.0)))
-        return self.suffixes.with_features(pages, name).withColumn("block_score", 1 / (1 + F.exp(-log_odds))).drop(name)
+        described = self.suffixes.with_features(pages, name, self.suspect_words)
+        return described.withColumn("block_score", 1 / (1 + F.exp(-log_odds))).drop(name)
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 100_000, n_trees: int = 12, max_depth: int = 4, seed: int = 42
+    labelled: DataFrame,
+    max_examples: int = 100_000,
+    n_trees: int = 12,
+    max_depth: int = 4,
+    seed: int = 42,
+    max_words: int = 1000,
 ) -> UrlModel:
     """Fit gradient-boosted trees to rows of (url, blocked).
 
     Rows with a null are ignored, and a repeated URL counts once, as blocked if any of its rows says so. The
-    suffix statistics cover all labelled URLs, and the trees see at most `max_examples` of them. A model that
-    has seen only one verdict always gives it; one that has seen nothing allows everything.
+    suffix statistics cover all labelled URLs, and the trees see at most `max_examples` of them. The model
+    also keeps up to `max_words` suspect words of host names, the most blocked first. One that has seen only one
+    verdict always gives it; one that has seen nothing allows everything.
     """
     usable = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
     urls = snapshot(usable.groupBy("url").agg(F.bool_or("blocked").alias("blocked")))
@@ -171,7 +183,8 @@ def fit_url_model(
         urls.discard()
         return UrlModel([math.inf if suffixes.overall_rate else -math.inf], suffixes)
 
-    sample = suffixes.with_features(bounded_sample(urls.df, max_examples, "url", seed, urls.rows), "features")
+    words = _suspect_words(urls.df, max_words)
+    sample = suffixes.with_features(bounded_sample(urls.df, max_examples, "url", seed, urls.rows), "features", words)
     # The trainer samples its thresholds by position, so the bounded examples are put in one fixed order.
     in_order = sample.repartition(1).sortWithinPartitions("url")
     examples = snapshot(in_order.selectExpr("features.*", "double(blocked) AS label"))
@@ -182,7 +195,8 @@ def fit_url_model(
     urls.discard()
     # The trainer's margins are half the log odds.
     weighted = zip(fitted.trees, fitted.treeWeights, strict=True)
-    return UrlModel([_export(tree._java_obj.rootNode(), names, 2 * weight) for tree, weight in weighted], suffixes)
+    trees = [_export(tree._java_obj.rootNode(), names, 2 * weight) for tree, weight in weighted]
+    return UrlModel(trees, suffixes, words)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
@@ -211,6 +225,19 @@ def _suffix(url: Column | str) -> Column:
     return F.regexp_extract(url_host(url), r"(?:^|\.)([^.:]{1,63})(?::[0-9]*+)?\z", 1)
 
 
+def _host_words(url: Column | str) -> Column:
+    """The distinct runs of three or more letters in the host, before its last label."""
+    before_suffix = F.regexp_extract(url_host(url), r"(?s)^(.*)\.", 1)
+    return F.array_distinct(F.regexp_extract_all(before_suffix, F.lit(r"\p{L}{3,63}"), 0))
+
+
+def _suspect_words(labelled: DataFrame, max_words: int) -> list[str]:
+    by_word = labelled.select(F.explode(_host_words("url")).alias("word"), "blocked").groupBy("word")
+    counts = by_word.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
+    suspect = counts.where(f"urls >= {MIN_URLS_PER_WORD} AND blocked >= {MIN_BLOCKED_SHARE} * urls")
+    return [row.word for row in suspect.orderBy(F.desc("blocked"), "word").take(max_words)]
+
+
 def _export(node, names: Sequence[str], scale: float) -> _Split | float:
     if not node.numDescendants():
         return scale * node.prediction()

@@ -33,6 +33,7 @@ QUERIES = [
     queries.bpe_round_trip,
     queries.secret_findings,
     queries.benchmark_contamination,
+    queries.url_verdicts,
     queries.quality_verdicts,
     queries.embedding_clusters,
     queries.packed_pieces,
@@ -44,7 +45,8 @@ def folder(request, tmp_path_factory):
     if request.param != "empty":
         return dataset_folder(request.param)
     empty = tmp_path_factory.mktemp("empty")
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+    kinds["array<float>"] = pa.list_(pa.float32())
     for name, schema in SCHEMAS.items():
         fields = [(column, kinds[kind]) for column, kind in map(str.split, schema.split(", "))]
         pq.write_table(pa.schema(fields).empty_table(), empty / f"{name}.parquet")
@@ -54,7 +56,7 @@ def folder(request, tmp_path_factory):
 @pytest.fixture(scope="module")
 def sql(folder):
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - {"url_labels"}:
         connection.register(name, pq.read_table(folder / f"{name}.parquet"))
     return lambda statement: in_order(connection.sql(statement).fetchall())
 
@@ -104,6 +106,12 @@ def test_benchmark_contamination(result, sql):
     assert result(queries.benchmark_contamination) == sql(queries.BENCHMARK_CONTAMINATION_SQL)
 
 
+def test_url_verdicts(result, sql):
+    found = result(queries.url_verdicts)
+    assert [(*row[:4], row[3] and row[4]) for row in found] == sql(queries.RULE_VERDICTS_SQL)
+    assert all((verdict == "block") == (score > 0.5) for _, _, _, rule, verdict, score, *_ in found if rule is None)
+
+
 def test_quality_verdicts(result, sql, docs):
     kept = {doc_id: keep for doc_id, _, keep in result(queries.quality_verdicts)}
     labels = sql("SELECT doc_id, quality = 1 FROM labels")
@@ -142,4 +150,13 @@ def test_every_stage_copes_with_odd_rows_and_keeps_their_columns(spark):
         assert kept.dtypes == docs.dtypes
         assert_passed_through(kept)
     assert all(row.n_chars == len(row.text) for row in cleaned[1].collect())
-    assert len(encoded.collect()) == len(ODD_DOCUMENTS)
+
+    good, unlined, distinct, clean = (rows(kept.select("doc_id", "text")) for kept in cleaned)
+    assert set(good) <= set(ODD_DOCUMENTS) and all(text and text.strip() for _, text in good)
+    assert good.count(ODD_DOCUMENTS[5]) in (0, 2)
+    assert unlined == in_order((doc_id, text or "") for doc_id, text in ODD_DOCUMENTS)
+    # The texts without words form one group, and of two identical rows one stays.
+    assert distinct == in_order(set(ODD_DOCUMENTS) - {*ODD_DOCUMENTS[1:3], (None, None)})
+    assert clean == in_order(ODD_DOCUMENTS)
+    digests = [(doc_id, model.sha256(text or "")) for doc_id, text in ODD_DOCUMENTS]
+    assert rows(encoded.select("doc_id", "decoded_sha256")) == in_order(digests)

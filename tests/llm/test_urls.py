@@ -5,8 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from kinfold.llm.dataset import SCHEMAS
+from kinfold.llm.queries import url_verdicts
+from kinfold.llm.url_labels import labels_from_content
 from kinfold.llm.urls import UrlRule, entropy, fit_url_model, judge_urls, lexical_features
 from tests.helpers import rows, table
 from tests.llm.helpers import assert_passed_through, plan_of, prose, with_clashing_columns
@@ -37,6 +42,48 @@ def test_held_out_urls_are_judged_well_by_built_in_functions(spark):
     assert not any(step in plan_of(judged) for step in ("Python", "UDF", "Exchange hashpartitioning"))
 
 
+def test_the_exported_trees_give_the_probabilities_of_the_fitted_ones(spark, monkeypatch):
+    fit, fitted = GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    # One label in seven is wrong, so that the trees differ and the scores are not all near 0 and 1.
+    noisy = [(url, blocked != (seed % 7 == 0)) for seed in range(600) for url, blocked in [made_up_url(seed)]]
+    model = fit_url_model(labelled(noisy), n_trees=5)
+    scored = model.with_score(labelled([made_up_url(seed) for seed in range(400, 900)] + [(None, None)]))
+    described = model.suffixes.with_features(scored, "all", model.suspect_words).select("all.*", "block_score")
+    vectors = VectorAssembler(inputCols=described.columns[:-1], outputCol="features").transform(described)
+    found = fitted[0].transform(vectors).collect()
+    assert len({row.block_score for row in found}) > 20
+    assert [row.block_score for row in found] == pytest.approx([row.probability[1] for row in found], abs=1e-12)
+
+
+def test_the_query_learns_from_reviewed_labels_and_reports_on_unseen_hosts(spark, tmp_path):
+    def hyphenated(seed):
+        first, second, page = prose(seed, 3).split()
+        return f"https://{'casino' if seed % 4 == 0 else first}-{second}.example/{page}", seed % 4 == 0
+
+    labelled([make(seed) for make in (made_up_url, hyphenated) for seed in range(800)]).write.parquet(
+        f"{tmp_path}/url_labels.parquet"
+    )
+    urls = ["https://www.city-library.example/hours", "https://casino.example/", "https://9f3a61c07d25e48.example/a"]
+    table([(n, url, None) for n, url in enumerate(urls)], SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [row.verdict for row in found] == ["allow", "block", "block"]
+    assert found[0].held_out_precision > 0.95 and found[0].held_out_recall > 0.95
+
+
+def test_weak_labels_come_from_what_a_page_says_about_itself(spark):
+    expected = {
+        "<TITLE>Online Casino</TITLE>": True,
+        "<footer class=x>\n<a href='/'>cheap-<b>pills</b></a></footer>": True,
+        "<title>Roads</title><p>a casino</p><footer><a class='ads'>home</a></footer>": False,
+        "<title>" * 20_000 + "poker": True,
+        "": False,
+        None: None,
+    }
+    pages = with_clashing_columns(table([(html, html) for html in expected], "url string, html string"), "blocked")
+    assert dict(labels_from_content(pages).collect()) == expected
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = [
         UrlRule("block", "test"),
@@ -79,7 +126,6 @@ def test_features_of_a_hand_worked_url(spark):
         "host_depth": 3,
         "path_depth": 2,
         "parameters": 2,
-        "host_hyphens": 1,
         "escapes": 1,
         "digit_ratio": 5 / 37,
         "host_digit_ratio": 0.1,
