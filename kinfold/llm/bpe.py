@@ -34,6 +34,7 @@ from kinfold.llm.batches import (
     in_slices,
     release_memory,
 )
+from kinfold.llm.characters import PinnedCharacters
 from kinfold.llm.columns import utf8
 from kinfold.llm.rows import unused_name
 from kinfold.llm.segments import WORD_PATTERN, SegmentCache
@@ -61,7 +62,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = WORD_PATT
     """Add `token_ids`: the ranks of the tokens of `text`, each match of `pattern` being encoded on its own.
 
     There are no special tokens. A null or empty text has no ids. Nothing is shuffled. The ids are those of
-    tiktoken, except around characters so new that only one of it and `regex` knows them as letters or digits.
+    tiktoken, and the pattern sees characters as Unicode 16.0 does, whichever version of `regex` is installed.
     """
     vocabulary = _share(docs, ranks)
 
@@ -157,7 +158,7 @@ class TreeEncoder:
         self._ranks = ranks
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
-        self._matches = regex.compile(pattern).finditer
+        self._matches, self._pinned = regex.compile(pattern).finditer, PinnedCharacters()
         self._windows = _MergedWindows(self.merge)
 
     def forget(self) -> None:
@@ -167,9 +168,9 @@ class TreeEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of binary texts. A match that is a token itself is taken as it is, even if no merges lead to it."""
         pieces, firsts = [], [0]
-        for text in texts.to_pylist():
-            for match in self._matches(text.decode(errors="surrogateescape")):
-                pieces.append(match[0].encode(errors="surrogateescape"))
+        for text in (data.decode(errors="surrogateescape") for data in texts.to_pylist()):
+            for match in self._matches(text if text.isascii() else text.translate(self._pinned)):
+                pieces.append(text[match.start() : match.end()].encode(errors="surrogateescape"))
             firsts.append(len(pieces))
         pieces = pa.array(pieces, pa.large_binary())
         own_ids = pc.index_in(pieces, self._tokens)

@@ -1,5 +1,5 @@
 import random
-from itertools import product
+from itertools import batched, product
 
 import pyarrow as pa
 import pytest
@@ -30,11 +30,22 @@ def ids_of(encoder, text):
 
 
 @repeatable
-@given(AWKWARD_TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
+@given(AWKWARD_TEXTS | st.text(st.characters(exclude_categories=["Cs"])))
 def test_ids_equal_those_of_tiktoken(encoder, text):
     assert ids_of(encoder, text) == model.tiktoken_encoding().encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Any byte merges with an apostrophe, a letter or a digit after it, so the ids show each place of splitting.
+    tokens = [bytes([byte]) + follower for follower in (b"", b"'", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoder = TreeEncoder(ranks)
+    expected = tiktoken.Encoding("telling", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for chars in batched(map(chr, (*range(0xD800), *range(0xE000, 0x110000))), 20_000):
+        text = "".join(f"{char}'s{char}a{char}1" for char in chars)
+        assert ids_of(encoder, text) == expected.encode_ordinary(text), f"from U+{ord(chars[0]):04X}"
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "=", " ", "0", "漢", "thing"])
 def test_a_long_periodic_piece_realigns_across_the_seams(encoder, unit):
     for text in (unit * 1001, "x" + unit * 3333):
