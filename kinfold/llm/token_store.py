@@ -24,7 +24,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,11 +31,13 @@ from tokenizers import Tokenizer
 
 from kinfold.errors import KinfoldError
 from kinfold.folders import Folder
+from kinfold.functions.counting import total
 from kinfold.llm.batches import bound_batches, cut_bytes, id_arrays, offsets_of, release_memory
 from kinfold.llm.columns import utf8
 from kinfold.llm.rows import bounded_sample
 from kinfold.llm.tokenizing import batch_encoder
 from kinfold.plans.joins import broadcast_if_small
+from kinfold.plans.pages import arrow_location
 from kinfold.plans.snapshots import snapshot
 
 MAGIC = b"KFTOKEN1"
@@ -79,13 +80,15 @@ def write_token_store(
     docs_per_shard: int = 50_000,
     max_training_docs: int = 1000,
     seed: int = 42,
+    text_bytes_per_shard: int = 256 * 2**20,
 ) -> "TokenStore":
     """Encode every text, append `end_id`, and write the ids to a new store in ascending order of `doc_id`.
 
     A null or empty text is stored as `end_id` alone, and broken UTF-8 as replacement characters. Null ids
     come first. Rows that share an id are all stored, in the order of a hash of their texts. No rows make an
     empty store. The dictionary is trained on at most `max_training_docs` short texts, and is empty if they
-    are too few; it affects only the size of the files.
+    are too few; it affects only the size of the files. There are enough shards for their average to stay within
+    both `docs_per_shard` and `text_bytes_per_shard`.
 
     `path` must be on storage that all executors reach through PyArrow: a shared mount, HDFS, S3 or GCS.
     """
@@ -100,15 +103,17 @@ def write_token_store(
     id_type = "<u2" if highest_id < 2**16 else "<u4"
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text"))
-    n_docs = texts.count()
-    short = texts.where(F.length("text") <= SHORT_TEXT_BYTES)
-    sample = sorted(row.text for row in bounded_sample(short, max_training_docs, "doc_id", seed, n_docs).collect())
+    is_short = F.length("text").between(1, SHORT_TEXT_BYTES)
+    n_docs, n_short, n_bytes = texts.agg(F.count("*"), F.count_if(is_short), total(F.length("text"))).first()
+    drawn = bounded_sample(texts.where(is_short), max_training_docs, "doc_id", seed, n_short)
+    sample = sorted(row.text for row in drawn.collect())
     examples = _Codec(id_type, end_id).serialize(batch_encoder(definition)(pa.array(sample, pa.binary())))
     codec = _Codec(id_type, end_id, _train_dictionary(examples))
     with _create(f"{uri}dictionary.zstd") as file:
         file.write(codec.dictionary)
 
-    n_shards = max(math.ceil(n_docs / docs_per_shard), min(n_docs, spark.sparkContext.defaultParallelism), 1)
+    needed = math.ceil(max(n_docs / docs_per_shard, n_bytes / text_bytes_per_shard))
+    n_shards = max(needed, min(n_docs, spark.sparkContext.defaultParallelism), 1)
     order = [F.col("doc_id"), F.xxhash64("text")]
     tokenizer = spark.sparkContext.broadcast(definition)
     entries = snapshot(
@@ -250,19 +255,12 @@ def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path for a location as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _open(uri: str) -> pa.NativeFile:
-    storage, path = _locate(uri)
+    storage, path = arrow_location(uri)
     return storage.open_input_file(path)
 
 
 def _create(uri: str) -> pa.NativeFile:
-    storage, path = _locate(uri)
+    storage, path = arrow_location(uri)
     storage.create_dir(path.rpartition("/")[0])
     return storage.open_output_stream(path, compression=None)
