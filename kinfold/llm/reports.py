@@ -1,12 +1,61 @@
-"""Reports on tables that the caller brings, with digests in place of bulky results, so that runs are easy to compare."""
+"""Reports on tables that the caller brings, with digests in place of bulky results."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.llm.chat import format_reply_trees, parse_turns, texts_under_loss
+from kinfold.llm.columns import or_empty
+from kinfold.llm.fingerprints import likeness, multiset_hash, updated, with_fingerprint
 from kinfold.llm.merkle import write_manifest
+from kinfold.llm.reply_trees import chain_turns
 from kinfold.plans.scratch import scratch_path
 
 
+def revision_report(revisions: DataFrame) -> DataFrame:
+    """How much a new ending changes each text, from rows of (doc_id, text, kept_chars, new_ending, other_text).
+
+    The edited text is the first `kept_chars` code points followed by `new_ending`. Its fingerprint comes from the
+    text's own, by removing and inserting the paragraphs from the cut on. `other_text` is any text to compare with
+    as well. Null texts are empty, and a null `kept_chars` keeps everything. Each row gives one of
+    (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_other).
+    """
+    texts = (or_empty(name).alias(name) for name in ("text", "new_ending", "other_text"))
+    parts = revisions.select("doc_id", "kept_chars", *texts)
+    parts = parts.withColumn("head", F.expr("left(text, least(kept_chars, length(text)))"))
+    cut_paragraph, old_ending = F.substring_index("head", "\n", -1), F.expr("substr(text, length(head) + 1)")
+    edit = updated("fingerprint", F.concat(cut_paragraph, old_ending), F.concat(cut_paragraph, "new_ending"))
+    return with_fingerprint(parts).withColumn("edited", edit).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2(F.concat("head", "new_ending"), 256).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("edited")).alias("edited_fingerprint"),
+        likeness("fingerprint", "edited").alias("near_edited"),
+        likeness("fingerprint", multiset_hash("other_text")).alias("near_other"),
+    )
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format rows of (conv_id, turn, role, text) as `chain_turns` orders them, and report what is parsed back.
+
+    Gives rows of (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars). The first digest is
+    of each turn's role and text, both followed by a line feed, and the second of all text under the loss mask.
+    Turns without a `conv_id` are ignored.
+    """
+    read_back = format_reply_trees(chain_turns(turns)).withColumns(
+        {"turns": parse_turns("text"), "loss": F.array_join(texts_under_loss("text", "loss_spans"), "")}
+    )
+    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def integrity_report(originals: DataFrame, received: DataFrame) -> DataFrame:
     """Check each `received` document against a fresh manifest of the `originals`, as `MerkleManifest.verify` does.
 

@@ -2,8 +2,10 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import mean
 
 import pytest
+import xxhash
 
 from kinfold.llm import quality
 from kinfold.llm.quality import classify_quality, drop_low_quality, fit_log_ratios, gumbel_top_k, log_weight
@@ -61,6 +63,39 @@ def test_exactly_k_are_drawn_in_proportion_to_weight(spark):
     assert not gumbel_top_k(weighed, 0).where("keep").count()
 
 
+def kept_by_brute_force(docs, labels, k=None, seed=42):
+    """The ids that stay, from the hashed n-grams of each text to the Gumbel draw."""
+
+    def buckets(text):
+        tokens = re.findall(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+", text.encode())
+        hashes = [xxhash.xxh3_64_intdigest(b"" if own == last else own) for last, own in zip([None, *tokens], tokens)]
+        pairs = [(first * 0x9E3779B97F4A7C15 + second) % 2**64 for first, second in zip(hashes, hashes[1:])]
+        return [(n, value >> 64 - quality.BUCKET_BITS) for n, values in enumerate([hashes, pairs]) for value in values]
+
+    def noise(doc_id):
+        bits = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        return -math.log(-math.log(((bits >> 12) + 0.5) / 2**52))
+
+    raw = Counter(bucket for _, text in docs for bucket in buckets(text))
+    target = Counter(bucket for n, text in docs if (n, 1) in labels for bucket in buckets(text))
+    scale, prior = target.total() / raw.total(), quality.PRIOR_COUNT
+    ratios = {bucket: math.log((target[bucket] + prior) / (raw[bucket] * scale + prior)) for bucket in raw}
+    weights = {n: quality.NOMINAL_LENGTH * mean(map(ratios.get, buckets(text))) for n, text in docs}
+    midpoint = mean(mean(weights[n] for n, label in labels if label == wanted) for wanted in (0, 1))
+    keys = sorted((weights[n] + noise(n) for n, _ in docs), reverse=True)
+    last = keys[(k or sum(weights[n] >= midpoint for n, _ in docs)) - 1]
+    return sorted(n for n, _ in docs if weights[n] + noise(n) >= last)
+
+
+@pytest.mark.parametrize("k", [None, 101])
+def test_the_kept_set_matches_brute_force_and_a_tie_at_the_cut_stays(spark, k):
+    twice = CORPUS * 2
+    kept = classify_quality(documents(twice), label_table(LABELS), k).where("keep")
+    assert [n for n, _, _ in rows(kept)] == kept_by_brute_force(twice, LABELS, k)
+    if k:
+        assert kept.count() == k + 1 and kept_by_brute_force(twice, LABELS, k, 1) != kept_by_brute_force(twice, LABELS, k)
+
+
 def test_without_labels_every_text_with_tokens_is_kept(spark):
     verdicts = classify_quality(documents({1: "a", 2: " ", 3: "b c"}), label_table([]))
     assert rows(verdicts) == [(1, 0.0, True), (2, None, False), (3, 0.0, True)]
