@@ -36,12 +36,18 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% or more of the 5-word shingles of a benchmark item."""
+    """Drop the documents that hold 80% or more of the 5-word shingles of a benchmark item, or all of a shorter one.
+
+    Null and wordless texts stay. A row with a null id is judged like any other, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"), shingle_words=5, min_containment=0.8)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows of (doc_id, token_ids, n_tokens, decoded_sha256), the digest being that of the decoded ids."""
+    """Rows of (doc_id, token_ids, n_tokens, decoded_sha256), the digest being that of the decoded ids.
+
+    Every row gets one, whether it is repeated or has a null id. A null or empty text has no ids.
+    """
     ranks = bpe.read_ranks(vocabulary_file(RANKS_FILE))
     return bpe.round_trip(docs, ranks).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
