@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from kinfold.llm.batches import bound_batches, cut_bytes, release_memory
 from kinfold.llm.columns import utf8
 from kinfold.llm.length_patterns import Pattern, plan_sequences
-from kinfold.llm.tokenizing import batch_encoder
+from kinfold.llm.tokenizing import worker_encoder
 from kinfold.plans.joins import broadcast_if_small
 from kinfold.plans.snapshots import snapshot
 
@@ -81,10 +81,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pieces(docs: DataFrame, definition: str, end_id: int, max_length: int, id_type: np.dtype) -> DataFrame:
     """Rows of `PIECE_SCHEMA`, with the `task` that made each and its `rank` among that task's pieces of its length."""
     bound_batches(docs.sparkSession)
-    tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = worker_encoder(docs.sparkSession, definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = batch_encoder(tokenizer.value), np.zeros(max_length + 1, np.int64)
+        encode, seen = encoder(), np.zeros(max_length + 1, np.int64)
         for batch in batches:
             pieces = _cut(batch["doc_id"], encode(batch["text"]), end_id, max_length, id_type)
             lengths = pieces["length"].to_numpy()
@@ -92,7 +92,6 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, max_length: int, id_t
             np.add.at(seen, lengths, 1)
             task = pa.repeat(TaskContext.get().partitionId(), len(pieces))
             yield pieces.append_column("task", task).append_column("rank", pa.array(ranks))
-        del encode
         release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text"))

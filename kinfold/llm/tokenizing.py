@@ -2,10 +2,13 @@
 
 import json
 import os
+from collections.abc import Callable
 from itertools import batched
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from kinfold.llm.batches import id_lists, offsets_of
@@ -34,6 +37,21 @@ def batch_encoder(definition: str) -> EncodeTexts:
     return encode_whole
 
 
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], EncodeTexts]:
+    """A function that gives a task the `batch_encoder` of its Python worker, with the words that it has met so far.
+
+    The encoder hangs on a broadcast value, which a worker keeps until it runs a task that does not use it.
+    """
+    shared = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encode=None))
+
+    def encoder() -> EncodeTexts:
+        if shared.value.encode is None:
+            shared.value.encode = batch_encoder(shared.value.definition)
+        return shared.value.encode
+
+    return encoder
+
+
 def _splits_by_word_pattern(parts: dict) -> bool:
     """Whether this is plain byte-level BPE, whose tokens spell out the bytes of one match of the pattern each."""
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
