@@ -52,11 +52,11 @@ def pack_documents(
     in_earlier_tasks = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     tallies = snapshot(pieces.groupBy("task", "length").count().withColumn("earlier", in_earlier_tasks))
     histogram = dict(tallies.df.groupBy("length").sum("count").collect())
-    places = docs.sparkSession.sparkContext.broadcast(_Places(plan_sequences(histogram, max_length)))
+    stretches = docs.sparkSession.sparkContext.broadcast(_stretches(plan_sequences(histogram, max_length)))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place_of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        found = places.value.find(lengths.to_numpy(), ranks.to_numpy())
+        found = _find_places(stretches.value, lengths.to_numpy(), ranks.to_numpy())
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
     ranked = pieces.join(broadcast_if_small(tallies.df.hint("shuffle_hash"), tallies.rows), ["task", "length"])
@@ -123,27 +123,29 @@ def _earlier_equals(values: np.ndarray) -> np.ndarray:
     return counts
 
 
-class _Places:
-    """A plan's places, numbered by length. It keeps one *stretch* of numbers for each length in each pattern."""
-
-    def __init__(self, patterns: Sequence[Pattern]):
-        def stretches() -> Iterator[tuple[int, ...]]:
-            sequence = 0
-            for pattern in patterns:
-                offset = 0
-                for length, copies in pattern.contents:
-                    yield length, copies, sequence, offset, copies * pattern.repeats
-                    offset += copies * length
-                sequence += pattern.repeats
-
-        table = np.fromiter(stretches(), (np.int64, 5))
-        by_length = np.ascontiguousarray(table[np.argsort(table[:, 0], kind="stable")].T)
-        self._lengths, self._copies, self._first_sequences, self._first_offsets, sizes = by_length
-        self._first_numbers = np.cumsum(sizes) - sizes
-
-    def find(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence and the offset of each piece, from its length and its rank among the pieces of that length."""
-        numbers = self._first_numbers[np.searchsorted(self._lengths, lengths)] + ranks
-        stretch = np.searchsorted(self._first_numbers, numbers, side="right") - 1
-        repeat, copy = np.divmod(numbers - self._first_numbers[stretch], self._copies[stretch])
-        return self._first_sequences[stretch] + repeat, self._first_offsets[stretch] + copy * lengths
+def _stretches(patterns: Sequence[Pattern]) -> np.ndarray:
+    """Number a plan's places by length, and give a column for the stretch that each length has in each pattern.
+
+    Its rows are the length, the copies in a sequence, and the first place's sequence, offset and number.
+    """
+
+    def listed() -> Iterator[tuple[int, ...]]:
+        sequence = 0
+        for pattern in patterns:
+            offset = 0
+            for length, copies in pattern.contents:
+                yield length, copies, sequence, offset, copies * pattern.repeats
+                offset += copies * length
+            sequence += pattern.repeats
+
+    table = np.fromiter(listed(), (np.int64, 5))
+    *starts, sizes = table[np.argsort(table[:, 0], kind="stable")].T
+    return np.array([*starts, np.cumsum(sizes) - sizes])
+
+
+def _find_places(stretches: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece, from its length and its rank among the pieces of that length."""
+    numbers = stretches[-1, np.searchsorted(stretches[0], lengths)] + ranks
+    _, copies, sequences, offsets, firsts = stretches[:, np.searchsorted(stretches[-1], numbers, side="right") - 1]
+    repeat, copy = np.divmod(numbers - firsts, copies)
+    return sequences + repeat, offsets + copy * lengths
