@@ -98,8 +98,9 @@ class ClusteringJob:
         clustered = JOB_METHODS[self.method](graph, seed=self.seed, **self.options)
         # Until local search has moved them, the pivots are there to be counted without a shuffle.
         has_pivots = "round_no" in clustered.columns
-        clusters = clustered.where("id = cluster_id") if has_pivots else clustered.select("cluster_id").distinct()
-        log.info("%d clusters in total", clusters.count())
+        if log.isEnabledFor(logging.INFO):
+            clusters = clustered.where("id = cluster_id") if has_pivots else clustered.select("cluster_id").distinct()
+            log.info("%d clusters in total", clusters.count())
         if self.numbered:
             rounds = [F.col("round_no")] if has_pivots else []
             clustered = snapshot(number_clusters(clustered, [*rounds, seeded_priority("cluster_id", self.seed)])).df

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.plans.one_task import for_one_task, in_session
 from kinfold.plans.scratch import ScratchFolder, shared_root
 
 # Up to this many rows, the fixed cost of writing and listing Parquet files outweighs their benefits.
@@ -57,8 +58,9 @@ def snapshot(df: DataFrame, input_rows: int | None = None, **measures: Column) -
     """
     if input_rows is not None and input_rows <= SMALL_TABLE_ROWS and estimated_bytes(df) < _MAX_ESTIMATE:
         shared_root(df.sparkSession)
-        observed, observation = _observe(df.coalesce(_tasks_for(input_rows)), measures)
-        saved = observed.checkpoint()
+        n_tasks = _tasks_for(input_rows)
+        observed, observation = _observe((df if n_tasks > 1 else for_one_task(df)).coalesce(n_tasks), measures)
+        saved = in_session(observed.checkpoint(), df.sparkSession)
         values = observation.get
         return Snapshot(saved.coalesce(_tasks_for(values["rows"])), values["rows"], values)
     folder = snapshot_folder(df.sparkSession)

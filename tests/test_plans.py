@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kinfold import KinfoldError, cluster_and_refine, merge_fragments, split_disconnected_clusters
@@ -13,7 +14,7 @@ from kinfold.operators import edges, labels, refinement, scoring
 from kinfold.plans import joins, salting, scratch, snapshots
 from tests import model
 from tests.expectations import labels_by
-from tests.helpers import assignment_table, community_edges, edge_table, labels_of, rows, table
+from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, table
 
 
 def final_plan(df) -> str:
@@ -188,3 +189,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(KinfoldError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_plan_of_one_task_is_one_job_and_keeps_its_session_and_time_zone(spark):
+    days = spark.range(48, numPartitions=1).selectExpr("day(timestamp_seconds(3600 * id)) AS day")
+    with measured(spark) as work:
+        saved = snapshots.snapshot(days.join(days.groupBy("day").count(), "day").distinct(), 48)
+    assert work["jobs"] == 1 and saved.df.sparkSession is spark is SparkSession.active()
+    assert rows(saved.df) == [(1, 12), (2, 24), (3, 12)]
