@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinfold.errors import RoundLimitError
 from kinfold.functions.priority import DEFAULT_SEED
-from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, Neighborhoods
+from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, Neighborhoods, with_hub_ends
 from kinfold.operators.edges import as_loops, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder, pivot_claims, resolve_claims
@@ -116,16 +116,17 @@ def round_summary(clustered: DataFrame) -> DataFrame:
     return rounds.selectExpr("round_no", remaining, "pivots", "assigned").where("round_no IS NOT NULL")
 
 
-def live_graph(graph: Graph, order: VertexOrder) -> DataFrame:
+def live_graph(graph: Graph, order: VertexOrder, keep: Sequence[str] = ()) -> DataFrame:
     """The live graph before the first round. `turned` marks the edges that point against `graph`'s own."""
-    return stack([order.orient(graph.edges, graph.by).drop("tied"), as_loops(graph.vertices, graph.by)])
+    return stack([order.orient(graph.edges, [*graph.by, *keep]).drop("tied"), as_loops(graph.vertices, graph.by)])
 
 
-def live_claims(live: DataFrame, max_vertices: int, by: Sequence[str] = ()) -> DataFrame:
-    """The claims of the pivots of a live graph, as rows of (pivot_id, id)."""
+def live_claims(live: DataFrame, max_vertices: int, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The claims of the pivots of a live graph, as rows of (pivot_id, id) with the columns in `keep`."""
     standing = live.groupBy(*by, "dst").agg(F.expr("bool_and(src = dst) AS is_pivot"))
     pivots = broadcast_if_small(standing.where("is_pivot"), max_vertices)
-    return join_skewed(live, pivots, {"src": "dst"}, "left_semi", by).selectExpr(*by, "src AS pivot_id", "dst AS id")
+    leaving = join_skewed(live, pivots, {"src": "dst"}, "left_semi", by)
+    return leaving.selectExpr(*by, "src AS pivot_id", "dst AS id", *keep)
 
 
 def plain_round(live: DataFrame, max_vertices: int, order: VertexOrder) -> DataFrame:
@@ -154,8 +155,8 @@ class _PivotLoop:
         self._by, self._order, self._cohesion = graph.by, order, cohesion
         self._unbranched = None if cohesion is None else cohesion.runs
         with temporary_snapshots() as keep:
-            start = graph if cohesion is None else graph.uphill()
-            self._live = keep(snapshot(live_graph(start, order), start.size, vertices=F.expr(COUNT_VERTICES)))
+            start, marks = (graph, []) if cohesion is None else (with_hub_ends(graph), ["hub_ends"])
+            self._live = keep(snapshot(live_graph(start, order, marks), start.size, vertices=F.expr(COUNT_VERTICES)))
         self.remaining: int = self._live.measures["vertices"]
         self.rounds: list[DataFrame] = []
 
@@ -183,12 +184,14 @@ class _PivotLoop:
         return clustered if self._unbranched is None else self._unbranched.repeat(clustered)
 
     def _accepted_claims(self) -> DataFrame:
-        claims = live_claims(self._live.df, self.remaining, self._by)
         if self._cohesion is None:
-            return claims
+            return live_claims(self._live.df, self.remaining, self._by)
+        # An uphill edge with one hub points at it, so a turned one leaves it.
+        by_hub = "hub_ends + int(turned) >= 2 AS by_hub"
+        claims = live_claims(self._live.df, self.remaining, self._by, [by_hub])
         ends = "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
         uphill = self._live.df.where("src <> dst").selectExpr(*self._by, *ends)
-        neighborhoods = Neighborhoods.of(claims, uphill, self._live.rows, self._by)
+        neighborhoods = Neighborhoods.of(claims, uphill, self._live.rows, self._by, "by_hub")
         accepted = neighborhoods.surviving_claims(self._cohesion, len(self.rounds) + 1)
         if self._unbranched is not None:
             self._branch()

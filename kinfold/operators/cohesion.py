@@ -85,6 +85,12 @@ def cohesion_core(edges: DataFrame | Graph, claims: DataFrame, threshold_pct: in
     return _neighborhoods(edges, claims).surviving_claims(CohesionRule(threshold_pct, until_stable=True))
 
 
+def with_hub_ends(graph: Graph) -> Graph:
+    """The `Graph.uphill`, with each edge's number of `hub_ends`: those with more neighbours than fit into a row."""
+    ends = (f"int({end}_degree > {MAX_CANDIDATES_IN_ROW})" for end in ("src", "dst"))
+    return graph.uphill(f"tinyint({' + '.join(ends)}) AS hub_ends")
+
+
 def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhoods":
     graph = Graph.of(edges).uphill()
     return Neighborhoods.of(claims, graph.edges, graph.size, graph.by)
@@ -94,22 +100,30 @@ def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhood
 class Neighborhoods:
     """The claims of many pivots, and their bonds as rows of (pivot_id, src, dst).
 
-    There are at most `max_claims` claims in all.
+    There are at most `max_claims` claims in all. Unless `may_be_wide`, every pivot's candidates fit into a row.
     """
 
     claims: DataFrame
     bonds: DataFrame
     max_claims: int
     by: tuple[str, ...]
+    may_be_wide: bool
 
     @classmethod
-    def of(cls, claims: DataFrame, uphill: DataFrame, graph_size: int, by: tuple[str, ...] = ()) -> "Neighborhoods":
-        """Find the bonds by following the edges of a `Graph.uphill` from each candidate."""
-        saved = snapshot(claims, graph_size)
-        candidates = broadcast_if_small(saved.df.where("pivot_id <> id"), saved.rows)
+    def of(
+        cls, claims: DataFrame, uphill: DataFrame, graph_size: int, by: tuple[str, ...] = (), by_hub: str = "true"
+    ) -> "Neighborhoods":
+        """Find the bonds by following the edges of a `Graph.uphill` from each candidate.
+
+        `by_hub` is a condition that all claims meet whose pivot has over `MAX_CANDIDATES_IN_ROW` neighbours. While
+        few do, the candidates of each pivot need not be counted.
+        """
+        saved = snapshot(claims, graph_size, by_hubs=F.expr(f"count_if({by_hub})"))
+        claims = saved.df.select(*by, "pivot_id", "id")
+        candidates = broadcast_if_small(claims.where("pivot_id <> id"), saved.rows)
         leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
         bonds = join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
-        return cls(saved.df, bonds, saved.rows, by)
+        return cls(claims, bonds, saved.rows, by, saved.measures["by_hubs"] > MAX_CANDIDATES_IN_ROW)
 
     def support(self) -> DataFrame:
         """Rows of (pivot_id, id, links, candidates), one per claim."""
@@ -125,7 +139,7 @@ class Neighborhoods:
         """
         if rule.until_stable is False:
             return self._one_pass(rule, round_no, "first_pct")
-        if self.max_claims <= MAX_CANDIDATES_IN_ROW:
+        if not self.may_be_wide:
             return self._peel_in_rows(rule, round_no)
         wide = snapshot(self._widths().where(f"candidates > {MAX_CANDIDATES_IN_ROW}"), self.max_claims)
         if not wide.rows:
@@ -179,4 +193,6 @@ class Neighborhoods:
             kept = snapshot(judged._one_pass(rule, round_no, threshold), candidates=F.expr("count_if(pivot_id <> id)"))
             if kept.rows == judged.max_claims or not kept.measures["candidates"]:
                 return kept.df
-            bonds, threshold = bonds.replaced_by(induced_subgraph(bonds.df, kept.df, self._pivot)), "later_pct"
+            outdated, bonds = bonds, snapshot(induced_subgraph(bonds.df, kept.df, self._pivot), bonds.rows + kept.rows)
+            outdated.discard()
+            threshold = "later_pct"

@@ -67,17 +67,18 @@ class Graph:
         """Rows of (id, degree) for the vertices that have a neighbour."""
         return edge_ends(self.edges, self.by).groupBy(*self.by, "id").agg(F.expr("count(*) AS degree"))
 
-    def uphill(self) -> "Graph":
+    def uphill(self, *marks: str) -> "Graph":
         """The same graph with each edge pointing at its end of higher degree, or of higher id on a tie.
 
         Of m edges, at most sqrt(2m) then leave any one vertex. Searching for triangles along this
-        direction therefore never fans out from a hub.
+        direction therefore never fans out from a hub. `marks` are further columns for the edges, as SQL over
+        `src_degree` and `dst_degree`, the degrees of their ends in no set order.
         """
         graph = self.saved()
         degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
         ends = attach_to_ends(graph.edges, degrees, "left", self.by, degree="degree")
         rises = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
-        edges = ends.selectExpr(*self.by, f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst")
+        edges = ends.selectExpr(*self.by, f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst", *marks)
         return replace(graph, edges=edges)
 
     def repeated(self, runs: Runs) -> "Graph":

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold.operators import cohesion
+from kinfold.operators.clustering import core_cluster
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import local_minima, pivot_claims, resolve_claims, vertex_priorities
 from kinfold.plans.runs import Runs
 from tests import model
-from tests.helpers import community_edges, edge_table, rows, table, vertex_table
+from tests.helpers import community_edges, edge_table, labels_of, lowest_id_first, rows, table, vertex_table
 
 CASCADE = "1-2 1-3 1-4 1-5 1-6 1-7 2-4 2-5 2-6 3-5 3-6 3-7"
 
@@ -92,3 +93,17 @@ def test_bad_settings_are_refused(spark):
         cohesion.CohesionRule(101)
     with pytest.raises(ValueError, match="ties"):
         local_minima(edge_table("1-2"), vertex_priorities(vertex_table([1])), ties="coin")
+
+
+@pytest.mark.parametrize("in_row_limit", [3, 9])
+def test_a_loop_never_gathers_a_hub_into_one_row(spark, monkeypatch, in_row_limit):
+    def bounded(neighborhoods, *arguments, peel=cohesion.Neighborhoods._peel_in_rows):
+        assert neighborhoods._widths().where(F.col("candidates") > in_row_limit).isEmpty()
+        return peel(neighborhoods, *arguments)
+
+    monkeypatch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", in_row_limit)
+    monkeypatch.setattr(cohesion.Neighborhoods, "_peel_in_rows", bounded)
+    # The first pivot has ten neighbours, one of which is a greater hub.
+    listed = [*((1, leaf) for leaf in range(2, 12)), *((2, leaf) for leaf in range(3, 20))]
+    clustered = core_cluster(edge_table(listed), priorities=lowest_id_first())
+    assert labels_of(clustered) == model.pivot_labels(model.graph_of(listed), order=lambda v: v, passes=100)
