@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.priority import DEFAULT_SEED
 from kinfold.operators.pivots import VertexOrder
+from kinfold.plans.buckets import BucketedTable
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.lookups import key_filter
 from kinfold.plans.positions import latest
@@ -21,14 +22,21 @@ _FATE = ["id", "cluster_id", "round_no"]
 
 
 def pivot_cluster_revisions(
-    contacts: DataFrame, previous: DataFrame, touched: DataFrame, seed: int = DEFAULT_SEED, stored_rows: int = 0
+    contacts: DataFrame | BucketedTable,
+    previous: DataFrame | BucketedTable,
+    touched: DataFrame,
+    seed: int = DEFAULT_SEED,
+    stored_rows: int = 0,
 ) -> DataFrame:
     """The rows of (id, cluster_id, round_no) that turn `previous` into the `pivot_cluster` of a changed graph.
 
     `contacts` is that graph's `adjacency`, and `previous` the `pivot_cluster` of an earlier one under the
     same seed. `touched` lists, once each, the new vertices and the ends of all edges that were added or
-    removed since. While those are few, neither table is shuffled. If both are stored `sorted_by_key` on
-    `id`, and `stored_rows` gives the size of `contacts`, only the pages around the change are even read.
+    removed since.
+
+    A table that is bucketed by `id` is never shuffled, and a small wave of changes reads only its own zones.
+    Any other is not shuffled while a wave can be broadcast. If it is stored `sorted_by_key` on `id`, and
+    `stored_rows` gives the size of `contacts`, only the pages around a small wave are read.
     """
     order = VertexOrder(seed)
     # One row for each vertex that has been revised or is in doubt.
@@ -41,8 +49,7 @@ def pivot_cluster_revisions(
         if not state.measures["doubts"]:
             return revisions
         doubtful = state.df.where("in_doubt").select("id")
-        nearby = contacts.where(key_filter("id", doubtful, stored_rows))
-        nearby = join_skewed(nearby, broadcast_if_small(doubtful, state.measures["doubts"]), "id", "left_semi")
+        nearby = _look_up(contacts, doubtful, state.measures["doubts"], stored_rows)
         with_selves = nearby.select("id", "nbr").union(doubtful.selectExpr("id", "id AS nbr"))
         around = snapshot(order.orient(with_selves.selectExpr("id", "id AS src", "nbr AS dst"), keep=["id"]))
 
@@ -59,14 +66,19 @@ def overlay(assignment: DataFrame, revisions: DataFrame) -> DataFrame:
     return assignment.join(revisions, "id", "left_anti").unionByName(revisions)
 
 
+def _look_up(table: DataFrame | BucketedTable, ids: DataFrame, max_ids: int, stored_rows: int) -> DataFrame:
+    if isinstance(table, BucketedTable):
+        return table.join(ids, max_ids, "left_semi")
+    nearby = table.where(key_filter("id", ids, stored_rows))
+    return join_skewed(nearby, broadcast_if_small(ids, max_ids), "id", "left_semi")
+
+
 def _reconsider(
-    around: Snapshot, previous: DataFrame, revisions: DataFrame, order: VertexOrder, stored_rows: int
+    around: Snapshot, previous: DataFrame | BucketedTable, revisions: DataFrame, order: VertexOrder, stored_rows: int
 ) -> DataFrame:
     """The doubtful vertices whose present fate does not follow from those of their earlier neighbours."""
     asked = around.df.where("dst = id").select("id", "src")
-    earlier = asked.selectExpr("src AS id")
-    stored = previous.select(*_FATE).where(key_filter("id", earlier, stored_rows))
-    stored = join_skewed(stored, broadcast_if_small(earlier, around.rows), "id", "left_semi")
+    stored = _look_up(previous, asked.selectExpr("src AS id"), around.rows, stored_rows).select(*_FATE)
     versions = stack([stored.selectExpr("*", "0 AS version"), revisions.selectExpr("*", "1 AS version")])
 
     answers = join_skewed(asked, latest(versions, ["id"], ["version"]), {"src": "id"}, "left")

@@ -70,6 +70,9 @@ class BucketedTable:
 
         If `max_probes`, a counted bound on their number, is low, a job first finds the zones that they fall into.
         """
+        # Equal numbers of different types hash differently.
+        types = dict(self._rows.dtypes)
+        probes = probes.withColumns({name: F.col(name).try_cast(types[name]) for name in self._key})
         every_part = F.expr("explode(sequence(0L, _parts - 1))")
         rows, probes = self._rows, self._with_parts(probes).withColumn("_part", every_part).drop("_parts")
         if how == "left_semi":

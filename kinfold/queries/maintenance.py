@@ -9,6 +9,7 @@ from kinfold.operators.edges import adjacency, vertices
 from kinfold.operators.graph import Graph
 from kinfold.operators.incremental import overlay, pivot_cluster_revisions
 from kinfold.operators.labels import label_by_smallest_member
+from kinfold.plans.buckets import BucketedTable
 from kinfold.plans.scratch import scratch_path
 from kinfold.plans.snapshots import snapshot
 from kinfold.queries.sql_parts import (
@@ -58,10 +59,11 @@ def incremental_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_pivot_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot clustering of the social graph, carried through the change log by revising only what it affects."""
     before = Graph.of(load(spark, data_dir, "social_edges")).saved()
-    clustered = snapshot(pivot_cluster(before), before.n_vertices).df
+    clustered = snapshot(pivot_cluster(before), before.n_vertices)
     decided = snapshot(deciding_changes(load(spark, data_dir, "edge_changes"))).df
-    contacts = adjacency(snapshot(changed_graph(before, decided).edges).df)
-    return overlay(clustered, pivot_cluster_revisions(contacts, clustered, vertices(decided)))
+    contacts = BucketedTable(snapshot(adjacency(changed_graph(before, decided).edges)), ["id"])
+    revisions = pivot_cluster_revisions(contacts, BucketedTable(clustered, ["id"]), vertices(decided))
+    return overlay(clustered.df, revisions)
 
 
 def _copy_of_stored_clusters(spark: SparkSession, data_dir: str) -> ClusterStore:

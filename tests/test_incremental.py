@@ -6,6 +6,7 @@ import pytest
 from kinfold.operators.clustering import CLUSTERED_SCHEMA, pivot_cluster
 from kinfold.operators.edges import adjacency
 from kinfold.operators.incremental import overlay, pivot_cluster_revisions
+from kinfold.plans.buckets import BucketedTable
 from kinfold.plans.lookups import sorted_by_key
 from kinfold.plans.snapshots import snapshot
 from tests import model
@@ -49,5 +50,18 @@ def test_a_small_change_reads_far_fewer_rows_than_clustering_anew(spark):
     assert 0 < revising["read"] < anew["read"] / 10
 
 
+def test_thousands_of_changes_shuffle_nothing_of_bucketed_tables(spark, configure):
+    triangles = spark.range(300_000).selectExpr("id AS src", "id - id % 3 + (id + 1) % 3 AS dst")
+    after, touched = triangles.where("src % 300 <> 0"), spark.range(300_000).where("id % 300 < 2")
+    previous = BucketedTable(snapshot(pivot_cluster(triangles)), ["id"])
+    contacts = BucketedTable(snapshot(adjacency(after)), ["id"])
+    expected = pivot_cluster(after)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured(spark) as revising:
+        revisions = pivot_cluster_revisions(contacts, previous, touched)
+    assert overlay(previous.join(spark.range(300_000)), revisions).exceptAll(expected).isEmpty()
+    assert 0 < revising["shuffled"] < 100_000
+
+
 def test_no_change_needs_no_revision(spark):
     assert revise(model.graph_of([(1, 2)]), []) == set()

@@ -13,7 +13,7 @@ def test_a_bucketed_table_is_never_shuffled_and_few_keys_read_little_of_it(spark
     table = BucketedTable(snapshot(spark.range(400_000).selectExpr("id div 4 AS id", "id AS value")), ["id"])
     assert not [listed for listed in spark.catalog.listTables() if listed.name.startswith("kinfold")]
     with measured(spark) as few:
-        found = rows(table.join(vertex_table([7, 7, 99_999, -1]), 4, "left_semi"))
+        found = rows(table.join(vertex_table([7, 7, 99_999, -1]).selectExpr("int(id)"), 4, "left_semi"))
     assert found == [(value // 4, value) for value in (*range(28, 32), *range(399_996, 400_000))]
     assert few["read"] < 12_000
     with measured(spark) as many:
@@ -24,7 +24,8 @@ def test_a_bucketed_table_is_never_shuffled_and_few_keys_read_little_of_it(spark
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_buckets(spark, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1000)
-    table = BucketedTable(snapshot(spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS value")), ["id"])
+    skewed = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS value")
+    table = BucketedTable(snapshot(skewed), ["id"])
     found = table.join(vertex_table([0, 1]), 2).selectExpr("value", "spark_partition_id() AS task")
     assert rows(found.select("value")) == sorted([(1,), *((value,) for value in range(0, 30_000, 3))])
     assert max(count for _, count in found.groupBy("task").count().collect()) < 3500
