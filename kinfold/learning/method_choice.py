@@ -13,6 +13,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.methods import METHODS, cluster_by_each_method, graph_profile
 from kinfold.operators.refinement import refine
 from kinfold.operators.scoring import totals_per_run
+from kinfold.plans.joins import stack
 from kinfold.plans.literals import literal_table
 from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot
@@ -32,9 +33,9 @@ FEATURES = {
     "hub_reach": "max_degree / greatest(n_vertices - 1, 1)",
 }
 
-# A rule about size and density must rest on this many scored runs. With too few graphs for any such rule to
-# tell the methods apart, the model only learns which method does best overall.
-MIN_RUNS_PER_RULE = 12
+# The depths of tree to choose from. At 0, the model ignores the graph and learns which method does best overall.
+DEPTHS = (0, 3, 6)
+FOLDS = 3
 
 REPORT_SCHEMA = (
     "graph_id bigint, n_vertices bigint, n_edges bigint, held_out boolean, "
@@ -55,22 +56,19 @@ def train_method_model(profiles: DataFrame, scores: DataFrame, model_path: str)
     """Fit a tree to each method's regret, its disagreements per edge above the graph's best, and save it.
 
     Unlike a classifier of the winner, this pays no attention to the many graphs on which methods tie. Graphs
-    are weighted by their edges, so what the choice keeps low is the total of disagreements.
+    are weighted by their edges, so what the choice keeps low is the total of disagreements. The tree gets the
+    one of the `DEPTHS` under which that total is lowest, with each graph judged by a model that did not see it.
     """
     excess = F.col("disagreements") - F.min("disagreements").over(Window.partitionBy("graph_id"))
     examples = _candidates(profiles).join(scores, ["graph_id", "method"])
     weight = F.greatest("n_edges", F.lit(1))
-    examples = snapshot(examples.withColumns({"label": excess / weight, "weight": weight}))
+    fold = F.pmod(F.hash("graph_id"), F.lit(FOLDS))
+    sizes = {f"fold_{number}": F.expr(f"count_if(fold = {number})") for number in range(FOLDS)}
+    examples = snapshot(examples.withColumns({"label": excess / weight, "weight": weight, "fold": fold}), **sizes)
     if not examples.rows:
         raise NoTrainingDataError("no scored graph is left to learn from")
-    has_enough = examples.rows >= 2 * MIN_RUNS_PER_RULE * len(_METHOD_NAMES)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES) if has_enough else ["effort"], outputCol="features"),
-        DecisionTreeRegressor(
-            maxDepth=6, minInstancesPerNode=MIN_RUNS_PER_RULE if has_enough else 1, weightCol="weight", seed=0
-        ),
-    ]
-    Pipeline(stages=stages).fit(examples.df).save(str(model_path))
+    folds = [number for number, name in enumerate(sizes) if 0 < examples.measures[name] < examples.rows]
+    _fit_tree(examples.df, _validated_depth(examples.df, folds)).save(str(model_path))
     examples.discard()
     return PipelineModel.load(str(model_path))
 
@@ -122,3 +120,26 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     rows = profiles.drop("method").where("n_vertices > 0")
     rows = rows.select("*", F.posexplode(F.lit(_METHOD_NAMES)).alias("effort", "method"))
     return rows.withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
+
+
+def _fit_tree(examples: DataFrame, depth: int) -> PipelineModel:
+    inputs = VectorAssembler(inputCols=list(FEATURES) if depth else ["effort"], outputCol="features")
+    tree = DecisionTreeRegressor(maxDepth=depth or len(_METHOD_NAMES) - 1, weightCol="weight", seed=0)
+    return Pipeline(stages=[inputs, tree]).fit(examples)
+
+
+def _validated_depth(examples: DataFrame, folds: list[int]) -> int:
+    """The depth whose choices on each fold, learned from the others, have fewest disagreements, then least effort."""
+    if not folds:
+        return min(DEPTHS)
+
+    def unseen(depth: int, fold: int) -> DataFrame:
+        model = _fit_tree(examples.where(f"fold <> {fold}"), depth)
+        return model.transform(examples.where(f"fold = {fold}")).drop("features").withColumn("depth", F.lit(depth))
+
+    predicted = stack(unseen(depth, fold) for depth in DEPTHS for fold in folds)
+    chosen = predicted.groupBy("depth", "graph_id").agg(F.expr("min(struct(prediction, effort, disagreements)) AS run"))
+    outcomes = chosen.groupBy("depth").agg(F.sum("run.disagreements"), F.sum("run.effort")).collect()
+    for depth, cost, _ in sorted(outcomes):
+        log.info("method model of depth %d: %d disagreements in validation", depth, cost)
+    return min((cost, effort, depth) for depth, cost, effort in outcomes)[-1]

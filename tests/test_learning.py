@@ -51,10 +51,11 @@ def test_training_needs_a_verdict(spark, tmp_path):
         pairs.learned_pair_scores(edge_table(LISTED), labels, tmp_path / "model")
 
 
-def test_the_method_model_carries_a_planted_rule_over_to_new_graphs(spark, tmp_path):
+@pytest.mark.parametrize("n_graphs", [12, 60])
+def test_the_method_model_carries_a_planted_rule_over_to_new_graphs(spark, tmp_path, n_graphs):
     # Made-up scores: all methods tie on dense graphs, and only "core" does well on sparse ones.
     schema = "graph_id bigint, n_vertices bigint, n_edges bigint, max_degree bigint"
-    profiles = [(g, 20 + g, (20 + g) * (9 if g % 2 else 1), 19) for g in range(60)]
+    profiles = [(g, 20 + g, (20 + g) * (9 if g % 2 else 1), 19) for g in range(n_graphs)]
     scores = [
         (g, method, 0 if g % 2 or method == "core" else n_edges)
         for g, _, n_edges, _ in profiles
