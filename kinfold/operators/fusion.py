@@ -50,8 +50,8 @@ def fuse_clusterings(edges: DataFrame | Graph, solutions: DataFrame) -> DataFram
 def _offers(graph: Graph, solutions: DataFrame, runs: Runs) -> Snapshot:
     """Rows of (solution, id, cluster_id, balance). A cluster's smallest member names it and holds its balance."""
     listed = solutions.dropna(subset=["solution", "id", "cluster_id"]).groupBy("solution", "id")
-    labels = listed.agg(F.expr("min(cluster_id) AS cluster_id"), F.expr("min(cluster_id) = max(cluster_id) AS is_clear"))
-    members = snapshot(labels.where("is_clear").drop("is_clear").join(graph.vertices, "id", "left_semi"))
+    labels = listed.agg(F.expr("if(min(cluster_id) = max(cluster_id), min(cluster_id), NULL) AS cluster_id"))
+    members = snapshot(labels.where("cluster_id IS NOT NULL").join(graph.vertices, "id", "left_semi"))
     smallest = members.df.groupBy("solution", "cluster_id").agg(F.expr("min(id) AS smallest"))
     clusters = cluster_scores(graph.repeated(runs), members.df).join(smallest, ["solution", "cluster_id"])
     scored = join_skewed(members.df, clusters, "cluster_id", by=["solution"])

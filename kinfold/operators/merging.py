@@ -52,8 +52,8 @@ class MergeWalk:
         return {(min(pair), max(pair)) for pair in picks if pair[1] is not None and pick(pair[1]) == pair[0]}
 
     def _pick(self, cluster: int) -> int | None:
-        held = self._links.get(cluster, {})
-        best = min([_NO_OFFER, *((self._sizes[cluster] * self._sizes[other] - 2 * held[other], other) for other in held)])
+        sizes, held = self._sizes, self._links.get(cluster, {})
+        best = min([_NO_OFFER, *((sizes[cluster] * sizes[other] - 2 * links, other) for other, links in held.items())])
         if cluster not in self._loaded:
             outside = self._outside_offers.get(cluster)
             # An offer whose partner has been loaded since is out of date, but none of the remaining ones beats it.

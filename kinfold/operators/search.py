@@ -28,10 +28,12 @@ MODES = ("synchronous", "monotone")
 
 # On a small graph, this many synchronous steps make one plan.
 STEPS_PER_SAVE = 5
-# Link counts are kept once at most this share of the vertices are elsewhere than two steps before, if enough
-# steps are left to repay saving them. They are given up when the second share have strayed from them.
+# Link counts are kept once at most this share of the vertices move, if enough steps are left to repay saving them.
+# They are given up when the second share have strayed from them.
 CALM_SHARE, STRAYED_SHARE = 0.01, 0.05
 MIN_STEPS_LEFT = 6
+# From this size on, keeping them twice pays too, so a vertex that is back where it was two steps before is calm.
+MIN_CONTACTS_TO_COUNT_TWICE = 4_000_000
 # How many steps back the search looks for a clustering that it has been in before.
 LONGEST_CYCLE = 4
 
@@ -110,7 +112,8 @@ def local_search(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    search, recent, stored, best = _Search(graph, assignment, max_steps, mode, runs), deque(maxlen=LONGEST_CYCLE), {}, []
+    search = _Search(graph, assignment, max_steps, mode, runs)
+    recent, best, stored = deque(maxlen=LONGEST_CYCLE), [], {}
     for number, step in enumerate(search.steps(), start=1):
         yield step
         if not step.moved or number == max_steps:
@@ -142,7 +145,7 @@ class _Search:
     def __init__(self, graph: Graph, assignment: DataFrame, max_steps: int, mode: str, runs: Runs | None):
         self.steps_left, self._mode, self._by = max_steps, mode, graph.by
         self._in_run = [F.lit(True)] if runs is None else [F.col(runs.name) == value for value in runs.values]
-        start = assignment.selectExpr(*graph.by, "id", "cluster_id AS from_cluster", "cluster_id")
+        start = assignment.selectExpr(*graph.by, "id", "cluster_id AS from_cluster", "cluster_id").dropna()
         self._labels = Labels(snapshot(start, graph.size), "cluster_id", graph.by)
         self._n_vertices = self._labels.table.rows
         edges = snapshot(graph.edges) if graph.n_edges is None else Snapshot(graph.edges, graph.n_edges)
@@ -154,7 +157,10 @@ class _Search:
         while self.steps_left:
             passes = self._passes()
             yield from passes
-            is_calm = self._labels.table.measures["unsettled"] <= CALM_SHARE * self._n_vertices
+            restless = passes[-1].moved
+            if self._audiences.n_contacts >= MIN_CONTACTS_TO_COUNT_TWICE:
+                restless = min(restless, self._labels.table.measures["unsettled"])
+            is_calm = restless <= CALM_SHARE * self._n_vertices
             if is_calm and self.steps_left >= MIN_STEPS_LEFT and not self._audiences.is_small:
                 yield from self._revisions(passes[-1].fingerprint)
 
@@ -224,7 +230,8 @@ class _Search:
             strayed = {name: saved.measures[name] for name in kept}
             has_moved = " OR ".join(f"cluster_id <> {name}" for name in _COUNTED)
             trail = saved.df.where(has_moved).select(*by, "id", "cluster_id", *_COUNTED)
-            counted, rises = self._per_run(kept[closer].measures, "disagreements"), self._per_run(saved.measures, "rise")
+            counted = self._per_run(kept[closer].measures, "disagreements")
+            rises = self._per_run(saved.measures, "rise")
             yield Step(
                 [(ends + rise) // 2 for ends, rise in zip(counted, rises, strict=True)],
                 saved.measures["moved"],
@@ -268,4 +275,4 @@ class _Search:
         return [measures[f"{column}_in_{run}"] for run in range(len(self._in_run))]
 
     def _fingerprint(self, label: str) -> Column:
-        return F.expr(f"coalesce(bit_xor(xxhash64({', '.join([*self._by, 'id'])}, bigint({label}))), 0)")
+        return F.expr(f"coalesce(bit_xor(xxhash64({', '.join([*self._by, 'id'])}, {label})), 0)")
