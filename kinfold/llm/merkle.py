@@ -41,7 +41,7 @@ _PROOFS_PER_BATCH = 512
 
 
 def leaf_digest(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
-    """The SHA-256 in hex of a row's fields, each written as `-` if null, else as its length in bytes, `:` and itself."""
+    """The SHA-256 in hex of a row's fields, each as `-` if null, else as its length in bytes, `:` and itself."""
     texts = (F.col(field).cast("string") for field in fields)
     framed = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.sha2(F.concat(*framed), 256)
@@ -197,7 +197,8 @@ def _blocks(nodes: DataFrame, block_height: int) -> DataFrame:
     height = sum((F.col("size") > FAN_OUT**level).cast("int") for level in range(block_height))
     # Gathering saves nothing before the shuffle, so it is done only after it.
     spread = nodes.select("tree", _block_no(block_height), "size", "position", "node").repartition(*_BLOCK_KEY)
-    runs = spread.groupBy(*_BLOCK_KEY, "size").agg(F.expr("sort_array(collect_list(struct(position, node))).node AS run"))
+    in_order = F.expr("sort_array(collect_list(struct(position, node))).node AS run")
+    runs = spread.groupBy(*_BLOCK_KEY, "size").agg(in_order)
     return runs.select(
         *_BLOCK_KEY,
         F.expr(f"(size - 1) div {FAN_OUT**block_height} + 1 AS n_blocks"),

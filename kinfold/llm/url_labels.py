@@ -39,7 +39,9 @@ def labels_from_content(pages: DataFrame, topics: Sequence[str] = UNWANTED_TOPIC
     return pages.select("url", F.regexp_replace(about, "<[^<>]*+>", " ").rlike(wanted).alias("blocked"))
 
 
-def held_out_quality(labelled: DataFrame, held_out_share: float = 0.25, seed: int = 42, **options: Any) -> HeldOutQuality:
+def held_out_quality(
+    labelled: DataFrame, held_out_share: float = 0.25, seed: int = 42, **options: Any
+) -> HeldOutQuality:
     """Fit a model, with `options`, to rows of (url, blocked) without a share of their hosts, and test it on those.
 
     Whole hosts are held out, because the URLs of one host are so alike that a model could pass by memory.

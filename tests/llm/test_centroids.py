@@ -66,7 +66,8 @@ def test_boxes_along_the_curve_rule_out_most_centroids_of_separate_clusters():
 def test_clusters_match_brute_force_with_odd_rows(spark, block_size, partitions):
     ordinary = list(enumerate(blobs(600, 3, 5, 0.2)[0].tolist()))
     copies = [(1000 + n, [0.5, 0.5, -0.5]) for n in range(300)]
-    vectors = [*ordinary, *copies, *UNUSABLE, ordinary[0], (None, [-0.001, -0.0, 3.0]), (2**63 - 1, [-2000.0, 0.0, 9.0])]
+    odd = [ordinary[0], (None, [-0.001, -0.0, 3.0]), (2**63 - 1, [-2000.0, 0.0, 9.0])]
+    vectors = [*ordinary, *copies, *UNUSABLE, *odd]
     table = with_clashing_columns(embeddings(spark, vectors).repartition(partitions), "cluster", "key", "point")
     found = cluster_embeddings(table, k=12, dimensions=3, rounds=3, block_size=block_size)
     assigned, centroids = model.k_means(vectors, k=12, dimensions=3, rounds=3)

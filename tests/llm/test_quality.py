@@ -73,7 +73,8 @@ def kept_by_brute_force(docs, labels, k=None, seed=42):
         return [(n, value >> 64 - quality.BUCKET_BITS) for n, values in enumerate([hashes, pairs]) for value in values]
 
     def noise(doc_id):
-        bits = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        of_id = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+        bits = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), of_id)
         return -math.log(-math.log(((bits >> 12) + 0.5) / 2**52))
 
     raw = Counter(bucket for _, text in docs for bucket in buckets(text))
@@ -93,7 +94,8 @@ def test_the_kept_set_matches_brute_force_and_a_tie_at_the_cut_stays(spark, k):
     kept = classify_quality(documents(twice), label_table(LABELS), k).where("keep")
     assert [n for n, _, _ in rows(kept)] == kept_by_brute_force(twice, LABELS, k)
     if k:
-        assert kept.count() == k + 1 and kept_by_brute_force(twice, LABELS, k, 1) != kept_by_brute_force(twice, LABELS, k)
+        assert kept.count() == k + 1
+        assert kept_by_brute_force(twice, LABELS, k, seed=1) != kept_by_brute_force(twice, LABELS, k)
 
 
 def test_without_labels_every_text_with_tokens_is_kept(spark):

@@ -120,6 +120,6 @@ def test_packed_ids_are_the_listed_ones_at_any_width(spark, tmp_path):
 def test_long_documents_neither_crowd_out_the_dictionary_nor_share_a_few_huge_shards(spark, tmp_path):
     long = spark.range(100, 1100).selectExpr("id AS doc_id", "repeat('long text ', 1000) AS text")
     docs = documents([(n, prose(n, 200)) for n in range(40)]).union(long)
-    tokenizer = vocabulary_file(TOKENIZER_FILE)
-    store = write_token_store(docs, str(tmp_path), tokenizer, end_id=0, max_training_docs=50, text_bytes_per_shard=10**6)
+    limits = {"max_training_docs": 50, "text_bytes_per_shard": 10**6}
+    store = write_token_store(docs, str(tmp_path), vocabulary_file(TOKENIZER_FILE), end_id=0, **limits)
     assert (tmp_path / "dictionary.zstd").stat().st_size > 1000 and store.manifest["max_shards"] >= 11
