@@ -109,7 +109,7 @@ def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
 
 def _encode_batches(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
     encoder = TreeEncoder(ranks, pattern)
-    encode_slice = SegmentCache(encoder.encode) if pattern == WORD_PATTERN else encoder.encode
+    encode_slice = SegmentCache(encoder.encode, _SLICE_BYTES) if pattern == WORD_PATTERN else encoder.encode
     for texts in in_slices(batches, _SLICE_BYTES):
         yield encode_slice(texts)
         release_memory()

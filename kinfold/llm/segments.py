@@ -15,14 +15,20 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from kinfold.llm.batches import chained, cut_bytes, flat_bytes, id_lists
+from kinfold.llm.batches import chained, cut_bytes, flat_bytes, id_ranges, in_slices
 
 # The split pattern of the GPT-2 family of vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The cache starts afresh when its segments take more than this.
+# The cache starts afresh when the ids of its segments take more than this.
 MAX_CACHED_BYTES = 24 * 2**20
 
+# The cache has a fixed table of slots. A key is three words: up to 23 bytes of a segment, then its length.
+_SLOT_BITS = 21
+_MAX_KEY_BYTES = 23
+_KEY_MASKS = (np.tri(_MAX_KEY_BYTES + 2, _MAX_KEY_BYTES + 1, -1, np.uint8) * 0xFF).view("<u8")
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
 _LETTERS = frozenset(string.ascii_letters.encode())
 _OTHER_ASCII = frozenset(range(128)) - _LETTERS
 _SPACES = frozenset(string.whitespace.encode())
@@ -33,28 +39,58 @@ EncodeTexts = Callable[[pa.Array], pa.ListArray]
 
 
 class SegmentCache:
-    """Gives the same ids as `encode_new` does for binary texts, but passes it only segments not met before."""
+    """Gives the same ids as `encode_new` does for binary texts, but spares it the short segments that it remembers.
 
-    def __init__(self, encode_new: EncodeTexts):
-        self._encode_new = encode_new
-        self._clear()
+    Each segment has one slot, by its hash, and takes that over from any other. Texts are worked on in slices of
+    about `slice_bytes`, each of which needs some twenty times its size.
+    """
 
-    def _clear(self) -> None:
-        self._segments, self._ids = pa.array([], pa.large_binary()), id_lists([])
+    def __init__(self, encode_new: EncodeTexts, slice_bytes: int = 2**19):
+        self._encode_new, self._slice_bytes = encode_new, slice_bytes
+        # A key, and the place of its ids in the pool as two 32-bit integers.
+        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
+        self._pool, self._pooled = np.empty(MAX_CACHED_BYTES // 4 + slice_bytes, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._segments.nbytes > MAX_CACHED_BYTES:
-            self._clear()
+        return pa.concat_arrays([self._encode(some) for some in in_slices([texts], self._slice_bytes)])
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        if 4 * self._pooled > MAX_CACHED_BYTES:
+            self._slots[:], self._pooled = 0, 0
         data, text_offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
-
-        # A dictionary lists values by first appearance, so the known segments keep their places.
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, cut_bytes(data, cuts)]).dictionary_encode()
-        self._segments = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:])])
-
-        return chained(self._ids.take(coded.indices[known:]), np.searchsorted(cuts, text_offsets))
+        lengths = np.diff(cuts)
+        keys = _keys(data, cuts[:-1], lengths)
+        slot_nos = ((keys @ _MIXERS) >> (64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slot_nos, axis=0)
+        spans = found[:, 3:].view(np.int32)
+
+        differs = (found[:, 0] ^ keys[:, 0]) | (found[:, 1] ^ keys[:, 1]) | (found[:, 2] ^ keys[:, 2])
+        if len(missed := np.flatnonzero(differs)):
+            spans[missed] = self._add_to_pool(cut_bytes(data, cuts).take(missed))
+            short = missed[lengths[missed] <= _MAX_KEY_BYTES]
+            _, winners = np.unique(slot_nos[short], return_index=True)
+            self._slots[slot_nos[short[winners]]] = np.hstack([keys[short[winners]], found[short[winners], 3:]])
+        return chained(id_ranges(self._pool, *spans.T), np.searchsorted(cuts, text_offsets))
+
+    def _add_to_pool(self, segments: pa.Array) -> np.ndarray:
+        """Encode the distinct segments, and give the start and the end of each one's ids."""
+        coded = segments.dictionary_encode()
+        encoded = self._encode_new(coded.dictionary)
+        bounds = self._pooled + np.append(0, np.cumsum(encoded.value_lengths().to_numpy()))
+        if bounds[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, bounds[-1])
+        self._pool[self._pooled : bounds[-1]], self._pooled = encoded.flatten(), bounds[-1]
+        return np.column_stack([bounds[:-1], bounds[1:]])[coded.indices.to_numpy()]
+
+
+def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row for each segment. Those too long for a key get one that no shorter segment has."""
+    windows = np.ndarray(len(data), f"V{_MAX_KEY_BYTES + 1}", data + bytes(_MAX_KEY_BYTES + 1), strides=(1,))
+    lengths = np.minimum(lengths, _MAX_KEY_BYTES + 1)
+    keys = windows[starts].view("<u8").reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
 
 
 def _safe_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:

@@ -92,12 +92,19 @@ def encode_by_tiktoken(texts):
 def test_cached_segments_give_the_ids_of_whole_texts(batches):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(segments, "MAX_CACHED_BYTES", 150)
-        cached = SegmentCache(encode_by_tiktoken)
+        patch.setattr(segments, "_SLOT_BITS", 3)
+        cached = SegmentCache(encode_by_tiktoken, slice_bytes=40)
         for batch in batches:
             texts = pa.array([text.encode() for text in batch], pa.binary())
             assert cached(texts).to_pylist() == encode_by_tiktoken(texts).to_pylist()
 
 
+def test_segments_that_differ_only_in_length_or_late_bytes_are_told_apart():
+    words = [stem * size + end for stem in ("a", "\x00") for size in range(1, 30) for end in ("", "b", "c")]
+    texts, cached = pa.array([word.encode() for word in words]), SegmentCache(encode_by_tiktoken)
+    assert cached(texts).to_pylist() == cached(texts).to_pylist() == encode_by_tiktoken(texts).to_pylist()
+
+
 @pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+\s?|\s"])
 def test_odd_documents_make_the_round_trip(spark, monkeypatch, pattern):
     monkeypatch.setattr(bpe, "_SLICE_BYTES", 100)
