@@ -15,7 +15,8 @@ from kinfold.sources.text import QUARANTINE_KEY, bad_lines, good_edges, sort_out
 from kinfold.streaming.runner import for_each_batch
 
 # If a batch touches more than this share of the vertices, clustering anew is cheaper than following its effects.
-MAX_TOUCHED_SHARE = 0.02
+# On a social graph with hubs, the two read equally many rows at a little over one percent.
+MAX_TOUCHED_SHARE = 0.01
 
 
 def stream_edge_files(lines: DataFrame, state_path: str, sep: str = ",", every: str | None = None) -> StreamingQuery:
