@@ -24,10 +24,11 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 MAX_CACHED_BYTES = 24 * 2**20
 
 # The cache has a fixed table of slots. A key is three words: up to 23 bytes of a segment, then its length.
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _MAX_KEY_BYTES = 23
 _KEY_MASKS = (np.tri(_MAX_KEY_BYTES + 2, _MAX_KEY_BYTES + 1, -1, np.uint8) * 0xFF).view("<u8")
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_LOOKUPS_AT_ONCE = 2**14
 
 _LETTERS = frozenset(string.ascii_letters.encode())
 _OTHER_ASCII = frozenset(range(128)) - _LETTERS
@@ -47,7 +48,7 @@ class SegmentCache:
 
     def __init__(self, encode_new: EncodeTexts, slice_bytes: int = 2**19):
         self._encode_new, self._slice_bytes = encode_new, slice_bytes
-        # A key, and the place of its ids in the pool as two 32-bit integers.
+        # A key and its *span*: the start and the end of its ids in the pool, as two 32-bit integers.
         self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
         self._pool, self._pooled = np.empty(MAX_CACHED_BYTES // 4 + slice_bytes, np.int32), 0
 
@@ -59,40 +60,55 @@ class SegmentCache:
             self._slots[:], self._pooled = 0, 0
         data, text_offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
-        lengths = np.diff(cuts)
-        keys = _keys(data, cuts[:-1], lengths)
-        slot_nos = ((keys @ _MIXERS) >> (64 - _SLOT_BITS)).view(np.int64)
-        found = self._slots.take(slot_nos, axis=0)
-        spans = found[:, 3:].view(np.int32)
-
-        differs = (found[:, 0] ^ keys[:, 0]) | (found[:, 1] ^ keys[:, 1]) | (found[:, 2] ^ keys[:, 2])
-        if len(missed := np.flatnonzero(differs)):
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        # From each byte on, as many as a key has room for.
+        windows = np.ndarray(len(data), f"V{_MAX_KEY_BYTES + 1}", data + bytes(_MAX_KEY_BYTES + 1), strides=(1,))
+
+        spans = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _LOOKUPS_AT_ONCE):
+            some = slice(first, first + _LOOKUPS_AT_ONCE)
+            spans[some] = self._look_up(_keys(windows[starts[some]], lengths[some]))
+        if len(missed := np.flatnonzero(spans == 0)):
             spans[missed] = self._add_to_pool(cut_bytes(data, cuts).take(missed))
             short = missed[lengths[missed] <= _MAX_KEY_BYTES]
-            _, winners = np.unique(slot_nos[short], return_index=True)
-            self._slots[slot_nos[short[winners]]] = np.hstack([keys[short[winners]], found[short[winners], 3:]])
-        return chained(id_ranges(self._pool, *spans.T), np.searchsorted(cuts, text_offsets))
+            self._remember(_keys(windows[starts[short]], lengths[short]), spans[short])
+        ids = id_ranges(self._pool, *spans.view(np.int32).reshape(-1, 2).T)
+        return chained(ids, np.searchsorted(cuts, text_offsets))
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The span of each key, or 0 if its slot holds another."""
+        found = self._slots.take(_slot_nos(keys), axis=0)
+        differs = (found[:, 0] ^ keys[:, 0]) | (found[:, 1] ^ keys[:, 1]) | (found[:, 2] ^ keys[:, 2])
+        return found[:, 3] * (differs == 0)
+
+    def _remember(self, keys: np.ndarray, spans: np.ndarray) -> None:
+        slot_nos, winners = np.unique(_slot_nos(keys), return_index=True)
+        self._slots[slot_nos] = np.column_stack([keys[winners], spans[winners]])
 
     def _add_to_pool(self, segments: pa.Array) -> np.ndarray:
-        """Encode the distinct segments, and give the start and the end of each one's ids."""
+        """Encode the distinct segments, and give the span of each."""
         coded = segments.dictionary_encode()
         encoded = self._encode_new(coded.dictionary)
         bounds = self._pooled + np.append(0, np.cumsum(encoded.value_lengths().to_numpy()))
         if bounds[-1] > len(self._pool):
             self._pool = np.resize(self._pool, bounds[-1])
         self._pool[self._pooled : bounds[-1]], self._pooled = encoded.flatten(), bounds[-1]
-        return np.column_stack([bounds[:-1], bounds[1:]])[coded.indices.to_numpy()]
+        spans = np.column_stack([bounds[:-1], bounds[1:]]).astype(np.int32).view(np.uint64)
+        return spans[coded.indices.to_numpy(), 0]
 
 
-def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _keys(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A row for each segment. Those too long for a key get one that no shorter segment has."""
-    windows = np.ndarray(len(data), f"V{_MAX_KEY_BYTES + 1}", data + bytes(_MAX_KEY_BYTES + 1), strides=(1,))
     lengths = np.minimum(lengths, _MAX_KEY_BYTES + 1)
-    keys = windows[starts].view("<u8").reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
+    keys = windows.view("<u8").reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
     keys.view(np.uint8)[:, -1] = lengths
     return keys
 
 
+def _slot_nos(keys: np.ndarray) -> np.ndarray:
+    return ((keys @ _MIXERS) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _safe_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     def among(values: frozenset[int]) -> np.ndarray:
         return np.frombuffer(data.translate(bytes(byte in values for byte in range(256))), bool)
