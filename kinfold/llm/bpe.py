@@ -45,6 +45,8 @@ _MAX_REMEMBERED_BYTES = 16
 
 # Encoding takes some twenty times the size of the texts that it works on at once.
 _SLICE_BYTES = 3 * 2**20
+# That leaves room for a table of 32 MB in which to remember words.
+_SLOT_BITS = 20
 
 _IDS_PER_LEAF = 1024
 
@@ -109,7 +111,7 @@ def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
 
 def _encode_batches(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
     encoder = TreeEncoder(ranks, pattern)
-    encode_slice = SegmentCache(encoder.encode, _SLICE_BYTES) if pattern == WORD_PATTERN else encoder.encode
+    encode_slice = SegmentCache(encoder.encode, _SLICE_BYTES, _SLOT_BITS) if pattern == WORD_PATTERN else encoder.encode
     for texts in in_slices(batches, _SLICE_BYTES):
         yield encode_slice(texts)
         release_memory()

@@ -24,7 +24,6 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 MAX_CACHED_BYTES = 24 * 2**20
 
 # The cache has a fixed table of slots. A key is three words: up to 23 bytes of a segment, then its length.
-_SLOT_BITS = 20
 _MAX_KEY_BYTES = 23
 _KEY_MASKS = (np.tri(_MAX_KEY_BYTES + 2, _MAX_KEY_BYTES + 1, -1, np.uint8) * 0xFF).view("<u8")
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -46,10 +45,10 @@ class SegmentCache:
     about `slice_bytes`, each of which needs some twenty times its size.
     """
 
-    def __init__(self, encode_new: EncodeTexts, slice_bytes: int = 2**19):
-        self._encode_new, self._slice_bytes = encode_new, slice_bytes
+    def __init__(self, encode_new: EncodeTexts, slice_bytes: int = 2**19, slot_bits: int = 21):
+        self._encode_new, self._slice_bytes, self._slot_bits = encode_new, slice_bytes, slot_bits
         # A key and its *span*: the start and the end of its ids in the pool, as two 32-bit integers.
-        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
+        self._slots = np.zeros((2**slot_bits, 4), np.uint64)
         self._pool, self._pooled = np.empty(MAX_CACHED_BYTES // 4 + slice_bytes, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -77,12 +76,12 @@ class SegmentCache:
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """The span of each key, or 0 if its slot holds another."""
-        found = self._slots.take(_slot_nos(keys), axis=0)
+        found = self._slots.take(_slot_nos(keys, self._slot_bits), axis=0)
         differs = (found[:, 0] ^ keys[:, 0]) | (found[:, 1] ^ keys[:, 1]) | (found[:, 2] ^ keys[:, 2])
         return found[:, 3] * (differs == 0)
 
     def _remember(self, keys: np.ndarray, spans: np.ndarray) -> None:
-        slot_nos, winners = np.unique(_slot_nos(keys), return_index=True)
+        slot_nos, winners = np.unique(_slot_nos(keys, self._slot_bits), return_index=True)
         self._slots[slot_nos] = np.column_stack([keys[winners], spans[winners]])
 
     def _add_to_pool(self, segments: pa.Array) -> np.ndarray:
@@ -105,8 +104,8 @@ def _keys(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _slot_nos(keys: np.ndarray) -> np.ndarray:
-    return ((keys @ _MIXERS) >> (64 - _SLOT_BITS)).view(np.int64)
+def _slot_nos(keys: np.ndarray, bits: int) -> np.ndarray:
+    return ((keys @ _MIXERS) >> (64 - bits)).view(np.int64)
 
 
 def _safe_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:

@@ -92,8 +92,7 @@ def encode_by_tiktoken(texts):
 def test_cached_segments_give_the_ids_of_whole_texts(batches):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(segments, "MAX_CACHED_BYTES", 150)
-        patch.setattr(segments, "_SLOT_BITS", 3)
-        cached = SegmentCache(encode_by_tiktoken, slice_bytes=40)
+        cached = SegmentCache(encode_by_tiktoken, slice_bytes=40, slot_bits=3)
         for batch in batches:
             texts = pa.array([text.encode() for text in batch], pa.binary())
             assert cached(texts).to_pylist() == encode_by_tiktoken(texts).to_pylist()
