@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.errors import RoundLimitError
+from kinfold.functions import bitmaps
 from kinfold.functions.priority import DEFAULT_SEED, seeded_priority
 from kinfold.operators.clustering import (
     CLUSTERED_SCHEMA,
@@ -24,11 +25,15 @@ from kinfold.operators.pivots import VertexOrder
 from kinfold.operators.scoring import edge_tallies, scores_from_tallies
 from kinfold.plans.joins import broadcast_if_small, join_many_to_many, join_skewed, pairs_within, stack
 from kinfold.plans.literals import literal_table
+from kinfold.plans.positions import with_position
 from kinfold.plans.snapshots import snapshot
 
 # The links of a basket with this many items or more are counted in bulk.
 MIN_BULK_SIZE = 64
 
+# Kinds share a row of a bitmap only if they have equally many items, so that all its bits weigh the same.
+_BLOCK = ["items", "block"]
+
 
 def basket_cluster(
     baskets: DataFrame, seed: int = DEFAULT_SEED, max_rounds: int = DEFAULT_MAX_ROUNDS
@@ -61,8 +66,9 @@ def basket_cluster_scores(baskets: DataFrame, assignment: DataFrame, min_bulk_si
 
     A pair that shares several baskets is one edge, so the links of ordinary baskets have to be listed
     and deduplicated. Those of large baskets, however many, are not: items that lie in the same large baskets
-    are of one *kind*, and their links follow from how many there are. Pairs of kinds are listed only where
-    large baskets overlap. Heavy overlap makes that quadratic, as any exact count is, but it is spread evenly.
+    are of one *kind*, and their links follow from how many there are. Where large baskets overlap, a kind's
+    neighbours are the union of their bitmaps. Heavy overlap makes that quadratic, as any exact count is, but
+    a row then stands for up to 512 pairs, and the rows are spread evenly.
     """
     members = snapshot(_members(baskets))
     sizes = members.df.groupBy("basket").agg(F.expr("count(*) AS size"))
@@ -146,8 +152,19 @@ def _reach(weights: DataFrame, holdings: DataFrame, by: Sequence[str]) -> DataFr
         return at_home
 
     visits = held.df.where("basket <> home").select(*by, "kind", "home", "basket")
-    hosts = held.df.selectExpr(*by, "basket", "kind AS host", "items AS reach")
+    hosts = snapshot(_kinds_as_bitmaps(held.df, by)).df
     met = join_many_to_many(visits.drop("kind").distinct(), hosts, [*by, "basket"])
-    strangers = snapshot(join_skewed(met, hosts, {"home": "basket", "host": "host"}, "left_anti", by)).df
-    away = join_many_to_many(visits, strangers, [*by, "home", "basket"]).select(*by, "kind", "host", "reach")
-    return stack([at_home, away.distinct()]).groupBy(*by, "kind").agg(F.expr("sum(reach) AS reach"))
+    residents = hosts.select(*by, F.col("basket").alias("home"), *_BLOCK, F.struct(*bitmaps.WORDS).alias("known"))
+    compared = join_skewed(met, residents, ["home", *_BLOCK], "left", by).withColumns(bitmaps.without("known"))
+    strangers = snapshot(compared.where(bitmaps.size() > 0).drop("known")).df
+    away = join_many_to_many(visits, strangers, [*by, "home", "basket"]).groupBy(*by, "kind", *_BLOCK)
+    away = away.agg(*bitmaps.united()).select(*by, "kind", (F.col("items") * bitmaps.size()).alias("reach"))
+    return stack([at_home, away]).groupBy(*by, "kind").agg(F.expr("sum(reach) AS reach"))
+
+
+def _kinds_as_bitmaps(held: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The kinds in each basket and `by` group. Those of one home are numbered together, which keeps blocks full."""
+    kinds = held.where("basket = home").select(*by, "items", "home", "kind")
+    numbered = with_position(kinds, kinds.columns).select(*by, "kind", "position")
+    placed = join_skewed(held, numbered, "kind", by=by).withColumn("block", bitmaps.block_of("position"))
+    return placed.groupBy(*by, "basket", *_BLOCK).agg(*bitmaps.bits_of("position"))
