@@ -1,7 +1,9 @@
-"""Finding a few keys in a large Parquet table without scanning it.
+"""Finding keys in a large Parquet table without scanning it.
 
 Parquet records the least and greatest value of every file, row group and page. In a table that is sorted
-by key, a filter on known keys therefore reads about one page for each.
+by key, a filter on known keys therefore reads about one page for each. But a plan can spell out only a few keys,
+and Spark still opens every file. So a table of many files also lists their ranges, and any number of keys are
+matched against that list by a sort.
 """
 
 from collections.abc import Sequence
@@ -9,11 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.folders import Folder
+from kinfold.plans.joins import stack
+from kinfold.plans.positions import with_position
+from kinfold.plans.snapshots import temporary_snapshots
+
 # Parquet's default. Once there is a key for every page, skipping pages saves nothing.
 ROWS_PER_PAGE = 20_000
 # Bounds the keys that the plan spells out. More than these are left to the caller's join.
 MAX_PUSHED_KEYS = 512
 
+# Readers of a folder pass over names that begin with an underscore.
+_FILE_RANGES = "_index/file_ranges"
+
 
 def sorted_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Lay rows out for writing, so that each file holds one sorted range of keys."""
@@ -29,6 +39,29 @@ def key_filter(column: str, keys: DataFrame, table_rows: int) -> Column:
     return F.lit(True) if len(values) > most else _any_of(column, values)
 
 
+def save_file_ranges(table: DataFrame, column: str, path: str) -> None:
+    """Note the least and the greatest `column` of each file of `table`, which is read from the folder `path`."""
+    files = table.groupBy(F.col("_metadata.file_name").alias("file"))
+    files.agg(F.min(column).alias("low"), F.max(column).alias("high")).write.parquet(f"{path}/{_FILE_RANGES}")
+
+
+def files_around(column: str, keys: DataFrame, path: str) -> list[str] | None:
+    """The names of the files in `path` whose saved range includes a value of `column` in `keys`.
+
+    Keys and the ends of ranges are sorted together. A file is needed if more keys come before its upper end than
+    before its lower one. No key reaches the driver. A folder without saved ranges gives None.
+    """
+    if not Folder(keys.sparkSession, path).holds(_FILE_RANGES):
+        return None
+    ranges = keys.sparkSession.read.parquet(f"{path}/{_FILE_RANGES}")
+    ends = ranges.selectExpr("stack(2, low, -1, high, 1) AS (key, side)", "file")
+    asked = keys.select(F.col(column).try_cast(ranges.schema["low"].dataType).alias("key"), F.lit(0).alias("side"))
+    with temporary_snapshots():
+        placed = with_position(stack([ends, asked.distinct()]), ends.columns, weight=F.expr("int(side = 0)"))
+        inside = placed.where("side <> 0").groupBy("file").agg(F.expr("sum(side * position) AS n_keys"))
+        return sorted(row.file for row in inside.where("n_keys > 0").collect())
+
+
 def _any_of(column: str, values: Sequence) -> Column:
     """A balanced tree of equalities. For an IN list, Parquet would skip only what lies outside its whole range."""
     if len(values) <= 1:

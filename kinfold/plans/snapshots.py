@@ -76,10 +76,11 @@ def snapshot_folder(spark: SparkSession) -> ScratchFolder:
     return folder
 
 
-def save_parquet(df: DataFrame, path: str, **measures: Column) -> Snapshot:
+def save_parquet(df: DataFrame, path: str, rows_per_file: int | None = None, **measures: Column) -> Snapshot:
     """Write `df` to a path that does not exist yet, and return what is read back from it."""
     observed, observation = _observe(df, measures)
-    observed.write.parquet(path)
+    writer = observed.write if rows_per_file is None else observed.write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)
     values = observation.get
     return Snapshot(df.sparkSession.read.schema(df.schema).parquet(path), values["rows"], values)
 

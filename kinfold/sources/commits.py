@@ -53,11 +53,15 @@ class CommitLog:
         self._records.publish_text(f"{self._length:010d}.json", json.dumps(record), f"{uuid.uuid4().hex}.draft")
         self._length += 1
 
-    def stage(self, rows: DataFrame, **measures: Column) -> tuple[str, Snapshot]:
+    def stage(self, rows: DataFrame, rows_per_file: int | None = None, **measures: Column) -> tuple[str, Snapshot]:
         """Write rows to a fresh folder, and return the name by which a record can refer to them."""
         folder = FreshFolder(self._spark, self._data)
         _staged[folder.name] = folder
-        return folder.name, save_parquet(rows, folder.path, **measures)
+        return folder.name, save_parquet(rows, folder.path, rows_per_file, **measures)
+
+    def path_of(self, name: str) -> str:
+        """The folder of the rows that were staged under `name`."""
+        return f"{self._data}/{name}"
 
     def abandon(self, name: str) -> None:
         """Remove staged rows that nothing will read any more, provided that this process wrote them."""
@@ -66,5 +70,5 @@ class CommitLog:
 
     def read(self, names: str | Sequence[str], schema: str) -> DataFrame:
         """The rows that were staged under one name or under any number of them."""
-        paths = [f"{self._data}/{name}" for name in ([names] if isinstance(names, str) else names)]
+        paths = [self.path_of(name) for name in ([names] if isinstance(names, str) else names)]
         return self._spark.read.schema(schema).parquet(*paths) if paths else literal_table(self._spark, [], schema)

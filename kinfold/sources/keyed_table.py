@@ -11,7 +11,7 @@ from kinfold.errors import KinfoldError
 from kinfold.functions.counting import totals
 from kinfold.plans.joins import stack
 from kinfold.plans.literals import literal_table
-from kinfold.plans.lookups import key_filter, sorted_by_key
+from kinfold.plans.lookups import files_around, key_filter, save_file_ranges, sorted_by_key
 from kinfold.plans.positions import latest
 from kinfold.plans.snapshots import snapshot
 from kinfold.sources.commits import CommitLog
@@ -20,6 +20,10 @@ from kinfold.sources.commits import CommitLog
 # one, and into the base as well once they amount to this share of it.
 MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.25
+# Files are cut at this many rows. A layer that fills this many of them lists their ranges of keys, because
+# scanning it would take longer than finding the right files.
+ROWS_PER_FILE = 1_000_000
+MIN_INDEXED_FILES = 64
 
 # For each table, the layers that writes of this process have replaced, with the last version that used them.
 _replaced: dict[str, dict[str, int]] = defaultdict(dict)
@@ -29,7 +33,7 @@ class KeyedTable:
     """A table with one row per value of the `key` columns, which are never null.
 
     Every write is all or nothing, and earlier versions stay on storage for their readers until `expire`.
-    Rows are stored in the order of their key, so that a few can be looked up without scanning the rest.
+    Rows are stored in the order of their key, so that a lookup opens only the files that may hold its keys.
     The key is stored with the table, so it can be left out when opening one that exists.
     """
 
@@ -65,9 +69,9 @@ class KeyedTable:
             raise KinfoldError(f"there is no table at {self.path}")
         if self.is_empty:
             return literal_table(self._spark, [], self._head["schema"])
-        layers = self._open(self._head["layers"])
         if keys is None:
-            return self._flatten(layers)
+            return self._flatten(self._open(self._head["layers"]))
+        layers = [self._open_around(keys, name) for name in self._head["layers"]]
         nearby = _numbered(layers).where(key_filter(self.key[0], keys, self.stored_rows))
         wanted = nearby.join(keys.select(*self.key), self.key, "left_semi")
         return (latest(wanted, self.key, ["_layer"]) if len(layers) > 1 else wanted).select(*layers[0].columns)
@@ -123,8 +127,10 @@ class KeyedTable:
     def _write_layer(self, rows: DataFrame, is_large: bool) -> dict[str, int]:
         """The new layer with its row count, or none if it has no rows. A patch is not worth a shuffle."""
         name, written = self._log.stage(
-            sorted_by_key(rows, self.key) if is_large else rows.sortWithinPartitions(*self.key)
+            sorted_by_key(rows, self.key) if is_large else rows.sortWithinPartitions(*self.key), ROWS_PER_FILE
         )
+        if is_large and written.rows >= MIN_INDEXED_FILES * ROWS_PER_FILE:
+            save_file_ranges(written.df, self.key[0], self._log.path_of(name))
         if written.rows:
             return {name: written.rows}
         self._log.abandon(name)
@@ -155,6 +161,10 @@ class KeyedTable:
     def _open(self, names: Iterable[str]) -> list[DataFrame]:
         return [self._log.read(name, self._head["schema"]) for name in names]
 
+    def _open_around(self, keys: DataFrame, name: str) -> DataFrame:
+        files = files_around(self.key[0], keys, self._log.path_of(name))
+        return self._log.read(name if files is None else [f"{name}/{file}" for file in files], self._head["schema"])
+
     def _flatten(self, layers: list[DataFrame]) -> DataFrame:
         """The newest row of each key. The base layer, by far the largest, is only filtered."""
         base, *patches = layers

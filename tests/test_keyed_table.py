@@ -77,6 +77,27 @@ def test_a_small_update_reads_a_small_part_of_a_large_table(spark, stored):
     assert rows(stored.read(vertex_table([4, 5, 2_900_000, None]))) == [(4, 1), (5, 2), (2_900_000, 3)]
 
 
+def test_thousands_of_keys_open_only_the_files_around_them(spark, stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 2000)
+    stored.replace(spark.range(300_000).selectExpr("id * 7919 % 300000 AS id", "1L AS n"))
+    wanted = [v for start in (0, 123_456, 299_000) for v in range(start, start + 1000)]
+    stored.add(counters(*((v, 1) for v in wanted[::2])), batch_id=0)
+    found = KeyedTable(spark, stored.path).read(vertex_table([*wanted, *wanted, -1, 300_000, None]))
+    with measured(spark) as work:
+        assert rows(found) == [(v, 2 - v % 2) for v in wanted]
+    assert work["read"] < 0.05 * 300_000
+    assert rows(stored.read(vertex_table([-1]))) == []
+    assert stored.read().count() == 300_000
+
+
+def test_a_hub_is_found_in_every_file_that_it_spans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 10)
+    pairs = KeyedTable(spark, tmp_path, ["id", "n"])
+    pairs.replace(spark.range(900).selectExpr("if(id % 3 = 0, 450, id) AS id", "id AS n"))
+    wanted = [(1, 1), *((450, n) for n in range(0, 900, 3)), (899, 899)]
+    assert rows(pairs.read(counters(*wanted, (450, 1)))) == wanted
+
+
 def test_expiry_bounds_the_folders_and_spares_the_kept_versions(spark, tmp_path, stored, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PATCHES", 1)
     for batch_id in range(7):
