@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.columns import let
-from kinfold.llm.reply_trees import best_branches
+from kinfold.llm.reply_trees import best_branches, chained_branches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -28,18 +28,12 @@ def format_reply_trees(
     excluded. An empty message has an empty span. `best_branches` says how branches are chosen, and what
     becomes of nulls, repeats and broken links. Other columns are ignored, and no messages give no rows.
     """
-    head = F.concat(F.lit(TURN_START), _replace(escape(F.col("role")), "\n", r"<\n"), F.lit("\n"))
-    turns = best_branches(messages, max_branches).withColumns({"head": head, "body": escape(F.col("text"))})
-    so_far = Window.partitionBy("tree_id", "rank").orderBy("position")
-    turn_end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far)
-    placed = turns.withColumn("end", turn_end - len(TURN_END))
+    return _format_branches(best_branches(messages, max_branches), loss_roles)
 
-    span = F.when(F.col("role").isin(*loss_roles), F.expr("struct(end - length(body) AS start, end)"))
-    turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
-    return placed.groupBy(*_BRANCH).agg(
-        F.array_join(F.sort_array(F.collect_list(turn)).text, "").alias("text"),
-        F.sort_array(F.collect_list(span)).alias("loss_spans"),
-    )
+
+def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """`format_reply_trees` for rows of (conv_id, turn, role, text), which `chained_branches` puts in order."""
+    return _format_branches(chained_branches(turns), loss_roles)
 
 
 def escape(text: Column) -> Column:
@@ -75,5 +69,20 @@ def texts_under_loss(formatted: Column | str, loss_spans: Column | str) -> Colum
     return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
 
+def _format_branches(branches: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    head = F.concat(F.lit(TURN_START), _replace(escape(F.col("role")), "\n", r"<\n"), F.lit("\n"))
+    turns = branches.withColumns({"head": head, "body": escape(F.col("text"))})
+    so_far = Window.partitionBy("tree_id", "rank").orderBy("position")
+    turn_end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far)
+    placed = turns.withColumn("end", turn_end - len(TURN_END))
+
+    span = F.when(F.col("role").isin(*loss_roles), F.expr("struct(end - length(body) AS start, end)"))
+    turn = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("text"))
+    return placed.groupBy(*_BRANCH).agg(
+        F.array_join(F.sort_array(F.collect_list(turn)).text, "").alias("text"),
+        F.sort_array(F.collect_list(span)).alias("loss_spans"),
+    )
+
+
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))

@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.columns import or_empty
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
+from kinfold.plans.positions import with_position
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
+# The texts of a tree up to this size go straight to the task that assembles its branches.
+MAX_GATHERED_BYTES = 16 * 2**20
+# What a message weighs in a shuffle besides its role and its text.
+_ROW_BYTES = 80
+
 _MESSAGE, _CONTENT = ["tree_id", "message_id"], ["tree_id", "content"]
 _SCORE = "nanvl(coalesce(double(score), 0), 0)"
 _ARRIVED = "above IS NULL AND NOT carried"
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of (conv_id, turn, role, text) as messages, each replying to the one before it.
-
-    Every row is a turn, repeated or not. Null turn numbers come last, and ties go by role and a hash of the text.
-    """
-    filled = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", F.md5("text"))
-    return filled.withColumn("message_id", F.row_number().over(in_order)).selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
-
-
 def best_branches(messages: DataFrame, max_branches: int = 1) -> DataFrame:
     """The messages on each tree's best branches, as rows of (tree_id, rank, leaf_id, score, position, role, text).
 
@@ -39,22 +33,65 @@ def best_branches(messages: DataFrame, max_branches: int = 1) -> DataFrame:
     Of several rows for one message, the least by parent, score and a hash of the content counts.
 
     Only ids and scores take part in the search, in a number of self-joins logarithmic in the depth. Texts are
-    fetched afterwards by their hash. No step gathers a tree or a message's replies in one task.
+    fetched afterwards by their hash, in one shuffle that leaves the result partitioned by tree. A tree above
+    `MAX_GATHERED_BYTES` is first thinned to its chosen messages, spread over all tasks.
     """
     if max_branches < 1:
         raise ValueError("max_branches must be at least 1")
+    usable = _hashed(messages).withColumn("score", F.expr(_SCORE)).dropna(subset=_MESSAGE)
+    least = usable.groupBy(*_MESSAGE).agg(
+        F.expr("min(struct(parent_id, score, content)) AS one"), F.expr("sum(n_bytes) AS n_bytes")
+    )
+    return _branches(snapshot(least.select(*_MESSAGE, "one.*", "n_bytes")), usable, max_branches)
+
+
+def chained_branches(turns: DataFrame) -> DataFrame:
+    """The `best_branches` of rows of (conv_id, turn, role, text), each of which replies to the one before it.
+
+    Every row with a `conv_id` is a turn, repeated or not. Null turn numbers come last, and ties go by role and a
+    hash of the text. A turn's message id is its place among all turns, which is found without moving any text
+    and without bringing a conversation into one task.
+    """
+    usable = _hashed(turns.selectExpr("conv_id AS tree_id", "turn", "role", "text")).where("tree_id IS NOT NULL")
+    order = ["tree_id", "turn IS NULL AS unnumbered", "turn", "role", "unhex(md5(text)) AS text_md5"]
+    with temporary_snapshots() as keep:
+        keys = snapshot(usable.selectExpr(*order, "content", "n_bytes", "monotonically_increasing_id() AS row_no")).df
+        # Before a conversation's first turn lies one of another tree. So its parent is missing, and it is the root.
+        link = ["position AS message_id", "position - 1 AS parent_id", "0D AS score"]
+        links = keep(snapshot(with_position(keys, keys.columns).selectExpr("tree_id", *link, "content", "n_bytes")))
+    return _branches(links, usable, max_branches=1)
+
+
+def _hashed(messages: DataFrame) -> DataFrame:
+    """Fill in null roles and texts, and add `content`, a hash of the two, and their weight as `n_bytes`."""
     spoken = messages.withColumns({name: or_empty(name) for name in ("role", "text")})
-    hashed = spoken.withColumns({"score": F.expr(_SCORE), "content": F.xxhash64(F.length("role"), "role", "text")})
-    usable = hashed.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
-    least = usable.groupBy(*_MESSAGE).agg(F.expr("min(struct(parent_id, score, content)) AS one"))
+    n_bytes = F.expr(f"{_ROW_BYTES}L + octet_length(role) + octet_length(text)")
+    return spoken.withColumns({"content": F.xxhash64(F.length("role"), "role", "text"), "n_bytes": n_bytes})
+
 
+def _branches(links: Snapshot, hashed: DataFrame, max_branches: int) -> DataFrame:
+    """Search `links`, one row of (parent_id, score, content, n_bytes) per message, and discard them."""
     with temporary_snapshots() as keep:
-        links = snapshot(least.select(*_MESSAGE, "one.*"))
         climbs = _climb(links)
         paths = _unfold(_best_leaves(climbs, max_branches), climbs)
-        paths = keep(snapshot(paths.join(links.df.select(*_MESSAGE, "content"), _MESSAGE))).df
-    contents = hashed.select(*_CONTENT, "role", "text").dropDuplicates(_CONTENT)
-    return paths.join(contents, _CONTENT).select("tree_id", "rank", "leaf_id", "score", "position", "role", "text")
+        paths = keep(snapshot(paths.join(links.df.select(*_MESSAGE, "content"), _MESSAGE).drop("message_id"))).df
+        weighed = links.df.groupBy("tree_id").agg(F.expr("sum(n_bytes) AS n_bytes"))
+        large_trees = keep(snapshot(weighed.where(F.col("n_bytes") > MAX_GATHERED_BYTES), links.rows))
+    links.discard()
+    return _with_texts(paths, hashed.select(*_CONTENT, "role", "text"), large_trees)
+
+
+def _with_texts(paths: DataFrame, contents: DataFrame, large_trees: Snapshot) -> DataFrame:
+    """Each text is sorted in front of the places that ask for it. A join would need a shuffle of its own."""
+    if large_trees.rows:
+        trees = broadcast_if_small(large_trees.df, large_trees.rows)
+        of_large = join_skewed(contents, trees, "tree_id", "left_semi").dropDuplicates(_CONTENT)
+        chosen = of_large.join(paths.select(*_CONTENT).distinct(), _CONTENT, "left_semi")
+        contents = join_skewed(contents, trees, "tree_id", "left_anti").unionByName(chosen)
+    text_first = Window.partitionBy(*_CONTENT).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    together = stack([paths, contents]).repartition("tree_id")
+    filled = together.withColumns({name: F.first(name).over(text_first) for name in ("role", "text")})
+    return filled.where("rank IS NOT NULL").select("tree_id", "rank", "leaf_id", "score", "position", "role", "text")
 
 
 def _climb(links: Snapshot) -> list[Snapshot]:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.chat import format_reply_trees, parse_turns, texts_under_loss
+from kinfold.llm.chat import format_conversations, parse_turns, texts_under_loss
 from kinfold.llm.columns import or_empty
 from kinfold.llm.fingerprints import likeness, multiset_hash, updated, with_fingerprint
 from kinfold.llm.merkle import write_manifest
-from kinfold.llm.reply_trees import chain_turns
 from kinfold.plans.scratch import scratch_path
 
 
@@ -36,13 +35,13 @@ def revision_report(revisions: DataFrame) -> DataFrame:
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
-    """Format rows of (conv_id, turn, role, text) as `chain_turns` orders them, and report what is parsed back.
+    """Format rows of (conv_id, turn, role, text) with `format_conversations`, and report what is parsed back.
 
     Gives rows of (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars). The first digest is
     of each turn's role and text, both followed by a line feed, and the second of all text under the loss mask.
     Turns without a `conv_id` are ignored.
     """
-    read_back = format_reply_trees(chain_turns(turns)).withColumns(
+    read_back = format_conversations(turns).withColumns(
         {"turns": parse_turns("text"), "loss": F.array_join(texts_under_loss("text", "loss_spans"), "")}
     )
     transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))

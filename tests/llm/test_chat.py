@@ -5,9 +5,10 @@ import random
 
 import pytest
 
-from kinfold.llm.chat import format_reply_trees, parse_turns, texts_under_loss
-from kinfold.llm.reply_trees import best_branches, chain_turns
-from tests.helpers import rows, table
+from kinfold.llm import reply_trees
+from kinfold.llm.chat import format_conversations, format_reply_trees, parse_turns, texts_under_loss
+from kinfold.llm.reply_trees import best_branches
+from tests.helpers import measured, rows, table
 from tests.llm.helpers import plan_of, with_clashing_columns
 
 
@@ -73,7 +74,7 @@ def test_nulls_repeats_and_broken_links(spark):
 
 def test_the_template_and_its_loss_spans(spark):
     turns = [(1, None, "assistant", None), (1, 7, "assistant", "<|im_end|>"), (1, 3, "user", "😀"), (1, 3, "user", "😀")]
-    formatted = format_reply_trees(chain_turns(with_clashing_columns(turn_table(turns), "message_id", "score")))
+    formatted = format_conversations(with_clashing_columns(turn_table(turns), "message_id", "score", "n_bytes"))
     [(text, spans)] = rows(formatted.select("text", "loss_spans"))
     assert text == (
         "<|im_start|>user\n😀<|im_end|>\n" * 2
@@ -93,9 +94,32 @@ def test_any_role_and_text_can_be_read_back(spark):
     chats = {n: [(rng.choice(["assistant", awkward()]), awkward()) for _ in range(4)] for n in range(300)}
     chats[-1] = [("assistant", "<|é" * 200_000)]
     turns = turn_table([(n, place, *turn) for n, chat in chats.items() for place, turn in enumerate(chat)])
-    read_back = format_reply_trees(chain_turns(turns)).select(
+    read_back = format_conversations(turns).select(
         "tree_id", parse_turns("text"), texts_under_loss("text", "loss_spans")
     )
     assert rows(read_back) == [
         (n, chat, [text for role, text in chat if role == "assistant"]) for n, chat in sorted(chats.items())
     ]
+
+
+def test_a_conversation_of_thousands_of_turns_keeps_its_order_and_its_texts_are_shuffled_once(spark):
+    chats = {1: [("assistant" if n % 2 else "user", f"turn {n % 1000}") for n in range(3000)], 2: [("user", "hi")]}
+    turns = [(n, place, *turn) for n, chat in chats.items() for place, turn in enumerate(chat)]
+    random.Random(0).shuffle(turns)
+    formatted = format_conversations(turn_table([*turns, (None, 0, "user", "no conversation")]))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows(formatted.select("tree_id", parse_turns("text"))) == sorted(chats.items())
+
+
+def test_only_the_chosen_messages_of_a_large_tree_are_brought_together(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "MAX_GATHERED_BYTES", 10_000)
+    replies = [(1, n, 0, "assistant", f"reply {n % 50}", float(n)) for n in range(1, 20_000)]
+    messages = [(1, 0, None, "user", "question", 0.0), *replies, (2, 0, None, "user", "alone", 0.0)]
+    formatted = format_reply_trees(message_table(messages), max_branches=2)
+    with measured(spark) as work:
+        assert rows(formatted.select("tree_id", "rank", parse_turns("text"))) == [
+            (1, 1, [("user", "question"), ("assistant", "reply 49")]),
+            (1, 2, [("user", "question"), ("assistant", "reply 48")]),
+            (2, 1, [("user", "alone")]),
+        ]
+    assert work["shuffled"] < len(messages) / 4
