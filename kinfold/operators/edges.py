@@ -110,7 +110,12 @@ def attach_attribute(vertices: DataFrame, values: DataFrame, default: Any) -> Da
 
 
 def attach_to_ends(
-    edges: DataFrame, values: DataFrame, how: str = "inner", by: Sequence[str] = (), **columns: str
+    edges: DataFrame,
+    values: DataFrame,
+    how: str = "inner",
+    by: Sequence[str] = (),
+    may_repeat: bool = False,
+    **columns: str,
 ) -> DataFrame:
     """Look up both ends in a table with one row per `id`.
 
@@ -119,7 +124,7 @@ def attach_to_ends(
     own_columns = edges.columns
     for end in ("src", "dst"):
         renamed = values.selectExpr(*by, "id", *(f"{source} AS {end}_{name}" for name, source in columns.items()))
-        edges = join_skewed(edges, renamed, {end: "id"}, how, by, spread_by=own_columns)
+        edges = join_skewed(edges, renamed, {end: "id"}, how, by, spread_by=own_columns, may_repeat=may_repeat)
     return edges
 
 
@@ -127,7 +132,7 @@ def labeled_edges(
     edges: DataFrame, assignment: DataFrame, how: str = "left", by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `src_cluster` and `dst_cluster`. An unassigned end gets null, or with `how="inner"` no row."""
-    return attach_to_ends(complete_edges(edges), assignment, how, by, cluster="cluster_id")
+    return attach_to_ends(complete_edges(edges), assignment, how, by, may_repeat=True, cluster="cluster_id")
 
 
 def remove_vertices(vertices: DataFrame, removed: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def remove_vertices(vertices: DataFrame, removed: DataFrame) -> DataFrame:
 def induced_subgraph(edges: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows with both ends among `vertices`, a table with one row per id."""
     for end in ("src", "dst"):
-        edges = join_skewed(edges, vertices, {end: "id"}, "left_semi", by)
+        edges = join_skewed(edges, vertices, {end: "id"}, "left_semi", by, may_repeat=True)
     return edges
 
 

@@ -23,6 +23,7 @@ def join_skewed(
     how: str = "inner",
     by: Sequence[str] = (),
     spread_by: Sequence[str] = (),
+    may_repeat: bool = False,
 ) -> DataFrame:
     """Equi-join so that a hot key of `rows` is split across tasks.
 
@@ -30,13 +31,14 @@ def join_skewed(
     must match too. The result keeps only the key columns of `rows`.
 
     Where the session allows it, the splitting is left to adaptive execution, which needs no extra pass.
-    Elsewhere hot keys are salted, by the `spread_by` columns or else by all columns of `rows`.
+    Elsewhere hot keys are salted, by the `spread_by` columns or else by all columns of `rows`. Set `may_repeat`
+    for raw input, in which a hot key can be the copies of a single row.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     keys = {name: name for name in by} | dict(on)
     if not spark_splits_hot_keys(rows.sparkSession):
-        if salted := salt_hot_keys(rows, other, keys, spread_by or rows.columns):
+        if salted := salt_hot_keys(rows, other, keys, spread_by or rows.columns, may_repeat):
             return _join_on_fresh_shuffles(*salted, keys | {"_salt": "_salt"}, how).drop("_salt")
     return _join_on_fresh_shuffles(rows, other, keys, how)
 

@@ -40,21 +40,28 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def salt_hot_keys(
-    rows: DataFrame, other: DataFrame, keys: Mapping[str, str], spread_by: Sequence[str]
+    rows: DataFrame, other: DataFrame, keys: Mapping[str, str], spread_by: Sequence[str], may_repeat: bool = False
 ) -> tuple[DataFrame, DataFrame] | None:
     """Both sides of a join with a further key, `_salt`, or None if the join has no hot key to shuffle.
 
     The rows of a hot key are dealt out over several salts by a hash of the `spread_by` columns, so a
     retried task deals them the same way, and `other` repeats its rows for that key once per salt. The
     sample is taken by hash too, which lets Spark push it below the shuffles that produce `rows`.
+
+    A hash cannot tell copies apart. So rows that `may_repeat` are sampled at random, and if the copies of one
+    row would overload a task, rows are dealt out by their position, and saved so that a retry changes nothing.
     """
     if estimated_bytes(rows) < MIN_SKEWED_BYTES or estimated_bytes(other) <= broadcast_threshold(rows.sparkSession):
         return None
     draw = F.xxhash64(*spread_by)
     names = [f"_hot_{index}" for index in range(len(keys))]
-    sampled = rows.where(F.pmod(draw, F.lit(SAMPLED_ONE_IN)) == 0).groupBy(*keys)
-    parts = sampled.agg(F.ceil(F.count("*") * SAMPLED_ONE_IN / ROWS_PER_SALT)).toDF(*names, "_salts")
-    hot = snapshot(parts.where("_salts > 1"))
+    if may_repeat:
+        sampled = rows.sample(1 / SAMPLED_ONE_IN, seed=0).groupBy(*keys, draw).agg(F.expr("count(*) AS _copies"))
+    else:
+        sampled = rows.where(F.pmod(draw, F.lit(SAMPLED_ONE_IN)) == 0).withColumn("_copies", F.lit(1))
+    needed = (F.ceil(load * (SAMPLED_ONE_IN / ROWS_PER_SALT)) for load in (F.sum("_copies"), F.max("_copies")))
+    parts = sampled.groupBy(*keys).agg(*needed).toDF(*names, "_salts", "_salts_for_one_row")
+    hot = snapshot(parts.where("_salts > 1"), has_hot_row=F.expr("bool_or(_salts_for_one_row > 1)"))
     if not hot.rows:
         hot.discard()
         return None
@@ -62,8 +69,11 @@ def salt_hot_keys(
 
     def with_salts(side: DataFrame, side_keys: Sequence[str]) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(side_keys, names, strict=True)]
-        return side.join(hot_keys, same_key, "left").drop(*names).fillna({"_salts": 1})
+        return side.join(hot_keys, same_key, "left").drop(*names, "_salts_for_one_row").fillna({"_salts": 1})
 
-    dealt = with_salts(rows, list(keys)).withColumn("_salt", F.pmod(draw, "_salts"))
+    lot = F.xxhash64(F.monotonically_increasing_id()) if hot.measures["has_hot_row"] else draw
+    dealt = with_salts(rows, list(keys)).withColumn("_salt", F.pmod(lot, "_salts"))
+    if hot.measures["has_hot_row"]:
+        dealt = snapshot(dealt).df
     repeated = with_salts(other, list(keys.values())).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     return dealt.drop("_salts"), repeated.drop("_salts")

@@ -83,6 +83,17 @@ def test_salting_spreads_a_third_of_all_rows(spark, like_a_cluster, without_adap
     assert sum(per_task) == 60_000 and max(per_task) < 3_000
 
 
+@pytest.mark.parametrize("operator", [edges.labeled_edges, edges.induced_subgraph])
+def test_salting_spreads_copies_of_one_edge(spark, like_a_cluster, without_adaptive_execution, monkeypatch, operator):
+    monkeypatch.setattr(salting, "SAMPLED_ONE_IN", 20)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 300)
+    listed = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS src", "if(id % 3 = 0, 3, id - 1) AS dst")
+    result = operator(listed, spark.range(60_000).selectExpr("id", "-id AS cluster_id"))
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(src = 0)")).collect()
+    _, all_rows, copies = zip(*per_task, strict=True)
+    assert (sum(all_rows), sum(copies)) == (60_000, 20_000) and max(all_rows) < 3_000
+
+
 @pytest.mark.parametrize(
     ("settings", "splits"),
     [
