@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.ml import PipelineModel
 
 from kinfold.errors import NoTrainingDataError
 from kinfold.learning import pairs
-from kinfold.learning.method_choice import choose_methods, train_method_model
+from kinfold.learning.method_choice import choose_methods, learned_method_choice, train_method_model
 from kinfold.sources.dataset import SCHEMAS
 from tests import model
+from tests.expectations import labels_by
 from tests.helpers import community_edges, edge_table, rows, table
 
 LISTED = community_edges(seed=0, inside=0.8)
@@ -65,3 +67,23 @@ def test_the_method_model_carries_a_planted_rule_over_to_new_graphs(spark, tmp_p
     train_method_model(table(profiles, schema), scored, tmp_path / "model")
     unseen = table([(100, 45, 47, 19), (101, 45, 420, 19)], schema)
     assert rows(choose_methods(PipelineModel.load(str(tmp_path / "model")), unseen)) == [(100, "core"), (101, "pivot")]
+
+
+def test_on_many_unseen_graphs_the_method_model_has_far_less_regret_than_any_constant_choice(spark, tmp_path):
+    # Plain pivots suit chains, the filter suits graphs without triangles, and local search suits communities.
+    rng, families = random.Random(0), [
+        lambda n: [(v, v + 1) for v in range(n)],
+        lambda n: [(a, b) for a in range(3) for b in range(3, n)],
+        lambda n: community_edges(rng.getrandbits(32), n, size=6, inside=0.8, outside=0.05),
+        lambda n: [pair for pair in combinations(range(n), 2) if rng.random() < 0.7],
+    ]
+    suite = [[(a + 100 * g, b + 100 * g) for a, b in families[g % 4](rng.randint(12, 24))] for g in range(240)]
+    listed = table([(g, *edge) for g, edges in enumerate(suite) for edge in edges], SCHEMAS["suite_edges"])
+    unseen, regret = learned_method_choice(listed, tmp_path / "model").where("held_out").collect(), Counter()
+    for row in unseen:
+        graph = model.graph_of(suite[row.graph_id])
+        costs = {name: model.cost(graph, labels_by(name, graph)) for name in ("pivot", "cohesive", "core", "refined")}
+        costs["model"] = costs[row.chosen_method]
+        regret.update({name: cost - min(costs.values()) for name, cost in costs.items()})
+    assert len(unseen) >= 40
+    assert 2 * regret.pop("model") < min(regret.values())
