@@ -18,6 +18,8 @@ import numpy as np
 # Patterns are made of the lengths that hold most tokens. This many give at most 700,000 patterns.
 MAX_PATTERN_LENGTHS = 2048
 FIT_ITERATIONS = 100
+# Triples far outnumber pairs, and from an even start they take the short partners that long pieces need.
+PAIR_HEAD_START = 1e5
 
 
 class Pattern(NamedTuple):
@@ -57,7 +59,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, iterations: int = FIT_
     """
     weights = 1 / np.maximum(counts, 1)
     wanted = (weights * counts)[patterns].sum(axis=0)
-    repeats = np.ones(patterns.shape[1])
+    repeats = np.where(patterns[2] == 0, PAIR_HEAD_START, 1)
     for _ in range(iterations):
         repeats *= wanted / (weights * places_by_length(patterns, repeats, len(counts)))[patterns].sum(axis=0)
     return repeats

@@ -63,6 +63,13 @@ def test_patterns_reach_the_optimum_that_best_fit_alone_misses():
     assert (planned_sequences(histogram, 100), sum(pattern.repeats for pattern in greedy)) == (6000, 7000)
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 2048), (300, 1499)])
+def test_long_pieces_keep_their_short_partners(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 5_000_000)
+    histogram = {length: count for length, count in enumerate(np.bincount(lengths).tolist()) if count}
+    assert planned_sequences(histogram, 2048) < 1.002 * lengths.sum() / 2048
+
+
 def test_a_long_context_with_billions_of_pieces_is_planned_tightly():
     lengths = np.random.default_rng(0).lognormal(7, 1.2, 50_000).astype(int) % 8192 + 1
     histogram = {length: count * 10**6 for length, count in Counter(lengths.tolist()).items()}
