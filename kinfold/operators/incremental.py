@@ -7,6 +7,8 @@ the vertices whose fate changed. Under a random order that dies out quickly (Cen
 Karnin, 2016).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ from kinfold.plans.lookups import key_filter
 from kinfold.plans.positions import latest
 from kinfold.plans.snapshots import Snapshot, snapshot
 
+# A table in which to look up vertices, or a function from rows of `id` to a part of it that has all their rows.
+Searchable = DataFrame | BucketedTable | Callable[[DataFrame], DataFrame]
+
 _FATE = ["id", "cluster_id", "round_no"]
 
 
 def pivot_cluster_revisions(
-    contacts: DataFrame | BucketedTable,
-    previous: DataFrame | BucketedTable,
+    contacts: Searchable,
+    previous: Searchable,
     touched: DataFrame,
     seed: int = DEFAULT_SEED,
     stored_rows: int = 0,
@@ -66,15 +71,15 @@ def overlay(assignment: DataFrame, revisions: DataFrame) -> DataFrame:
     return assignment.join(revisions, "id", "left_anti").unionByName(revisions)
 
 
-def _look_up(table: DataFrame | BucketedTable, ids: DataFrame, max_ids: int, stored_rows: int) -> DataFrame:
+def _look_up(table: Searchable, ids: DataFrame, max_ids: int, stored_rows: int) -> DataFrame:
     if isinstance(table, BucketedTable):
         return table.join(ids, max_ids, "left_semi")
-    nearby = table.where(key_filter("id", ids, stored_rows))
+    nearby = (table(ids) if callable(table) else table).where(key_filter("id", ids, stored_rows))
     return join_skewed(nearby, broadcast_if_small(ids, max_ids), "id", "left_semi")
 
 
 def _reconsider(
-    around: Snapshot, previous: DataFrame | BucketedTable, revisions: DataFrame, order: VertexOrder, stored_rows: int
+    around: Snapshot, previous: Searchable, revisions: DataFrame, order: VertexOrder, stored_rows: int
 ) -> DataFrame:
     """The doubtful vertices whose present fate does not follow from those of their earlier neighbours."""
     asked = around.df.where("dst = id").select("id", "src")

@@ -76,6 +76,15 @@ class KeyedTable:
         wanted = nearby.join(keys.select(*self.key), self.key, "left_semi")
         return (latest(wanted, self.key, ["_layer"]) if len(layers) > 1 else wanted).select(*layers[0].columns)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """All current rows whose first key column is in `keys`, among others that may be outdated.
+
+        This only chooses files, and leaves the join with `keys` to the caller.
+        """
+        if self.is_empty:
+            return self.read()
+        return self._flatten([self._open_around(keys, name) for name in self._head["layers"]])
+
     def declare(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version:

@@ -76,8 +76,11 @@ def stream_pivot_cluster(
         touched = vertices(counting_changes(batch))
         few = min(MAX_TOUCHED_SHARE * clusters.stored_rows, MAX_BROADCAST_ROWS)
         if few and touched.count() <= few:
-            linked = contacts.read().where("present")
-            clusters.upsert(pivot_cluster_revisions(linked, clusters.read(), touched, seed, contacts.stored_rows))
+
+            def linked(ids: DataFrame) -> DataFrame:
+                return contacts.read_around(ids).where("present")
+
+            clusters.upsert(pivot_cluster_revisions(linked, clusters.read_around, touched, seed, contacts.stored_rows))
         else:
             clusters.replace(pivot_cluster(store.graph(), seed=seed, max_rounds=None))
 

@@ -9,6 +9,7 @@ from kinfold.operators.incremental import overlay, pivot_cluster_revisions
 from kinfold.plans.buckets import BucketedTable
 from kinfold.plans.lookups import sorted_by_key
 from kinfold.plans.snapshots import snapshot
+from kinfold.sources import keyed_table
 from tests import model
 from tests.expectations import with_rounds
 from tests.helpers import community_edges, edge_table, measured, rows, table, vertex_table
@@ -63,5 +64,24 @@ def test_thousands_of_changes_shuffle_nothing_of_bucketed_tables(spark, configur
     assert 0 < revising["shuffled"] < 100_000
 
 
+def test_waves_find_their_rows_through_the_file_ranges_of_patched_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 25)
+    monkeypatch.setattr(keyed_table, "MIN_INDEXED_FILES", 2)
+    before = model.graph_of((v, v - v % 3 + (v + 1) % 3) for v in range(150))
+    removed = [pair for pair in model.edges_of(before) if max(pair) in (2, 26, 149)]
+    after = model.graph_of(set(model.edges_of(before)) - set(removed), before.keys())
+    previous = keyed_table.KeyedTable(spark, tmp_path / "previous", ["id"])
+    contacts = keyed_table.KeyedTable(spark, tmp_path / "contacts", ["id", "nbr"])
+    previous.replace(table(with_rounds(before), CLUSTERED_SCHEMA))
+    contacts.replace(adjacency(edge_table(model.edges_of(before))).selectExpr("*", "true AS present"))
+    contacts.upsert(adjacency(edge_table(removed)).selectExpr("*", "false AS present"))
+    touched = vertex_table({v for pair in removed for v in pair})
+    assert contacts.read_around(touched).count() < contacts.stored_rows / 2
+    revisions = pivot_cluster_revisions(
+        lambda ids: contacts.read_around(ids).where("present"), previous.read_around, touched
+    )
+    assert rows(overlay(previous.read(), revisions)) == sorted(with_rounds(after))
+
+
 def test_no_change_needs_no_revision(spark):
     assert revise(model.graph_of([(1, 2)]), []) == set()
