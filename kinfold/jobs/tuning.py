@@ -31,7 +31,7 @@ def tuned_clustering_job(
     """
     runs = Runs("seed", sorted(seeds))
     with temporary_snapshots() as keep:
-        graphs = Graph.of(edges).repeated(runs)
+        graphs = Graph.of(edges).partitioned().repeated(runs)
         clustered = core_cluster(graphs, seed=F.col("seed"), **options)
         winner = keep(snapshot(refine_keep_best(graphs, clustered, max_iterations, runs=runs))).df
     write_assignment(winner, output_path, single_file)

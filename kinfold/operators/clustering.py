@@ -7,6 +7,7 @@ the graph. The result has one row per vertex: `id`, `cluster_id` (its pivot's id
 The state of the loop is a single table, the *live graph*: the edges among the unclustered vertices, each
 pointing from its earlier end to its later end, and a loop for each of those vertices. The pivots are
 then the vertices that only their own loop points at, and their claims are the rows that leave them.
+A large graph plays its first rounds in shards (`sharded_rounds`), and only what is left becomes a live graph.
 """
 
 import logging
@@ -23,14 +24,17 @@ from kinfold.operators.cohesion import DEFAULT_THRESHOLD_PCT, CohesionRule, Neig
 from kinfold.operators.edges import as_loops, subgraph_without
 from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import VertexOrder, pivot_claims, resolve_claims
+from kinfold.operators.sharded_rounds import ShardedRounds
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
-from kinfold.plans.snapshots import snapshot, temporary_snapshots
+from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MAX_ROUNDS = 100
 LIMIT_ACTIONS = ("raise", "singletons")
 CLUSTERED_SCHEMA = "id bigint, cluster_id bigint, round_no bigint"
+# A round in shards reads the whole graph, so it pays only while more than this share of the vertices remain.
+MIN_SHARDED_SHARE = 0.03
 
 # Aggregates that count the vertices of a live graph, and the pivots of an assignment.
 COUNT_VERTICES = "count_if(src = dst)"
@@ -60,8 +64,8 @@ def pivot_cluster(
         raise ValueError(f"on_limit must be one of {LIMIT_ACTIONS}, got {on_limit!r}")
     if max_rounds is not None and max_rounds < 1:
         raise ValueError(f"max_rounds must be positive or None, got {max_rounds}")
-    loop = _PivotLoop(Graph.of(edges, vertices), VertexOrder(seed, priorities), cohesion)
-    while loop.remaining and len(loop.rounds) != max_rounds:
+    loop = _start_loop(Graph.of(edges, vertices), VertexOrder(seed, priorities), cohesion, max_rounds)
+    while loop.remaining and loop.n_rounds != max_rounds:
         loop.play_round()
     if loop.remaining:
         if on_limit == "raise":
@@ -144,6 +148,30 @@ def log_round(round_no: int, remaining: int, pivots: int, assigned: int) -> None
     log.info("round %d: %d vertices remaining, %d pivots, %d assigned", round_no, remaining, pivots, assigned)
 
 
+def _start_loop(
+    graph: Graph, order: VertexOrder, cohesion: CohesionRule | None, max_rounds: int | None
+) -> "_PivotLoop":
+    """The loop after those rounds, if any, that are played in shards."""
+    runs = None if cohesion is None else cohesion.runs
+    clustered, n_rounds = [], 0
+    with temporary_snapshots() as keep:
+        if order.priorities is None and not (graph.by and runs) and (graph := graph.partitioned()).sharded:
+            rounds = ShardedRounds(graph.sharded, graph.copies, order.seed, cohesion)
+            remaining = graph.n_vertices * (len(runs) if runs else 1)
+            few = MIN_SHARDED_SHARE * remaining
+            while remaining > few and n_rounds != max_rounds and (outcome := rounds.play()):
+                n_rounds, (pivots, assigned) = n_rounds + 1, outcome
+                log_round(n_rounds, remaining, pivots, assigned)
+                remaining -= assigned
+            if n_rounds:
+                clustered.append(keep(snapshot(rounds.clustered())).df)
+                graph = Graph.from_loops(rounds.rest(), [runs.name] if runs else graph.by)
+                cohesion = cohesion and replace(cohesion, runs=None)
+        loop = _PivotLoop(graph, order, cohesion, clustered, n_rounds)
+        keep(loop.storage)
+    return loop
+
+
 class _PivotLoop:
     """A clustering under way: the live graph, and what the rounds so far have assigned.
 
@@ -151,14 +179,20 @@ class _PivotLoop:
     found, which is the costliest step of all, and only then branch into copies.
     """
 
-    def __init__(self, graph: Graph, order: VertexOrder, cohesion: CohesionRule | None):
+    def __init__(
+        self, graph: Graph, order: VertexOrder, cohesion: CohesionRule | None, rounds: list[DataFrame], n_rounds: int
+    ):
         self._by, self._order, self._cohesion = graph.by, order, cohesion
         self._unbranched = None if cohesion is None else cohesion.runs
         with temporary_snapshots() as keep:
             start, marks = (graph, []) if cohesion is None else (with_hub_ends(graph), ["hub_ends"])
             self._live = keep(snapshot(live_graph(start, order, marks), start.size, vertices=F.expr(COUNT_VERTICES)))
         self.remaining: int = self._live.measures["vertices"]
-        self.rounds: list[DataFrame] = []
+        self.rounds, self.n_rounds = rounds, n_rounds
+
+    @property
+    def storage(self) -> Snapshot:
+        return self._live
 
     def play_round(self) -> None:
         """Cluster the next pivots with the neighbours they accept, and take them out of the live graph."""
@@ -192,7 +226,7 @@ class _PivotLoop:
         ends = "if(turned, dst, src) AS src", "if(turned, src, dst) AS dst"
         uphill = self._live.df.where("src <> dst").selectExpr(*self._by, *ends)
         neighborhoods = Neighborhoods.of(claims, uphill, self._live.rows, self._by, "by_hub")
-        accepted = neighborhoods.surviving_claims(self._cohesion, len(self.rounds) + 1)
+        accepted = neighborhoods.surviving_claims(self._cohesion, self.n_rounds + 1)
         if self._unbranched is not None:
             self._branch()
         return accepted
@@ -205,9 +239,9 @@ class _PivotLoop:
         self.remaining *= len(runs)
 
     def _record(self, rows: DataFrame, pivots: int, assigned: int) -> None:
-        round_no = len(self.rounds) + 1
-        log_round(round_no, self.remaining, pivots, assigned)
-        self.rounds.append(in_round(rows, round_no))
+        self.n_rounds += 1
+        log_round(self.n_rounds, self.remaining, pivots, assigned)
+        self.rounds.append(in_round(rows, self.n_rounds))
         self.remaining -= assigned
 
     def _each_alone(self) -> DataFrame:

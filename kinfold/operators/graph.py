@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.edges import as_loops, attach_to_ends, edge_ends, simple_edges
+from kinfold.operators.sharded_graph import MIN_SHARDED_EDGES, ShardedGraph
 from kinfold.plans.joins import broadcast_if_small
 from kinfold.plans.runs import Runs
-from kinfold.plans.snapshots import snapshot
+from kinfold.plans.snapshots import estimated_bytes, snapshot
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,8 @@ class Graph:
     """A simple undirected graph, or several that are told apart by the columns in `by`.
 
     `edges` has one row per linked pair, in either direction, and `vertices` has one row per vertex. The
-    counts are known once the graph is saved.
+    counts are known once the graph is saved. Until then, `listed` is the raw edge list, if it was made from one.
+    A large graph may be saved as `sharded`, and stays so when it is repeated for the runs in `copies`.
     """
 
     edges: DataFrame
@@ -25,6 +27,9 @@ class Graph:
     by: tuple[str, ...] = ()
     n_edges: int | None = None
     n_vertices: int | None = None
+    listed: DataFrame | None = None
+    sharded: ShardedGraph | None = None
+    copies: Runs | None = None
 
     @classmethod
     def of(cls, edges: "DataFrame | Graph", vertices: DataFrame | None = None, by: Sequence[str] = ()) -> "Graph":
@@ -35,12 +40,19 @@ class Graph:
         if isinstance(edges, Graph):
             graph = edges
         else:
-            graph = cls(simple_edges(edges, by), edge_ends(edges, by).distinct(), tuple(by))
+            graph = cls(simple_edges(edges, by), edge_ends(edges, by).distinct(), tuple(by), listed=edges)
         if vertices is None:
             return graph
         added = vertices.select(*graph.by, "id").where("id IS NOT NULL")
         return cls(graph.edges, graph.vertices.unionByName(added).distinct(), graph.by)
 
+    @classmethod
+    def from_loops(cls, rows: DataFrame, by: Sequence[str] = ()) -> "Graph":
+        """Save a graph that is given in the form of `with_loops`."""
+        table = snapshot(rows, vertices=F.expr("count_if(src = dst)"))
+        edges, vertices = table.df.where("src <> dst"), table.df.where("src = dst").selectExpr(*by, "src AS id")
+        return cls(edges, vertices, tuple(by), table.rows - table.measures["vertices"], table.measures["vertices"])
+
     @property
     def size(self) -> int | None:
         """Edges plus vertices, if they have been counted."""
@@ -52,21 +64,36 @@ class Graph:
 
     def saved(self) -> "Graph":
         """The same graph, counted and written to shared storage for repeated use."""
-        if self.size is not None:
+        return self if self.size is not None else Graph.from_loops(self.with_loops(), self.by)
+
+    def partitioned(self) -> "Graph":
+        """The same graph, saved in shards if it is a single large one with 64-bit ids, and otherwise as it is."""
+        if self.by or self.sharded is not None:
             return self
-        table = snapshot(self.with_loops(), vertices=F.expr("count_if(src = dst)"))
-        return replace(
-            self,
-            edges=table.df.where("src <> dst"),
-            vertices=table.df.where("src = dst").selectExpr(*self.by, "src AS id"),
-            n_edges=table.rows - table.measures["vertices"],
-            n_vertices=table.measures["vertices"],
-        )
+        listed = self.with_loops() if self.listed is None else self.listed
+        # An edge takes at least a byte, so a small file needs no closer look.
+        if (estimated_bytes(listed) if self.size is None else self.n_edges) < MIN_SHARDED_EDGES:
+            return self
+        if {kind for _, kind in listed.select("src", "dst").dtypes} != {"bigint"}:
+            return self
+        if (sharded := ShardedGraph.if_large(listed)) is None:
+            return self
+        vertices = sharded.vertices().select("id")
+        return Graph(sharded.edges(), vertices, (), sharded.n_edges, sharded.n_vertices, sharded=sharded)
 
     def degrees(self) -> DataFrame:
         """Rows of (id, degree) for the vertices that have a neighbour."""
+        if self.sharded is not None:
+            return self._per_copy(self.sharded.vertices().where("degree > 0")).select(*self.by, "id", "degree")
         return edge_ends(self.edges, self.by).groupBy(*self.by, "id").agg(F.expr("count(*) AS degree"))
 
+    def with_degrees(self) -> DataFrame:
+        """The edges with `src_degree` and `dst_degree`."""
+        if self.sharded is not None:
+            return self._per_copy(self.sharded.edges(with_degrees=True))
+        degrees = broadcast_if_small(self.degrees(), self.n_vertices)
+        return attach_to_ends(self.edges, degrees, "left", self.by, degree="degree")
+
     def uphill(self, *marks: str) -> "Graph":
         """The same graph with each edge pointing at its end of higher degree, or of higher id on a tie.
 
@@ -75,8 +102,7 @@ class Graph:
         `src_degree` and `dst_degree`, the degrees of their ends in no set order.
         """
         graph = self.saved()
-        degrees = broadcast_if_small(graph.degrees(), graph.n_vertices)
-        ends = attach_to_ends(graph.edges, degrees, "left", self.by, degree="degree")
+        ends = graph.with_degrees()
         rises = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
         edges = ends.selectExpr(*self.by, f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst", *marks)
         return replace(graph, edges=edges)
@@ -90,4 +116,9 @@ class Graph:
             by=(*self.by, runs.name),
             n_edges=graph.n_edges * len(runs),
             n_vertices=graph.n_vertices * len(runs),
+            sharded=None if self.by else self.sharded,
+            copies=None if self.by else runs,
         )
+
+    def _per_copy(self, rows: DataFrame) -> DataFrame:
+        return rows if self.copies is None else self.copies.repeat(rows)

@@ -7,6 +7,8 @@ carried forward by its changes.
 A synchronous search seldom comes to rest: the followers of a hub, for one, cross between two clusters for ever.
 But it returns to nearly the same clustering every other step. So the counts of two steps are kept, each new
 step starts from the closer one, and a vertex that only swings to and fro is never priced again.
+
+All that is done by joins. A graph that is held in shards takes every step there instead (`sharded_moves`).
 """
 
 from collections import deque
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.counting import total
 from kinfold.operators.graph import Graph
 from kinfold.operators.pricing import Audiences, LinkCounts, price_vertices
+from kinfold.operators.sharded_moves import ShardedLabels
 from kinfold.plans.joins import stack
 from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
@@ -49,13 +52,13 @@ class Step:
 
     costs_before: Sequence[int]
     moved: int
-    before: "Labels"
-    after: "Labels"
+    before: "Labels | ShardedLabels"
+    after: "Labels | ShardedLabels"
     fingerprint: int
 
     @property
     def storage(self) -> list[Snapshot]:
-        return self.after.storage
+        return [*self.before.storage, *self.after.storage]
 
     @property
     def standing(self) -> tuple[int, int]:
@@ -112,7 +115,11 @@ def local_search(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    search = _Search(graph, assignment, max_steps, mode, runs)
+    graph = graph.partitioned()
+    if runs in (None, graph.copies) and (labels := ShardedLabels.of(graph, assignment)):
+        search = _ShardedSearch(labels, max_steps, mode, runs)
+    else:
+        search = _Search(graph, assignment, max_steps, mode, runs)
     recent, best, stored = deque(maxlen=LONGEST_CYCLE), [], {}
     for number, step in enumerate(search.steps(), start=1):
         yield step
@@ -139,6 +146,22 @@ def _same_outcome(earlier: Step, later: Step) -> bool:
     return labels.join(earlier.after.df, labels.columns, "left_anti").isEmpty()
 
 
+class _ShardedSearch:
+    """A search under way on a graph that is held in shards."""
+
+    def __init__(self, labels: ShardedLabels, max_steps: int, mode: str, runs: Runs | None):
+        self.steps_left, self._labels, self._mode, self._runs = max_steps, labels, mode, runs
+
+    def steps(self) -> Iterator[Step]:
+        """The remaining steps, which are computed as they are asked for."""
+        while self.steps_left:
+            before, self._labels = self._labels, self._labels.after_step(self._mode == "monotone")
+            self.steps_left -= 1
+            measures = self._labels.table.measures
+            costs = [ends // 2 for ends in (measures["ends"] if self._runs else [sum(measures["ends"])])]
+            yield Step(costs, sum(measures["moved"]), before, self._labels, hash(tuple(measures["fingerprint"])))
+
+
 class _Search:
     """A search under way. Its saved tables have a vertex's label before a step as `from_cluster`."""
 
