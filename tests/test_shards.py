@@ -78,3 +78,12 @@ def test_a_round_that_would_overload_a_shard_is_played_by_joins(in_shards, monke
     with in_shards(per_edge=10):
         monkeypatch.setattr(f"kinfold.operators.{limit}", 0)
         assert labels_of(clustering.core_cluster(edge_table(LISTED))) == labels_by("core", GRAPH)
+
+
+def test_the_best_step_stays_readable_after_later_ones_are_discarded(in_shards, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.search.LONGEST_CYCLE", 1)
+    with in_shards():
+        found = rows(refinement.refine_keep_best(edge_table(LISTED), assignment_table(LABELS), max_iterations=6))
+    trace = model.local_search(ASSIGNED, LABELS, steps=6)
+    cost, n, winner = min((model.cost(ASSIGNED, labels), n, labels) for n, (_, labels) in enumerate(trace))
+    assert found == sorted((v, label, n, cost) for v, label in winner.items())
