@@ -87,3 +87,10 @@ def test_the_best_step_stays_readable_after_later_ones_are_discarded(in_shards,
     trace = model.local_search(ASSIGNED, LABELS, steps=6)
     cost, n, winner = min((model.cost(ASSIGNED, labels), n, labels) for n, (_, labels) in enumerate(trace))
     assert found == sorted((v, label, n, cost) for v, label in winner.items())
+
+
+def test_a_sweep_reports_every_step(in_shards):
+    with in_shards():
+        found = rows(refinement.refinement_sweep(edge_table(LISTED), assignment_table(LABELS)).drop("is_best"))
+    trace = model.local_search(ASSIGNED, LABELS, steps=50)
+    assert found == [(n, moved, model.cost(ASSIGNED, labels)) for n, (moved, labels) in enumerate(trace)]
