@@ -23,7 +23,7 @@ def cluster_and_refine(
     edges: DataFrame | Graph, max_iterations: int = DEFAULT_STEPS, mode: str = "synchronous", **options: Any
 ) -> DataFrame:
     """`core_cluster` followed by `refine`. A label is no longer sure to be a member of its cluster."""
-    graph = Graph.of(edges).saved()
+    graph = Graph.of(edges).partitioned().saved()
     return refine(graph, core_cluster(graph, **options), max_iterations, mode)
 
 

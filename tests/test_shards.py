@@ -94,3 +94,9 @@ def test_a_sweep_reports_every_step(in_shards):
         found = rows(refinement.refinement_sweep(edge_table(LISTED), assignment_table(LABELS)).drop("is_best"))
     trace = model.local_search(ASSIGNED, LABELS, steps=50)
     assert found == [(n, moved, model.cost(ASSIGNED, labels)) for n, (moved, labels) in enumerate(trace)]
+
+
+def test_clustering_and_refining_share_their_shards(in_shards):
+    with in_shards():
+        found = labels_of(methods.cluster_and_refine(edge_table(LISTED), max_iterations=2))
+    assert found == model.refined(GRAPH, labels_by("core", GRAPH), steps=2)
