@@ -100,3 +100,17 @@ def test_clustering_and_refining_share_their_shards(in_shards):
     with in_shards():
         found = labels_of(methods.cluster_and_refine(edge_table(LISTED), max_iterations=2))
     assert found == model.refined(GRAPH, labels_by("core", GRAPH), steps=2)
+
+
+def test_a_step_shuffles_labels_and_no_edges(in_shards):
+    with in_shards():
+        found = labels_of(refinement.refine(edge_table(LISTED), assignment_table(LABELS), max_iterations=2))
+    assert found == model.refined(ASSIGNED, LABELS, steps=2)
+
+
+@pytest.mark.parametrize("odd_row", [(5, None), (None, 0), (5, LABELS[5])])
+def test_an_assignment_with_a_null_or_a_repeat_is_refined_as_by_joins(in_shards, odd_row):
+    inputs = edge_table(LISTED), assignment_table([*LABELS.items(), odd_row])
+    by_joins = rows(refinement.refine(*inputs, max_iterations=1))
+    with in_shards(per_edge=10):
+        assert rows(refinement.refine(*inputs, max_iterations=1)) == by_joins
