@@ -114,3 +114,9 @@ def test_an_assignment_with_a_null_or_a_repeat_is_refined_as_by_joins(in_shards,
     by_joins = rows(refinement.refine(*inputs, max_iterations=1))
     with in_shards(per_edge=10):
         assert rows(refinement.refine(*inputs, max_iterations=1)) == by_joins
+
+
+def test_monotone_steps_settle_their_bids_across_shards(in_shards):
+    with in_shards():
+        found = labels_of(refinement.refine(edge_table(LISTED), assignment_table(LABELS), 3, "monotone"))
+    assert found == model.refined(ASSIGNED, LABELS, steps=3, monotone=True)
