@@ -1,12 +1,16 @@
 """Comparing clusterings of the same vertices with each other."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.counting import pairs_among
-from kinfold.plans.joins import join_skewed
+from kinfold.functions.counting import pairs_among, total
 from kinfold.plans.snapshots import snapshot
 
+# Spark sizes tasks by compressed bytes, but their hash tables grow with the rows: a task gets about this many.
+ROWS_PER_TASK = 500_000
+
 
 def compare_solutions(solutions: DataFrame) -> DataFrame:
     """How far each two clusterings in rows of (file_name, id, cluster_id) agree on their common vertices.
@@ -19,16 +23,22 @@ def compare_solutions(solutions: DataFrame) -> DataFrame:
     """
     listed = solutions.where("id IS NOT NULL AND cluster_id IS NOT NULL").groupBy("file_name", "id")
     once = listed.agg(F.expr("min(cluster_id) AS cluster_id"), F.expr("count(*) AS times")).where("times = 1")
-    once = snapshot(once.drop("times")).df
-    common = join_skewed(once.toDF("file_a", "id", "label_a"), once.toDF("file_b", "id", "label_b"), "id")
+    once = snapshot(once.drop("times"))
+    n_pairs = once.df.groupBy("id").count().agg(total(pairs_among("count"))).first()[0]
+    n_tasks = max(math.ceil((once.rows + n_pairs) / ROWS_PER_TASK), 1)
+    # No vertex is a hot key, as it has at most a row per file.
+    spread = once.df.repartition(n_tasks, "id")
+    common = spread.toDF("file_a", "id", "label_a").join(spread.toDF("file_b", "id", "label_b"), "id")
 
     files = ["file_a", "file_b"]
     cells = common.where("file_a < file_b").groupBy(*files, "label_a", "label_b").count()
-    margins = [[*files, "label_a", "label_b"], [*files, "label_a"], [*files, "label_b"]]
-    groups = cells.groupingSets(margins, *files, "label_a", "label_b").agg(F.expr("sum(count) AS size"))
+    cells = cells.repartition(n_tasks, "label_a", "label_b", *files)
+    groups = cells.groupingSets([[*files, "label_a"], [*files, "label_b"]], *files, "label_a", "label_b").agg(
+        F.expr("sum(count) AS size"), F.sum(pairs_among("count")).alias("in_cells")
+    )
     sums = groups.withColumn("pairs", pairs_among("size")).groupBy(*files).agg(
         F.expr("sum(size) FILTER (WHERE label_b IS NULL) AS n_common"),
-        F.expr("sum(pairs) FILTER (WHERE label_a IS NOT NULL AND label_b IS NOT NULL) AS together_both"),
+        F.expr("sum(in_cells) FILTER (WHERE label_b IS NULL) AS together_both"),
         F.expr("sum(pairs) FILTER (WHERE label_b IS NULL) AS in_a"),
         F.expr("sum(pairs) FILTER (WHERE label_a IS NULL) AS in_b"),
     )
