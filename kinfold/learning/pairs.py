@@ -16,6 +16,7 @@ from kinfold.errors import NoTrainingDataError
 from kinfold.operators.clustering import pivot_cluster
 from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges
 from kinfold.operators.graph import Graph
+from kinfold.operators.sharded_triangles import common_neighbors
 from kinfold.operators.triangles import triangles
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.literals import literal_table
@@ -62,16 +63,22 @@ def pair_features(edges: DataFrame | Graph, pairs: DataFrame) -> DataFrame:
         "src", "dst", "id = nbr AS is_direct", f"least(nbr, {other_end}) AS low", f"greatest(nbr, {other_end}) AS high"
     )
     hits = join_skewed(probes, canonical_edges(graph.edges), {"low": "src", "high": "dst"}, "left_semi")
-    return _features(stack([sized, hits]))
+    return _features(_counts(stack([sized, hits])))
 
 
 def edge_features(edges: DataFrame | Graph) -> DataFrame:
     """`pair_features` of all edges. It is cheaper, as each triangle is found once for its three sides."""
-    graph = Graph.of(edges).saved()
-    sized = _with_degrees(graph, graph.edges).withColumn("is_direct", F.lit(True))
+    return _features(_edge_counts(Graph.of(edges).partitioned().saved()))
+
+
+def _edge_counts(graph: Graph) -> DataFrame:
+    if graph.sharded is not None and graph.sharded.is_sparse:
+        degrees = "least(src_degree, dst_degree) AS low_degree", "greatest(src_degree, dst_degree) AS high_degree"
+        return common_neighbors(graph.sharded).selectExpr("src", "dst", *degrees, "1L AS linked", "common")
+    sized = graph.with_degrees().withColumn("is_direct", F.lit(True))
     listed = triangles(graph).selectExpr("src", "dst", "explode(tips) AS tip")
     sides = listed.selectExpr("stack(3, src, dst, src, tip, dst, tip) AS (src, dst)", "false AS is_direct")
-    return _features(canonical_edges(stack([sized, sides])))
+    return _counts(canonical_edges(stack([sized, sides])))
 
 
 def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -79,14 +86,17 @@ def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
     return attach_to_ends(pairs, degrees, "left", degree="degree").fillna(0)
 
 
-def _features(evidence: DataFrame) -> DataFrame:
+def _counts(evidence: DataFrame) -> DataFrame:
     """Combine a pair's degrees with one row for each path between its ends, direct or by a common neighbour."""
-    counts = evidence.groupBy("src", "dst").agg(
+    return evidence.groupBy("src", "dst").agg(
         F.expr("max(least(src_degree, dst_degree)) AS low_degree"),
         F.expr("max(greatest(src_degree, dst_degree)) AS high_degree"),
         F.expr("count_if(is_direct) AS linked"),
         F.expr("count_if(NOT is_direct) AS common"),
     )
+
+
+def _features(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("src", "dst", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))
 
 
@@ -144,7 +154,7 @@ def learned_pruned_cluster(
 
     Returns every edge as (src, dst, kept), and the clustering of all vertices.
     """
-    graph = Graph.of(edges).saved()
+    graph = Graph.of(edges).partitioned().saved()
     if not graph.n_edges:
         return graph.edges.withColumn("kept", F.lit(True)), pivot_cluster(graph, **options)
     features = snapshot(edge_features(graph))

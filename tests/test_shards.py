@@ -120,3 +120,9 @@ def test_monotone_steps_settle_their_bids_across_shards(in_shards):
     with in_shards():
         found = labels_of(refinement.refine(edge_table(LISTED), assignment_table(LABELS), 3, "monotone"))
     assert found == model.refined(ASSIGNED, LABELS, steps=3, monotone=True)
+
+
+def test_the_features_of_all_edges_need_no_row_per_triangle(in_shards):
+    by_joins = rows(pairs.edge_features(edge_table(LISTED)))
+    with in_shards():
+        assert rows(pairs.edge_features(edge_table(LISTED))) == by_joins
