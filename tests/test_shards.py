@@ -126,3 +126,13 @@ def test_the_features_of_all_edges_need_no_row_per_triangle(in_shards):
     by_joins = rows(pairs.edge_features(edge_table(LISTED)))
     with in_shards():
         assert rows(pairs.edge_features(edge_table(LISTED))) == by_joins
+
+
+def test_the_thresholds_to_learn_from_share_one_copy_of_the_edges(in_shards):
+    verdicts = [(v, v + 9, v // 80 == (v + 9) // 80, False) for v in range(0, 390, 3)]
+    labels = table(verdicts, "src bigint, dst bigint, same_group boolean, held_out boolean")
+    with in_shards():
+        report, _ = threshold.learned_cohesion_threshold(edge_table(LISTED), labels, thresholds=[0, 70])
+    runs = {pct: model.pivot_labels(GRAPH, passes=1, threshold=pct) for pct in (0, 70)}
+    right = [(pct, sum((run[a] == run[b]) == same for a, b, same, _ in verdicts)) for pct, run in runs.items()]
+    assert rows(report.select("threshold_pct", "train_right")) == right
