@@ -2,6 +2,7 @@
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.counting import pairs_among, totals
 from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges, edge_ends
 from kinfold.operators.graph import Graph
+from kinfold.operators.sharded_triangles import open_wedges
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.snapshots import Snapshot, snapshot, temporary_snapshots
 
@@ -60,11 +62,16 @@ def bad_triangle_packing(edges: DataFrame | Graph) -> DataFrame:
     The bad triangles among the edges left over are then listed, to complete the set exactly.
     """
     with temporary_snapshots() as keep:
-        graph = Graph.of(edges).saved()
+        graph = Graph.of(edges).partitioned().saved()
         paired, unused = _pair_off_edges(graph)
-        candidates = _bad_triangles_among(unused, graph)
-        if paired:
-            candidates = _unblocked(candidates, stack(part.df for part in paired))
+        rest = Graph.of(unused).partitioned() if paired and graph.sharded is not None else graph
+        if rest.sharded is not None and rest.sharded.is_narrow:
+            # Every other edge is a side of one of the triangles found so far.
+            candidates, used = canonical_edges(open_wedges(rest.sharded)), [_sides(part.df) for part in paired]
+        else:
+            candidates, used = _bad_triangles_among(unused, graph), [part.df for part in paired]
+        if used:
+            candidates = _unblocked(candidates, stack(used))
         parts = [keep(part) for part in paired + _choose_disjoint(candidates)]
     log.info("no clustering has fewer than %d disagreements", sum(part.rows for part in parts))
     return stack(part.df for part in parts).selectExpr("center", "src AS end_a", "dst AS end_b")
@@ -86,21 +93,33 @@ def _pair_off_edges(graph: Graph) -> tuple[list[Snapshot], DataFrame]:
     found, before = [], dict.fromkeys(few, math.inf)
     while True:
         degrees = snapshot(
-            Graph(unused, graph.vertices).degrees(),
+            (Graph(unused, graph.vertices) if found else graph).degrees(),
             graph.size,
             wedges=F.expr("coalesce(sum(degree / 2 * (degree - 1)), 0)"),
             widest=F.expr("coalesce(max(degree), 0)"),
         )
         if not any(few[name] < degrees.measures[name] <= _USEFUL_SHRINKAGE * before[name] for name in few):
             return found, unused
-        # Each edge is in at most one proposal, so proposals can clash only over their unlinked pair.
-        proposals = _random_wedges(unused, broadcast_if_small(degrees.df, degrees.rows), seed=len(found))
-        proposals = proposals.groupBy("src", "dst").agg(F.expr("min(center) AS center"))
-        found.append(snapshot(_unblocked(proposals, blocked), graph.size))
-        unused = snapshot(unused.join(_sides(found[-1].df), ["src", "dst"], "left_anti"), graph.size).df
+        if found or graph.sharded is None:
+            sized = attach_to_ends(unused, broadcast_if_small(degrees.df, degrees.rows), degree="degree")
+        else:
+            sized = graph.with_degrees()
+        proposals = _judged(_random_wedges(sized, seed=len(found)), blocked)
+        judged = snapshot(proposals, graph.size, found=F.expr("count_if(holds)"))
+        found.append(replace(judged, df=judged.df.where("holds").drop("holds"), rows=judged.measures["found"]))
+        spokes = judged.df.where("NOT holds").selectExpr("center", "explode(array_distinct(array(src, dst)))")
+        unused = canonical_edges(spokes.toDF("src", "dst"))
         blocked, before = stack([blocked, found[-1].df]), degrees.measures
 
 
+def _judged(proposals: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Add whether each proposal `holds`. An edge is in only one, so they can clash only over their unlinked pair."""
+    ranked = proposals.withColumn("first_center", F.min("center").over(Window.partitionBy("src", "dst")))
+    marked = ranked.join(blocked.selectExpr("src", "dst", "true AS is_blocked"), ["src", "dst"], "left")
+    holds = "src <> dst AND center = first_center AND is_blocked IS NULL AS holds"
+    return marked.selectExpr("center", "src", "dst", holds)
+
+
 def _bad_triangles_among(unused: DataFrame, graph: Graph) -> DataFrame:
     """Rows of (center, src, dst) for each two `unused` edges at one centre whose far ends are not linked.
 
@@ -116,19 +135,21 @@ def _bad_triangles_among(unused: DataFrame, graph: Graph) -> DataFrame:
     return canonical_edges(met.selectExpr("center", "src", "explode(array_except(later, nvl(above, array()))) AS dst"))
 
 
-def _random_wedges(edges: DataFrame, degrees: DataFrame, seed: int) -> DataFrame:
-    """Hand each edge to its end of higher degree, and pair up each centre's edges at random."""
+def _random_wedges(sized: DataFrame, seed: int) -> DataFrame:
+    """Hand each edge to its end of higher degree, and pair up a centre's edges at random, an odd one with itself."""
     at_dst = "src_degree <= dst_degree"
-    spokes = attach_to_ends(edges, degrees, degree="degree").selectExpr(
+    spokes = sized.selectExpr(
         f"if({at_dst}, dst, src) AS center",
         f"if({at_dst}, src, dst) AS src",
-        f"xxhash64(src, dst, {seed}) AS draw",
-        f"ceil(greatest(src_degree, dst_degree) / {_BUCKET_EDGES}) AS buckets",
+        f"pmod(xxhash64(src, dst, {seed}), ceil(greatest(src_degree, dst_degree) / {_BUCKET_EDGES})) AS bucket",
     )
-    queue = Window.partitionBy("center", F.pmod("draw", "buckets")).orderBy("draw", "src")
+    # The draw does not compress, so it is made again after the shuffle.
+    draw = F.expr(f"xxhash64(least(center, src), greatest(center, src), {seed})")
+    spokes = spokes.repartition("center", "bucket").withColumn("draw", draw)
+    queue = Window.partitionBy("center", "bucket").orderBy("draw", "src")
     queued = spokes.withColumns({"dst": F.lead("src").over(queue), "place": F.row_number().over(queue)})
     # The first goes with the second, the third with the fourth, and so on.
-    return canonical_edges(queued.where("bit_get(place, 0) = 1").select("center", "src", "dst"))
+    return canonical_edges(queued.where("bit_get(place, 0) = 1").selectExpr("center", "src", "nvl(dst, src) AS dst"))
 
 
 def _choose_disjoint(candidates: DataFrame) -> list[Snapshot]:

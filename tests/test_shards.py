@@ -136,3 +136,12 @@ def test_the_thresholds_to_learn_from_share_one_copy_of_the_edges(in_shards):
     runs = {pct: model.pivot_labels(GRAPH, passes=1, threshold=pct) for pct in (0, 70)}
     right = [(pct, sum((run[a] == run[b]) == same for a, b, same, _ in verdicts)) for pct, run in runs.items()]
     assert rows(report.select("threshold_pct", "train_right")) == right
+
+
+def test_a_packing_is_completed_without_joining_lists_of_neighbours(in_shards, monkeypatch):
+    by_joins = rows(triangles.bad_triangle_packing(edge_table(LISTED)))
+    monkeypatch.setattr(triangles, "_uphill_lists", None)
+    with in_shards(per_edge=math.inf):
+        packing = rows(triangles.bad_triangle_packing(edge_table(LISTED)))
+    assert_maximal_packing(GRAPH, packing)
+    assert packing == by_joins
