@@ -30,7 +30,7 @@ def best_of_seeds(
 
     Ties go to the lowest seed. Every seed's score is logged.
     """
-    graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
+    graph, runs = Graph.of(edges).partitioned().saved(), Runs("seed", seeds)
     clustered = pivot_cluster(graph.repeated(runs), seed=F.col("seed"), **options)
     costs = dict(sorted(totals_per_run(graph, clustered, runs).select("seed", "disagreements").collect()))
     for seed, cost in costs.items():
@@ -47,11 +47,11 @@ def consensus_cluster(
 
     The result depends less on one lucky order. It has rows of (id, cluster_id, stable_degree).
     """
-    graph, runs = Graph.of(edges).saved(), Runs("seed", seeds)
+    graph, runs = Graph.of(edges).partitioned().saved(), Runs("seed", seeds)
     clustered = pivot_cluster(graph.repeated(runs), seed=F.col("seed"), **options)
     votes = " + ".join(f"int(src_clusters[{run}] = dst_clusters[{run}])" for run in range(len(runs)))
     agreed = label_edges_per_run(graph, clustered, runs).where(f"2 * ({votes}) > {len(runs)}")
-    stable = Graph(agreed.select("src", "dst"), graph.vertices).saved()
+    stable = Graph(agreed.select("src", "dst"), graph.vertices).saved().partitioned()
     final = pivot_cluster(stable, seed=final_seed, **options).join(stable.degrees(), "id", "left")
     return final.selectExpr("id", "cluster_id", "coalesce(degree, 0) AS stable_degree")
 
@@ -61,7 +61,7 @@ def method_comparison(edges: DataFrame | Graph, **options: Any) -> DataFrame:
 
     Gives rows of (method, rounds, n_clusters, cut, missing, disagreements).
     """
-    graph = Graph.of(edges).saved()
+    graph = Graph.of(edges).partitioned().saved()
     scores = totals_per_run(graph, cluster_by_each_method(graph, **options), PIVOT_METHODS)
     alone = literal_table(
         scores.sparkSession,
@@ -76,7 +76,7 @@ def threshold_sweep(edges: DataFrame | Graph, thresholds: Sequence[int] = (30, 5
 
     Gives rows of (threshold_pct, rounds, n_clusters, n_singletons, disagreements).
     """
-    graph, runs = Graph.of(edges).saved(), Runs("threshold_pct", thresholds)
+    graph, runs = Graph.of(edges).partitioned().saved(), Runs("threshold_pct", thresholds)
     rule = CohesionRule(F.col("threshold_pct"), until_stable=True, runs=runs)
     scores = totals_per_run(graph, pivot_cluster(graph, cohesion=rule, **options), runs)
     return scores.select("threshold_pct", "rounds", "n_clusters", "n_singletons", "disagreements")

@@ -99,6 +99,10 @@ def label_edges_per_run(graph: Graph, assignments: DataFrame, runs: Runs) -> Dat
     That joins the edges once, not once per run. Every run must assign exactly the graph's vertices.
     """
     labels = assignments.groupBy(*graph.by, "id").agg(runs.side_by_side("cluster_id").alias("labels"))
+    if graph.sharded is not None and not graph.by:
+        per_run = {f"label_{run}": F.col("labels")[run] for run in range(len(runs))}
+        ends = (F.array(*(f"{end}_{name}" for name in per_run)).alias(f"{end}_clusters") for end in ("src", "dst"))
+        return graph.sharded.attach_to_ends(labels, **per_run).select("src", "dst", *ends)
     max_labels = None if graph.n_vertices is None else graph.n_vertices * len(runs)
     return attach_to_ends(graph.edges, broadcast_if_small(labels, max_labels), "left", graph.by, clusters="labels")
 

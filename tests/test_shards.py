@@ -145,3 +145,11 @@ def test_a_packing_is_completed_without_joining_lists_of_neighbours(in_shards, m
         packing = rows(triangles.bad_triangle_packing(edge_table(LISTED)))
     assert_maximal_packing(GRAPH, packing)
     assert packing == by_joins
+
+
+def test_seeds_are_clustered_and_scored_on_one_copy_of_the_edges(in_shards):
+    with in_shards():
+        found = rows(ensembles.best_of_seeds(edge_table(LISTED), seeds=[3, 1]))
+    runs = {seed: model.pivot_labels(GRAPH, order=model.seeded(seed)) for seed in (3, 1)}
+    cost, seed = min((model.cost(GRAPH, labels), seed) for seed, labels in runs.items())
+    assert found == sorted((v, label, seed, cost) for v, label in runs[seed].items())
