@@ -153,3 +153,10 @@ def test_seeds_are_clustered_and_scored_on_one_copy_of_the_edges(in_shards):
     runs = {seed: model.pivot_labels(GRAPH, order=model.seeded(seed)) for seed in (3, 1)}
     cost, seed = min((model.cost(GRAPH, labels), seed) for seed, labels in runs.items())
     assert found == sorted((v, label, seed, cost) for v, label in runs[seed].items())
+
+
+def test_each_threshold_of_a_sweep_filters_the_shared_first_round_on_its_own(in_shards):
+    with in_shards():
+        found = rows(ensembles.threshold_sweep(edge_table(LISTED), [70, 30]).select("threshold_pct", "disagreements"))
+    runs = {pct: model.pivot_labels(GRAPH, passes=math.inf, threshold=pct) for pct in (30, 70)}
+    assert found == [(pct, model.cost(GRAPH, labels)) for pct, labels in runs.items()]
