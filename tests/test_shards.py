@@ -160,3 +160,10 @@ def test_each_threshold_of_a_sweep_filters_the_shared_first_round_on_its_own(in_
         found = rows(ensembles.threshold_sweep(edge_table(LISTED), [70, 30]).select("threshold_pct", "disagreements"))
     runs = {pct: model.pivot_labels(GRAPH, passes=math.inf, threshold=pct) for pct in (30, 70)}
     assert found == [(pct, model.cost(GRAPH, labels)) for pct, labels in runs.items()]
+
+
+def test_methods_are_compared_on_one_copy_of_the_edges(in_shards):
+    with in_shards():
+        found = dict(rows(ensembles.method_comparison(edge_table(LISTED)).select("method", "disagreements")))
+    costs = {method: model.cost(GRAPH, labels_by(method, GRAPH)) for method in ("pivot", "cohesive", "core")}
+    assert found == costs | {"singletons": N_EDGES}
