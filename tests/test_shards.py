@@ -167,3 +167,9 @@ def test_methods_are_compared_on_one_copy_of_the_edges(in_shards):
         found = dict(rows(ensembles.method_comparison(edge_table(LISTED)).select("method", "disagreements")))
     costs = {method: model.cost(GRAPH, labels_by(method, GRAPH)) for method in ("pivot", "cohesive", "core")}
     assert found == costs | {"singletons": N_EDGES}
+
+
+def test_votes_on_edges_are_counted_where_the_edges_are(in_shards):
+    by_joins = rows(ensembles.consensus_cluster(edge_table(LISTED)))
+    with in_shards():
+        assert rows(ensembles.consensus_cluster(edge_table(LISTED))) == by_joins
