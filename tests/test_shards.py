@@ -173,3 +173,10 @@ def test_votes_on_edges_are_counted_where_the_edges_are(in_shards):
     by_joins = rows(ensembles.consensus_cluster(edge_table(LISTED)))
     with in_shards():
         assert rows(ensembles.consensus_cluster(edge_table(LISTED))) == by_joins
+
+
+def test_a_job_partitions_the_edges_that_it_reads_from_text(spark, in_shards, tmp_path):
+    (tmp_path / "edges.txt").write_text("".join(f"{a},{b}\n" for a, b in LISTED if None not in (a, b)))
+    job = ClusteringJob(tmp_path / "edges.txt", tmp_path / "clusters", "refined", options={"max_iterations": 1})
+    with in_shards():
+        assert labels_of(job.run(spark)) == model.refined(GRAPH, labels_by("core", GRAPH), steps=1)
