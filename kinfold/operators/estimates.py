@@ -14,7 +14,9 @@ from kinfold.operators.edges import (
     labeled_edges,
     simple_edges,
 )
+from kinfold.operators.graph import Graph
 from kinfold.operators.labels import cluster_sizes
+from kinfold.operators.sharded_triangles import common_neighbors
 from kinfold.plans.joins import join_skewed
 from kinfold.plans.snapshots import snapshot
 
@@ -90,11 +92,27 @@ def approx_neighborhood_cohesion(edges: DataFrame, probes: int = 300, pool_size:
     2013), drawn from a random pool of about `pool_size` neighbours. The cost is thus linear in the
     edges, and the standard error is at most about 0.5 / sqrt(`probes`).
     """
-    linked = snapshot(simple_edges(edges)).df
-    contacts = adjacency(linked)
-    wide = contacts.groupBy("id").count().where(F.col("count") > pool_size)
-    in_pool = f"count IS NULL OR {_uniform('id, nbr')} * count < {pool_size}"
-    pools = join_skewed(contacts, wide, "id", "left").groupBy("id").agg(
+    graph = Graph.of(edges).partitioned()
+    if graph.sharded is None or not graph.sharded.is_sparse:
+        linked = snapshot(graph.edges).df
+        contacts = adjacency(linked)
+        wide = contacts.groupBy("id").count().where(F.col("count") > pool_size)
+        return _probed_cohesion(join_skewed(contacts, wide, "id", "left"), linked, probes, pool_size)
+
+    # Testing all pairs around a vertex is counting its triangles, which shards do without shuffling a row per pair.
+    is_exact = (F.col("count") <= pool_size) & (pairs_among("count") <= probes)
+    ends = "stack(2, src, dst, src_degree, dst, src, dst_degree) AS (id, nbr, count)"
+    counted = common_neighbors(graph.sharded).selectExpr(ends, "common").where(is_exact).where("count > 1")
+    exact = counted.groupBy("id", F.col("count").alias("degree")).agg(F.expr("sum(common) div 2 AS triangles"))
+    exact = exact.select("id", "degree", (F.col("triangles") / pairs_among("degree")).alias("cohesion"))
+    contacts = graph.with_degrees().selectExpr(ends).where(~is_exact)
+    return exact.union(_probed_cohesion(contacts, graph.edges, probes, pool_size))
+
+
+def _probed_cohesion(contacts: DataFrame, linked: DataFrame, probes: int, pool_size: int) -> DataFrame:
+    """Cohesion from rows of (id, nbr, count), where `count` is the degree, or may be null if all fit the pool."""
+    in_pool = f"count IS NULL OR count <= {pool_size} OR {_uniform('id, nbr')} * count < {pool_size}"
+    pools = contacts.groupBy("id").agg(
         F.expr("count(*) AS degree"), F.expr(f"sort_array(collect_list(if({in_pool}, nbr, NULL))) AS pool")
     )
 

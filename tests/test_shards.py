@@ -180,3 +180,9 @@ def test_a_job_partitions_the_edges_that_it_reads_from_text(spark, in_shards, tm
     job = ClusteringJob(tmp_path / "edges.txt", tmp_path / "clusters", "refined", options={"max_iterations": 1})
     with in_shards():
         assert labels_of(job.run(spark)) == model.refined(GRAPH, labels_by("core", GRAPH), steps=1)
+
+
+def test_small_neighbourhoods_are_tested_without_a_row_per_pair(in_shards):
+    by_joins = rows(estimates.approx_neighborhood_cohesion(edge_table(LISTED), probes=4000, pool_size=200))
+    with in_shards(per_edge=2):
+        assert rows(estimates.approx_neighborhood_cohesion(edge_table(LISTED), probes=4000, pool_size=200)) == by_joins
