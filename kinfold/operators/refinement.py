@@ -15,6 +15,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.labels import with_cluster_size
 from kinfold.operators.pricing import contacts_of, price_vertices, sum_options
 from kinfold.operators.search import MODES, Step, apply_moves, independent_moves, local_search
+from kinfold.operators.sharded_moves import ShardedLabels
 from kinfold.plans.joins import join_skewed
 from kinfold.plans.literals import literal_table
 from kinfold.plans.runs import Runs
@@ -153,6 +154,9 @@ def _strains_of(contacts: DataFrame, assignment: DataFrame, by: Sequence[str] =
 
 def _strains(graph: Graph, assignment: DataFrame) -> DataFrame:
     """The strain of every vertex at home and in each other cluster that holds a neighbour."""
+    graph = graph.partitioned()
+    if labels := ShardedLabels.of(graph, assignment):
+        return labels.options()
     return _strains_of(contacts_of(graph.edges, assignment, graph.by), assignment, graph.by)
 
 

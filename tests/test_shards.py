@@ -186,3 +186,9 @@ def test_small_neighbourhoods_are_tested_without_a_row_per_pair(in_shards):
     by_joins = rows(estimates.approx_neighborhood_cohesion(edge_table(LISTED), probes=4000, pool_size=200))
     with in_shards(per_edge=2):
         assert rows(estimates.approx_neighborhood_cohesion(edge_table(LISTED), probes=4000, pool_size=200)) == by_joins
+
+
+def test_best_moves_are_found_without_grouping_all_contacts(in_shards):
+    by_joins = rows(refinement.best_moves(edge_table(LISTED), assignment_table(LABELS)))
+    with in_shards():
+        assert rows(refinement.best_moves(edge_table(LISTED), assignment_table(LABELS))) == by_joins
