@@ -192,3 +192,10 @@ def test_best_moves_are_found_without_grouping_all_contacts(in_shards):
     by_joins = rows(refinement.best_moves(edge_table(LISTED), assignment_table(LABELS)))
     with in_shards():
         assert rows(refinement.best_moves(edge_table(LISTED), assignment_table(LABELS))) == by_joins
+
+
+def test_every_move_of_a_hub_is_priced(in_shards):
+    by_joins = rows(refinement.move_deltas(edge_table(LISTED), assignment_table(LABELS)))
+    with in_shards():
+        assert rows(refinement.move_deltas(edge_table(LISTED), assignment_table(LABELS))) == by_joins
+    assert {to for v, _, to, _ in by_joins if v == 1000} == {LABELS[v] for v in ASSIGNED[1000]} - {LABELS[1000]}
