@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DoubleType, IntegralType, LongType
 
 from kinfold.functions.priority import (
     DEFAULT_SEED,
@@ -19,6 +19,7 @@ from kinfold.operators.graph import Graph
 from kinfold.plans.joins import join_skewed, stack
 
 _TIE_RULES = {"id": "wins_by_id", "strict": "wins_strictly", "allow": "true"}
+_PLAIN_TYPES = (LongType(), DoubleType())
 
 
 @dataclass(frozen=True)
@@ -36,26 +37,39 @@ class VertexOrder:
         """Add column `name`, which sorts like the priority of the vertex in column `vertex`."""
         if self.priorities is None:
             return rows.withColumn(name, seeded_digest(vertex, self.seed))
-        is_integral = isinstance(self.priorities.schema["priority"].dataType, IntegralType)
-        last = LAST_INTEGER_PRIORITY if is_integral else LAST_PRIORITY
         supplied = self.priorities.dropna(subset=["priority"]).selectExpr("id", f"priority AS {name}")
         joined = join_skewed(rows, supplied, {vertex: "id"}, "left")
-        return joined.withColumn(name, F.coalesce(name, F.lit(last)))
+        return joined.withColumn(name, self._or_last(name))
 
     def orient(self, edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Point each edge from its earlier end to its later end, along with the columns in `keep`.
 
         `turned` says whether that reversed the row, and `tied` whether the ids had to decide.
         """
-        ranked = self.attach(self.attach(edges, "src", "src_priority"), "dst", "dst_priority")
-        turned = "src_priority > dst_priority OR (src_priority = dst_priority AND src > dst)"
-        return ranked.selectExpr(
-            *keep,
-            f"if({turned}, dst, src) AS src",
-            f"if({turned}, src, dst) AS dst",
-            f"{turned} AS turned",
-            "src_priority = dst_priority AS tied",
-        )
+        return _oriented(self.attach(self.attach(edges, "src", "src_priority"), "dst", "dst_priority"), keep)
+
+    def orient_graph(self, graph: Graph) -> DataFrame:
+        """`orient` the edges of a graph. If it is held in shards, supplied priorities go to the edges."""
+        is_plain = self.priorities is not None and self.priorities.schema["priority"].dataType in _PLAIN_TYPES
+        if graph.sharded is None or graph.by or not is_plain:
+            return self.orient(graph.edges, graph.by)
+        supplied = self.priorities.dropna(subset=["priority"]).groupBy("id").agg(F.expr("min(priority) AS priority"))
+        return _oriented(graph.sharded.attach_to_ends(supplied, priority=self._or_last("priority")))
+
+    def _or_last(self, name: str) -> Column:
+        is_integral = isinstance(self.priorities.schema["priority"].dataType, IntegralType)
+        return F.coalesce(name, F.lit(LAST_INTEGER_PRIORITY if is_integral else LAST_PRIORITY))
+
+
+def _oriented(ranked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    turned = "src_priority > dst_priority OR (src_priority = dst_priority AND src > dst)"
+    return ranked.selectExpr(
+        *keep,
+        f"if({turned}, dst, src) AS src",
+        f"if({turned}, src, dst) AS dst",
+        f"{turned} AS turned",
+        "src_priority = dst_priority AS tied",
+    )
 
 
 def vertex_priorities(vertices: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -70,7 +84,7 @@ def minima_with_ties(edges: DataFrame | Graph, priorities: DataFrame) -> DataFra
     there is no such neighbour.
     """
     graph = Graph.of(edges)
-    oriented = VertexOrder(priorities=priorities).orient(graph.edges, graph.by)
+    oriented = VertexOrder(priorities=priorities).orient_graph(graph)
     # An edge tells against its later end, and against its earlier end only on a tie.
     ends = oriented.selectExpr(*graph.by, "tied", "stack(2, dst, true, src, false) AS (id, is_later)")
     standing = stack([graph.vertices, ends.where("is_later OR tied")]).groupBy(*graph.by, "id").agg(
@@ -95,7 +109,12 @@ def local_minima(edges: DataFrame | Graph, priorities: DataFrame, ties: str = "i
 def pivot_claims(edges: DataFrame | Graph, pivots: DataFrame) -> DataFrame:
     """Rows of (pivot_id, id): each pivot claims itself and each of its neighbours."""
     graph = Graph.of(edges)
-    around = join_skewed(adjacency(graph.edges, graph.by), pivots, "id", "left_semi", graph.by)
+    if graph.sharded is None or graph.by:
+        around = join_skewed(adjacency(graph.edges, graph.by), pivots, "id", "left_semi", graph.by)
+    else:
+        marked = graph.sharded.attach_to_ends(pivots.selectExpr("id", "id AS mark"), claims=F.isnotnull("mark"))
+        both_ways = "stack(2, src, dst, src_claims, dst, src, dst_claims) AS (id, nbr, claims)"
+        around = marked.selectExpr(both_ways).where("claims")
     neighbors = around.selectExpr(*graph.by, "id AS pivot_id", "nbr AS id")
     return neighbors.unionByName(pivots.selectExpr(*graph.by, "id AS pivot_id", "id"))
 

@@ -47,7 +47,7 @@ def resolve_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph_and_claims(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
-    graph = Graph.of(load(spark, data_dir, "social_edges")).saved()
+    graph = Graph.of(load(spark, data_dir, "social_edges")).partitioned().saved()
     minima = snapshot(pivots.local_minima(graph, load(spark, data_dir, "vertex_draws")))
     return graph, pivots.pivot_claims(graph, minima.df)
 

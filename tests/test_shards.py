@@ -199,3 +199,16 @@ def test_every_move_of_a_hub_is_priced(in_shards):
     with in_shards():
         assert rows(refinement.move_deltas(edge_table(LISTED), assignment_table(LABELS))) == by_joins
     assert {to for v, _, to, _ in by_joins if v == 1000} == {LABELS[v] for v in ASSIGNED[1000]} - {LABELS[1000]}
+
+
+def first_claims(first: int):
+    """The graph and its first claims, under priorities with ties, nulls and gaps that put one vertex first."""
+    draws = [(v, -1.0 if v == first else None if v % 7 == 0 else float(v % 5)) for v in GRAPH if v % 11 != 3]
+    graph = Graph.of(edge_table(LISTED)).partitioned()
+    return graph, pivots.pivot_claims(graph, pivots.local_minima(graph, table(draws, "id bigint, priority double")))
+
+
+def test_pivots_and_claims_reach_the_filter_without_shuffling_edges(in_shards):
+    by_joins = rows(cohesion.cohesion_filter(*first_claims(first=1)))
+    with in_shards():
+        assert rows(cohesion.cohesion_filter(*first_claims(first=1))) == by_joins
