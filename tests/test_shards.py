@@ -212,3 +212,9 @@ def test_pivots_and_claims_reach_the_filter_without_shuffling_edges(in_shards):
     by_joins = rows(cohesion.cohesion_filter(*first_claims(first=1)))
     with in_shards():
         assert rows(cohesion.cohesion_filter(*first_claims(first=1))) == by_joins
+
+
+def test_the_support_of_a_hub_that_comes_first_is_complete(in_shards):
+    with in_shards():
+        found = rows(cohesion.neighborhood_support(*first_claims(first=1000)).where("pivot_id = 1000"))
+    assert [row[1:3] for row in found] == sorted((v, len(GRAPH[v] & GRAPH[1000])) for v in GRAPH[1000])
