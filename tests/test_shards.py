@@ -218,3 +218,10 @@ def test_the_support_of_a_hub_that_comes_first_is_complete(in_shards):
     with in_shards():
         found = rows(cohesion.neighborhood_support(*first_claims(first=1000)).where("pivot_id = 1000"))
     assert [row[1:3] for row in found] == sorted((v, len(GRAPH[v] & GRAPH[1000])) for v in GRAPH[1000])
+
+
+def test_a_threshold_that_loosens_counts_its_rounds_on_after_the_shards(in_shards, monkeypatch):
+    monkeypatch.setattr(clustering, "MIN_SHARDED_SHARE", 0.5)
+    by_joins = rows(clustering.adaptive_cluster(edge_table(LISTED), start_pct=90, step_pct=30, floor_pct=0))
+    with in_shards():
+        assert rows(clustering.adaptive_cluster(edge_table(LISTED), start_pct=90, step_pct=30, floor_pct=0)) == by_joins
