@@ -35,6 +35,9 @@ MAX_FOLLOWER_DEGREE = 64
 # Work that would have a shard look up more pairs of vertices than this is left to joins.
 MAX_PAIRS_PER_SHARD = 10_000_000
 
+# The resident columns that `tell` and `n_own` read.
+TELLING = ("readers", "read_slots", "owners")
+
 
 @dataclass(frozen=True)
 class ShardedGraph:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from kinfold.functions.arrays import distinct_pairs, least, paired, scrambled, sums, unpaired
 from kinfold.operators.graph import Graph
-from kinfold.operators.sharded_graph import deal_to_owners, n_own, tell
+from kinfold.operators.sharded_graph import TELLING, deal_to_owners, n_own, tell
 from kinfold.plans.shards import Shard, Shards, with_columns
 from kinfold.plans.snapshots import Snapshot
 
@@ -81,7 +81,8 @@ class ShardedLabels:
         return with_columns(self.table.df, "tallied", "hub")
 
     def _told(self) -> DataFrame:
-        return self.shards.apply(_tell_labels, self.shards.apply(_count, self._tallies), self._labels)
+        sizes = self.shards.reading().apply(_count, self._tallies)
+        return self.shards.reading(*TELLING).apply(_tell_labels, sizes, self._labels)
 
 
 def _start(shard: Shard) -> None:
@@ -164,15 +165,39 @@ def _options(shard: Shard) -> dict[str, np.ndarray]:
     return _priced(vertices, names[options], heard, options == codes[vertices], sizes[options])
 
 
+def _promising(
+    ends: np.ndarray, nbrs: np.ndarray, sizes: np.ndarray, at_home: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The contacts into other clusters, without those into a cluster that cannot beat the strain `at_home`.
+
+    A vertex has no more links to a cluster than that has members, or than the vertex has contacts left. The bound is
+    the same for all its contacts into one cluster, so they stay or go together, and a second pass tightens it.
+    """
+    for _ in range(2):
+        size = sizes[nbrs]
+        kept = np.flatnonzero(size - 2 * np.minimum(size, np.bincount(ends)[ends]) < at_home[ends])
+        ends, nbrs = ends[kept], nbrs[kept]
+    return ends, nbrs
+
+
 def _best_moves(shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The own vertices that would gain by moving, with their new labels and deltas. Reports the present cost."""
-    options = _options(shard)
-    vertex, label, is_home, strain = (
-        np.concatenate([options[name], shard[name]]) for name in ("vertex", "cluster_id", "is_home", "strain")
-    )
-    is_assigned, at_home = shard["known_size"] > 0, sums(vertex, strain * is_home, n_own(shard))
-    n_edges = np.count_nonzero(shard["rises"] & is_assigned[shard["ends"]] & is_assigned[shard["nbrs"]])
-    shard.report(ends=at_home.sum() + 2 * n_edges)
+    labels, sizes, ends, nbrs = (shard[name] for name in ("known_label", "known_size", "ends", "nbrs"))
+    is_assigned, own = sizes > 0, n_own(shard)
+    counted, listens = is_assigned[ends] & is_assigned[nbrs], (is_assigned & ~shard["is_hub"])[:own]
+    is_heard, is_inside = counted & listens[ends], labels[ends] == labels[nbrs]
+    at_home = (sizes[:own] - 1) * listens - 2 * np.bincount(ends.compress(is_heard & is_inside), minlength=own)
+    at_home += sums(shard["vertex"], shard["strain"] * shard["is_home"], own)
+    shard.report(ends=at_home.sum() + 2 * np.count_nonzero(counted & shard["rises"]))
+
+    away = np.flatnonzero(is_heard & ~is_inside)
+    ends, nbrs = _promising(ends[away], nbrs[away], sizes, at_home)
+    names, codes = np.unique(labels[nbrs], return_inverse=True)
+    size_of = np.zeros(len(names), np.int64)
+    size_of[codes] = sizes[nbrs]
+    vertices, options, links = distinct_pairs(ends, codes)
+    priced = {"vertex": vertices, "cluster_id": names[options], "strain": size_of[options] - 2 * links}
+    vertex, label, strain = (np.concatenate([values, shard[name]]) for name, values in priced.items())
     delta = strain - at_home[vertex]
     gains = np.flatnonzero((delta < 0) & is_assigned[vertex])
     best = gains[least(vertex[gains], delta[gains], label[gains])]

@@ -126,6 +126,12 @@ class Shards:
         nothing = literal_table(spark, [(0, None, 0, "", None, None)], _COLUMNS)
         return cls(addresses, Snapshot(nothing.withColumn("address", F.explode(F.lit(list(addresses)))), count))
 
+    def reading(self, *names: str) -> "Shards":
+        """These shards for work that needs only the named resident columns, or none."""
+        table, blank = self.resident.df, {"layout": F.lit(""), "data": F.lit(None).cast("binary")}
+        needed = with_columns(table, *names) if names else table.withColumns(blank)
+        return replace(self, resident=replace(self.resident, df=needed))
+
     def deal(self, rows: DataFrame, route: Callable[..., None]) -> DataFrame:
         """The parcels that `route(shard, **columns)` sends for rows without nulls, which name their run, if any."""
         addresses = self.addresses

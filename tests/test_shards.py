@@ -5,6 +5,7 @@ import math
 import random
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 
 from kinfold.jobs.files import ClusteringJob
@@ -12,6 +13,7 @@ from kinfold.jobs.tuning import tuned_clustering_job
 from kinfold.learning import pairs, threshold
 from kinfold.operators import clustering, cohesion, ensembles, estimates, methods, pivots, refinement, triangles
 from kinfold.operators.graph import Graph
+from kinfold.operators.sharded_moves import _promising
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
 from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, table
@@ -225,3 +227,21 @@ def test_a_threshold_that_loosens_counts_its_rounds_on_after_the_shards(in_shard
     by_joins = rows(clustering.adaptive_cluster(edge_table(LISTED), start_pct=90, step_pct=30, floor_pct=0))
     with in_shards():
         assert rows(clustering.adaptive_cluster(edge_table(LISTED), start_pct=90, step_pct=30, floor_pct=0)) == by_joins
+
+
+def test_only_clusters_that_could_beat_home_are_priced():
+    # Vertex 0 has a strain of -1 at home. It touches a singleton, a huge cluster, and both members of a pair.
+    sizes = np.array([2, 1, 1000, 2, 2])
+    _, nbrs = _promising(np.zeros(4, int), np.array([1, 2, 3, 4]), sizes, at_home=np.array([-1]))
+    assert nbrs.tolist() == [3, 4]
+
+
+def test_work_is_handed_only_the_resident_columns_that_it_reads(in_shards):
+    def lengths(shard):
+        return {name: np.array([len(shard[name])]) for name in ("ids", "nbrs")}
+
+    with in_shards():
+        shards = Graph.of(edge_table(LISTED)).partitioned().sharded.shards
+        with_ids, bare = (rows(shards.reading(*names).rows(lengths, "ids int, nbrs int")) for names in (["ids"], []))
+    assert all(ids and not nbrs for ids, nbrs in with_ids)
+    assert bare == [(0, 0)] * len(shards.addresses)
