@@ -142,6 +142,8 @@ def local_search(
 def _same_outcome(earlier: Step, later: Step) -> bool:
     if later.fingerprint != earlier.fingerprint:
         return False
+    if isinstance(later.after, ShardedLabels):
+        return later.after.equals(earlier.after)
     labels = later.after.df
     return labels.join(earlier.after.df, labels.columns, "left_anti").isEmpty()
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import distinct_pairs, least, paired, scrambled, sums, unpaired
 from kinfold.operators.graph import Graph
@@ -16,6 +17,7 @@ from kinfold.operators.sharded_graph import TELLING, deal_to_owners, n_own, tell
 from kinfold.plans.shards import Shard, Shards, with_columns
 from kinfold.plans.snapshots import Snapshot
 
+_LABELS = ("label", "is_assigned")
 _OPTIONS = "id bigint, cluster_id bigint, links bigint, is_home boolean, strain bigint"
 
 
@@ -72,9 +74,14 @@ class ShardedLabels:
             moved = self.shards.apply(_move_all, self._told())
         return replace(self, table=self.shards.save(moved, "moved", "ends", "fingerprint"))
 
+    def equals(self, other: "ShardedLabels") -> bool:
+        """Whether another clustering of the same search gives every vertex the same label."""
+        verdicts = self.shards.reading().rows(_compare, "differs boolean", self._labels, other._labels)
+        return not verdicts.agg(F.bool_or("differs")).first()[0]
+
     @property
     def _labels(self) -> DataFrame:
-        return with_columns(self.table.df, "label", "is_assigned")
+        return with_columns(self.table.df, *_LABELS)
 
     @property
     def _tallies(self) -> DataFrame:
@@ -234,6 +241,11 @@ def _move_winners(shard: Shard) -> None:
     _tally(shard, labels, shard["is_assigned"])
 
 
+def _compare(shard: Shard) -> dict[str, np.ndarray]:
+    """Each column has come twice, once from either clustering."""
+    return {"differs": np.array([not np.array_equal(*np.array_split(shard[name], 2)) for name in _LABELS])}
+
+
 def _assignment(shard: Shard) -> dict[str, np.ndarray]:
     ids = np.concatenate([shard["ids"][: n_own(shard)], shard["outsiders"]])
     return {"id": ids[shard["is_assigned"]], "cluster_id": shard["label"][shard["is_assigned"]]}

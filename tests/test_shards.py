@@ -4,6 +4,7 @@ import logging
 import math
 import random
 from contextlib import contextmanager
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from kinfold.jobs.tuning import tuned_clustering_job
 from kinfold.learning import pairs, threshold
 from kinfold.operators import clustering, cohesion, ensembles, estimates, methods, pivots, refinement, triangles
 from kinfold.operators.graph import Graph
+from kinfold.operators.search import _same_outcome, local_search
 from kinfold.operators.sharded_moves import _promising
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
@@ -245,3 +247,15 @@ def test_work_is_handed_only_the_resident_columns_that_it_reads(in_shards):
         with_ids, bare = (rows(shards.reading(*names).rows(lengths, "ids int, nbrs int")) for names in (["ids"], []))
     assert all(ids and not nbrs for ids, nbrs in with_ids)
     assert bare == [(0, 0)] * len(shards.addresses)
+
+
+def test_a_cycle_is_confirmed_without_a_row_per_vertex(spark, in_shards, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The ends of each edge swap their labels for ever.
+    graph, alone = Graph.of(edge_table([(v, v + 1) for v in range(0, 400, 2)])), {v: v for v in range(400)}
+    with in_shards():
+        first, second, third = local_search(graph, assignment_table(alone), 3, "synchronous")
+    with measured(spark) as work:
+        assert _same_outcome(first, third)
+        assert not _same_outcome(replace(second, fingerprint=third.fingerprint), third)
+    assert work["shuffled"] < len(alone) / 4
