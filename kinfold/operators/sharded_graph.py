@@ -11,16 +11,18 @@ A shard *knows* its own vertices, which come first, and their neighbours. Its re
 - per own vertex and shard that knows it: `readers` and `read_slots`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import distinct_pairs, scrambled, sums
+from kinfold.functions.arrays import distinct_pairs, paired, positions_in, scrambled, sums, unpaired
 from kinfold.functions.counting import total
 from kinfold.operators.edges import canonical_edges, complete_edges, edge_ends
+from kinfold.plans.runs import Runs
 from kinfold.plans.shards import Shard, Shards, shard_count
 from kinfold.plans.snapshots import snapshot, temporary_snapshots
 
@@ -98,6 +100,16 @@ class ShardedGraph:
         schema = "src bigint, dst bigint" + ", src_degree bigint, dst_degree bigint" * with_degrees
         return self.shards.rows(partial(edge_columns, **values), schema)
 
+    def to_owners(self, rows: DataFrame, runs: Runs | None = None) -> DataFrame:
+        """Parcels that take rows without nulls to the owner of their 64-bit `id`, which is replaced by its `slot`.
+
+        The rows of an id that the graph lacks meet in some shard with slot -1, in the order of its column `unknown`.
+        """
+        shards = replace(self.shards, runs=runs)
+        names = [name for name in rows.columns if name not in ("id", runs and runs.name)]
+        directory = self.shards.reading("ids", "owners").apply(_enlist)
+        return shards.reading().apply(partial(_forward, names), directory, shards.deal(rows, _deal_by_id))
+
     def attach_to_ends(self, values: DataFrame, **columns: Column) -> DataFrame:
         """The `edges` with `src_<name>` and `dst_<name>` for each of the `columns`, without shuffling them.
 
@@ -164,6 +176,25 @@ def _numbered(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return ids, positions[: len(first)], positions[len(first) :]
 
 
+def _enlist(shard: Shard) -> None:
+    ids = shard["ids"][: n_own(shard)]
+    shard.send(shard.of(ids), listed_id=ids, listed_slot=np.arange(len(ids)))
+
+
+def _deal_by_id(shard: Shard, **columns: np.ndarray) -> None:
+    order = np.argsort(columns["id"])
+    shard.send(shard.of(columns["id"])[order], **{name: values[order] for name, values in columns.items()})
+
+
+def _forward(names: Sequence[str], shard: Shard) -> None:
+    """Pass rows on to the shard that has listed their id. Ascending slots compress best."""
+    found = positions_in(shard["listed_id"], shard["id"])
+    found, order = unpaired(np.sort(paired(found, np.arange(len(found)))))
+    owners, slots = np.append(shard.senders("listed_id"), shard.number), np.append(shard["listed_slot"], -1)
+    shard.send(owners[found], slot=slots[found], **{name: shard[name][order] for name in names})
+    shard.keep(unknown=shard["id"][order[found < 0]])
+
+
 def _deal_contacts(hubs: np.ndarray, shard: Shard, src: np.ndarray, dst: np.ndarray) -> None:
     """Gather contacts by vertex. Those that a hub does not keep turn into its loop."""
     ids, src, dst = _numbered(src, dst)

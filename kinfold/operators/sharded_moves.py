@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import distinct_pairs, least, paired, scrambled, sums, unpaired
 from kinfold.operators.graph import Graph
-from kinfold.operators.sharded_graph import TELLING, deal_to_owners, n_own, tell
+from kinfold.operators.sharded_graph import TELLING, n_own, tell
 from kinfold.plans.shards import Shard, Shards, with_columns
 from kinfold.plans.snapshots import Snapshot
 
@@ -36,15 +36,13 @@ class ShardedLabels:
         if graph.sharded is None or {kind for _, kind in rows.dtypes[-2:]} != {"bigint"}:
             return None
         shards = replace(graph.sharded.shards, runs=graph.copies)
-        located = rows.join(graph.sharded.vertices().drop("degree"), "id", "left").selectExpr(
+        filled = rows.selectExpr(
             *graph.by,
-            f"nvl(owner, pmod(xxhash64(id), {len(shards.addresses)})) AS owner",
-            "nvl(slot, -1) AS slot",
-            "if(slot IS NULL, nvl(id, 0), 0) AS id",
+            "nvl(id, 0) AS id",
             "nvl(cluster_id, 0) AS cluster_id",
             "id IS NULL OR cluster_id IS NULL AS has_null",
         )
-        start = shards.save(shards.apply(_start, shards.deal(located, deal_to_owners)), "irregular")
+        start = shards.save(shards.apply(_start, graph.sharded.to_owners(filled, graph.copies)), "irregular")
         if any(start.measures["irregular"]):
             start.discard()
             return None
@@ -94,7 +92,7 @@ class ShardedLabels:
 
 def _start(shard: Shard) -> None:
     slots, own = shard["slot"].copy(), n_own(shard)
-    outsiders, place = np.unique(shard["id"][slots < 0], return_inverse=True)
+    outsiders, place = np.unique(shard["unknown"], return_inverse=True)
     slots[slots < 0] = own + place
     labels, listed = np.zeros(own + len(outsiders), np.int64), np.bincount(slots, minlength=own)
     labels[slots] = shard["cluster_id"]

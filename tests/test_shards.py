@@ -5,6 +5,7 @@ import math
 import random
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from kinfold.learning import pairs, threshold
 from kinfold.operators import clustering, cohesion, ensembles, estimates, methods, pivots, refinement, triangles
 from kinfold.operators.graph import Graph
 from kinfold.operators.search import _same_outcome, local_search
-from kinfold.operators.sharded_moves import _promising
+from kinfold.operators.sharded_moves import ShardedLabels, _promising
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
 from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, table
@@ -32,6 +33,9 @@ N_EDGES = len(model.edges_of(GRAPH))
 # One hub and some other vertices have no label, and some labelled vertices have no edge.
 LABELS = {v: random.Random(v).choice([v // 80] * 3 + [-1, v]) for v in [*GRAPH, 3000, 3001] if v % 25 != 1}
 ASSIGNED = model.restricted(GRAPH, LABELS)
+# Separate cliques, whose ids are scattered and do not compress.
+CLIQUES = [random.Random(number).sample(range(2**62), 10) for number in range(2000)]
+N_MEMBERS = sum(map(len, CLIQUES))
 
 
 @pytest.fixture
@@ -51,6 +55,14 @@ def in_shards(spark, monkeypatch):
     return block
 
 
+@pytest.fixture
+def cliques(in_shards, configure):
+    """The `CLIQUES` in shards, in a session that broadcasts nothing, as on large tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with in_shards(per_edge=math.inf):
+        return Graph.of(edge_table([edge for clique in CLIQUES for edge in combinations(clique, 2)])).partitioned()
+
+
 def test_all_seeds_and_steps_of_a_tuning_job_share_one_copy_of_the_edges(in_shards, tmp_path, caplog):
     with in_shards(), caplog.at_level(logging.INFO, "kinfold"):
         found = rows(tuned_clustering_job(edge_table(LISTED), tmp_path / "best", seeds=[1, 2], max_iterations=2))
@@ -259,3 +271,10 @@ def test_a_cycle_is_confirmed_without_a_row_per_vertex(spark, in_shards, configu
         assert _same_outcome(first, third)
         assert not _same_outcome(replace(second, fingerprint=third.fingerprint), third)
     assert work["shuffled"] < len(alone) / 4
+
+
+def test_labels_reach_their_shards_without_a_row_per_vertex(spark, cliques):
+    labels = {v: clique[0] for clique in CLIQUES for v in clique[1:]} | {-1: 5, -2: 6}
+    with measured(spark) as work:
+        assert labels_of(ShardedLabels.of(cliques, assignment_table(labels)).df) == labels
+    assert work["shuffled"] < N_MEMBERS / 10
