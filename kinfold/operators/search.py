@@ -39,6 +39,8 @@ MIN_STEPS_LEFT = 6
 MIN_CONTACTS_TO_COUNT_TWICE = 4_000_000
 # How many steps back the search looks for a clustering that it has been in before.
 LONGEST_CYCLE = 4
+# In shards, the clustering after this many steps becomes the anchor of the later ones, if enough steps are left.
+STEPS_BEFORE_ANCHOR = 2
 
 _COUNTED = ("first_counted", "last_counted")
 
@@ -156,7 +158,9 @@ class _ShardedSearch:
 
     def steps(self) -> Iterator[Step]:
         """The remaining steps, which are computed as they are asked for."""
-        while self.steps_left:
+        for taken in range(self.steps_left):
+            if taken == STEPS_BEFORE_ANCHOR and self.steps_left >= MIN_STEPS_LEFT:
+                self._labels = self._labels.anchored()
             before, self._labels = self._labels, self._labels.after_step(self._mode == "monotone")
             self.steps_left -= 1
             measures = self._labels.table.measures

@@ -151,6 +151,13 @@ def tell(shard: Shard, **columns: np.ndarray) -> None:
     shard.send(shard["readers"], **{name: values[shard["read_slots"]] for name, values in columns.items()})
 
 
+def tell_others(shard: Shard, **columns: np.ndarray) -> None:
+    """Like `tell`, but each shard receives values only for the known vertices that follow its own."""
+    elsewhere = shard["readers"] != shard.number
+    slots = shard["read_slots"][elsewhere]
+    shard.send(shard["readers"][elsewhere], **{name: values[slots] for name, values in columns.items()})
+
+
 def rises(shard: Shard, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Whether known vertices come before others when ordered by being a hub, then by degree, then by id."""
     return _rises(shard["ids"], shard["degrees"], shard["is_hub"], low, high)

@@ -1,7 +1,10 @@
 """Pricing and moving the vertices of a `ShardedGraph`, which shuffles only labels and cluster sizes.
 
-Terms are as in `pricing`. A shard has a `label` for each own vertex, followed by those of some assigned vertices
-that the graph lacks. The members of a cluster, and the links of hubs to it, are added up in the shard of its label.
+Terms are as in `pricing`. A shard has a label for each own vertex, followed by those of some assigned vertices
+that the graph lacks. It keeps them as `codes`, which count its distinct `names` from 1 and are 0 for the unassigned.
+A long search makes the labels of one step resident as its `anchor`. A label that equals the anchor has the code -1,
+and is told to other shards as a zero, so it takes next to no room.
+The members of a cluster, and the links of hubs to it, are added up in the shard of its label.
 `heard` counts a vertex's neighbours in a cluster and, at home, the vertex itself.
 """
 
@@ -11,13 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import distinct_pairs, least, paired, scrambled, sums, unpaired
+from kinfold.functions.arrays import distinct_pairs, least, paired, positions_in, scrambled, sums, unpaired
 from kinfold.operators.graph import Graph
-from kinfold.operators.sharded_graph import TELLING, n_own, tell
+from kinfold.operators.sharded_graph import TELLING, n_own, tell, tell_others
 from kinfold.plans.shards import Shard, Shards, with_columns
 from kinfold.plans.snapshots import Snapshot
 
-_LABELS = ("label", "is_assigned")
+_LABELS = ("names", "codes")
 _OPTIONS = "id bigint, cluster_id bigint, links bigint, is_home boolean, strain bigint"
 
 
@@ -28,6 +31,7 @@ class ShardedLabels:
     shards: Shards
     start: Snapshot
     table: Snapshot
+    graph_storage: Snapshot
 
     @classmethod
     def of(cls, graph: Graph, assignment: DataFrame) -> "ShardedLabels | None":
@@ -46,7 +50,7 @@ class ShardedLabels:
         if any(start.measures["irregular"]):
             start.discard()
             return None
-        return cls(shards, start, start)
+        return cls(shards, start, start, shards.resident)
 
     @property
     def df(self) -> DataFrame:
@@ -56,7 +60,7 @@ class ShardedLabels:
 
     @property
     def storage(self) -> list[Snapshot]:
-        return [self.table, self.start, self.shards.resident]
+        return [self.table, self.start, self.shards.resident, self.graph_storage]
 
     def options(self) -> DataFrame:
         """The `sum_options` of all assigned vertices."""
@@ -66,14 +70,21 @@ class ShardedLabels:
     def after_step(self, is_monotone: bool) -> "ShardedLabels":
         """The next clustering. Its table measures who `moved`, twice the cost before in `ends`, and a `fingerprint`."""
         if is_monotone:
-            verdicts = self.shards.apply(_arbitrate, self.shards.apply(_bid, self._told()))
+            verdicts = self.shards.reading().apply(_arbitrate, self.shards.apply(_bid, self._told()))
             moved = self.shards.apply(_move_winners, verdicts, self._labels)
         else:
             moved = self.shards.apply(_move_all, self._told())
         return replace(self, table=self.shards.save(moved, "moved", "ends", "fingerprint"))
 
+    def anchored(self) -> "ShardedLabels":
+        """The same clustering, made the anchor of those that follow it. A search has at most one."""
+        anchor = self.shards.apply(_keep_anchor, self._told())
+        return replace(self, shards=self.shards.holding(self.shards.resident.df.union(anchor)))
+
     def equals(self, other: "ShardedLabels") -> bool:
-        """Whether another clustering of the same search gives every vertex the same label."""
+        """Whether another clustering of the same search has the same anchor and gives every vertex the same label."""
+        if self.shards is not other.shards:
+            return False
         verdicts = self.shards.reading().rows(_compare, "differs boolean", self._labels, other._labels)
         return not verdicts.agg(F.bool_or("differs")).first()[0]
 
@@ -87,7 +98,7 @@ class ShardedLabels:
 
     def _told(self) -> DataFrame:
         sizes = self.shards.reading().apply(_count, self._tallies)
-        return self.shards.reading(*TELLING).apply(_tell_labels, sizes, self._labels)
+        return self.shards.reading("anchor", *TELLING).apply(_tell_labels, sizes, self._labels)
 
 
 def _start(shard: Shard) -> None:
@@ -103,13 +114,15 @@ def _start(shard: Shard) -> None:
 
 def _tally(shard: Shard, labels: np.ndarray, is_assigned: np.ndarray) -> None:
     """Keep the labels, and send out how many members, and how many neighbours of each hub, have each of them."""
-    shard.keep(label=labels, is_assigned=is_assigned)
     shard.report(fingerprint=scrambled(labels ^ scrambled(np.arange(len(labels)))).sum() >> 24)
     codes = np.zeros(len(labels), np.int64)
     names, codes[is_assigned], members = np.unique(labels[is_assigned], return_inverse=True, return_counts=True)
+    own, stored = n_own(shard), codes + is_assigned
+    stored[np.flatnonzero(is_assigned[:own] & (labels[:own] == _anchor(shard)[:own]))] = -1
+    shard.keep(names=names, codes=stored)
     shard.send(shard.of(names), tallied=names, members=members)
 
-    selves, at_hub = np.flatnonzero(shard["is_hub"][: n_own(shard)]), shard["is_hub"][shard["nbrs"]]
+    selves, at_hub = np.flatnonzero(shard["is_hub"][:own]), shard["is_hub"][shard["nbrs"]]
     speakers, hubs = (np.concatenate([selves, shard[side][at_hub]]) for side in ("ends", "nbrs"))
     speakers, hubs = speakers[is_assigned[speakers]], hubs[is_assigned[speakers]]
     hubs, marked, heard = distinct_pairs(hubs, 2 * codes[speakers] + (speakers == hubs))
@@ -146,21 +159,40 @@ def _count(shard: Shard) -> None:
     shard.send(owners[matters], **{name: values[matters] for name, values in options.items()})
 
 
+def _anchor(shard: Shard) -> np.ndarray:
+    return shard["anchor"] if len(shard["anchor"]) else np.zeros(len(shard["owners"]), np.int64)
+
+
+def _keep_anchor(shard: Shard) -> None:
+    shard.keep(anchor=_known_labels(shard))
+
+
+def _kept_labels(shard: Shard) -> np.ndarray:
+    labels, at_anchor = np.append(0, shard["names"])[shard["codes"]], np.flatnonzero(shard["codes"] < 0)
+    labels[at_anchor] = _anchor(shard)[at_anchor]
+    return labels
+
+
+def _known_labels(shard: Shard) -> np.ndarray:
+    own = n_own(shard)
+    return np.concatenate([_kept_labels(shard)[:own], shard["label_change"] ^ _anchor(shard)[own:]])
+
+
 def _tell_labels(shard: Shard) -> None:
-    """Tell each vertex's label and the size of its cluster, which is 0 if it is unassigned."""
-    labels, is_assigned, own = shard["label"], shard["is_assigned"], n_own(shard)
-    names, codes = np.unique(labels[is_assigned], return_inverse=True)
+    """Tell how each vertex's label differs from its anchor, and the size of its cluster, or 0 if it is unassigned."""
+    labels, names, is_assigned, own = _kept_labels(shard), shard["names"], shard["codes"] != 0, n_own(shard)
     sizes = np.zeros(len(labels), np.int64)
-    sizes[is_assigned] = shard.answers("cluster_size", shard.of(names))[codes]
-    tell(shard, known_label=labels, known_size=sizes)
+    sizes[is_assigned] = shard.answers("cluster_size", shard.of(names))[positions_in(names, labels[is_assigned])]
+    tell(shard, known_size=sizes)
+    tell_others(shard, label_change=labels[:own] ^ _anchor(shard)[:own])
     # A vertex that the graph lacks never moves, but it disagrees with all other members of its cluster.
     shard.report(ends=(sizes[own:] - 1).sum())
-    shard.keep(outside=labels[own:], **{name: shard[name] for name in ("vertex", "cluster_id", "is_home", "strain")})
+    shard.keep(**{name: shard[name] for name in (*_LABELS, "vertex", "cluster_id", "is_home", "strain")})
 
 
 def _options(shard: Shard) -> dict[str, np.ndarray]:
     """The options of the own vertices that are no hubs."""
-    names, codes = np.unique(shard["known_label"], return_inverse=True)
+    names, codes = np.unique(_known_labels(shard), return_inverse=True)
     is_assigned, sizes = shard["known_size"] > 0, np.zeros(len(names), np.int64)
     sizes[codes[is_assigned]] = shard["known_size"][is_assigned]
     listens = (is_assigned & ~shard["is_hub"])[: n_own(shard)]
@@ -187,7 +219,7 @@ def _promising(
 
 def _best_moves(shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The own vertices that would gain by moving, with their new labels and deltas. Reports the present cost."""
-    labels, sizes, ends, nbrs = (shard[name] for name in ("known_label", "known_size", "ends", "nbrs"))
+    labels, sizes, ends, nbrs = _known_labels(shard), shard["known_size"], shard["ends"], shard["nbrs"]
     is_assigned, own = sizes > 0, n_own(shard)
     counted, listens = is_assigned[ends] & is_assigned[nbrs], (is_assigned & ~shard["is_hub"])[:own]
     is_heard, is_inside = counted & listens[ends], labels[ends] == labels[nbrs]
@@ -209,19 +241,23 @@ def _best_moves(shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return vertex[best], label[best], delta[best]
 
 
-def _move_all(shard: Shard) -> None:
-    (movers, targets, _), own = _best_moves(shard), n_own(shard)
-    labels = np.concatenate([shard["known_label"][:own], shard["outside"]])
+def _move(shard: Shard, movers: np.ndarray, targets: np.ndarray) -> None:
+    labels = _kept_labels(shard)
     labels[movers] = targets
     shard.report(moved=len(movers))
-    _tally(shard, labels, np.concatenate([shard["known_size"][:own] > 0, np.ones(len(labels) - own, bool)]))
+    _tally(shard, labels, shard["codes"] != 0)
+
+
+def _move_all(shard: Shard) -> None:
+    movers, targets, _ = _best_moves(shard)
+    _move(shard, movers, targets)
 
 
 def _bid(shard: Shard) -> None:
     """Each move bids for its two clusters, and only the shard's lowest bid for a cluster is sent."""
     movers, targets, deltas = _best_moves(shard)
-    clusters = np.concatenate([shard["known_label"][movers], targets])
-    bids = {"mover": movers, "target": targets, "delta": deltas, "id": shard["ids"][movers]}
+    clusters = np.concatenate([_kept_labels(shard)[movers], targets])
+    bids = {"mover": movers, "delta": deltas, "id": shard["ids"][movers]}
     bids = {name: np.tile(values, 2) for name, values in bids.items()} | {"cluster": clusters}
     lowest = least(np.unique(clusters, return_inverse=True)[1], bids["delta"], bids["id"])
     shard.send(shard.of(clusters[lowest]), **{name: values[lowest] for name, values in bids.items()})
@@ -229,14 +265,14 @@ def _bid(shard: Shard) -> None:
 
 def _arbitrate(shard: Shard) -> None:
     won = least(np.unique(shard["cluster"], return_inverse=True)[1], shard["delta"], shard["id"])
-    shard.send(shard.senders("cluster")[won], winner=shard["mover"][won], target=shard["target"][won])
+    shard.send(shard.senders("cluster")[won], winner=shard["mover"][won], won=shard["cluster"][won])
 
 
 def _move_winners(shard: Shard) -> None:
-    labels, twice = shard["label"].copy(), np.bincount(shard["winner"])[shard["winner"]] == 2
-    labels[shard["winner"][twice]] = shard["target"][twice]
-    shard.report(moved=twice.sum() // 2)
-    _tally(shard, labels, shard["is_assigned"])
+    """A vertex that has won both its bids moves to the one of the two clusters that is not its home."""
+    winners, won = shard["winner"], shard["won"]
+    moves = (np.bincount(winners)[winners] == 2) & (won != _kept_labels(shard)[winners])
+    _move(shard, winners[moves], won[moves])
 
 
 def _compare(shard: Shard) -> dict[str, np.ndarray]:
@@ -246,7 +282,8 @@ def _compare(shard: Shard) -> dict[str, np.ndarray]:
 
 def _assignment(shard: Shard) -> dict[str, np.ndarray]:
     ids = np.concatenate([shard["ids"][: n_own(shard)], shard["outsiders"]])
-    return {"id": ids[shard["is_assigned"]], "cluster_id": shard["label"][shard["is_assigned"]]}
+    is_assigned = shard["codes"] != 0
+    return {"id": ids[is_assigned], "cluster_id": _kept_labels(shard)[is_assigned]}
 
 
 def _option_rows(shard: Shard) -> dict[str, np.ndarray]:

@@ -55,7 +55,7 @@ def groups_of(df: DataFrame) -> list[list[int]]:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the Spark `jobs` that it ran, the rows they `read` and the rows they `shuffled`."""
+    """After the block, the Spark `jobs` that it ran, the rows they `read`, and the rows and `bytes` they `shuffled`."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -69,6 +69,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(stage_id):
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            work.update(bytes=stage.shuffleWriteBytes())
 
 
 def community_edges(seed: int, vertices: int = 48, size: int = 8, inside: float = 0.65, outside: float = 0.03):

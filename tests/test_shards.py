@@ -17,6 +17,7 @@ from kinfold.operators import clustering, cohesion, ensembles, estimates, method
 from kinfold.operators.graph import Graph
 from kinfold.operators.search import _same_outcome, local_search
 from kinfold.operators.sharded_moves import ShardedLabels, _promising
+from kinfold.plans.runs import Runs
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
 from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, table
@@ -278,3 +279,26 @@ def test_labels_reach_their_shards_without_a_row_per_vertex(spark, cliques):
     with measured(spark) as work:
         assert labels_of(ShardedLabels.of(cliques, assignment_table(labels)).df) == labels
     assert work["shuffled"] < N_MEMBERS / 10
+
+
+def test_a_monotone_step_shuffles_a_label_per_cluster_and_not_per_member(spark, cliques):
+    whole = {v: clique[0] for clique in CLIQUES for v in clique}
+    start = ShardedLabels.of(cliques, assignment_table(whole | {clique[1]: clique[1] for clique in CLIQUES[:50]}))
+    with measured(spark) as work:
+        after = start.after_step(is_monotone=True)
+    assert labels_of(after.df) == whole
+    assert work["bytes"] < 16 * N_MEMBERS
+
+
+def test_each_run_has_its_own_anchor_and_the_graph_outlives_it(in_shards):
+    starts, runs = {1: LABELS, 2: {v: v % 7 for v in LABELS}}, Runs("start", [1, 2])
+    listed = [(run, v, label) for run, labels in starts.items() for v, label in labels.items()]
+    with in_shards():
+        graph = Graph.of(edge_table(LISTED)).partitioned()
+        start = ShardedLabels.of(graph.repeated(runs), table(listed, "start bigint, id bigint, cluster_id bigint"))
+        after = start.anchored().after_step(is_monotone=False).after_step(is_monotone=True)
+        found = rows(after.df)
+    moved = {run: model.refined(ASSIGNED, labels, steps=1) for run, labels in starts.items()}
+    ends = {run: model.refined(ASSIGNED, labels, steps=1, monotone=True) for run, labels in moved.items()}
+    assert found == sorted((run, v, label) for run, labels in ends.items() for v, label in labels.items())
+    assert any(stored is graph.sharded.shards.resident for stored in after.storage)
