@@ -1,7 +1,9 @@
 """Vertex priorities: a lower value comes first in the vertex order."""
 
 import sys
+from hashlib import md5
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,10 @@ def seeded_digest(vertex: str, seed: int | Column = DEFAULT_SEED) -> Column:
 def seeded_priority(vertex: str, seed: int | Column = DEFAULT_SEED) -> Column:
     """`seeded_digest` as an integer. Both sort alike, and this one is smaller to store but slower to make."""
     return F.conv(seeded_digest(vertex, seed), 16, 10).cast("bigint")
+
+
+def seeded_priorities(ids: np.ndarray, seed: str) -> np.ndarray:
+    """`seeded_priority` for the ids that one task holds."""
+    prefix = f"{seed}:".encode()
+    digests = b"".join([md5(b"%b%d" % (prefix, vertex), usedforsecurity=False).digest() for vertex in ids.tolist()])
+    return (np.frombuffer(digests, ">u8")[::2] >> 4).astype(np.int64)

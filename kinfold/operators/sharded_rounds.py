@@ -1,48 +1,52 @@
-"""The first rounds of pivot clustering on a `ShardedGraph`, in which only priorities and claims are shuffled.
+"""The first rounds of pivot clustering on a `ShardedGraph`, which shuffle claims and bits, but no priorities.
 
 All runs share the one copy of the edges. A round in which a hub is a pivot, or in which the cohesion filter would
 overload a shard, is declined: the caller goes on by joins from there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import least, paired, positions_in, ranges
-from kinfold.functions.priority import seeded_priority
+from kinfold.functions.priority import seeded_priorities
 from kinfold.operators.cohesion import CohesionRule
-from kinfold.operators.sharded_graph import MAX_PAIRS_PER_SHARD, ShardedGraph, by_slot, deal_to_owners, n_own, tell
+from kinfold.operators.sharded_graph import MAX_PAIRS_PER_SHARD, TELLING, ShardedGraph, n_own, tell
 from kinfold.plans.runs import Runs
 from kinfold.plans.shards import Shard, with_columns
 
-_ELECTION = ("is_live", "is_beaten", "is_claim", "pivot_standing")
+_ELECTION = ("is_live", "beaten_hubs", "is_claim", "is_pivot")
 
 
 class ShardedRounds:
     """Rounds under a seeded order, for the `copies` of a graph or for the runs of a cohesion rule, but not both."""
 
     def __init__(self, graph: ShardedGraph, copies: Runs | None, seed: int | Column, cohesion: CohesionRule | None):
-        self._copies, self._cohesion, self._rounds = copies, cohesion, []
+        self._cohesion, self._rounds = cohesion, []
         self._ordered = replace(graph.shards, runs=copies)
         self._shards = replace(graph.shards, runs=copies or (cohesion and cohesion.runs))
-        vertices = graph.vertices() if copies is None else copies.repeat(graph.vertices())
-        drawn = vertices.withColumn("priority", seeded_priority("id", seed)).drop("id", "degree")
-        self._priorities = self._ordered.save(self._ordered.deal(drawn, deal_to_owners)).df
+        one = graph.shards.resident.df.sparkSession.range(1, numPartitions=1).drop("id")
+        self._per_copy = one if copies is None else copies.repeat(one)
+        seeds = [text for (text,) in self._per_copy.select(F.lit(seed).cast("string")).collect()]
+        self._seeds = seeds if copies else seeds * len(self._shards.runs or [None])
+        self._order = self._ordered.save(self._ordered.apply(partial(_draw, self._seeds, cohesion is not None))).df
 
     def play(self) -> tuple[int, int] | None:
         """Play a round and return its numbers of pivots and of assigned vertices, or None if it is declined."""
         # The runs of a rule have the same first pivots and bonds.
         shards = self._shards if self._rounds else self._ordered
-        told = shards.apply(_announce, *self._state())
+        state = with_columns(self._order, "trails", "n_above"), self._live
         if self._cohesion is None:
-            claims = shards.apply(_claim_all, told)
+            claims = shards.apply(partial(_claim_all, self._seeds), *state)
         else:
-            answered = shards.apply(_answer, shards.apply(_ask, told))
-            claims = self._shards.apply(partial(_claim_cohesive, self._thresholds()), answered)
-        resolved = self._shards.apply(partial(_resolve, len(self._rounds) + 1), claims)
+            answered = shards.apply(_answer, shards.apply(_ask, *state))
+            claims = self._shards.apply(partial(_claim_cohesive, self._seeds, self._thresholds()), answered)
+        resolve = partial(_resolve, self._seeds, len(self._rounds) + 1)
+        resolved = self._shards.reading("ids", "is_hub", *TELLING).apply(resolve, claims)
         saved = self._shards.save(resolved, "pivots", "assigned", "declined")
         if any(saved.measures["declined"]):
             return None
@@ -51,58 +55,74 @@ class ShardedRounds:
 
     def clustered(self) -> DataFrame:
         """Rows of (id, cluster_id, round_no) for the rounds so far."""
-        return self._shards.rows(_clustered, "id bigint, cluster_id bigint, round_no bigint", *self._rounds)
+        taken = (with_columns(parcels, "taken") for parcels in self._rounds)
+        return self._shards.reading("ids").rows(_clustered, "id bigint, cluster_id bigint, round_no bigint", *taken)
 
     def rest(self) -> DataFrame:
         """Rows of (src, dst): the edges among the unclustered vertices, and a loop for each of those."""
-        return self._shards.rows(_rest, "src bigint, dst bigint", self._shards.apply(_announce, *self._state()))
+        return self._shards.rows(_rest, "src bigint, dst bigint", self._live)
 
-    def _state(self) -> list[DataFrame]:
-        return [self._priorities, *(with_columns(parcels, "taken") for parcels in self._rounds)]
+    @property
+    def _live(self) -> DataFrame:
+        """The parcels that say of each known vertex whether it is still unclustered."""
+        return with_columns(self._rounds[-1] if self._rounds else self._order, "is_live")
 
     def _thresholds(self) -> np.ndarray:
         """The percentages of the first pass and of later ones, for each run."""
-        one = self._priorities.sparkSession.range(1, numPartitions=1).drop("id")
-        runs = self._cohesion.attach(one if self._copies is None else self._copies.repeat(one), len(self._rounds) + 1)
+        runs = self._cohesion.attach(self._per_copy, len(self._rounds) + 1)
         return np.array(runs.select("first_pct", "later_pct").collect(), float)
 
 
-def _announce(shard: Shard) -> None:
-    """Tell each vertex's `standing`, which sorts like its priority and is 0 once it is clustered."""
-    standing = by_slot(shard, "priority") + 1
-    standing[shard["taken"]] = 0
-    n_above = np.bincount(shard["ends"][shard["rises"]], minlength=len(standing))
-    tell(shard, standing=standing, n_above=n_above * (standing > 0))
+def _draw(seeds: Sequence[str], is_filtered: bool, shard: Shard) -> None:
+    """Keep the order as a bit per contact, which says whether its end `trails` its neighbour."""
+    ids, ends, nbrs = shard["ids"], shard["ends"], shard["nbrs"]
+    priorities = seeded_priorities(ids, seeds[shard.run or 0])
+    lag = priorities[ends] - priorities[nbrs]
+    trails, tied = lag > 0, np.flatnonzero(lag == 0)
+    trails[tied] = ids[ends[tied]] > ids[nbrs[tied]]
+    shard.keep(trails=np.packbits(trails), is_live=np.ones(len(ids), bool))
+    if is_filtered:
+        tell(shard, n_above=np.bincount(ends[shard["rises"]], minlength=n_own(shard)))
+
+
+def _is_live(shard: Shard) -> np.ndarray:
+    return shard["is_live"].astype(bool, copy=False)
 
 
 def _elect(shard: Shard) -> dict[str, np.ndarray]:
     """Find the pivots among the own vertices, on the assumption that no hub is one."""
-    standing, ids, is_live = shard["standing"], shard["ids"], shard["standing"] > 0
-    both_live = is_live[shard["ends"]] & is_live[shard["nbrs"]]
-    ends, nbrs = shard["ends"][both_live], shard["nbrs"][both_live]
-    lag = standing[ends] - standing[nbrs]
+    is_live, ends, nbrs = _is_live(shard), shard["ends"], shard["nbrs"]
+    both_live = is_live[ends] & is_live[nbrs]
     is_beaten = ~is_live
-    is_beaten[np.where((lag > 0) | ((lag == 0) & (ids[ends] > ids[nbrs])), ends, nbrs)] = True
+    is_beaten[np.where(np.unpackbits(shard["trails"], count=len(ends)), ends, nbrs)[both_live]] = True
     is_pivot = ~(is_beaten | shard["is_hub"])[: n_own(shard)]
-    outcome = is_live, is_beaten, both_live & is_pivot[shard["ends"]], standing[: len(is_pivot)] * is_pivot
+    is_claim = both_live & is_pivot[ends]
+    outcome = is_live, np.flatnonzero(is_beaten & shard["is_hub"]), is_claim, is_pivot
     return dict(zip(_ELECTION, outcome, strict=True))
 
 
-def _claim(shard: Shard, is_beaten: np.ndarray, pivot_standing: np.ndarray, accepted: np.ndarray) -> None:
+def _earliest(claimed: np.ndarray, pivot_ids: np.ndarray, seed: str) -> np.ndarray:
+    """The position of the earliest claim on each vertex. Only rivals need a priority."""
+    contested, priorities = np.flatnonzero(np.bincount(claimed)[claimed] > 1), np.zeros(len(claimed), np.int64)
+    rivals, rival = np.unique(pivot_ids[contested], return_inverse=True)
+    priorities[contested] = seeded_priorities(rivals, seed)[rival]
+    return least(claimed, priorities, pivot_ids)
+
+
+def _claim(seeds: Sequence[str], shard: Shard, election: Mapping[str, np.ndarray]) -> None:
     """Send the earliest claim on each vertex to its owner, and say which hubs are known here not to be pivots."""
-    selves = np.flatnonzero(pivot_standing)
+    selves, accepted = np.flatnonzero(election["is_pivot"]), np.flatnonzero(election["is_claim"])
     pivots, claimed = (np.concatenate([selves, shard[side][accepted]]) for side in ("ends", "nbrs"))
-    first = least(claimed, pivot_standing[pivots], shard["ids"][pivots])
+    first = _earliest(claimed, shard["ids"][pivots], seeds[shard.run or 0])
     pivots, claimed = pivots[first], claimed[first]
-    owners, slots = shard["owners"], shard["slots"]
-    shard.send(owners[claimed], claimed=slots[claimed], lead=pivot_standing[pivots], pivot_id=shard["ids"][pivots])
-    hubs = np.flatnonzero(is_beaten & shard["is_hub"])
+    owners, slots, hubs = shard["owners"], shard["slots"], election["beaten_hubs"]
+    shard.send(owners[claimed], claimed=slots[claimed], pivot_id=shard["ids"][pivots])
     shard.send(owners[hubs], beaten_hub=slots[hubs])
+    shard.keep(was_live=election["is_live"][: n_own(shard)])
 
 
-def _claim_all(shard: Shard) -> None:
-    election = _elect(shard)
-    _claim(shard, election["is_beaten"], election["pivot_standing"], election["is_claim"])
+def _claim_all(seeds: Sequence[str], shard: Shard) -> None:
+    _claim(seeds, shard, _elect(shard))
 
 
 def _ask(shard: Shard) -> None:
@@ -126,7 +146,7 @@ def _answer(shard: Shard) -> None:
     shard.keep(**{name: shard[name] for name in _ELECTION})
 
 
-def _claim_cohesive(thresholds: Sequence[Sequence[float]], shard: Shard) -> None:
+def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]], shard: Shard) -> None:
     """Find the bonds as pairs of claims, and repeat the filter on the pivots that have just lost a candidate."""
     contacts = np.flatnonzero(shard["is_claim"])
     pivots, candidates, lengths = shard["ends"][contacts], shard["nbrs"][contacts], shard["n_answers"]
@@ -145,13 +165,18 @@ def _claim_cohesive(thresholds: Sequence[Sequence[float]], shard: Shard) -> None
         again = stays & (np.bincount(pivot, ~stays)[pivot] > 0)
         bonds, position = again[one] & again[other], np.cumsum(again) - 1
         contacts, one, other, pct = contacts[again], position[one[bonds]], position[other[bonds]], later_pct
-    _claim(shard, shard["is_beaten"], shard["pivot_standing"], accepted)
+    _claim(seeds, shard, {name: shard[name] for name in _ELECTION} | {"is_claim": accepted})
 
 
-def _resolve(round_no: int, shard: Shard) -> None:
-    first = least(shard["claimed"], shard["lead"], shard["pivot_id"])
+def _resolve(seeds: Sequence[str], round_no: int, shard: Shard) -> None:
+    first = _earliest(shard["claimed"], shard["pivot_id"], seeds[shard.run or 0])
     taken, labels = shard["claimed"][first], shard["pivot_id"][first]
-    shard.keep(taken=taken, cluster_id=labels, round_no=np.full(len(taken), round_no))
+    # As one parcel, the columns stay aligned in whatever order the rounds arrive.
+    here = np.full(len(taken), shard.number)
+    shard.send(here, taken=taken, cluster_id=labels, round_no=np.full(len(taken), round_no))
+    is_live = shard["was_live"].copy()
+    is_live[taken] = False
+    tell(shard, is_live=is_live)
     unbeaten = shard["is_hub"][: n_own(shard)].copy()
     unbeaten[shard["beaten_hub"]] = False
     shard.report(pivots=(shard["ids"][taken] == labels).sum(), assigned=len(taken), declined=unbeaten.sum())
@@ -162,7 +187,7 @@ def _clustered(shard: Shard) -> dict[str, np.ndarray]:
 
 
 def _rest(shard: Shard) -> dict[str, np.ndarray]:
-    is_live = shard["standing"] > 0
+    is_live = _is_live(shard)
     loops, links = np.flatnonzero(is_live[: n_own(shard)]), is_live[shard["ends"]] & is_live[shard["nbrs"]]
     src, dst = (np.concatenate([loops, shard[side][links & shard["rises"]]]) for side in ("ends", "nbrs"))
     return {"src": shard["ids"][src], "dst": shard["ids"][dst]}

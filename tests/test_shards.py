@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kinfold.functions.priority import seeded_priorities
 from kinfold.jobs.files import ClusteringJob
 from kinfold.jobs.tuning import tuned_clustering_job
 from kinfold.learning import pairs, threshold
@@ -302,3 +303,16 @@ def test_each_run_has_its_own_anchor_and_the_graph_outlives_it(in_shards):
     ends = {run: model.refined(ASSIGNED, labels, steps=1, monotone=True) for run, labels in moved.items()}
     assert found == sorted((run, v, label) for run, labels in ends.items() for v, label in labels.items())
     assert any(stored is graph.sharded.shards.resident for stored in after.storage)
+
+
+def test_rounds_shuffle_no_priorities(spark, cliques):
+    with measured(spark) as work:
+        found = labels_of(clustering.pivot_cluster(cliques))
+    assert found == {v: min(clique, key=model.seeded(42)) for clique in CLIQUES for v in clique}
+    assert work["bytes"] < 28 * N_MEMBERS
+
+
+def test_a_task_draws_the_same_priorities_as_a_plan(spark):
+    ids = [-(2**63), -1, 0, 7, 2**53 + 1, 2**63 - 1]
+    drawn = rows(pivots.vertex_priorities(table([(v,) for v in ids], "id bigint"), seed=-3))
+    assert drawn == list(zip(ids, seeded_priorities(np.array(ids), "-3").tolist()))
