@@ -14,6 +14,7 @@ from kinfold.functions.counting import pairs_among, total, totals
 from kinfold.operators.edges import attach_to_ends, edge_ends, labeled_edges, listed_pairs
 from kinfold.operators.graph import Graph
 from kinfold.operators.labels import cluster_sizes, with_cluster_size
+from kinfold.operators.sharded_runs import inside_counts
 from kinfold.plans.joins import broadcast_if_small, stack
 from kinfold.plans.runs import Runs
 
@@ -109,6 +110,9 @@ def label_edges_per_run(graph: Graph, assignments: DataFrame, runs: Runs) -> Dat
 
 def totals_per_run(graph: Graph, assignments: DataFrame, runs: Runs) -> DataFrame:
     """The `clustering_totals` of each run of a clustering. If `graph` is one graph and empty, they are zeros."""
+    if graph.sharded is not None and not graph.by and _is_64_bit(assignments):
+        counts = inside_counts(graph.sharded, assignments, runs).withColumnRenamed("edges", "times_listed")
+        return _added_up(counts, assignments, [runs.name])
     per_run = F.arrays_zip(runs.array(), "src_clusters", "dst_clusters")
     labeled = label_edges_per_run(graph, assignments, runs).select(
         *graph.by, F.inline(per_run).alias(runs.name, "src_cluster", "dst_cluster"), F.expr("1L AS times_listed")
@@ -187,11 +191,19 @@ def cluster_graph(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
     )
 
 
+def _is_64_bit(assignment: DataFrame) -> bool:
+    return {kind for _, kind in assignment.select("id", "cluster_id").dtypes} == {"bigint"}
+
+
 def _totals(labeled: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
+    per_edge = labeled.selectExpr(*by, "times_listed", "if(src_cluster = dst_cluster, times_listed, 0) AS inside")
+    return _added_up(per_edge, assignment, by)
+
+
+def _added_up(edge_counts: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
     rounds = [F.expr("coalesce(max(round_no), 0) AS round_no")] if "round_no" in assignment.columns else []
     per_cluster = assignment.groupBy(*by, "cluster_id").agg(F.expr("count(*) AS size"), *rounds)
-    per_edge = labeled.selectExpr(*by, "times_listed", "if(src_cluster = dst_cluster, times_listed, 0) AS inside")
-    sums = stack([per_cluster, per_edge]).groupBy(*by).agg(
+    sums = stack([per_cluster, edge_counts]).groupBy(*by).agg(
         total("size").alias("n_vertices"),
         total("times_listed").alias("n_edges"),
         F.expr("count(size) AS n_clusters"),

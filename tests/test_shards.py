@@ -16,6 +16,7 @@ from kinfold.jobs.tuning import tuned_clustering_job
 from kinfold.learning import pairs, threshold
 from kinfold.operators import clustering, cohesion, ensembles, estimates, methods, pivots, refinement, triangles
 from kinfold.operators.graph import Graph
+from kinfold.operators.scoring import totals_per_run
 from kinfold.operators.search import _same_outcome, local_search
 from kinfold.operators.sharded_moves import ShardedLabels, _promising
 from kinfold.plans.runs import Runs
@@ -316,3 +317,12 @@ def test_a_task_draws_the_same_priorities_as_a_plan(spark):
     ids = [-(2**63), -1, 0, 7, 2**53 + 1, 2**63 - 1]
     drawn = rows(pivots.vertex_priorities(table([(v,) for v in ids], "id bigint"), seed=-3))
     assert drawn == list(zip(ids, seeded_priorities(np.array(ids), "-3").tolist()))
+
+
+def test_runs_are_scored_without_shuffling_a_row_per_vertex(spark, cliques):
+    listed = [(parts, v, clique[n % parts]) for parts in (1, 2) for clique in CLIQUES for n, v in enumerate(clique)]
+    assignments = table(listed, "parts bigint, id bigint, cluster_id bigint")
+    with measured(spark) as work:
+        found = rows(totals_per_run(cliques, assignments, Runs("parts", [2, 1])).select("parts", "cut", "missing"))
+    assert found == [(1, 0, 0), (2, 25 * len(CLIQUES), 0)]
+    assert work["shuffled"] < N_MEMBERS / 2
