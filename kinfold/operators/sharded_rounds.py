@@ -43,8 +43,10 @@ class ShardedRounds:
         if self._cohesion is None:
             claims = shards.apply(partial(_claim_all, self._seeds), *state)
         else:
-            answered = shards.apply(_answer, shards.apply(_ask, *state))
-            claims = self._shards.apply(partial(_claim_cohesive, self._seeds, self._thresholds()), answered)
+            thresholds = self._thresholds()
+            filters = thresholds[:, 0] != 0 if shards.runs else [thresholds[:, 0].any()]
+            answered = shards.apply(_answer, shards.apply(partial(_ask, filters), *state))
+            claims = self._shards.apply(partial(_claim_cohesive, self._seeds, thresholds), answered)
         resolve = partial(_resolve, self._seeds, len(self._rounds) + 1)
         resolved = self._shards.reading("ids", "is_hub", *TELLING).apply(resolve, claims)
         saved = self._shards.save(resolved, "pivots", "assigned", "declined")
@@ -89,14 +91,21 @@ def _is_live(shard: Shard) -> np.ndarray:
     return shard["is_live"].astype(bool, copy=False)
 
 
+def _live_contacts(shard: Shard) -> np.ndarray:
+    """The positions of the contacts between unclustered vertices."""
+    is_live = _is_live(shard)
+    contacts = np.flatnonzero(is_live[shard["ends"]])
+    return contacts.compress(is_live[shard["nbrs"][contacts]])
+
+
 def _elect(shard: Shard) -> dict[str, np.ndarray]:
     """Find the pivots among the own vertices, on the assumption that no hub is one."""
-    is_live, ends, nbrs = _is_live(shard), shard["ends"], shard["nbrs"]
-    both_live = is_live[ends] & is_live[nbrs]
-    is_beaten = ~is_live
-    is_beaten[np.where(np.unpackbits(shard["trails"], count=len(ends)), ends, nbrs)[both_live]] = True
+    is_live, contacts = _is_live(shard), _live_contacts(shard)
+    ends, nbrs = shard["ends"][contacts], shard["nbrs"][contacts]
+    is_beaten, is_claim = ~is_live, np.zeros(len(shard["ends"]), bool)
+    is_beaten[np.where(np.unpackbits(shard["trails"])[contacts], ends, nbrs)] = True
     is_pivot = ~(is_beaten | shard["is_hub"])[: n_own(shard)]
-    is_claim = both_live & is_pivot[ends]
+    is_claim[contacts] = is_pivot[ends]
     outcome = is_live, np.flatnonzero(is_beaten & shard["is_hub"]), is_claim, is_pivot
     return dict(zip(_ELECTION, outcome, strict=True))
 
@@ -125,29 +134,38 @@ def _claim_all(seeds: Sequence[str], shard: Shard) -> None:
     _claim(seeds, shard, _elect(shard))
 
 
-def _ask(shard: Shard) -> None:
-    """Ask for the rising contacts of each candidate, once for all pivots of the shard."""
+def _ask(filters: Sequence[bool], shard: Shard) -> None:
+    """Ask for the rising contacts of each candidate, once for all pivots of the shard, if the run `filters` at all."""
     election = _elect(shard)
-    if shard["n_above"][shard["nbrs"][election["is_claim"]]].sum() > MAX_PAIRS_PER_SHARD:
-        shard.report(declined=1)
-        election["is_claim"][:] = False
-    candidates = np.flatnonzero(np.bincount(shard["nbrs"][election["is_claim"]]))
-    shard.send(shard["owners"][candidates], asked=shard["slots"][candidates])
+    if filters[shard.run or 0]:
+        candidates = shard["nbrs"].compress(election["is_claim"])
+        if shard["n_above"][candidates].sum() > MAX_PAIRS_PER_SHARD:
+            shard.report(declined=1)
+            election["is_claim"][:] = False
+        else:
+            asked = np.flatnonzero(np.bincount(candidates))
+            shard.send(shard["owners"][asked], asked=shard["slots"][asked])
     shard.keep(**election)
 
 
 def _answer(shard: Shard) -> None:
+    shard.keep(**{name: shard[name] for name in _ELECTION})
+    if not len(shard["asked"]):
+        return
     rising = np.flatnonzero(shard["rises"] & shard["is_live"][shard["nbrs"]])
     lengths = np.bincount(shard["ends"][rising], minlength=n_own(shard))
     asked, askers = shard["asked"], shard.senders("asked")
     question, entry = ranges((np.cumsum(lengths) - lengths)[asked], lengths[asked])
     shard.send(askers, n_answers=lengths[asked])
     shard.send(askers[question], above=shard["ids"][shard["nbrs"][rising[entry]]])
-    shard.keep(**{name: shard[name] for name in _ELECTION})
 
 
 def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]], shard: Shard) -> None:
     """Find the bonds as pairs of claims, and repeat the filter on the pivots that have just lost a candidate."""
+    election, (pct, later_pct) = {name: shard[name] for name in _ELECTION}, thresholds[shard.run or 0]
+    if pct == 0:
+        _claim(seeds, shard, election)
+        return
     contacts = np.flatnonzero(shard["is_claim"])
     pivots, candidates, lengths = shard["ends"][contacts], shard["nbrs"][contacts], shard["n_answers"]
     asked = (np.cumsum(np.bincount(candidates) > 0) - 1)[candidates]
@@ -156,7 +174,7 @@ def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]],
     other = positions_in(paired(pivots, candidates), paired(pivots[one], above))
     one, other = one[other >= 0], other[other >= 0]
 
-    accepted, (pct, later_pct) = shard["is_claim"].copy(), thresholds[shard.run or 0]
+    accepted = shard["is_claim"].copy()
     while len(contacts):
         pivot = np.cumsum(np.diff(shard["ends"][contacts], prepend=-1) > 0)
         links = np.bincount(np.concatenate([one, other]), minlength=len(contacts))
@@ -165,7 +183,7 @@ def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]],
         again = stays & (np.bincount(pivot, ~stays)[pivot] > 0)
         bonds, position = again[one] & again[other], np.cumsum(again) - 1
         contacts, one, other, pct = contacts[again], position[one[bonds]], position[other[bonds]], later_pct
-    _claim(seeds, shard, {name: shard[name] for name in _ELECTION} | {"is_claim": accepted})
+    _claim(seeds, shard, election | {"is_claim": accepted})
 
 
 def _resolve(seeds: Sequence[str], round_no: int, shard: Shard) -> None:

@@ -19,6 +19,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.scoring import totals_per_run
 from kinfold.operators.search import _same_outcome, local_search
 from kinfold.operators.sharded_moves import ShardedLabels, _promising
+from kinfold.operators.sharded_rounds import ShardedRounds
 from kinfold.plans.runs import Runs
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
@@ -326,3 +327,15 @@ def test_runs_are_scored_without_shuffling_a_row_per_vertex(spark, cliques):
         found = rows(totals_per_run(cliques, assignments, Runs("parts", [2, 1])).select("parts", "cut", "missing"))
     assert found == [(1, 0, 0), (2, 25 * len(CLIQUES), 0)]
     assert work["shuffled"] < N_MEMBERS / 2
+
+
+def test_a_run_that_accepts_everyone_looks_for_no_bonds(spark, in_shards):
+    with in_shards():
+        graph = Graph.of(edge_table(LISTED)).partitioned()
+    shuffled = {}
+    for pct in (0, 1):
+        rounds = ShardedRounds(graph.sharded, None, 42, cohesion.CohesionRule(pct))
+        with measured(spark) as work:
+            rounds.play()
+        shuffled[pct] = work["shuffled"]
+    assert shuffled[0] < 0.85 * shuffled[1]
