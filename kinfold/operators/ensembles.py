@@ -17,6 +17,7 @@ from kinfold.operators.cohesion import CohesionRule
 from kinfold.operators.graph import Graph
 from kinfold.operators.methods import PIVOT_METHODS, cluster_by_each_method
 from kinfold.operators.scoring import label_edges_per_run, totals_per_run
+from kinfold.operators.sharded_runs import majority_graph
 from kinfold.plans.literals import literal_table
 from kinfold.plans.runs import Runs
 
@@ -49,9 +50,12 @@ def consensus_cluster(
     """
     graph, runs = Graph.of(edges).partitioned().saved(), Runs("seed", seeds)
     clustered = pivot_cluster(graph.repeated(runs), seed=F.col("seed"), **options)
-    votes = " + ".join(f"int(src_clusters[{run}] = dst_clusters[{run}])" for run in range(len(runs)))
-    agreed = label_edges_per_run(graph, clustered, runs).where(f"2 * ({votes}) > {len(runs)}")
-    stable = Graph(agreed.select("src", "dst"), graph.vertices).saved().partitioned()
+    if graph.sharded is not None and not graph.by:
+        stable = Graph.from_shards(majority_graph(graph.sharded, clustered, runs))
+    else:
+        votes = " + ".join(f"int(src_clusters[{run}] = dst_clusters[{run}])" for run in range(len(runs)))
+        agreed = label_edges_per_run(graph, clustered, runs).where(f"2 * ({votes}) > {len(runs)}")
+        stable = Graph(agreed.select("src", "dst"), graph.vertices).saved().partitioned()
     final = pivot_cluster(stable, seed=final_seed, **options).join(stable.degrees(), "id", "left")
     return final.selectExpr("id", "cluster_id", "coalesce(degree, 0) AS stable_degree")
 

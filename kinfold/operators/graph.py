@@ -53,6 +53,12 @@ class Graph:
         edges, vertices = table.df.where("src <> dst"), table.df.where("src = dst").selectExpr(*by, "src AS id")
         return cls(edges, vertices, tuple(by), table.rows - table.measures["vertices"], table.measures["vertices"])
 
+    @classmethod
+    def from_shards(cls, sharded: ShardedGraph) -> "Graph":
+        """The graph that is saved in these shards."""
+        vertices = sharded.vertices().select("id")
+        return cls(sharded.edges(), vertices, (), sharded.n_edges, sharded.n_vertices, sharded=sharded)
+
     @property
     def size(self) -> int | None:
         """Edges plus vertices, if they have been counted."""
@@ -76,10 +82,8 @@ class Graph:
             return self
         if {kind for _, kind in listed.select("src", "dst").dtypes} != {"bigint"}:
             return self
-        if (sharded := ShardedGraph.if_large(listed)) is None:
-            return self
-        vertices = sharded.vertices().select("id")
-        return Graph(sharded.edges(), vertices, (), sharded.n_edges, sharded.n_vertices, sharded=sharded)
+        sharded = ShardedGraph.if_large(listed)
+        return self if sharded is None else Graph.from_shards(sharded)
 
     def degrees(self) -> DataFrame:
         """Rows of (id, degree) for the vertices that have a neighbour."""

@@ -11,7 +11,7 @@ A shard *knows* its own vertices, which come first, and their neighbours. Its re
 - per own vertex and shard that knows it: `readers` and `read_slots`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -100,6 +100,15 @@ class ShardedGraph:
         schema = "src bigint, dst bigint" + ", src_degree bigint, dst_degree bigint" * with_degrees
         return self.shards.rows(partial(edge_columns, **values), schema)
 
+    def restricted(self, stays: Callable[[Shard], np.ndarray], parcels: DataFrame) -> "ShardedGraph":
+        """The same vertices in the same shards, with the contacts for which `stays` is true, given the `parcels`.
+
+        Both contacts of an edge must get the same answer.
+        """
+        chosen = self.shards.apply(partial(_choose, stays), parcels)
+        told = self.shards.reading(*TELLING).apply(_tell_degrees, chosen)
+        return ShardedGraph(self.shards.holding(self.shards.apply(_restrict, told)))
+
     def to_owners(self, rows: DataFrame, runs: Runs | None = None) -> DataFrame:
         """Parcels that take rows without nulls to the owner of their 64-bit `id`, which is replaced by its `slot`.
 
@@ -227,10 +236,14 @@ def _settle(hubs: np.ndarray, shard: Shard) -> None:
     shard.keep(ids=ids, is_own=is_own, is_hub=np.isin(ids, hubs), ends=ends, nbrs=nbrs)
 
 
+def _seen_links(is_hub: np.ndarray, ends: np.ndarray, nbrs: np.ndarray) -> np.ndarray:
+    return np.bincount(np.concatenate([ends, nbrs[is_hub[nbrs] & ~is_hub[ends]]]), minlength=len(is_hub))
+
+
 def _register(shard: Shard) -> None:
     """Name each known vertex where all shards that know it meet, with the part of its degree that is seen here."""
     ids, is_own, is_hub, ends, nbrs = (shard[name] for name in ("ids", "is_own", "is_hub", "ends", "nbrs"))
-    links = np.bincount(np.concatenate([ends, nbrs[is_hub[nbrs] & ~is_hub[ends]]]), minlength=len(ids))
+    links = _seen_links(is_hub, ends, nbrs)
     shard.send(shard.of(ids), id=ids, slot=np.where(is_own, np.cumsum(is_own) - 1, -1), links=links)
 
 
@@ -252,8 +265,33 @@ def _arrange(shard: Shard) -> None:
     known, position = {name: values[order] for name, values in known.items()}, np.argsort(order)
     ends, nbrs, _ = distinct_pairs(position[shard["ends"]], position[shard["nbrs"]])
     readers, read_slots, _ = distinct_pairs(shard["reader"], shard["read_slot"])
-    rising = _rises(known["ids"], known["degrees"], known["is_hub"], ends, nbrs)
-    shard.keep(**known, ends=ends, nbrs=nbrs, rises=rising, readers=readers, read_slots=read_slots)
+    _keep_graph(shard, ends, nbrs, **known, readers=readers, read_slots=read_slots)
+
+
+def _keep_graph(shard: Shard, ends: np.ndarray, nbrs: np.ndarray, **columns: np.ndarray) -> None:
+    """Keep the resident columns, and report the figures that a `ShardedGraph` is measured by."""
+    rising = _rises(columns["ids"], columns["degrees"], columns["is_hub"], ends, nbrs)
+    shard.keep(**columns, ends=ends, nbrs=nbrs, rises=rising)
     above, around = np.bincount(ends[rising]), np.bincount(ends)
-    shard.report(vertices=shard["is_own"].sum(), edges=above.sum(), hubs=known["is_hub"].sum())
+    shard.report(vertices=(columns["owners"] == shard.number).sum(), edges=above.sum(), hubs=columns["is_hub"].sum())
     shard.report(rising_wedges=above @ (above - 1) // 2, wedges=around @ (around - 1) // 2)
+
+
+def _choose(stays: Callable[[Shard], np.ndarray], shard: Shard) -> None:
+    """Mark the contacts that stay, and send the owners the parts of the new degrees that are seen here."""
+    is_kept = stays(shard)
+    links = _seen_links(shard["is_hub"], shard["ends"].compress(is_kept), shard["nbrs"].compress(is_kept))
+    linked = np.flatnonzero(links)
+    shard.send(shard["owners"][linked], slot=shard["slots"][linked], links=links[linked])
+    shard.keep(is_kept=is_kept)
+
+
+def _tell_degrees(shard: Shard) -> None:
+    tell(shard, degree=sums(shard["slot"], shard["links"], n_own(shard)))
+    shard.keep(is_kept=shard["is_kept"])
+
+
+def _restrict(shard: Shard) -> None:
+    ends, nbrs = (shard[side].compress(shard["is_kept"]) for side in ("ends", "nbrs"))
+    unchanged = {name: shard[name] for name in ("ids", "is_hub", "slots", *TELLING)}
+    _keep_graph(shard, ends, nbrs, degrees=shard["degree"], **unchanged)

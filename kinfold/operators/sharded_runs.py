@@ -21,6 +21,16 @@ def inside_counts(graph: ShardedGraph, assignments: DataFrame, runs: Runs) -> Da
     return counts.select(runs.array()[F.col("run_no")].alias(runs.name), "edges", "inside")
 
 
+def majority_graph(graph: ShardedGraph, assignments: DataFrame, runs: Runs) -> ShardedGraph:
+    """All vertices, with the edges whose ends share a cluster in more than half of the runs."""
+    n_runs = len(runs)
+
+    def has_majority(shard: Shard) -> np.ndarray:
+        return 2 * sum(_is_inside(shard, run) for run in range(n_runs)) > n_runs
+
+    return graph.restricted(has_majority, _told_labels(graph, assignments, runs))
+
+
 def _told_labels(graph: ShardedGraph, assignments: DataFrame, runs: Runs) -> DataFrame:
     run_no = (F.array_position(runs.array(), F.col(runs.name)) - 1).alias("run_no")
     rows = assignments.select(run_no, "id", "cluster_id").dropna().where("run_no >= 0")

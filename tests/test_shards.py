@@ -18,6 +18,7 @@ from kinfold.operators import clustering, cohesion, ensembles, estimates, method
 from kinfold.operators.graph import Graph
 from kinfold.operators.scoring import totals_per_run
 from kinfold.operators.search import _same_outcome, local_search
+from kinfold.operators.sharded_graph import ShardedGraph
 from kinfold.operators.sharded_moves import ShardedLabels, _promising
 from kinfold.operators.sharded_rounds import ShardedRounds
 from kinfold.plans.runs import Runs
@@ -339,3 +340,13 @@ def test_a_run_that_accepts_everyone_looks_for_no_bonds(spark, in_shards):
             rounds.play()
         shuffled[pct] = work["shuffled"]
     assert shuffled[0] < 0.85 * shuffled[1]
+
+
+def test_the_stable_edges_stay_in_their_shards(in_shards, monkeypatch):
+    runs = [model.pivot_labels(GRAPH, order=model.seeded(seed)) for seed in (1, 2, 3)]
+    stable = {v: {u for u in GRAPH[v] if sum(run[u] == run[v] for run in runs) >= 2} for v in GRAPH}
+    with in_shards():
+        graph = Graph.of(edge_table(LISTED)).partitioned()
+        monkeypatch.delattr(ShardedGraph, "if_large")
+        found = rows(ensembles.consensus_cluster(graph))
+    assert found == sorted((v, label, len(stable[v])) for v, label in model.pivot_labels(stable).items())
