@@ -350,3 +350,10 @@ def test_the_stable_edges_stay_in_their_shards(in_shards, monkeypatch):
         monkeypatch.delattr(ShardedGraph, "if_large")
         found = rows(ensembles.consensus_cluster(graph))
     assert found == sorted((v, label, len(stable[v])) for v, label in model.pivot_labels(stable).items())
+
+
+def test_a_clustering_goes_on_to_local_search_without_a_row_per_vertex(spark, cliques):
+    with measured(spark) as work:
+        found = labels_of(methods.cluster_and_refine(cliques))
+    assert found == {v: min(clique, key=model.seeded(42)) for clique in CLIQUES for v in clique}
+    assert work["shuffled"] < N_MEMBERS / 10
