@@ -15,8 +15,9 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.labels import with_cluster_size
 from kinfold.operators.pricing import contacts_of, price_vertices, sum_options
 from kinfold.operators.search import MODES, Step, apply_moves, independent_moves, local_search
+from kinfold.operators.sharded_graph import MAX_HUBS
 from kinfold.operators.sharded_moves import ShardedLabels
-from kinfold.plans.joins import join_skewed
+from kinfold.plans.joins import broadcast_if_small, join_skewed
 from kinfold.plans.literals import literal_table
 from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot, temporary_snapshots
@@ -51,11 +52,12 @@ def neighbor_cluster_counts(edges: DataFrame | Graph, assignment: DataFrame) ->
 
 def move_deltas(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
     """Rows of (id, from_cluster, to_cluster, delta), one per vertex and other cluster that it touches."""
-    graph = Graph.of(edges)
-    options = snapshot(_strains(graph, assignment).drop("links")).df
-    home = options.where("is_home").selectExpr(*graph.by, "id", "cluster_id AS from_cluster", "strain AS at_home")
-    moves = join_skewed(options.where("NOT is_home"), home, "id", by=graph.by)
-    return moves.selectExpr(*graph.by, "id", "from_cluster", "cluster_id AS to_cluster", "strain - at_home AS delta")
+    graph = Graph.of(edges).partitioned()
+    if labels := ShardedLabels.of(graph, assignment):
+        max_hubs = MAX_HUBS * len(graph.copies or [None])
+        return labels.moves().unionByName(_moves_among(labels.hub_options(), graph.by, max_hubs))
+    options = _strains_of(contacts_of(graph.edges, assignment, graph.by), assignment, graph.by)
+    return _moves_among(snapshot(options.drop("links")).df, graph.by)
 
 
 def best_moves(edges: DataFrame | Graph, assignment: DataFrame) -> DataFrame:
@@ -146,6 +148,13 @@ def place_new_vertices(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     return placed.selectExpr("id", "best.cluster_id AS cluster_id", "coalesce(best.strain, 0) AS delta")
 
 
+def _moves_among(options: DataFrame, by: Sequence[str], max_vertices: int | None = None) -> DataFrame:
+    """Set each option away from home against the home of its vertex."""
+    home = options.where("is_home").selectExpr(*by, "id", "cluster_id AS from_cluster", "strain AS at_home")
+    moves = join_skewed(options.where("NOT is_home"), broadcast_if_small(home, max_vertices), "id", by=by)
+    return moves.selectExpr(*by, "id", "from_cluster", "cluster_id AS to_cluster", "strain - at_home AS delta")
+
+
 def _strains_of(contacts: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From distinct rows of (id, nbr), one row of (id, cluster_id, links, is_home, strain) per cluster touched."""
     members = with_cluster_size(assignment.select(*by, "id", "cluster_id"), by)

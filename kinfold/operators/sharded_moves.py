@@ -64,8 +64,16 @@ class ShardedLabels:
 
     def options(self) -> DataFrame:
         """The `sum_options` of all assigned vertices."""
-        of_hubs = self.shards.rows(_hub_option_rows, _OPTIONS, self._tallies)
-        return self.shards.rows(_option_rows, _OPTIONS, self._told()).union(of_hubs)
+        return self.shards.rows(_option_rows, _OPTIONS, self._told()).union(self.hub_options())
+
+    def hub_options(self) -> DataFrame:
+        """The `sum_options` of the hubs, which are spread over all shards."""
+        return self.shards.reading().rows(_hub_option_rows, _OPTIONS, self._tallies)
+
+    def moves(self) -> DataFrame:
+        """Rows of (id, from_cluster, to_cluster, delta) for every option away from home, except those of hubs."""
+        schema = "id bigint, from_cluster bigint, to_cluster bigint, delta bigint"
+        return self.shards.rows(_move_rows, schema, self._told())
 
     def after_step(self, is_monotone: bool) -> "ShardedLabels":
         """The next clustering. Its table measures who `moved`, twice the cost before in `ends`, and a `fingerprint`."""
@@ -291,6 +299,15 @@ def _option_rows(shard: Shard) -> dict[str, np.ndarray]:
     return {"id": shard["ids"][options.pop("vertex")], **options}
 
 
+def _move_rows(shard: Shard) -> dict[str, np.ndarray]:
+    options = _options(shard)
+    vertex, label, is_home, strain = (options[name] for name in ("vertex", "cluster_id", "is_home", "strain"))
+    home, away = np.zeros(n_own(shard), np.int64), np.flatnonzero(~is_home)
+    home[vertex[is_home]] = np.flatnonzero(is_home)
+    ids, home = shard["ids"][vertex[away]], home[vertex[away]]
+    return {"id": ids, "from_cluster": label[home], "to_cluster": label[away], "delta": strain[away] - strain[home]}
+
+
 def _hub_option_rows(shard: Shard) -> dict[str, np.ndarray]:
     _, options = _add_tallies(shard)
     del options["vertex"]

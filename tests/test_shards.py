@@ -357,3 +357,13 @@ def test_a_clustering_goes_on_to_local_search_without_a_row_per_vertex(spark, cl
         found = labels_of(methods.cluster_and_refine(cliques))
     assert found == {v: min(clique, key=model.seeded(42)) for clique in CLIQUES for v in clique}
     assert work["shuffled"] < N_MEMBERS / 10
+
+
+def test_moves_are_set_against_home_without_a_join(spark, cliques):
+    labels = {v: clique[n == 1] for clique in CLIQUES for n, v in enumerate(clique)}
+    with measured(spark) as work:
+        found = rows(refinement.move_deltas(cliques, assignment_table(labels)))
+    joining = [(stray, stray, first, -9) for first, stray, *_ in CLIQUES]
+    leaving = [(v, first, stray, 7) for first, stray, *others in CLIQUES for v in (first, *others)]
+    assert found == sorted(joining + leaving)
+    assert work["shuffled"] < N_MEMBERS / 10
