@@ -57,3 +57,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 def positions_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each of the `wanted` stands among the distinct `values`, or -1."""
     return pc.index_in(wanted, pc.cast(values, "int64")).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def positions_in_sorted(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`positions_in` for ascending `values`, which need no hash table."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    found = np.searchsorted(values[:-1], wanted)
+    return np.where(values[found] == wanted, found, -1)

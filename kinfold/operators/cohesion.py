@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.edges import adjacency, edge_ends, induced_subgraph
 from kinfold.operators.graph import Graph
+from kinfold.operators.sharded_bonds import support_in_shards, wide_pivots
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
 from kinfold.plans.runs import Runs
 from kinfold.plans.snapshots import snapshot
@@ -69,7 +70,7 @@ class CohesionRule:
 
 def neighborhood_support(edges: DataFrame | Graph, claims: DataFrame) -> DataFrame:
     """For each candidate, its `links` to its pivot's other `candidates`, and their `ratio` (1.0 if alone)."""
-    support = _neighborhoods(edges, claims.where("pivot_id <> id")).support()
+    support = _support(Graph.of(edges), claims.where("pivot_id <> id"))
     return support.withColumn("ratio", F.expr("if(candidates = 1, 1D, links / (candidates - 1))"))
 
 
@@ -91,6 +92,23 @@ def with_hub_ends(graph: Graph) -> Graph:
     return graph.uphill(f"tinyint({' + '.join(ends)}) AS hub_ends")
 
 
+def _support(graph: Graph, claims: DataFrame) -> DataFrame:
+    """A graph that is held in shards counts there, and leaves only its widest pivots to joins."""
+    if graph.sharded is None or graph.by or {kind for _, kind in claims.select("pivot_id", "id").dtypes} != {"bigint"}:
+        return _neighborhoods(graph, claims).support()
+    claims = snapshot(claims.select("pivot_id", "id"), graph.size).df
+    wide = snapshot(wide_pivots(graph.sharded, claims))
+    pivots = broadcast_if_small(wide.df, wide.rows)
+    support = support_in_shards(
+        graph.sharded, join_skewed(claims, pivots, "pivot_id", "left_anti") if wide.rows else claims
+    )
+    if support is None:
+        return _neighborhoods(graph, claims).support()
+    if not wide.rows:
+        return support
+    return support.unionByName(_neighborhoods(graph, join_skewed(claims, pivots, "pivot_id", "left_semi")).support())
+
+
 def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhoods":
     graph = Graph.of(edges).uphill()
     return Neighborhoods.of(claims, graph.edges, graph.size, graph.by)

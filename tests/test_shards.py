@@ -367,3 +367,20 @@ def test_moves_are_set_against_home_without_a_join(spark, cliques):
     leaving = [(v, first, stray, 7) for first, stray, *others in CLIQUES for v in (first, *others)]
     assert found == sorted(joining + leaving)
     assert work["shuffled"] < N_MEMBERS / 10
+
+
+def test_support_is_counted_without_shuffling_edges(spark, cliques):
+    claims = [(clique[0], v) for clique in CLIQUES for v in clique[:8]]
+    with measured(spark) as work:
+        found = rows(cohesion.neighborhood_support(cliques, table(claims, "pivot_id bigint, id bigint")))
+    assert found == sorted((pivot, v, 6, 7, 1.0) for pivot, v in claims if pivot != v)
+    assert work["shuffled"] < cliques.n_edges / 10
+
+
+@pytest.mark.parametrize("odd_claim", [(0, 500), (0, 9999), (9999, 0), (0, None), (0, 1)])
+def test_support_of_a_repeated_or_unfounded_claim_is_as_by_joins(in_shards, odd_claim):
+    listed = [(pivot, v) for pivot in (0, 2, 100, 1000) for v in GRAPH[pivot] - {1}]
+    claims = table([*listed, odd_claim], "pivot_id bigint, id bigint")
+    by_joins = rows(cohesion.neighborhood_support(edge_table(LISTED), claims))
+    with in_shards(per_edge=10):
+        assert rows(cohesion.neighborhood_support(Graph.of(edge_table(LISTED)).partitioned(), claims)) == by_joins
