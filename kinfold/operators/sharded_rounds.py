@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import least, paired, positions_in, ranges
+from kinfold.functions.arrays import least
 from kinfold.functions.priority import seeded_priorities
 from kinfold.operators.cohesion import CohesionRule
+from kinfold.operators.sharded_bonds import answer_for_bonds, ask_for_bonds, find_bonds, tell_n_above
 from kinfold.operators.sharded_graph import MAX_PAIRS_PER_SHARD, TELLING, ShardedGraph, n_own, tell
 from kinfold.plans.runs import Runs
 from kinfold.plans.shards import Shard, with_columns
@@ -84,7 +85,7 @@ def _draw(seeds: Sequence[str], is_filtered: bool, shard: Shard) -> None:
     trails[tied] = ids[ends[tied]] > ids[nbrs[tied]]
     shard.keep(trails=np.packbits(trails), is_live=np.ones(len(ids), bool))
     if is_filtered:
-        tell(shard, n_above=np.bincount(ends[shard["rises"]], minlength=n_own(shard)))
+        tell_n_above(shard)
 
 
 def _is_live(shard: Shard) -> np.ndarray:
@@ -135,7 +136,7 @@ def _claim_all(seeds: Sequence[str], shard: Shard) -> None:
 
 
 def _ask(filters: Sequence[bool], shard: Shard) -> None:
-    """Ask for the rising contacts of each candidate, once for all pivots of the shard, if the run `filters` at all."""
+    """Elect the pivots and, if the run `filters` at all, ask for what it takes to find their bonds."""
     election = _elect(shard)
     if filters[shard.run or 0]:
         candidates = shard["nbrs"].compress(election["is_claim"])
@@ -143,21 +144,13 @@ def _ask(filters: Sequence[bool], shard: Shard) -> None:
             shard.report(declined=1)
             election["is_claim"][:] = False
         else:
-            asked = np.flatnonzero(np.bincount(candidates))
-            shard.send(shard["owners"][asked], asked=shard["slots"][asked])
+            ask_for_bonds(shard, candidates)
     shard.keep(**election)
 
 
 def _answer(shard: Shard) -> None:
     shard.keep(**{name: shard[name] for name in _ELECTION})
-    if not len(shard["asked"]):
-        return
-    rising = np.flatnonzero(shard["rises"] & shard["is_live"][shard["nbrs"]])
-    lengths = np.bincount(shard["ends"][rising], minlength=n_own(shard))
-    asked, askers = shard["asked"], shard.senders("asked")
-    question, entry = ranges((np.cumsum(lengths) - lengths)[asked], lengths[asked])
-    shard.send(askers, n_answers=lengths[asked])
-    shard.send(askers[question], above=shard["ids"][shard["nbrs"][rising[entry]]])
+    answer_for_bonds(shard, shard["is_live"])
 
 
 def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]], shard: Shard) -> None:
@@ -167,13 +160,7 @@ def _claim_cohesive(seeds: Sequence[str], thresholds: Sequence[Sequence[float]],
         _claim(seeds, shard, election)
         return
     contacts = np.flatnonzero(shard["is_claim"])
-    pivots, candidates, lengths = shard["ends"][contacts], shard["nbrs"][contacts], shard["n_answers"]
-    asked = (np.cumsum(np.bincount(candidates) > 0) - 1)[candidates]
-    one, entry = ranges((np.cumsum(lengths) - lengths)[asked], lengths[asked])
-    above = positions_in(shard["ids"], shard["above"])[entry]
-    other = positions_in(paired(pivots, candidates), paired(pivots[one], above))
-    one, other = one[other >= 0], other[other >= 0]
-
+    one, other = find_bonds(shard, shard["ends"][contacts], shard["nbrs"][contacts], shard["is_live"])
     accepted = shard["is_claim"].copy()
     while len(contacts):
         pivot = np.cumsum(np.diff(shard["ends"][contacts], prepend=-1) > 0)

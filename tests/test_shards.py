@@ -384,3 +384,11 @@ def test_support_of_a_repeated_or_unfounded_claim_is_as_by_joins(in_shards, odd_
     by_joins = rows(cohesion.neighborhood_support(edge_table(LISTED), claims))
     with in_shards(per_edge=10):
         assert rows(cohesion.neighborhood_support(Graph.of(edge_table(LISTED)).partitioned(), claims)) == by_joins
+
+
+def test_bonds_within_a_shard_are_not_shuffled(spark, cliques):
+    with measured(spark) as plain:
+        unfiltered = rows(clustering.pivot_cluster(cliques))
+    with measured(spark) as filtered:
+        assert rows(clustering.adaptive_cluster(cliques)) == unfiltered
+    assert filtered["bytes"] - plain["bytes"] < cliques.n_edges
