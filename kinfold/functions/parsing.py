@@ -16,11 +16,12 @@ def integer_pair(line: str | Column, sep: str = ",") -> tuple[Column, Column]:
     """
     if len(sep) != 1 or sep in "+-0123456789\n":
         raise ValueError(f"sep must be one character that is not part of a number or line end, got {sep!r}")
-    padding = f"[{ASCII_WHITE_SPACE.replace(sep, '')}]*+"
-    field = f"{padding}([+-]?[0-9]++){padding}"
-    pattern = rf"\A{field}{re.escape(sep)}{field}(?:{re.escape(sep)}|\z)"
-    first, second = (F.regexp_extract(line, pattern, group) for group in (1, 2))
-    return first.try_cast("bigint"), second.try_cast("bigint")
+    padding = f"[{ASCII_WHITE_SPACE.replace(sep, '')}]*"
+    field = f"{padding}[+-]?[0-9]+{padding}"
+    is_pair = F.rlike(line, F.lit(rf"\A{field}{re.escape(sep)}{field}(?:{re.escape(sep)}|\z)"))
+    # One match serves both fields. The cast drops their padding, but on its own it would accept too much.
+    first, second = F.substring_index(line, sep, 1), F.substring_index(F.substring_index(line, sep, 2), sep, -1)
+    return F.when(is_pair, first.try_cast("bigint")), F.when(is_pair, second.try_cast("bigint"))
 
 
 def is_integer_pair(line: str | Column, sep: str = ",") -> Column:

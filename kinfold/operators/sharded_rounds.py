@@ -1,4 +1,4 @@
-"""The first rounds of pivot clustering on a `ShardedGraph`, which shuffle claims and bits, but no priorities.
+"""The first rounds of pivot clustering on a `ShardedGraph`, which shuffle claims and bits, but no whole priorities.
 
 All runs share the one copy of the edges. A round in which a hub is a pivot, or in which the cohesion filter would
 overload a shard, is declined: the caller goes on by joins from there.
@@ -34,7 +34,9 @@ class ShardedRounds:
         self._per_copy = one if copies is None else copies.repeat(one)
         seeds = [text for (text,) in self._per_copy.select(F.lit(seed).cast("string")).collect()]
         self._seeds = seeds if copies else seeds * len(self._shards.runs or [None])
-        self._order = self._ordered.save(self._ordered.apply(partial(_draw, self._seeds, cohesion is not None))).df
+        drawn = self._ordered.reading("ids", *TELLING).apply(partial(_draw, self._seeds))
+        ranked = self._ordered.apply(partial(_rank, self._seeds, cohesion is not None), drawn)
+        self._order = self._ordered.save(ranked).df
 
     def play(self) -> tuple[int, int] | None:
         """Play a round and return its numbers of pivots and of assigned vertices, or None if it is declined."""
@@ -76,13 +78,20 @@ class ShardedRounds:
         return np.array(runs.select("first_pct", "later_pct").collect(), float)
 
 
-def _draw(seeds: Sequence[str], is_filtered: bool, shard: Shard) -> None:
+def _draw(seeds: Sequence[str], shard: Shard) -> None:
+    """Hash each vertex in its owner alone, and tell the first 8 of its 60 bits, which settle nearly all contacts."""
+    priorities = seeded_priorities(shard["ids"][: n_own(shard)], seeds[shard.run or 0])
+    tell(shard, lead=(priorities >> 52).astype(np.uint8))
+
+
+def _rank(seeds: Sequence[str], is_filtered: bool, shard: Shard) -> None:
     """Keep the order as a bit per contact, which says whether its end `trails` its neighbour."""
     ids, ends, nbrs = shard["ids"], shard["ends"], shard["nbrs"]
-    priorities = seeded_priorities(ids, seeds[shard.run or 0])
-    lag = priorities[ends] - priorities[nbrs]
-    trails, tied = lag > 0, np.flatnonzero(lag == 0)
-    trails[tied] = ids[ends[tied]] > ids[nbrs[tied]]
+    end_lead, nbr_lead = shard["lead"][ends], shard["lead"][nbrs]
+    trails, tied = end_lead > nbr_lead, np.flatnonzero(end_lead == nbr_lead)
+    end_ids, nbr_ids, seed = ids[ends[tied]], ids[nbrs[tied]], seeds[shard.run or 0]
+    lag = seeded_priorities(end_ids, seed) - seeded_priorities(nbr_ids, seed)
+    trails[tied] = np.where(lag == 0, end_ids > nbr_ids, lag > 0)
     shard.keep(trails=np.packbits(trails), is_live=np.ones(len(ids), bool))
     if is_filtered:
         tell_n_above(shard)

@@ -4,6 +4,7 @@ All that one shard has for another is one row, a *parcel*, which holds compresse
 by their address, together with a bucketed table of those that never change, and a task works on each group.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -210,6 +211,7 @@ class Shards:
         addresses, n_runs = self.addresses, len(self.runs or ())
 
         def opened(resident: pa.Table, received: pa.Table) -> Iterator[Shard]:
+            _freeze_imports()
             number, by_run = addresses.index(resident["address"][0].as_py()), {}
             for table in (resident, received):
                 for run, *parcel in zip(*table.select(["run", "sender", "layout", "data"]).to_pydict().values()):
@@ -235,6 +237,16 @@ def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
     return max(1, min(count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
 
 
+def _freeze_imports() -> None:
+    """Exempt what this worker has loaded from garbage collection, unless most of it is exempt already.
+
+    A worker collects after every task, and walking through its libraries takes as long as the work on most shards.
+    """
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     if values.dtype.kind != "i":
         return values

@@ -9,7 +9,7 @@ layout, a line that starts with the mark after any number of spaces is stored wi
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.errors import BadLineError
@@ -37,8 +37,8 @@ _LOGGED_REJECTIONS = 100
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Rows of (file_name, line)."""
     text = spark.read.text(str(path), lineSep=LINE_END)
-    if "file_name" in text.columns:
-        # Without a declared type, Spark would read a file called 007 as the number 7.
+    if dict(text.dtypes).get("file_name", "string") != "string":
+        # Without a declared type, Spark reads a file called 007 as the number 7. Declaring it lists all files again.
         text = spark.read.schema(PARTED_SCHEMA).text(str(path), lineSep=LINE_END)
     return named_lines(text)
 
@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def named_lines(text: DataFrame) -> DataFrame:
     """Rows of (file_name, line) from a batch or streaming scan of text files."""
     if "file_name" in text.columns:
-        encoded, line = "coalesce(file_name, '')", F.regexp_replace("value", "^ ( *\N{BYTE ORDER MARK})", "$1")
+        encoded, line = "coalesce(file_name, '')", _respaced("value", " ", "")
     else:
         encoded, line = "replace(_metadata.file_name, '+', '%2B')", F.col("value")
     return text.select(F.expr(f"url_decode({encoded}) AS file_name"), line.alias("line"))
@@ -54,7 +54,7 @@ def named_lines(text: DataFrame) -> DataFrame:
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
     """Add the files archived in rows of (file_name, line_no, line) to the folder `path`, in parts."""
-    value = F.regexp_replace("line", "^( *\N{BYTE ORDER MARK})", " $1")
+    value = _respaced("line", "", " ")
     parts = (
         lines.select(value.alias("value"), F.url_encode("file_name").alias("file_name"), "line_no")
         .repartition("file_name", F.expr(f"line_no div {_LINES_PER_PART}"))
@@ -181,6 +181,13 @@ def edge_file_audit(lines: DataFrame, sep: str = ",") -> DataFrame:
     )
 
 
+def _respaced(line: str, old: str, new: str) -> Column:
+    """Swap the `old` start for the `new` one in a line that has only spaces before a byte order mark."""
+    swapped = F.regexp_replace(line, f"^{old}( *\N{BYTE ORDER MARK})", f"{new}$1")
+    # Hardly any line has the mark, and looking for it costs far less than a replacement that finds nothing.
+    return F.when(F.col(line).contains("\N{BYTE ORDER MARK}"), swapped).otherwise(F.col(line))
+
+
 def _flawless_files(parsed: DataFrame, path: str, on_bad_line: str, quarantine_path: str | None) -> DataFrame:
     _check_action(on_bad_line)
     spark = parsed.sparkSession

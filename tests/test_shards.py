@@ -1,11 +1,13 @@
 """A graph that is held in shards gives the same results, without shuffling a row per edge."""
 
+import gc
 import logging
 import math
 import random
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -20,8 +22,9 @@ from kinfold.operators.scoring import totals_per_run
 from kinfold.operators.search import _same_outcome, local_search
 from kinfold.operators.sharded_graph import ShardedGraph
 from kinfold.operators.sharded_moves import ShardedLabels, _promising
-from kinfold.operators.sharded_rounds import ShardedRounds
+from kinfold.operators.sharded_rounds import ShardedRounds, _draw, _rank
 from kinfold.plans.runs import Runs
+from kinfold.plans.shards import Shards
 from tests import model
 from tests.expectations import assert_maximal_packing, labels_by
 from tests.helpers import assignment_table, community_edges, edge_table, labels_of, measured, rows, table
@@ -315,6 +318,32 @@ def test_rounds_shuffle_no_priorities(spark, cliques):
     assert work["bytes"] < 28 * N_MEMBERS
 
 
+def test_a_vertex_is_not_hashed_in_every_shard_that_knows_it(in_shards):
+    def counting(work, *arguments):
+        def counted(shard):
+            hashing = mock.Mock(wraps=seeded_priorities)
+            with mock.patch.dict(work.__globals__, seeded_priorities=hashing):
+                work(*arguments, shard)
+            shard.report(hashed=sum(len(call.args[0]) for call in hashing.call_args_list))
+
+        return counted
+
+    rng = random.Random(0)
+    with in_shards():
+        graph = Graph.of(edge_table([tuple(rng.sample(range(2000), 2)) for _ in range(10_000)])).partitioned()
+        shards = graph.sharded.shards
+        ranked = shards.apply(counting(_rank, ["42"], False), shards.apply(counting(_draw, ["42"])))
+        [hashed] = shards.save(ranked, "hashed").measures["hashed"]
+    assert graph.n_vertices < hashed < 1.2 * graph.n_vertices
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_every_shard(spark):
+    def searched(shard):
+        return {"searched": np.array([any(tracked is vars(np) for tracked in gc.get_objects())])}
+
+    assert rows(Shards.empty(spark, 3).rows(searched, "searched boolean")) == [(False,)] * 3
+
+
 def test_a_task_draws_the_same_priorities_as_a_plan(spark):
     ids = [-(2**63), -1, 0, 7, 2**53 + 1, 2**63 - 1]
     drawn = rows(pivots.vertex_priorities(table([(v,) for v in ids], "id bigint"), seed=-3))

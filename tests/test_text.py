@@ -8,7 +8,7 @@ from kinfold import BadLineError, KeyedTable, read_assignment, read_edges, read_
 from kinfold.sources.text import default_quarantine_path, parse_lines, read_lines, unpack_lines
 from tests import model
 from tests.datasets import HIGHEST, LOWEST
-from tests.helpers import assignment_table, rows, table
+from tests.helpers import assignment_table, measured, rows, table
 
 # All lines in this file, the broken ones included, are made up for the tests.
 GOOD = {"2,1": (2, 1), "5,5": (5, 5), "6,7,0.9": (6, 7), "-1,+3": (-1, 3), " 008,\t9 ": (8, 9)}
@@ -89,6 +89,31 @@ def test_archived_files_round_trip(spark, tmp_path):
     assert rows(read_lines(spark, tmp_path)) == sorted((name, line) for name, _, line in archived)
 
 
+def test_files_in_parts_are_listed_once_and_keep_their_names(spark, tmp_path, configure):
+    # Each listing of several folders is then a job.
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
+    names = ["a.csv", "007", "1e3", "1.50", "2020-01-01", "%41"]
+    unpack_lines(table([(name, 1, "1,2") for name in names], "file_name string, line_no bigint, line string"), tmp_path)
+    with measured(spark) as work:
+        lines = read_lines(spark, tmp_path)
+    assert work["jobs"] == 1
+    assert rows(lines) == sorted((name, "1,2") for name in names)
+
+
+@pytest.mark.parametrize("names", [["007", "08"], ["007", "2020-01-01"], ["1e3", "0" + "9" * 18], [""]])
+def test_names_that_all_look_like_values_stay_as_written(spark, tmp_path, names):
+    unpack_lines(table([(name, 1, "1,2") for name in names], "file_name string, line_no bigint, line string"), tmp_path)
+    assert rows(read_lines(spark, tmp_path)) == sorted((name, "1,2") for name in names)
+
+
+def test_a_line_is_matched_once_for_both_its_numbers(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(" 1,+2\r\n")
+    parsed = parse_lines(read_lines(spark, tmp_path), "src", "dst").select("src", "dst", "is_valid")
+    assert rows(parsed) == [(1, 2, True)]
+    parsed.explain("codegen")
+    assert capsys.readouterr().out.count(".matcher(") == 1
+
+
 def test_an_export_replaces_the_one_before(spark, tmp_path):
     folder = tmp_path / "export"
     write_assignment(assignment_table({v: 0 for v in range(50)}).repartition(4), folder)
