@@ -26,7 +26,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.labels import label_by_smallest_member, rename_clusters, unused_labels
 from kinfold.plans.joins import join_skewed, stack
 from kinfold.plans.snapshots import snapshot, temporary_snapshots
-from kinfold.sources.keyed_table import KeyedTable
+from kinfold.sources.keyed_table import KeyedTable, beside_stored
 
 # Called with the rows that a batch is about to write, before they are committed. A listener that updates
 # a derived table there sees the same rows again if the batch has to be retried.
@@ -65,12 +65,11 @@ class EdgeStore:
         """
         self.quarantine.insert_new(screen_changes(changes).where("problem IS NOT NULL"))
         with temporary_snapshots():
-            decided = snapshot(deciding_changes(changes)).df
-            stored = decided.limit(0) if self.table.is_empty else self.table.read(decided)
-            news = _newer_than_stored(decided, stored, self.table.key, CHANGE_ORDER)
+            decided = snapshot(deciding_changes(changes), sources=F.approx_count_distinct("src"))
+            news = _newer_than_stored(self.table.with_stored(decided.df, decided.measures["sources"]), CHANGE_ORDER)
             if listener is not None:
-                listener(news.selectExpr("src", "dst", "bigint(present) - bigint(stored.present <=> true) AS gain"))
-            self.table.upsert(news.drop("stored"))
+                listener(news.selectExpr("src", "dst", "bigint(present) - bigint(_stored.present <=> true) AS gain"))
+            self.table.upsert(news.drop("_stored"))
 
 
 class ClusterStore:
@@ -97,11 +96,11 @@ class ClusterStore:
             named = snapshot(self.table.read(requests.select("id").distinct())).df
             screened = snapshot(screen_requests(requests.distinct(), named)).df
             self.quarantine.insert_new(screened.where("problem IS NOT NULL"))
-            news = _newer_than_stored(deciding_requests(screened), named, self.table.key, REQUEST_ORDER)
+            news = _newer_than_stored(beside_stored(deciding_requests(screened), named, self.table.key), REQUEST_ORDER)
             if listener is not None:
-                moves = news.selectExpr("id", "stored.cluster_id AS from_cluster", "cluster_id AS to_cluster")
+                moves = news.selectExpr("id", "_stored.cluster_id AS from_cluster", "cluster_id AS to_cluster")
                 listener(moves.where("from_cluster <> to_cluster"))
-            self.table.upsert(news.drop("stored"))
+            self.table.upsert(news.drop("_stored"))
 
     def place_new_vertices(self, edges: DataFrame) -> DataFrame:
         """Insert the vertices of `edges` that the table lacks, and return `refinement.place_new_vertices`.
@@ -143,8 +142,8 @@ def _unrequested(assignment: DataFrame) -> DataFrame:
     return assignment.selectExpr("id", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id", "cluster_id")
 
 
-def _newer_than_stored(updates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The updates that come later than the stored row of their key, each with that row, if any, as `stored`."""
+def _newer_than_stored(updates: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The updates that come later than the row in their `_stored` column."""
     # Nulls sort first, so anything is later than a row that is absent or was never decided by the log.
-    is_later = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
-    return snapshot(updates.join(stored.select(*key, F.struct("*").alias("stored")), key, "left").where(is_later)).df
+    is_later = F.struct(*order) > F.struct(*(f"_stored.{column}" for column in order))
+    return snapshot(updates.where(is_later)).df

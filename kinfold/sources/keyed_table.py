@@ -13,7 +13,8 @@ from kinfold.plans.joins import stack
 from kinfold.plans.literals import literal_table
 from kinfold.plans.lookups import files_around, key_filter, save_file_ranges, sorted_by_key
 from kinfold.plans.positions import latest
-from kinfold.plans.snapshots import snapshot
+from kinfold.plans.salting import broadcast_threshold
+from kinfold.plans.snapshots import estimated_bytes, snapshot
 from kinfold.sources.commits import CommitLog
 
 # An upsert writes only its own rows, as a patch. To keep reads fast, more patches than this are merged into
@@ -63,18 +64,28 @@ class KeyedTable:
         """Whether the table has no rows, or does not exist."""
         return not self.stored_rows
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key is in `keys`."""
+    def read(self, keys: DataFrame | None = None, n_values: int = 0) -> DataFrame:
+        """The current rows, or just those whose key is in `keys`.
+
+        `n_values`, an estimate of the distinct values in their first key column, saves a pass over many `keys`.
+        """
         if not self.version:
             raise KinfoldError(f"there is no table at {self.path}")
         if self.is_empty:
             return literal_table(self._spark, [], self._head["schema"])
         if keys is None:
             return self._flatten(self._open(self._head["layers"]))
-        layers = [self._open_around(keys, name) for name in self._head["layers"]]
-        nearby = _numbered(layers).where(key_filter(self.key[0], keys, self.stored_rows))
-        wanted = nearby.join(keys.select(*self.key), self.key, "left_semi")
-        return (latest(wanted, self.key, ["_layer"]) if len(layers) > 1 else wanted).select(*layers[0].columns)
+        nearby = self._nearby(keys, n_values)
+        return self._newest(nearby.join(keys.select(*self.key), self.key, "left_semi").select(*nearby.columns))
+
+    def with_stored(self, rows: DataFrame, n_values: int = 0) -> DataFrame:
+        """`rows`, one per key, each with the current values of its key, or nulls, as the struct `_stored`.
+
+        `n_values` is as in `read`. A table that does not exist yet is taken to have the columns of `rows`.
+        """
+        if self.is_empty:
+            return beside_stored(rows, self.read() if self.version else rows.limit(0), self.key)
+        return self._newest(beside_stored(rows, self._to_match(rows, n_values), self.key, keep=["_layer"]))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """All current rows whose first key column is in `keys`, among others that may be outdated.
@@ -106,7 +117,7 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame) -> int:
         """Insert one row for each key that the table lacks, and return their number."""
         rows = rows.dropDuplicates(self.key)
-        return self._patch(rows if self.is_empty else rows.join(self.read(rows), self.key, "left_anti"))
+        return self._patch(rows if self.is_empty else rows.join(self._to_match(rows), self.key, "left_anti"))
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add `amounts` to the counters of their keys, unless this or a later batch has been added already."""
@@ -117,8 +128,9 @@ class KeyedTable:
         if self.is_empty:
             self._patch(change, batch_id=batch_id)
             return
-        saved = snapshot(change)
-        self._patch(stack([self.read(saved.df), saved.df]).groupBy(*self.key).agg(*sums), batch_id=batch_id)
+        saved = snapshot(change, n_values=F.approx_count_distinct(self.key[0]))
+        stored = self.read(saved.df, saved.measures["n_values"])
+        self._patch(stack([stored, saved.df]).groupBy(*self.key).agg(*sums), batch_id=batch_id)
         saved.discard()
 
     def expire(self, keep_versions: int = 1) -> None:
@@ -174,6 +186,27 @@ class KeyedTable:
         files = files_around(self.key[0], keys, self._log.path_of(name))
         return self._log.read(name if files is None else [f"{name}/{file}" for file in files], self._head["schema"])
 
+    def _nearby(self, keys: DataFrame, n_values: int) -> DataFrame:
+        """The rows of all layers that may have a key in `keys`, each with the number of its `_layer`."""
+        layers = [self._open_around(keys, name) for name in self._head["layers"]]
+        return _numbered(layers).where(key_filter(self.key[0], keys, self.stored_rows, n_values))
+
+    def _to_match(self, rows: DataFrame, n_values: int = 0) -> DataFrame:
+        """The `_nearby` rows, for a left or anti join from `rows`.
+
+        Spark cannot broadcast the left side of those joins. So keys that it would broadcast first thin the table
+        out, which spares it the shuffle. With more keys, that would only repeat the work of the join.
+        """
+        nearby, keys = self._nearby(rows, n_values), rows.select(*self.key)
+        if estimated_bytes(keys) > broadcast_threshold(rows.sparkSession):
+            return nearby
+        return nearby.join(keys, self.key, "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Of each key, the row with the highest `_layer`, without that column."""
+        newest = latest(rows, self.key, ["_layer"]) if len(self._head["layers"]) > 1 else rows
+        return newest.select(*rows.drop("_layer").columns)
+
     def _flatten(self, layers: list[DataFrame]) -> DataFrame:
         """The newest row of each key. The base layer, by far the largest, is only filtered."""
         base, *patches = layers
@@ -197,5 +230,14 @@ def expire_tables_below(spark: SparkSession, path: str, keep_versions: int) -> N
             KeyedTable(spark, table_path).expire(keep_versions)
 
 
+def beside_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Give `rows` the `stored` values of their key, or nulls: `keep` as columns, the rest as the struct `_stored`."""
+    # The struct is made after the join, because flat rows are smaller to shuffle and to sort.
+    fields = {name: f"_stored_{name}" for name in stored.drop(*key, *keep).columns}
+    joined = rows.join(stored.withColumnsRenamed(fields), list(key), "left")
+    values = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+    return joined.select(*rows.columns, *keep, values.alias("_stored"))
+
+
 def _numbered(layers: list[DataFrame]) -> DataFrame:
     return stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))

@@ -29,17 +29,17 @@ def stream_disagreements(
     The whole graph is scored once. After that, a batch touches only the clusters of the edges it flips.
     """
     spark = changes.sparkSession
-    _start_watching(assignment, state_path)
+    watched = _start_watching(assignment, state_path)
     store = EdgeStore(spark, state_path)
     store.start_from(edges)
-    first_scores = cluster_scores(store.graph(), assignment).drop("cluster_size")
+    first_scores = cluster_scores(store.graph(), watched.read()).drop("cluster_size")
     KeyedTable(spark, f"{state_path}/scores", ["cluster_id"]).create_if_absent(first_scores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def rescore(decided: DataFrame) -> None:
-            flipped = decided.where("gain <> 0")
-            labeled = labeled_edges(flipped, _watched(vertices(flipped), state_path), "inner")
-            tallies = edge_tallies(labeled, weight="gain")
+            flipped = snapshot(decided.where("gain <> 0"), sources=F.approx_count_distinct("src"))
+            labels = _watched(vertices(flipped.df), state_path, flipped.measures["sources"])
+            tallies = edge_tallies(labeled_edges(flipped.df, labels, "inner"), weight="gain")
             amounts = tallies.selectExpr("cluster_id", "inside", "-inside AS missing", "cut")
             KeyedTable(batch.sparkSession, f"{state_path}/scores").add(amounts, batch_id)
 
@@ -121,10 +121,11 @@ def current_cluster_sizes(spark: SparkSession, state_path: str) -> DataFrame:
     return KeyedTable(spark, f"{state_path}/sizes").read().where("cluster_size > 0 OR lost > 0")
 
 
-def _start_watching(assignment: DataFrame, state_path: str) -> None:
+def _start_watching(assignment: DataFrame, state_path: str) -> KeyedTable:
     watched = KeyedTable(assignment.sparkSession, f"{state_path}/watched", ["id"])
     watched.create_if_absent(assignment.select("id", "cluster_id"))
+    return watched
 
 
-def _watched(ids: DataFrame, state_path: str) -> DataFrame:
-    return snapshot(KeyedTable(ids.sparkSession, f"{state_path}/watched").read(ids)).df
+def _watched(ids: DataFrame, state_path: str, n_ids: int = 0) -> DataFrame:
+    return snapshot(KeyedTable(ids.sparkSession, f"{state_path}/watched").read(ids, n_ids)).df

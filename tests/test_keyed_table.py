@@ -62,6 +62,25 @@ def test_inserting_known_keys_makes_no_new_version(stored):
     assert (stored.version, rows(stored.read())) == (2, [(1, 10), (2, 20), (3, 30)])
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_rows_get_the_newest_values_of_their_key_or_nulls(configure, stored, broadcast_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    stored.upsert(counters((1, 5), (3, 30)))
+    stored.upsert(counters((3, None)))
+    matched = stored.with_stored(counters((None, 0), (1, 0), (2, 0), (3, 0), (4, 0)))
+    assert rows(matched.select("id", "_stored.n")) == [(None, None), (1, 5), (2, 20), (3, None), (4, None)]
+    assert stored.with_stored(counters()).isEmpty()
+    assert stored.insert_new(counters((None, 0), (2, 0), (3, 0), (4, 0), (4, 0))) == 2
+
+
+def test_many_amounts_are_not_read_again_to_count_their_keys(spark, stored):
+    stored.replace(spark.range(100_000).selectExpr("id", "1L AS n"))
+    with measured(spark) as work:
+        stored.add(spark.range(20_000).selectExpr("id * 5 AS id", "1L AS n"), batch_id=0)
+    assert work["read"] < 100_000 + 3.5 * 20_000
+    assert rows(stored.read().groupBy("n").count()) == [(1, 80_000), (2, 20_000)]
+
+
 def test_a_writer_that_missed_a_commit_cannot_overwrite_it(spark, stored):
     KeyedTable(spark, stored.path).upsert(counters((1, 11)))
     with pytest.raises(FileExistsError):

@@ -3,7 +3,7 @@ import pytest
 from kinfold import ClusterStore, EdgeStore
 from kinfold.operators.changes import CHANGE_SCHEMA, REQUEST_SCHEMA
 from tests.datasets import at
-from tests.helpers import assignment_table, edge_table, groups_of, labels_of, rows, table
+from tests.helpers import assignment_table, edge_table, groups_of, labels_of, measured, rows, table
 
 EARLY_BATCH = [(1, at(5), "remove", 2, 1), (2, at(5), "add", 3, 4), (3, at(5), "mute", 2, 3)]
 LATE_BATCH = [(4, at(1), "add", 1, 2), (5, at(5), "remove", 4, 3), (6, at(2), "add", 6, 5), (7, at(2), "add", 8, 8)]
@@ -23,6 +23,37 @@ def test_the_latest_change_decides_and_a_replay_writes_nothing(spark, tmp_path,
     assert rows(store.quarantine.read().select("change_id", "problem")) == [(3, "unknown_kind"), (7, "loop")]
 
 
+@pytest.fixture
+def path_store(spark, tmp_path):
+    """A path of 100,000 edges, and a patch that removes its edge 0-1."""
+    store = EdgeStore(spark, tmp_path)
+    store.start_from(spark.range(100_000).selectExpr("id AS src", "id + 1 AS dst"))
+    store.merge(table([(-1, at(0), "remove", 0, 1), (-2, at(0), "mute", 0, 1)], CHANGE_SCHEMA))
+    return store
+
+
+def removals(spark, count):
+    columns = ["id AS change_id", "timestamp'2100-01-01' AS changed_at", "'remove' AS kind"]
+    return spark.range(count).selectExpr(*columns, "id * 4 AS src", "id * 4 + 1 AS dst")
+
+
+def test_a_large_batch_meets_all_layers_in_one_join(spark, configure, path_store):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured(spark) as work:
+        path_store.merge(removals(spark, 20_000))
+    # The batch is read to screen it, to decide it, to join it and to write it, and shuffled to decide and to join.
+    assert work["read"] < 100_000 + 4.5 * 20_000
+    assert work["shuffled"] < 100_000 + 2.5 * 20_000
+    assert path_store.edges().count() == 80_000
+
+
+def test_a_batch_that_can_be_broadcast_does_not_shuffle_the_table(spark, path_store):
+    with measured(spark) as work:
+        path_store.merge(removals(spark, 1000))
+    assert work["shuffled"] < 5000
+    assert path_store.edges().count() == 99_000
+
+
 def test_move_requests_are_applied_once_and_never_undone_by_older_ones(spark, tmp_path):
     store = ClusterStore(spark, tmp_path)
     store.start_from(assignment_table({1: 0, 2: 0}))

@@ -54,6 +54,20 @@ def test_disagreements(spark, tmp_path, deliver):
         assert rows(KeyedTable(spark, tmp_path / "scores").read()) == expected
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_disagreements_with_nulls_repeats_and_idle_batches(spark, tmp_path, configure, broadcast_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    edges = edge_table([(1, 4), (4, 1), (2, 3), (2, 2), (None, 1)])
+    assignment = assignment_table([*STORED.items(), (4, 8), (None, 7), (5, None)])
+    idle = [(7, at(28), "add", None, 1), (8, at(28), None, 1, 3), (9, at(28), "add", 3, 3)]
+    for delivery in (CHANGES[0] * 2, idle, [], CHANGES[1]):
+        table(delivery, CHANGE_SCHEMA).write.mode("append").parquet(str(tmp_path / "landing"))
+        changes = change_stream(spark, tmp_path / "landing")
+        clusters.stream_disagreements(changes, edges, assignment, tmp_path).awaitTermination()
+    assert rows(KeyedTable(spark, tmp_path / "scores").read().dropna()) == [(7, 1, 2, 2), (8, 0, 3, 4)]
+    assert rows(KeyedTable(spark, tmp_path / "quarantine").read().select("change_id")) == [(3,), (7,), (8,), (9,)]
+
+
 def test_daily_cut_share(spark, tmp_path, deliver):
     for delivery in CHANGES:
         deliver(delivery, clusters.stream_daily_cut_share, assignment_table(STORED))
