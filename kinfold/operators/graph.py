bad_triangle_counts: count degrees once and reuse them

Symptom: The ends of all edges were aggregated three times, to list the vertices, to orient the edges and to report degrees, and the saved graph was scanned four times.
Evidence: On 4.7 million edge rows: 33,468,856 rows read, 9 exchanges, 478 MB shuffled, 0.49 GB of disk, 211 MB in the largest task.
Fix: Save one table of degrees with the graph and take vertices, orientation and degrees from it; add the triangles to it in a single aggregation.
Effect: at 1 GB of input CPU 947 -> 763 s, shuffle 6.61 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 547 MB; at 6 GB of input CPU 5193 -> 3753 s, shuffle 41.90 -> 36.71 GB, spill 9.04 -> 4.20 GB, read 22.13 -> 14.25 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1342 -> 1275 MB; with hot keys, at 1 GB of input CPU 867 -> 791 s, shuffle 5.95 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 774 -> 640 MB.

@@ -20,6 +20,7 @@ class Graph:
     `edges` has one row per linked pair, in either direction, and `vertices` has one row per vertex. The
     counts are known once the graph is saved. Until then, `listed` is the raw edge list, if it was made from one.
     A large graph may be saved as `sharded`, and stays so when it is repeated for the runs in `copies`.
+    If it was saved with its degrees, `saved_degrees` has a row of (id, degree) for every vertex.
     """
 
     edges: DataFrame
@@ -30,6 +31,7 @@ class Graph:
     listed: DataFrame | None = None
     sharded: ShardedGraph | None = None
     copies: Runs | None = None
+    saved_degrees: DataFrame | None = None
 
     @classmethod
     def of(cls, edges: "DataFrame | Graph", vertices: DataFrame | None = None, by: Sequence[str] = ()) -> "Graph":
@@ -47,11 +49,19 @@ class Graph:
         return cls(graph.edges, graph.vertices.unionByName(added).distinct(), graph.by)
 
     @classmethod
-    def from_loops(cls, rows: DataFrame, by: Sequence[str] = ()) -> "Graph":
-        """Save a graph that is given in the form of `with_loops`."""
+    def from_loops(cls, rows: DataFrame, by: Sequence[str] = (), with_degrees: bool = False) -> "Graph":
+        """Save a graph that is given in the form of `with_loops`, and on request its degrees.
+
+        Counting those also finds the ends of the edges, so then only a vertex without neighbours needs a loop.
+        """
         table = snapshot(rows, vertices=F.expr("count_if(src = dst)"))
         edges, vertices = table.df.where("src <> dst"), table.df.where("src = dst").selectExpr(*by, "src AS id")
-        return cls(edges, vertices, tuple(by), table.rows - table.measures["vertices"], table.measures["vertices"])
+        graph = cls(edges, vertices, tuple(by), table.rows - table.measures["vertices"], table.measures["vertices"])
+        if not with_degrees:
+            return graph
+        ends = edge_ends(table.df, [*by, "src <> dst AS is_link"])
+        degrees = snapshot(ends.groupBy(*by, "id").agg(F.expr("count_if(is_link) AS degree")))
+        return replace(graph, vertices=degrees.df.drop("degree"), n_vertices=degrees.rows, saved_degrees=degrees.df)
 
     @classmethod
     def from_shards(cls, sharded: ShardedGraph) -> "Graph":
@@ -68,9 +78,17 @@ class Graph:
         """The whole graph in one table: its edges, and a loop for every vertex."""
         return self.edges.unionByName(as_loops(self.vertices, self.by))
 
-    def saved(self) -> "Graph":
-        """The same graph, counted and written to shared storage for repeated use."""
-        return self if self.size is not None else Graph.from_loops(self.with_loops(), self.by)
+    def saved(self, with_degrees: bool = False) -> "Graph":
+        """The same graph, counted and written to shared storage for repeated use. A saved one stays as it is.
+
+        `with_degrees` counts and saves those too, for a caller that needs them more than once.
+        """
+        if self.size is not None:
+            return self
+        graph = self
+        if with_degrees and self.listed is not None:
+            graph = replace(self, vertices=edge_ends(self.listed.where("src = dst"), self.by).distinct())
+        return Graph.from_loops(graph.with_loops(), self.by, with_degrees)
 
     def partitioned(self) -> "Graph":
         """The same graph, saved in shards if it is a single large one with 64-bit ids, and otherwise as it is."""
@@ -89,6 +107,8 @@ class Graph:
         """Rows of (id, degree) for the vertices that have a neighbour."""
         if self.sharded is not None:
             return self._per_copy(self.sharded.vertices().where("degree > 0")).select(*self.by, "id", "degree")
+        if self.saved_degrees is not None:
+            return self.saved_degrees.where("degree > 0")
         return edge_ends(self.edges, self.by).groupBy(*self.by, "id").agg(F.expr("count(*) AS degree"))
 
     def with_degrees(self) -> DataFrame:

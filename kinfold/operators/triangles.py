@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.counting import pairs_among, totals
-from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges, edge_ends
+from kinfold.operators.edges import adjacency, attach_to_ends, canonical_edges
 from kinfold.operators.graph import Graph
 from kinfold.operators.sharded_triangles import open_wedges
 from kinfold.plans.joins import broadcast_if_small, join_skewed, stack
@@ -44,11 +44,11 @@ def bad_triangle_counts(edges: DataFrame | Graph) -> DataFrame:
 
     Only triangles are listed. The `bad_triangles`, of which a hub has billions, follow by subtraction.
     """
-    graph = Graph.of(edges).saved()
+    graph = Graph.of(edges).saved(with_degrees=True)
     fans = triangles(graph).selectExpr("size(tips) AS fan", "posexplode(concat(array(src, dst), tips)) AS (place, id)")
-    corners = fans.groupBy("id").agg(F.expr("sum(if(place < 2, fan, 1)) AS triangles"))
-    mentions = stack([graph.vertices, edge_ends(graph.edges, ["1L AS degree"]), corners])
-    counts = mentions.groupBy("id").agg(*totals("degree", "triangles"))
+    corners = fans.selectExpr("id", "if(place < 2, fan, 1) AS triangles").where("triangles > 0")
+    degrees = [graph.vertices, graph.degrees()] if graph.saved_degrees is None else [graph.saved_degrees]
+    counts = stack([*degrees, corners]).groupBy("id").agg(*totals("degree", "triangles"))
     return counts.withColumn("bad_triangles", pairs_among("degree") - F.col("triangles"))
 
 

@@ -3,10 +3,11 @@ from itertools import combinations, product
 
 import pytest
 
+from kinfold.operators.graph import Graph
 from kinfold.operators.triangles import bad_triangle_counts, bad_triangle_packing, triangles
 from tests import model
 from tests.expectations import assert_maximal_packing
-from tests.helpers import community_edges, edge_table, rows
+from tests.helpers import community_edges, edge_table, measured, rows, vertex_table
 
 SHAPES = {
     "clique": list(combinations(range(25), 2)),
@@ -30,6 +31,36 @@ def test_the_bad_triangles_of_a_hub_are_counted_without_listing_them(spark):
     assert rows(counts.where("degree > 1")) == [(1, 2, 1, 0), (2, 2, 1, 0), (50_000, 99_999, 1, 4_999_850_000)]
 
 
+def test_degrees_and_vertices_come_from_one_pass_over_the_saved_edges(spark, tmp_path):
+    listed = [pair for first in range(0, 2000, 40) for pair in combinations(range(first, first + 40), 2)]
+    edge_table(listed).write.parquet(str(tmp_path / "edges"))
+    with measured(spark) as work:
+        counts = rows(bad_triangle_counts(spark.read.parquet(str(tmp_path / "edges"))))
+    assert counts == [(v, 39, 741, 0) for v in range(2000)]
+    # The list is read for its edges and for its loops, and the saved edges to count them and to point them uphill.
+    assert work["read"] < 4.5 * len(listed)
+
+
+@pytest.mark.parametrize(
+    "given",
+    [lambda edges: edges, lambda edges: Graph.of(edges).saved(), lambda edges: Graph.of(edges, vertex_table([None]))],
+    ids=["as listed", "saved", "with further vertices"],
+)
+def test_counts_with_nulls_repeats_loops_and_no_edges(spark, given):
+    listed = [(1, 2), (2, 1), (1, 2), (2, 3), (3, 1), (3, 4), (3, 3), (5, 5), (5, 5), (6, None), (None, None)]
+    expected = [(1, 2, 1, 0), (2, 2, 1, 0), (3, 3, 1, 2), (4, 1, 0, 0), (5, 0, 0, 0)]
+    assert rows(bad_triangle_counts(given(edge_table(listed)))) == expected
+    assert rows(bad_triangle_counts(given(edge_table([])))) == []
+
+
+def test_a_graph_saved_with_its_degrees_is_the_same_graph(spark):
+    graph = Graph.of(edge_table("1-2 2-1 2-3 3-3 5-5 5-5"))
+    plain, counted = graph.saved(), graph.saved(with_degrees=True)
+    assert (counted.n_edges, counted.n_vertices) == (plain.n_edges, plain.n_vertices) == (2, 4)
+    assert rows(counted.with_loops()) == rows(plain.with_loops())
+    assert rows(counted.degrees()) == rows(plain.degrees())
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_packing_is_maximal_and_bounds_the_cost(spark, caplog, shape):
     graph = model.graph_of(SHAPES[shape])
