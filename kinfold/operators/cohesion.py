@@ -114,9 +114,14 @@ def _neighborhoods(edges: DataFrame | Graph, claims: DataFrame) -> "Neighborhood
     return Neighborhoods.of(claims, graph.edges, graph.size, graph.by)
 
 
+def _marked(claims: DataFrame) -> DataFrame:
+    """Add `on_other`, false for a pivot's claim on itself. Parquet can skip rows by that, but not by comparing ids."""
+    return claims.withColumn("on_other", F.expr("pivot_id IS DISTINCT FROM id"))
+
+
 @dataclass(frozen=True)
 class Neighborhoods:
-    """The claims of many pivots, and their bonds as rows of (pivot_id, src, dst).
+    """The `_marked` claims of many pivots, and their bonds as rows of (pivot_id, src, dst).
 
     There are at most `max_claims` claims in all. Unless `may_be_wide`, every pivot's candidates fit into a row.
     """
@@ -136,18 +141,19 @@ class Neighborhoods:
         `by_hub` is a condition that all claims meet whose pivot has over `MAX_CANDIDATES_IN_ROW` neighbours. While
         few do, the candidates of each pivot need not be counted.
         """
-        saved = snapshot(claims, graph_size, by_hubs=F.expr(f"count_if({by_hub})"))
-        claims = saved.df.select(*by, "pivot_id", "id")
-        candidates = broadcast_if_small(claims.where("pivot_id <> id"), saved.rows)
+        saved = snapshot(_marked(claims), graph_size, by_hubs=F.expr(f"count_if({by_hub})"))
+        claims = saved.df.select(*by, "pivot_id", "id", "on_other")
+        candidates = broadcast_if_small(claims.where("on_other AND pivot_id <> id").drop("on_other"), saved.rows)
         leaving = join_skewed(candidates.withColumnRenamed("id", "src"), uphill, "src", by=by)
-        bonds = join_skewed(leaving, candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
+        bonds = join_skewed(leaving.where("dst <> pivot_id"), candidates, {"dst": "id"}, "left_semi", [*by, "pivot_id"])
         return cls(claims, bonds, saved.rows, by, saved.measures["by_hubs"] > MAX_CANDIDATES_IN_ROW)
 
     def support(self) -> DataFrame:
         """Rows of (pivot_id, id, links, candidates), one per claim."""
         mentions = self.claims.select(*self._pivot, "id").union(edge_ends(self.bonds, self._pivot))
         links = mentions.groupBy(*self._pivot, "id").agg(F.expr("count(*) - 1 AS links"))
-        return join_skewed(links, broadcast_if_small(self._widths(), self.max_claims), self._pivot, "left")
+        sized = join_skewed(links, broadcast_if_small(self._widths(), self.max_claims), self._pivot, "left")
+        return sized.withColumn("candidates", F.expr("if(pivot_id = id, nvl(candidates, 0), candidates)"))
 
     def surviving_claims(self, rule: CohesionRule, round_no: int = 1) -> DataFrame:
         """Apply `rule` to all pivots together.
@@ -173,7 +179,8 @@ class Neighborhoods:
         return [*self.by, "pivot_id"]
 
     def _widths(self) -> DataFrame:
-        return self.claims.groupBy(*self._pivot).agg(F.expr("count_if(pivot_id <> id) AS candidates"))
+        """The number of `candidates` of each pivot that claims more than itself."""
+        return self.claims.where("on_other").groupBy(*self._pivot).agg(F.expr("count_if(pivot_id <> id) AS candidates"))
 
     def _filtered(self, pivots: DataFrame, how: str) -> "Neighborhoods":
         claims, bonds = (join_skewed(rows, pivots, self._pivot, how) for rows in (self.claims, self.bonds))
@@ -207,7 +214,7 @@ class Neighborhoods:
             return copies._peel_by_joins(replace(rule, runs=None), round_no)
         kept, bonds, threshold = snapshot(self.claims), snapshot(self.bonds), "first_pct"
         while True:
-            judged = replace(self, claims=kept.df, bonds=bonds.df, max_claims=kept.rows)
+            judged = replace(self, claims=_marked(kept.df), bonds=bonds.df, max_claims=kept.rows)
             kept = snapshot(judged._one_pass(rule, round_no, threshold), candidates=F.expr("count_if(pivot_id <> id)"))
             if kept.rows == judged.max_claims or not kept.measures["candidates"]:
                 return kept.df

@@ -9,7 +9,7 @@ from kinfold.operators.graph import Graph
 from kinfold.operators.pivots import local_minima, pivot_claims, resolve_claims, vertex_priorities
 from kinfold.plans.runs import Runs
 from tests import model
-from tests.helpers import community_edges, edge_table, labels_of, lowest_id_first, rows, table, vertex_table
+from tests.helpers import community_edges, edge_table, labels_of, lowest_id_first, measured, rows, table, vertex_table
 
 CASCADE = "1-2 1-3 1-4 1-5 1-6 1-7 2-4 2-5 2-6 3-5 3-6 3-7"
 
@@ -53,6 +53,24 @@ def test_a_second_pass_drops_candidates_that_lost_their_support(spark):
     assert rows(cohesion.cohesion_core(edges, claims)) == [(1, 1)]
 
 
+def test_the_filter_reads_the_claims_of_pivots_on_themselves_only_once(spark, monkeypatch):
+    monkeypatch.setattr("kinfold.plans.snapshots.SMALL_TABLE_ROWS", -1)
+    edges = edge_table(CASCADE)
+    kept = cohesion.cohesion_filter(edges, pivot_claims(edges, spark.range(-9998, 2)))
+    with measured(spark) as work:
+        assert rows(kept) == [*((v, v) for v in range(-9998, 2)), (1, 2), (1, 3)]
+    assert work["read"] < 1.5 * 10_000
+
+
+def test_the_filter_with_null_repeated_and_unfounded_claims(spark):
+    edges = edge_table([(1, 2), (1, 3), (1, 4), (2, 3), (3, 2), (5, 5), (None, 1)])
+    sound = [(1, 1), (1, 2), (1, 3), (1, 4), (5, 5)]
+    odd = [(1, 1), (1, None), (6, None), (None, 2), (None, None), (7, 99), (8, 4), (8, 4)]
+    claims = table(sound + odd, "pivot_id bigint, id bigint")
+    assert rows(cohesion.cohesion_filter(edges, claims)) == [(1, 1), (1, 2), (1, 3), (5, 5), (6, None), (7, 99), (8, 4)]
+    assert rows(cohesion.cohesion_filter(edges, claims.limit(0))) == []
+
+
 @pytest.mark.parametrize("in_row_limit", [0, 9, 1000], ids=["by joins", "mixed", "in rows"])
 def test_both_ways_of_repeating_the_filter_agree_with_the_model(spark, monkeypatch, in_row_limit):
     monkeypatch.setattr(cohesion, "MAX_CANDIDATES_IN_ROW", in_row_limit)
