@@ -33,10 +33,10 @@ def sorted_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def key_filter(column: str, keys: DataFrame, table_rows: int, n_values: int = 0) -> Column:
     """A filter that every value of `column` in `keys` passes, to apply before joining a table to them.
 
-    `keys` are not read if `n_values`, an estimate of their distinct values, says that they are too many to spell out.
+    `keys` are not read if `n_values`, an estimate of their distinct values, is well over what can be spelled out.
     """
     most = min(MAX_PUSHED_KEYS, table_rows // ROWS_PER_PAGE)
-    if not most or n_values > most:
+    if not most or n_values > 2 * most:
         return F.lit(True)
     values = [value for (value,) in keys.select(column).distinct().take(most + 1)]
     return F.lit(True) if len(values) > most else _any_of(column, values)

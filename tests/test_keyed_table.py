@@ -81,6 +81,13 @@ def test_many_amounts_are_not_read_again_to_count_their_keys(spark, stored):
     assert rows(stored.read().groupBy("n").count()) == [(1, 80_000), (2, 20_000)]
 
 
+def test_few_keys_still_skip_pages_if_their_number_is_overestimated(spark, stored):
+    stored.replace(spark.range(100_000).selectExpr("id", "1L AS n"))
+    with measured(spark) as work:
+        assert rows(stored.read(vertex_table(range(5)), n_values=6)) == [(v, 1) for v in range(5)]
+    assert work["read"] < 50_000
+
+
 def test_a_writer_that_missed_a_commit_cannot_overwrite_it(spark, stored):
     KeyedTable(spark, stored.path).upsert(counters((1, 11)))
     with pytest.raises(FileExistsError):
